@@ -1,0 +1,171 @@
+"""Growing a task's share of a forest on the rows of one cell.
+
+Many trees grow together, one level at a time, so that every NumPy call works on a long array. A
+split minimises squared error, which for an outcome of 0 and 1 is the Gini criterion.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from statloom.models.splits import Splits, between
+
+# Trees are bundled so that their rows together stay in the processor's cache.
+_BUNDLE_ROWS = 2**16
+
+# A sort key packs a node, a value's rank and an entry's position into this many bits each.
+_BITS = 21
+_MASK = 2**_BITS - 1
+
+_NO_GAIN = 1e-18
+
+
+class Bundle(NamedTuple):
+    """Trees whose roots are the first nodes. ``values`` has a row per node, a column per min_n."""
+
+    splits: Splits
+    values: np.ndarray
+    trees: int
+
+    def votes(self, points: np.ndarray) -> np.ndarray:
+        """The sum over the trees of each point's leaf values."""
+        parts = np.array_split(points, 1 + len(points) * self.trees // _BUNDLE_ROWS)
+        return np.vstack([self.values[self.splits.leaves(p, self.trees)].sum(axis=0) for p in parts])
+
+
+class _Level(NamedTuple):
+    """The entries (a row within a tree) of the nodes being split, and the nodes' total weights."""
+
+    row: np.ndarray
+    node: np.ndarray
+    weight: np.ndarray
+    residual: np.ndarray
+    sizes: np.ndarray
+
+
+class Grower:
+    """The weighted rows of a cell, prepared for growing many trees."""
+
+    def __init__(self, points: np.ndarray, outcome: np.ndarray, weights: np.ndarray) -> None:
+        if len(points) > _MASK:
+            raise ValueError(f"a cell may hold at most {_MASK} rows")
+        self.points, self.weights = np.ascontiguousarray(points), weights
+        self.lowest, self.span = outcome.min(), np.ptp(outcome)
+        self.outcome = (outcome - self.lowest) / (self.span or 1)
+
+        coded = [np.unique(values, return_inverse=True) for values in points.T]
+        self.graded = {j: ranks << _BITS for j, (seen, ranks) in enumerate(coded) if len(seen) > 2}
+        # Two-valued features, mostly sparse indicators, are stored as each row's list of rare ones.
+        self.binary = np.array([j for j, (seen, _) in enumerate(coded) if len(seen) == 2], dtype=int)
+        self.midpoints = between(points.min(axis=0), points.max(axis=0))
+        high = points[:, self.binary] > self.midpoints[self.binary]
+        rare = high ^ (high.mean(axis=0) > 0.5)
+        listed = np.sort(np.where(rare, np.arange(len(self.binary)), len(self.binary)), axis=1)
+        self.rare = np.ascontiguousarray(listed[:, : rare.sum(axis=1).max()].T)
+
+    def grow(
+        self, trees: int, mtry: int, min_ns: Sequence[int], rng: np.random.Generator
+    ) -> Iterator[Bundle]:
+        """Bootstrap trees. A larger min_n only cuts the same tree short, so all share one growth."""
+        bundles = min(trees, 1 + trees * len(self.points) // _BUNDLE_ROWS)
+        total = self.weights.sum()
+        for bundle in np.array_split(np.arange(trees), bundles):
+            draws = rng.multinomial(total, self.weights / total, size=len(bundle))
+            yield self._grow_bundle(draws, mtry, np.array(min_ns), rng)
+
+    def _grow_bundle(
+        self, draws: np.ndarray, mtry: int, min_ns: np.ndarray, rng: np.random.Generator
+    ) -> Bundle:
+        node, row = np.nonzero(draws)
+        weight = draws[node, row].astype(float)
+        width, grown = len(draws), 0
+        inherited, levels = np.full((width, len(min_ns)), np.nan), []
+        while width:
+            outcome = self.outcome[row]
+            sizes = np.bincount(node, weight, width)
+            means = np.bincount(node, weight * outcome, width) / sizes
+            values = np.where(np.isnan(inherited), means[:, None], inherited)
+
+            is_open = (sizes >= max(min_ns.min(), 2)) & (means > 0) & (means < 1)
+            live = np.flatnonzero(is_open[node])
+            row, node, weight = row[live], node[live], weight[live]
+            residual = weight * (outcome[live] - means[node])
+            level = _Level(row, (np.cumsum(is_open) - 1)[node], weight, residual, sizes[is_open])
+            feature, threshold = np.full(width, -1), np.zeros(width)
+            if len(live) and self.points.size:
+                feature[is_open], threshold[is_open] = self._best_splits(level, mtry, rng)
+
+            splits = feature >= 0
+            left = 2 * (np.cumsum(splits) - 1)
+            grown += width
+            levels.append((feature, threshold, grown + left, values))
+            stopped = np.where(sizes[:, None] < min_ns, values, np.nan)
+            inherited, width = np.repeat(stopped[splits], 2, axis=0), 2 * np.count_nonzero(splits)
+
+            live = np.flatnonzero(splits[node])
+            row, node, weight = row[live], node[live], weight[live]
+            value = self.points.ravel()[row * self.points.shape[1] + feature[node]]
+            node = left[node] + (value > threshold[node])
+        *arrays, values = map(np.concatenate, zip(*levels))
+        return Bundle(Splits(*arrays), self.lowest + self.span * values, len(draws))
+
+    def _best_splits(
+        self, level: _Level, mtry: int, rng: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best feature among ``mtry`` random ones (-1 if none helps) and threshold."""
+        nodes = np.arange(len(level.sizes))
+        lots = rng.random((len(nodes), self.points.shape[1]), dtype=np.float32)
+        tried = lots <= np.sort(lots, axis=1)[:, mtry - 1 : mtry]
+        feature, gain = self._best_binary(level, tried)
+        threshold = self.midpoints[feature]
+        keys = level.node << 2 * _BITS | np.arange(len(level.node))
+        lengths = np.bincount(level.node)
+        for j in rng.permutation(list(self.graded)):
+            among = np.flatnonzero(tried[:, j])
+            if len(among):
+                gains, below, above = self._best_cuts(level, j, among, keys, lengths[among])
+                better = np.flatnonzero(gains > gain[among])
+                won = among[better]
+                feature[won], gain[won] = j, gains[better]
+                threshold[won] = between(self.points[below[better], j], self.points[above[better], j])
+        return np.where(gain > _NO_GAIN, feature, -1), threshold
+
+    def _best_binary(self, level: _Level, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best two-valued feature and its gain, from one histogram of rare values."""
+        nodes, slots = len(level.sizes), len(self.binary) + 1
+        if slots == 1:
+            return np.zeros(nodes, dtype=int), np.zeros(nodes)
+        cells = (self.rare.take(level.row, axis=1) + level.node * slots).ravel()
+        size, shift = (
+            np.bincount(cells, np.tile(values, len(self.rare)), nodes * slots).reshape(nodes, slots)
+            for values in (level.weight, level.residual)
+        )
+        gains = shift**2 / np.maximum(size * (level.sizes[:, None] - size), 1)
+        gains = gains[:, :-1] * tried[:, self.binary]
+        best = gains.argmax(axis=1)
+        parts = size[np.arange(nodes), best] < level.sizes
+        return self.binary[best], gains[np.arange(nodes), best] * parts
+
+    def _best_cuts(
+        self, level: _Level, j: int, among: np.ndarray, keys: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the nodes ``among``: feature j's best gain, and the rows on both sides of that cut."""
+        sizes = np.zeros_like(level.sizes)
+        sizes[among] = level.sizes[among]
+        chosen = np.flatnonzero((sizes > 0)[level.node])
+        keys = np.sort(keys[chosen] | self.graded[j][level.row[chosen]])
+        entry, step, node = keys & _MASK, keys >> _BITS, keys >> 2 * _BITS
+
+        # Residuals add up to zero in each node, so their running sum restarts by itself.
+        shift = np.cumsum(level.residual[entry])
+        beyond = np.cumsum(sizes)[node] - np.cumsum(level.weight[entry])
+        ends = np.cumsum(lengths) - 1
+        shift[ends], beyond[ends] = 0, 0.5
+        shift[:-1] *= step[:-1] != step[1:]
+        gains = shift**2 / (beyond * (sizes[node] - beyond))
+
+        # Non-negative doubles order like their bits, whose lowest can carry the position.
+        packed = gains.view(np.int64) & ~_MASK | np.arange(len(gains))
+        best = np.maximum.reduceat(packed, ends - lengths + 1) & _MASK
+        return gains[best], level.row[entry[best]], level.row[entry[np.minimum(best + 1, ends)]]

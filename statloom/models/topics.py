@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -15,7 +18,7 @@ from statloom.operators.joins import attach, join
 from statloom.operators.ordering import row_numbers, top_rows
 from statloom.operators.quantiles import distribution
 from statloom.operators.text import sparse_rows
-from statloom.storage import materialize, materialize_measured, small_table
+from statloom.storage import materialize, materialize_measured, small_table, spread
 
 # Weights that agree to this many decimals are tied.
 TIE_DECIMALS = 12
@@ -23,7 +26,10 @@ TIE_DECIMALS = 12
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A mixed-membership model with ``k`` topics.
+    """A mixed-membership model with ``k`` topics; each iteration reads all documents.
+
+    From a random start, two themes often share a topic while another topic stays empty. So twice
+    as many topics are fitted as wanted, and the most similar ones are then merged.
 
     MLlib holds the topic-term matrix in one process, so its width is bounded: the ``own_terms``
     commonest words have a term each, and all rarer words share as many terms again. A shared term's
@@ -31,20 +37,13 @@ class TopicModel:
     """
 
     k: int = 6
-    iterations: int = 30
-    batch_documents: int = 100_000
+    iterations: int = 10
     own_terms: int = 2**18
     seed: int = 0
 
     def fit(self, counts: DataFrame, document: Sequence[str]) -> "FittedTopics":
         """Fit to stored counts ``n`` of each ``word`` in each document."""
-        totals = count_by(counts, ["word"], "n", "corpus_n")
-        rank = F.col("rank") - 1
-        term = F.when(rank < self.own_terms, rank).otherwise(self.own_terms + rank % self.own_terms)
-        ranked = row_numbers(totals, [F.desc("corpus_n"), "word"], name="rank")
-        vocabulary = ranked.select("word", "corpus_n", term.cast("int").alias("term_id"))
-        vocabulary, width = materialize_measured(vocabulary, F.max("term_id") + 1)
-
+        vocabulary, width = materialize_measured(self._vocabulary(counts), F.max("term_id") + 1)
         cells = join(counts, vocabulary.drop("corpus_n"), ["word"])
         if width > self.own_terms:
             cells = count_by(cells, [*document, "term_id"], "n")
@@ -52,48 +51,52 @@ class TopicModel:
         rows = sparse_rows(cells, document).select(
             *document, length.alias("n_words"), _vector(width).alias("features")
         )
-        rows, documents = materialize_measured(rows, F.count("*"))
-        model = self._learner(documents).fit(rows) if documents else None
-        return FittedTopics(model, rows, vocabulary, list(document))
-
-    def _learner(self, documents: int) -> LDA:
-        return LDA(
-            k=self.k,
-            maxIter=self.iterations,
-            subsamplingRate=min(1.0, self.batch_documents / documents),
-            learningOffset=1.0,
-            seed=self.seed,
-        )
+        if not width:
+            return FittedTopics(None, [], rows, vocabulary)
+        rows = spread(materialize(rows))
+        # With the whole corpus as the batch and no decay, each update replaces the one before.
+        whole_batches = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 1e-6}
+        model = LDA(k=2 * self.k, maxIter=self.iterations, seed=self.seed, **whole_batches).fit(rows)
+        return FittedTopics(model, _merged(model.topicsMatrix().toArray(), self.k), rows, vocabulary)
+
+    def _vocabulary(self, counts: DataFrame) -> DataFrame:
+        totals = count_by(counts, ["word"], "n", "corpus_n")
+        ranked = row_numbers(totals, [F.desc("corpus_n"), "word"], name="place")
+        rank = F.col("place") - 1
+        term = F.when(rank < self.own_terms, rank).otherwise(self.own_terms + rank % self.own_terms)
+        return ranked.select("word", "corpus_n", term.cast("int").alias("term_id"))
 
 
 @dataclass(frozen=True)
 class FittedTopics:
-    """A fitted model (none for an empty corpus), its document vectors and its vocabulary."""
+    """MLlib's model (none for an empty corpus), and which of its topics make up each final one."""
 
     model: LDAModel | None
+    parts: list[list[int]]
     rows: DataFrame
     vocabulary: DataFrame
-    document: list[str]
 
     def word_weights(self) -> DataFrame:
         """``beta``, the probability of every word in every ``topic``, beside its ``corpus_n``."""
-        weights = small_table(self.rows.sparkSession, [], "topic int, term_id int, weight double")
+        by_term = []
         if self.model:
-            pairs = F.inline(F.arrays_zip("termIndices", "termWeights"))
-            described = self.model.describeTopics(self.model.vocabSize())
-            weights = described.select(F.col("topic") + 1, pairs).toDF(*weights.columns)
-        part = F.col("corpus_n") / F.sum("corpus_n").over(Window.partitionBy("term_id"))
-        words = self.vocabulary.withColumn("part", part).join(weights, "term_id")
-        beta = F.col("weight") * F.col("part")
-        return words.select("topic", "word", "corpus_n", beta.alias("beta"))
+            expected = self.model.topicsMatrix().toArray()
+            merged = np.column_stack([expected[:, part].sum(axis=1) for part in self.parts])
+            by_term = enumerate(merged / merged.sum(axis=0))
+        weights = small_table(self.rows.sparkSession, by_term, "term_id int, betas array<double>")
+        share = F.col("corpus_n") / F.sum("corpus_n").over(Window.partitionBy("term_id"))
+        words = self.vocabulary.withColumn("share", share).join(weights, "term_id")
+        beta = (F.col("weight") * F.col("share")).alias("beta")
+        return _by_topic(words, F.col("betas")).select("topic", "word", "corpus_n", beta)
 
     def document_weights(self) -> DataFrame:
         """``gamma``, the share of every ``topic`` in every document of ``n_words`` words."""
-        rows, shares = self.rows, F.lit(None).cast("array<double>")
-        if self.model:
-            rows, shares = self.model.transform(rows), vector_to_array("topicDistribution")
-        long = rows.select("*", F.posexplode(shares).alias("place", "gamma"))
-        return long.select(*self.document, (F.col("place") + 1).alias("topic"), "n_words", "gamma")
+        rows = self.model.transform(self.rows) if self.model else self.rows
+        fitted = vector_to_array("topicDistribution")
+        shares = F.array(*(F.least(sum(fitted[i] for i in p), F.lit(1.0)) for p in self.parts))
+        document = self.rows.drop("n_words", "features").columns
+        long = _by_topic(rows, shares.cast("array<double>"))
+        return long.select(*document, "topic", "n_words", F.col("weight").alias("gamma"))
 
 
 def topic_labels(weights: DataFrame, n: int = 7) -> DataFrame:
@@ -122,6 +125,32 @@ def topic_labels(weights: DataFrame, n: int = 7) -> DataFrame:
     return top.select("topic", "measure", "place", "word", "weight")
 
 
+def _merged(expected: np.ndarray, k: int) -> list[list[int]]:
+    """Group the columns of expected term counts into k, heaviest first.
+
+    Each step joins the two groups whose words lose the least likelihood by sharing a topic.
+    """
+
+    @cache
+    def likelihood(group: tuple[int, ...]) -> float:
+        counts = expected[:, group].sum(axis=1)
+        return counts @ np.log(counts / counts.sum())
+
+    def loss(pair: tuple[tuple[int, ...], tuple[int, ...]]) -> float:
+        return sum(map(likelihood, pair)) - likelihood(pair[0] + pair[1])
+
+    groups = [(topic,) for topic in range(expected.shape[1])]
+    while len(groups) > k:
+        a, b = min(combinations(groups, 2), key=loss)
+        groups = [group for group in groups if group not in (a, b)] + [a + b]
+    return sorted(map(list, groups), key=lambda group: -expected[:, group].sum())
+
+
+def _by_topic(rows: DataFrame, weights: Column) -> DataFrame:
+    long = rows.select("*", F.posexplode(weights).alias("topic", "weight"))
+    return long.withColumn("topic", F.col("topic") + 1)
+
+
 def _frex(rows: DataFrame) -> DataFrame:
     ranking = ["topic", "measure"]
     values = rows.unpivot(["topic", "word"], ["prob", "exclusivity"], "measure", "value")

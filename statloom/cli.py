@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         for setting in fields(job)[len(fields(Job)) :]:
             flag, default = "--" + setting.name.replace("_", "-"), setting.default
-            command.add_argument(flag, type=setting.type, default=default, help=f"default: {default}")
+            command.add_argument(flag, type=setting.type, default=default, help=f"[{default}]")
     for name, stream in STREAMS.items():
         command = add_command(name, stream.__doc__)
         command.add_argument("--once", action="store_true", help="stop after what has arrived")

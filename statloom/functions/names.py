@@ -7,7 +7,8 @@ from collections.abc import Iterable
 
 def clean_name(name: str) -> str:
     """The name in ASCII snake case, not starting with a digit: ``2nd Café`` is ``x2nd_cafe``."""
-    letters = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+    decomposed = unicodedata.normalize("NFKD", name)
+    letters = "".join(c for c in decomposed if not unicodedata.combining(c))
     spaced = re.sub("(?<=[a-z])(?=[A-Z])", " ", re.sub("['’]", "", letters))
     snake = "_".join(re.findall("[a-z0-9]+", spaced.lower()))
     return snake if snake[:1].isalpha() else f"x{snake}"

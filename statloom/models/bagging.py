@@ -31,7 +31,8 @@ class Bundle(NamedTuple):
     def votes(self, points: np.ndarray) -> np.ndarray:
         """The sum over the trees of each point's leaf values."""
         parts = np.array_split(points, 1 + len(points) * self.trees // _BUNDLE_ROWS)
-        return np.vstack([self.values[self.splits.leaves(p, self.trees)].sum(axis=0) for p in parts])
+        leaves = (self.splits.leaves(part, self.trees) for part in parts)
+        return np.vstack([self.values[reached].sum(axis=0) for reached in leaves])
 
 
 class _Level(NamedTuple):
@@ -57,7 +58,7 @@ class Grower:
         coded = [np.unique(values, return_inverse=True) for values in points.T]
         self.graded = {j: ranks << _BITS for j, (seen, ranks) in enumerate(coded) if len(seen) > 2}
         # Two-valued features, mostly sparse indicators, are stored as each row's list of rare ones.
-        self.binary = np.array([j for j, (seen, _) in enumerate(coded) if len(seen) == 2], dtype=int)
+        self.binary = np.flatnonzero([len(seen) == 2 for seen, _ in coded])
         self.midpoints = between(points.min(axis=0), points.max(axis=0))
         high = points[:, self.binary] > self.midpoints[self.binary]
         rare = high ^ (high.mean(axis=0) > 0.5)
@@ -67,7 +68,7 @@ class Grower:
     def grow(
         self, trees: int, mtry: int, min_ns: Sequence[int], rng: np.random.Generator
     ) -> Iterator[Bundle]:
-        """Bootstrap trees. A larger min_n only cuts the same tree short, so all share one growth."""
+        """Bootstrap trees. A larger min_n only cuts a tree short, so all share one growth."""
         bundles = min(trees, 1 + trees * len(self.points) // _BUNDLE_ROWS)
         total = self.weights.sum()
         for bundle in np.array_split(np.arange(trees), bundles):
@@ -128,7 +129,8 @@ class Grower:
                 better = np.flatnonzero(gains > gain[among])
                 won = among[better]
                 feature[won], gain[won] = j, gains[better]
-                threshold[won] = between(self.points[below[better], j], self.points[above[better], j])
+                values = self.points[:, j]
+                threshold[won] = between(values[below[better]], values[above[better]])
         return np.where(gain > _NO_GAIN, feature, -1), threshold
 
     def _best_binary(self, level: _Level, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +152,7 @@ class Grower:
     def _best_cuts(
         self, level: _Level, j: int, among: np.ndarray, keys: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the nodes ``among``: feature j's best gain, and the rows on both sides of that cut."""
+        """For the nodes ``among``: feature j's best gain, and the two rows beside that cut."""
         sizes = np.zeros_like(level.sizes)
         sizes[among] = level.sizes[among]
         chosen = np.flatnonzero((sizes > 0)[level.node])

@@ -6,31 +6,35 @@ from a fixed-size sample of it, until all fit. The splits stay in Spark tables,
 new rows find their cell by passing through them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.functions.randomness import uniform
-from statloom.models.arrays import matrix_of
+from statloom.models.arrays import matrix_of, members_of
 from statloom.models.splits import SPLITS_SCHEMA, Splits, halve
 from statloom.operators.counting import count_by
 from statloom.operators.joins import join
 from statloom.operators.resampling import RESAMPLE
-from statloom.settings import CELL_ROWS
+from statloom.settings import BROADCAST_BYTES, CELL_ROWS, SHUFFLE_PARTITIONS
 from statloom.storage import materialize, materialize_measured
 
 CELL = [RESAMPLE, "_cell"]
 
 _SAMPLE_ROWS = 2**14
 _SMALLEST_SAMPLED_LEAF = 16
+_BYTES_PER_NODE = 16
 # A cell's number is its path: one digit in this base, the leaf, for every time it was cut.
 _NODES_PER_CUT = 2**15
 
 Work = Callable[[pa.Table, pa.Table], pa.Table]
+Move = Callable[[Splits, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class Cells:
     """Stored training rows with their ``_cell``, and the levels of splits that lead there."""
 
     rows: DataFrame
-    levels: tuple[DataFrame, ...]
+    levels: tuple["_Level", ...]
 
     @classmethod
     def build(cls, rows: DataFrame, supervised: bool = False) -> "Cells":
@@ -46,31 +50,24 @@ class Cells:
 
         Equal feature arrays cannot be parted, so the caller first bounds how often one occurs.
         """
-        limit = CELL_ROWS.get(rows.sparkSession)
-        rows, levels = materialize(rows.withColumn("_cell", F.lit(0).cast("long"))), []
-        while True:
-            crowded = count_by(rows, CELL, name="_size").where(F.col("_size") > limit)
-            crowded, count = materialize_measured(crowded, F.count("*"))
-            if count:
-                cuts = _cuts(rows, crowded, len(levels), limit, supervised)
-                level, count = materialize_measured(cuts, F.count("*"))
-            if not count:
-                return cls(rows, tuple(levels))
-            rows = materialize(_descend(level, rows, _move_home))
+        rows, levels = materialize(_in_first_cell(rows)), []
+        while level := _Level.learn(rows, len(levels), supervised):
+            rows = level.descend(rows, _move_home)
             levels.append(level)
+        return cls(rows, tuple(levels))
 
     def home(self, rows: DataFrame) -> DataFrame:
         """Add the ``_cell`` that holds each row's features."""
-        rows = rows.withColumn("_cell", F.lit(0).cast("long"))
+        rows = _in_first_cell(rows)
         for level in self.levels:
-            rows = _descend(level, rows, _move_home)
+            rows = level.descend(rows, _move_home)
         return rows
 
     def nearby(self, rows: DataFrame) -> DataFrame:
         """One copy of each row per ``_cell``, other than its own, within its ``_radius``."""
-        rows = rows.withColumns({"_cell": F.lit(0).cast("long"), "_away": F.lit(False)})
+        rows = _in_first_cell(rows).withColumn("_away", F.lit(False))
         for level in self.levels:
-            rows = _descend(level, rows, _move_nearby)
+            rows = level.descend(rows, _move_nearby)
         return rows.where("_away").drop("_away")
 
 
@@ -80,83 +77,122 @@ def apply_by_cell(
     """Call ``work`` with a cell's ``known`` rows and a bounded chunk of the ``rows`` sent there.
 
     However many rows go to one cell, they are salted into chunks that each get a copy of the known
-    rows. With ``shares``, every chunk meets each ``_share`` of the known rows in a call of its own.
+    rows. Every chunk has one call per ``_share``; known rows without that column go to all of them.
     """
     spark = rows.sparkSession
-    rows, total = materialize_measured(rows, F.count("*"))
     cores, cell_rows = spark.sparkContext.defaultParallelism, CELL_ROWS.get(spark)
-    chunk_rows = 4 * cell_rows if shares > 1 else min(max(total // cores, cell_rows // 8), cell_rows)
-    chunks = rows.groupBy(*CELL).agg(F.ceil(F.count("*") / max(chunk_rows, 1)).alias("_chunks"))
-    chunks, calls = materialize_measured(chunks, F.sum("_chunks") * shares)
-
+    needed = F.ceil(F.col("n") / (2 * cell_rows))
+    counts, calls = materialize_measured(count_by(rows, CELL), F.sum(needed) * shares)
+    # Idle cores get smaller chunks, down to a size that is still worth a copy of the cell.
+    wanted = F.least(needed * max(cores // max(calls, 1), 1), F.ceil(F.col("n") * 32 / cell_rows))
+    chunks = counts.select(*CELL, wanted.alias("_chunks"))
     salt = F.pmod(F.xxhash64(*rows.drop("features").columns), "_chunks")
-    salted = join(rows, chunks, CELL).withColumn("_chunk", salt)
-    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1))
-    copied = join(known, chunks, CELL).withColumn("_chunk", every_chunk)
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
 
-    # Spark would pack these few bytes into few tasks, so the calls are dealt out by number.
-    tasks = max(1, min(calls, max(cores, total * shares // cell_rows) * (2 if shares > 1 else 1)))
+    # Spark would pack so few bytes into few tasks, so the calls are dealt out by number.
+    tasks = min(max(calls, cores), max(SHUFFLE_PARTITIONS.get(spark), 4 * cores))
     first = F.pmod(F.xxhash64("_cell"), F.lit(tasks)) + F.col(RESAMPLE) * F.col("_chunks")
     task = F.pmod((first + F.col("_chunk")) * shares + F.col("_share"), F.lit(tasks)).cast("int")
-    if shares == 1:
-        copied = copied.withColumn("_share", F.lit(0))
 
     def grouped(side: DataFrame) -> GroupedData:
-        dealt = side.withColumn("_task", task).drop("_chunks")
+        if "_share" not in side.columns:
+            side = side.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        side = side.withColumn("_task", task).drop("_chunks")
         # Fresh aliases, since a cogroup rejects columns that both sides took from one table.
-        dealt = dealt.toDF(*dealt.columns).repartitionById(tasks, "_task")
+        dealt = side.toDF(*side.columns).repartitionById(tasks, "_task")
         return dealt.groupBy("_task", *CELL, "_chunk", "_share")
 
-    left, right = grouped(copied), grouped(with_shares(salted, shares))
-    return left.cogroup(right).applyInArrow(lambda a, b: work(a, b).select(schema.names), schema)
-
-
-def with_shares(rows: DataFrame, shares: int) -> DataFrame:
-    """One copy of each row per ``_share``, numbered from 0."""
-    return rows.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-
-
-def _cuts(rows: DataFrame, crowded: DataFrame, depth: int, limit: int, supervised: bool) -> DataFrame:
-    """The splits of each crowded cell that can be cut."""
-
-    def cut(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("_luck")
-        # Aiming below the limit leaves room for sampling error.
-        leaf_rows = 0.9 * limit * len(sample) / sample["_size"][0].as_py()
-        leaf_rows = max(leaf_rows, min(_SMALLEST_SAMPLED_LEAF, limit))
-        outcome = sample["truth"].to_numpy() if supervised else None
-        splits = halve(matrix_of(sample), leaf_rows, outcome)
-        return pa.table({name: sample[name][:1] for name in CELL} | splits.to_row())
+    copied = grouped(join(known, chunks, CELL).withColumn("_chunk", every_chunk))
+    salted = grouped(join(rows, chunks, CELL).withColumn("_chunk", salt))
+    return copied.cogroup(salted).applyInArrow(lambda a, b: work(a, b).select(schema.names), schema)
 
-    return (
-        join(rows.withColumn("_luck", uniform(depth, "cells", *rows.columns)), crowded, CELL)
-        .where(F.col("_luck") * F.col("_size") < _SAMPLE_ROWS)
-        .groupBy(*CELL)
-        .applyInArrow(cut, f"{RESAMPLE} int, _cell long, {SPLITS_SCHEMA}")
-        .where(F.size("feature") > 1)
-    )
 
+@dataclass(frozen=True)
+class _Level:
+    """The splits of the cells that were cut in one step, also as a broadcast if they are few."""
 
-def _descend(
-    level: DataFrame, rows: DataFrame, move: Callable[[Splits, pa.Table], pa.Table]
-) -> DataFrame:
-    def work(cuts: pa.Table, chunk: pa.Table) -> pa.Table:
-        return move(Splits.from_row(cuts, 0), chunk) if len(cuts) and len(chunk) else chunk
+    cuts: DataFrame
+    broadcast: Broadcast | None
 
-    return apply_by_cell(level, rows, work, rows.schema)
+    @classmethod
+    def learn(cls, rows: DataFrame, depth: int, supervised: bool) -> "_Level | None":
+        """Cut the crowded cells, if there are any that can be cut."""
+        spark = rows.sparkSession
+        limit = CELL_ROWS.get(spark)
+        crowded = count_by(rows, CELL, name="_size").where(F.col("_size") > limit)
+        crowded, count = materialize_measured(crowded, F.count("*"))
+        if not count:
+            return None
+        cuts = (
+            join(rows.withColumn("_luck", uniform(depth, "cells", *rows.columns)), crowded, CELL)
+            .where(F.col("_luck") * F.col("_size") < _SAMPLE_ROWS)
+            .groupBy(*CELL)
+            .applyInArrow(
+                lambda sample: _cut(sample, limit, supervised),
+                f"{RESAMPLE} int, _cell long, {SPLITS_SCHEMA}",
+            )
+            .where(F.size("feature") > 1)
+        )
+        cuts, size = materialize_measured(cuts, F.sum(F.size("feature")) * _BYTES_PER_NODE)
+        if not size:
+            return None
+        if size > BROADCAST_BYTES.get(spark):
+            return cls(cuts, None)
+        by_cell = {row[:2]: tuple(map(np.array, row[2:])) for row in cuts.collect()}
+        return cls(cuts, spark.sparkContext.broadcast(by_cell))
+
+    def descend(self, rows: DataFrame, move: Move) -> DataFrame:
+        """Move the rows of each cut cell down into its parts, and store the result."""
+        by_cell = self.broadcast
+
+        def shuffled(cuts: pa.Table, chunk: pa.Table) -> pa.Table:
+            return move(Splits.from_row(cuts, 0), chunk) if len(cuts) and len(chunk) else chunk
+
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for cell, chunk in _by_cell(pa.table(batch)):
+                    cuts = by_cell.value.get(cell)
+                    yield from (move(Splits(*cuts), chunk) if cuts else chunk).to_batches()
+
+        if by_cell is None:
+            return materialize(apply_by_cell(self.cuts, rows, shuffled, rows.schema))
+        return materialize(rows.mapInArrow(in_place, rows.schema))
+
+
+def _in_first_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_cell", F.lit(0).cast("long"))
+
+
+def _by_cell(rows: pa.Table) -> Iterator[tuple[tuple[int, int], pa.Table]]:
+    cells = rows["_cell"].to_numpy()
+    for resample, members in members_of(rows[RESAMPLE].to_numpy()):
+        for cell, places in members_of(cells[members]):
+            yield (resample, cell), rows.take(members[places])
+
+
+def _cut(sample: pa.Table, limit: int, supervised: bool) -> pa.Table:
+    sample = sample.sort_by("_luck")
+    # Aiming below the limit leaves room for sampling error.
+    leaf_rows = 0.9 * limit * len(sample) / sample["_size"][0].as_py()
+    leaf_rows = max(leaf_rows, min(_SMALLEST_SAMPLED_LEAF, limit))
+    outcome = sample["truth"].to_numpy() if supervised else None
+    splits = halve(matrix_of(sample), leaf_rows, outcome)
+    return pa.table({name: sample[name][:1] for name in CELL} | splits.to_row())
 
 
 def _move_home(splits: Splits, chunk: pa.Table) -> pa.Table:
-    leaves = splits.leaves(matrix_of(chunk))[0]
-    return _replaced(chunk, "_cell", chunk["_cell"].to_numpy() * _NODES_PER_CUT + leaves)
+    return _into_leaves(chunk, splits.leaves(matrix_of(chunk))[0])
 
 
 def _move_nearby(splits: Splits, chunk: pa.Table) -> pa.Table:
     rows, leaves = splits.other_leaves(matrix_of(chunk), chunk["_radius"].to_numpy())
-    visits = _replaced(chunk.take(rows), "_away", rows >= 0)
-    visits = _replaced(visits, "_cell", visits["_cell"].to_numpy() * _NODES_PER_CUT + leaves)
-    return pa.concat_tables([_move_home(splits, chunk), visits])
+    visits = _replaced(chunk.take(rows), "_away", np.ones(len(rows), dtype=bool))
+    return pa.concat_tables([_move_home(splits, chunk), _into_leaves(visits, leaves)])
+
+
+def _into_leaves(rows: pa.Table, leaves: np.ndarray) -> pa.Table:
+    return _replaced(rows, "_cell", rows["_cell"].to_numpy() * _NODES_PER_CUT + leaves)
 
 
-def _replaced(table: pa.Table, name: str, values: object) -> pa.Table:
-    return table.set_column(table.schema.get_field_index(name), table.field(name), pa.array(values))
+def _replaced(table: pa.Table, name: str, values: np.ndarray) -> pa.Table:
+    return table.set_column(table.schema.get_field_index(name), table.field(name), [values])

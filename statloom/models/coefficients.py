@@ -28,10 +28,13 @@ class LinearPredictor:
         return self.with_score(design, "pred").select(*design.carried, "pred")
 
     def with_score(self, design: Design, name: str) -> DataFrame:
-        """The design's rows with intercept plus slopes times features, as generated JVM code."""
+        """The design's rows with intercept plus slopes times features.
+
+        Spelled out term by term, the sum is compiled; an array fold would be interpreted.
+        """
         weights = [None if np.isnan(b[0]) else np.nan_to_num(b).tolist() for b in self.estimates]
-        terms = [f"features[{i}] * _weights[{i + 1}]" for i in range(len(design.features))]
-        score = F.when(F.col("complete"), F.expr(_balanced_sum(["_weights[0]", *terms])))
+        terms = (f"get(features, {i}) * get(_weights, {i + 1})" for i in range(len(design.names)))
+        score = F.when(F.col("complete"), F.expr(_balanced_sum(["get(_weights, 0)", *terms])))
         weighted = design.rows.withColumn("_weights", by_resample(weights, "array<double>"))
         return weighted.withColumn(name, score).drop("_weights")
 
@@ -52,5 +55,7 @@ def coefficient_table(
 
 def _balanced_sum(terms: Sequence[str]) -> str:
     """A sum that nests only logarithmically deep, which Spark can analyse at any width."""
+    if len(terms) == 1:
+        return terms[0]
     half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"

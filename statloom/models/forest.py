@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from statloom.models.arrays import lists_of, matrix_of, members_of
 from statloom.models.bagging import Bundle, Grower
 from statloom.models.base import Model
-from statloom.models.cells import CELL, Cells, Work, apply_by_cell, with_shares
+from statloom.models.cells import CELL, Cells, Work, apply_by_cell
 from statloom.models.splits import SPLITS_SCHEMA, Splits
 from statloom.operators.resampling import RESAMPLE
 from statloom.recipes import Design
@@ -33,7 +33,9 @@ _SHARES = 8
 # Rows with equal features are merged into at most about this many weighted rows.
 _OUTCOME_GROUPS = 16
 
-_BUNDLE_SCHEMA = f"resample int, _cell long, _share int, {SPLITS_SCHEMA}, value array<double>, trees long"
+_BUNDLE_SCHEMA = (
+    f"resample int, _cell long, _share int, {SPLITS_SCHEMA}, value array<double>, trees long"
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class RandomForest(Model):
         keys = cells.rows.select(*CELL).distinct()
         schema = StructType.fromDDL(_BUNDLE_SCHEMA)
         work = partial(_grow_stored, self, train.present())
-        bundles = apply_by_cell(with_shares(cells.rows, self.shares), keys, work, schema, self.shares)
+        bundles = apply_by_cell(cells.rows, keys, work, schema, self.shares)
         return FittedForest(self, cells, train.present(), materialize(bundles))
 
     def fit_predict(self, train: Design, new: Design) -> DataFrame:
@@ -82,7 +84,7 @@ class RandomForest(Model):
             return super().predict_grid(candidates, train, new)
         cells = _training_cells(train)
         work = partial(_grow_and_vote, list(candidates), train.present())
-        return _poll(cells, with_shares(cells.rows, first.shares), new, work, first.shares, len(candidates))
+        return _poll(cells, cells.rows, new, work, first.shares, len(candidates))
 
 
 @dataclass(frozen=True)
@@ -156,7 +158,10 @@ def _grow_share(
 
 
 def _ballots(
-    bundles: Iterable[tuple[np.ndarray, Bundle]], candidates: int, present: np.ndarray, chunk: pa.Table
+    bundles: Iterable[tuple[np.ndarray, Bundle]],
+    candidates: int,
+    present: np.ndarray,
+    chunk: pa.Table,
 ) -> pa.Table:
     """The chunk with the number of ``_trees`` and each candidate's sum of their ``_votes``."""
     votes, trees = np.zeros((len(chunk), candidates)), np.zeros(candidates, dtype=int)
@@ -175,7 +180,9 @@ def _grow_and_vote(
     return _ballots(_grow_share(candidates, present, known), len(candidates), present, chunk)
 
 
-def _grow_stored(model: RandomForest, present: np.ndarray, known: pa.Table, key: pa.Table) -> pa.Table:
+def _grow_stored(
+    model: RandomForest, present: np.ndarray, known: pa.Table, key: pa.Table
+) -> pa.Table:
     address = {name: key[name] for name in (*CELL, "_share")}
     return pa.concat_tables(
         pa.table(address | b.splits.to_row() | {"value": [b.values[:, 0]], "trees": [b.trees]})

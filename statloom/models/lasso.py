@@ -113,7 +113,9 @@ def _standardised(moments: Moments, fit: np.ndarray) -> np.ndarray:
     return np.r_[moments.mean[-1], np.where(sd > 0, fit[1:] * sd, np.nan)]
 
 
-def _minimise(gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+def _minimise(
+    gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarray
+) -> np.ndarray:
     """Minimise ``b'Gb/2 - t'b + penalty*|b|`` by the active-set method of Osborne et al. (2000).
 
     Unlike coordinate descent, it ends at the exact minimum even for tiny penalties with collinear

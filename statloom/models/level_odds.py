@@ -89,7 +89,9 @@ class LevelOdds:
         pred = sum(inverse_logit(centre + error * z) * w for z, w in zip(nodes.tolist(), shares))
         return self._intervals(table, pred, centre, critical_value(level) * error)
 
-    def _intervals(self, table: DataFrame, pred: Column, centre: Column, reach: Column) -> DataFrame:
+    def _intervals(
+        self, table: DataFrame, pred: Column, centre: Column, reach: Column
+    ) -> DataFrame:
         return table.select(
             self.factor,
             (F.col("events") + F.col("others")).alias("n"),

@@ -152,17 +152,14 @@ class FittedLogistic(LinearPredictor):
         ]
         terms = F.array_prepend("features", 1.0)
         matrix = by_resample(covariances, "array<array<double>>")
-        variance = _dot(terms, F.transform(matrix, lambda row: _dot(row, terms)))
-        centre, reach = F.col("_log_odds"), F.col("_reach")
-        return (
-            self.with_score(design, "_log_odds")
-            .withColumn("_reach", critical_value(level) * F.sqrt(variance))
-            .select(
-                *design.carried,
-                inverse_logit(centre).alias("pred"),
-                inverse_logit(centre - reach).alias("pred_lower"),
-                inverse_logit(centre + reach).alias("pred_upper"),
-            )
+        error = F.sqrt(_dot(terms, F.transform(matrix, lambda row: _dot(row, terms))))
+        centre, reach = F.col("_log_odds"), critical_value(level) * F.col("_error")
+        rows = self.with_score(design, "_log_odds").withColumn("_error", error)
+        return rows.select(
+            *design.carried,
+            inverse_logit(centre).alias("pred"),
+            inverse_logit(centre - reach).alias("pred_lower"),
+            inverse_logit(centre + reach).alias("pred_upper"),
         )
 
     def coefficients(self, resample: int = 0) -> DataFrame:
@@ -171,7 +168,8 @@ class FittedLogistic(LinearPredictor):
             return coefficient_table(self.spark, [], np.empty(0), np.empty(0))
         mode, shown = self.modes[resample], self.shown[resample]
         errors = np.where(np.isnan(mode.estimates), np.nan, np.sqrt(np.diag(mode.covariance)))
-        return coefficient_table(self.spark, self.terms[shown], mode.estimates[shown], errors[shown])
+        columns = (self.terms[shown], mode.estimates[shown], errors[shown])
+        return coefficient_table(self.spark, *columns)
 
 
 def _curvatures(rows: DataFrame, at: Mapping[int, np.ndarray]) -> dict[int, Curvature]:

@@ -71,7 +71,7 @@ def moments_by_group(rows: DataFrame, group: str) -> dict[int, Moments]:
 def moments_of(
     rows: DataFrame, guide: str, select: Callable[[pa.RecordBatch], Iterable[Selection]]
 ) -> dict[int, Moments]:
-    """Weighted moments of the sets of rows, overlapping or not, that ``select`` reads from ``guide``."""
+    """The moments of weighted sets of rows, which ``select`` reads from the ``guide`` column."""
     points = rows.select(F.array_append("features", F.col("truth")).alias("point"), guide)
     sample = points.first()
     if sample is None:

@@ -26,7 +26,7 @@ from statloom.storage import materialize
 _DECIMALS = 9
 _TIE_MARGIN = 2 * 10.0**-_DECIMALS
 
-_LEAF_ROWS = 384
+_LEAF_ROWS = 512
 _ROWS_AT_ONCE = 2**14
 
 
@@ -46,8 +46,10 @@ class NearestNeighbours(Model):
 
     def fit(self, train: Design) -> "FittedNeighbours":
         rows = train.fit_rows().select(RESAMPLE, *train.ids, "truth", "features")
-        # Of equal rows only the first k can be anyone's neighbours, plus one where a row skips itself.
-        rows = top_rows(rows, self.k + 1, train.ids, [RESAMPLE, "features"], name="_copy")
+        # Of equal rows only the first k can be neighbours, or k + 1 if one of them skips itself.
+        # The leading hash only speeds up the sort.
+        twins = [F.xxhash64(RESAMPLE, "features"), RESAMPLE, "features"]
+        rows = top_rows(rows, self.k + 1, train.ids, twins, name="_copy")
         widths = train.present().sum(axis=1).tolist()
         return FittedNeighbours(self, Cells.build(rows.drop("_copy")), train.ids, widths)
 
@@ -114,7 +116,9 @@ def rank_weights(k: int, width: int) -> np.ndarray:
     return (1 + d / 2 - d / (2 * k ** (2 / d)) * steps) / k
 
 
-def _search_chunk(ids: list[str], k: int, slack: float, known: pa.Table, chunk: pa.Table) -> pa.Table:
+def _search_chunk(
+    ids: list[str], k: int, slack: float, known: pa.Table, chunk: pa.Table
+) -> pa.Table:
     """Search one cell. It is cut into leaves, which are visited just as the cells are."""
     known = known.sort_by([(name, "ascending") for name in ids], null_placement="at_start")
     points, queries, radius = matrix_of(known), matrix_of(chunk), chunk["_radius"].to_numpy()
@@ -128,7 +132,8 @@ def _search_chunk(ids: list[str], k: int, slack: float, known: pa.Table, chunk:
     rows, partners, distances = map(np.concatenate, zip(*found))
     entries = known.select([*ids, "truth"]).take(partners).add_column(0, "distance", [distances])
     flat = pa.StructArray.from_arrays([c.combine_chunks() for c in entries], entries.column_names)
-    return chunk.append_column("neighbours", lists_of(flat, np.bincount(rows, minlength=len(chunk))))
+    lengths = np.bincount(rows, minlength=len(chunk))
+    return chunk.append_column("neighbours", lists_of(flat, lengths))
 
 
 # Positions of searching rows, positions of their partners, and the distances between them.

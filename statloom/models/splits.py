@@ -7,6 +7,9 @@ import pyarrow as pa
 
 SPLITS_SCHEMA = "feature array<int>, threshold array<double>, left array<int>"
 
+# About this many of a node's points are enough to place a cut near their median.
+_ROWS_PER_CUT = 512
+
 
 class Splits(NamedTuple):
     """Node i sends a point to ``left[i]`` if its ``feature[i]`` is at most ``threshold[i]``.
@@ -40,7 +43,7 @@ class Splits(NamedTuple):
         return leaves.reshape(roots, len(points))
 
     def other_leaves(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a leaf, not its own, whose region comes within the point's radius."""
+        """Pairs of a point and a leaf, not its own, whose box comes within the point's radius."""
         low, high = self._regions(points.shape[1])
         rows = np.arange(len(points))
         nodes, gaps = np.zeros_like(rows), np.zeros(len(points))
@@ -78,11 +81,15 @@ def halve(points: np.ndarray, leaf_rows: float, outcome: np.ndarray | None = Non
 
     Each cut uses the feature that parts the points most widely or, if given, their outcomes.
     """
+
+    def best_cut(rows: np.ndarray) -> tuple[int, float] | None:
+        return _best_median_cut(points[rows], None if outcome is None else outcome[rows])
+
     members, nodes = [np.arange(len(points))], []
     for rows in members:
         cut = None
         if len(rows) > leaf_rows:
-            cut = _best_median_cut(points[rows], None if outcome is None else outcome[rows])
+            cut = best_cut(rows[:: 1 + len(rows) // _ROWS_PER_CUT]) or best_cut(rows)
         if cut is None:
             nodes.append((-1, 0.0, 0))
             continue

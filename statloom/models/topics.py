@@ -56,8 +56,10 @@ class TopicModel:
         rows = spread(materialize(rows))
         # With the whole corpus as the batch and no decay, each update replaces the one before.
         whole_batches = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 1e-6}
-        model = LDA(k=2 * self.k, maxIter=self.iterations, seed=self.seed, **whole_batches).fit(rows)
-        return FittedTopics(model, _merged(model.topicsMatrix().toArray(), self.k), rows, vocabulary)
+        learner = LDA(k=2 * self.k, maxIter=self.iterations, seed=self.seed, **whole_batches)
+        model = learner.fit(rows)
+        parts = _merged(model.topicsMatrix().toArray(), self.k)
+        return FittedTopics(model, parts, rows, vocabulary)
 
     def _vocabulary(self, counts: DataFrame) -> DataFrame:
         totals = count_by(counts, ["word"], "n", "corpus_n")

@@ -1,4 +1,4 @@
-"""Classification trees: grown by MLlib, then pruned by cost and complexity (Breiman et al. 1984)."""
+"""Classification trees, grown by MLlib and pruned by cost and complexity (Breiman et al. 1984)."""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from statloom.models.base import Model
 from statloom.operators.resampling import RESAMPLE
 from statloom.recipes import Design
 from statloom.recipes.transforms import by_resample
+from statloom.settings import TASK_ROWS
 from statloom.storage import new_folder, small_table
 
 # No leaf holds less than this share of the rows, which bounds a tree's size on any data.
@@ -65,7 +66,9 @@ class DecisionTree(Model):
         roots = {resample: Node(n, events) for resample, n, events in counts.collect()}
 
         def grow(resample: int) -> Node:
-            own = rows.where(F.col(RESAMPLE) == resample)
+            # Every level of every tree is a job, so tasks with few rows would be mostly overhead.
+            tasks = 1 + roots[resample].n // TASK_ROWS.get(spark)
+            own = rows.where(F.col(RESAMPLE) == resample).coalesce(tasks)
             return self._grow(own, roots[resample], f"{folder}/tree-{resample}")
 
         mixed = [resample for resample, root in roots.items() if root.errors and train.features]
@@ -116,7 +119,7 @@ class FittedTree:
     roots: dict[int, Node]
 
     def predict(self, design: Design) -> DataFrame:
-        """The event's share in the row's leaf. All trees are one literal that the rows walk down."""
+        """The event's share in the row's leaf. All trees form one literal that rows walk down."""
         nodes = {(r, k): node for r, root in self.roots.items() for k, node in root.walk()}
         place = {key: position for position, key in enumerate(nodes)}
         entries = [

@@ -29,13 +29,17 @@ def regular_grid(values: Mapping[str, Sequence[int | float]]) -> Grid:
     return [dict(zip(values, reversed(combination))) for combination in combinations]
 
 
-def space_filling_grid(ranges: Mapping[str, tuple[int, int]], size: int, seed: int) -> Grid:
+def space_filling_grid(
+    ranges: Mapping[str, tuple[int, int]], size: int, seed: int, paired: Sequence[str] = ()
+) -> Grid:
     """Up to ``size`` distinct whole-number candidates that cover each range evenly.
 
     Of many random Latin hypercubes, this is the one whose two closest points lie farthest apart.
+    A ``paired`` parameter gives each value to two candidates, for models that then share work.
     """
     rng = np.random.default_rng(seed)
-    centres = np.tile((np.arange(size) + 0.5) / size, (len(ranges), 1))
+    slices = np.array([[(size + 1) // 2 if name in paired else size] for name in ranges])
+    centres = (np.arange(size) % slices + 0.5) / slices
 
     def closest_gap(cube: np.ndarray) -> float:
         gaps = np.linalg.norm(cube[:, None] - cube[None], axis=2)

@@ -45,7 +45,7 @@ class FittedWorkflow:
     model: FittedModel
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Every row's ids, the ``keep`` columns, its outcome as the number ``truth``, and ``pred``."""
+        """Every row's ids, ``keep`` columns, outcome as the number ``truth``, and ``pred``."""
         return self.model.predict(self.recipe.bake(rows, keep)).drop(RESAMPLE)
 
 

@@ -75,8 +75,12 @@ def measure(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group, with its number of scored rows ``n`` and a column for each metric."""
-    values = (m.aggregate(F.col("_truth"), F.col("_pred")).alias(m.name) for m in metrics)
-    return _scored(df, truth, pred, by).groupBy(*by).agg(F.count("*").alias("n"), *values)
+    rows = _scores(df, truth, pred, by)
+    # Masked rather than filtered, since a pushed-down filter would compute each prediction again.
+    is_scored = F.col("_truth").isNotNull() & F.col("_pred").isNotNull()
+    pair = F.when(is_scored, F.col("_truth")), F.when(is_scored, F.col("_pred"))
+    values = (metric.aggregate(*pair).alias(metric.name) for metric in metrics)
+    return rows.groupBy(*by).agg(F.count_if(is_scored).alias("n"), *values)
 
 
 def summarise_resamples(estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -167,9 +171,8 @@ def confusion_matrix(
     return df.groupBy(*by).agg(F.array(*cells).alias("_cells")).select(*by, F.inline("_cells"))
 
 
-def _scored(df: DataFrame, truth: ColumnOrName, pred: ColumnOrName, by: Sequence[str]) -> DataFrame:
-    rows = df.select(*by, finite(truth).alias("_truth"), finite(pred).alias("_pred"))
-    return rows.dropna(subset=["_truth", "_pred"])
+def _scores(df: DataFrame, truth: ColumnOrName, pred: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    return df.select(*by, finite(truth).alias("_truth"), finite(pred).alias("_pred"))
 
 
 def _score_counts(
@@ -178,7 +181,8 @@ def _score_counts(
     """The ``events`` and ``others`` at each distinct score, with their running totals."""
     is_event = F.col("_truth") == 1
     counts = (
-        _scored(df, truth, score, by)
+        _scores(df, truth, score, by)
+        .dropna(subset=["_truth", "_pred"])
         .groupBy(*by, "_pred")
         .agg(F.count_if(is_event).alias("events"), F.count_if(~is_event).alias("others"))
     )

@@ -97,7 +97,7 @@ def top_rows(
     df: DataFrame,
     n: int,
     order: Sequence[ColumnOrName],
-    by: Sequence[str],
+    by: Sequence[ColumnOrName],
     keep_ties: bool = False,
     name: str = "place",
 ) -> DataFrame:

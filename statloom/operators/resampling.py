@@ -26,6 +26,7 @@ from statloom.operators.ordering import (
 )
 from statloom.operators.quantiles import QUARTILES, quantiles
 from statloom.settings import SHUFFLE_PARTITIONS
+from statloom.storage import widen
 
 RESAMPLE = "resample"
 
@@ -92,7 +93,7 @@ def sample_rows(df: DataFrame, n: int, ids: Sequence[str], seed: int) -> DataFra
 def train_test_split(
     df: DataFrame, ids: Sequence[str], seed: int, share: float = 0.75, strata: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``subset``: ``train`` for exactly ``floor(share * n)`` rows per stratum, else ``test``."""
+    """Add ``subset``: ``train`` for exactly floor(share * n) rows per stratum, else ``test``."""
     dealt = _deal(df, ids, random_bits(seed, "split", *ids), strata, _first_share(share))
     return _name_parts(dealt, "train", "test")
 
@@ -161,18 +162,17 @@ def bootstrap_draws(
     luck = random_bits(seed, "numbering", *ids)
     rows = df.withColumns({"_row": F.lit(1), BUCKET: _luck_bucket(df, luck, strata)})
     numbered = running_totals(rows, ["_row"], [luck, *ids])
-    lot = F.pmod(random_bits(seed, "bootstrap", RESAMPLE, *ids), F.col("_row_total")) + 1
+    lot = F.pmod(random_bits(seed, "bootstrap", RESAMPLE, "_luck"), F.col("_row_total")) + 1
+    counts = (F.count_if(F.col(RESAMPLE) == number) for number in range(1, times + 1))
+    casters = widen(numbered.select(*strata, "_row_total", luck.alias("_luck")))
     lots = (
-        _copies(numbered, times)
+        _copies(casters, times)
         .groupBy(bucket_key(strata, lot).alias("_seat"))
-        .agg(F.collect_list(RESAMPLE).alias("_lots"))
-    )
-    won = F.coalesce("_lots", F.array())
-    draws = F.transform(
-        F.sequence(F.lit(1), F.lit(times)), lambda r: F.size(won) - F.size(F.array_remove(won, r))
+        .agg(F.array(*counts).cast("array<int>").alias("draws"))
     )
+    draws = F.coalesce("draws", F.array_repeat(F.lit(0), times)).alias("draws")
     seated = numbered.withColumn("_seat", bucket_key(strata, F.col("_row_running")))
-    return seated.join(lots.hint("merge"), "_seat", "left").select(*df.columns, draws.alias("draws"))
+    return seated.join(lots.hint("merge"), "_seat", "left").select(*df.columns, draws)
 
 
 def draws_by_resample(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from statloom.storage import materialize_measured
 def tokenize(
     df: DataFrame, text: str = "text", position: str | None = None, pattern: str = WORD
 ) -> DataFrame:
-    """One row per lower-cased ``word`` in place of the text, and its ``position`` from 1 if named."""
+    """One row per lower-cased ``word`` of the text; ``position`` names its number, from 1."""
     others = [name for name in df.columns if name != text]
     if position is None:
         return df.select(*others, F.explode(words(text, pattern)).alias("word"))
@@ -47,12 +47,14 @@ def segment_by_contents(
     listed = (
         rows.where(line_no.between(contents.start, contents.stop - 1))
         .groupBy(document)
-        .agg(F.sort_array(F.collect_set(entry)).alias("_titles"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("_entries"))
+        .withColumn("_titles", F.col("_entries.section"))
     )
-    # With a copy of the titles in each bucket, this join and the fill share one shuffle of the text.
+    # With the titles copied to each bucket, this join and the fill share one shuffle of the text.
     titles = rows.select(document, BUCKET).distinct().join(listed, document).drop(document)
-    heading = F.get("_titles", F.array_position("_titles.section", text).cast("int") - 1)
-    marked = rows.join(titles.hint("merge"), BUCKET).withColumn("_heading", heading).drop("_titles")
+    heading = F.get("_entries", F.array_position("_titles", text).cast("int") - 1)
+    titled = rows.join(titles.hint("merge"), BUCKET)
+    marked = titled.select(*rows.columns, heading.alias("_heading"))
     kept = fill_down(marked, "_heading", ["line_no"]).where(F.col("_heading").isNotNull())
     if kept_no:
         kept = row_numbers(kept, ["line_no"], name=kept_no)
@@ -66,7 +68,8 @@ def tf_idf(counts: DataFrame, document: Sequence[str]) -> DataFrame:
     tf, idf = F.col("n") / F.col("_length"), F.log(documents / F.col("_holders"))
     rows = join(counts, lengths, document)
     rows = attach(rows, count_by(counts, ["word"], name="_holders"), ["word"])
-    return rows.select(*counts.columns, tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))
+    weights = tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf")
+    return rows.select(*counts.columns, *weights)
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,8 @@ def follow_attendance(spark: SparkSession, folder: str, output: str) -> DataStre
     The model is fitted on the stored tables at the first start, and reused at every later one.
     """
     job = AttendanceJob.from_folder(spark, folder)
-    model = frozen_linear_model(spark, f"{output}/model", lambda: _STRICT_LINEAR.fit(job.model_rows))
+    path = f"{output}/model"
+    model = frozen_linear_model(spark, path, lambda: _STRICT_LINEAR.fit(job.model_rows))
     weeks = with_standings(read_arrivals(spark, folder, "attendance"), job.tables["standings"])
     return append_writer(model.predict(weeks).select(*IDS, "pred"), output)
 

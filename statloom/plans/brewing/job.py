@@ -48,7 +48,8 @@ class BrewingJob(Job):
             & ((month != 12) | ~is_in(year, FAULTY_DECEMBERS))
         )
         date, pounds = month_start(year, month), finite("month_current")
-        return sound.select("brewery_id", date.alias("month_start"), "material", pounds.alias("pounds"))
+        dated = sound.withColumns({"month_start": date, "pounds": pounds})
+        return dated.select(*IDS, "material", "pounds")
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -31,7 +31,8 @@ COSTS = ["in_state_tuition", "in_state_total", "out_of_state_tuition", "out_of_s
 PREDICTORS = ["total_enrollment", "school_type", "degree_length", *COSTS, "region"]
 DIVERSITY = Outcome("diversity", event="high", other="low")
 
-RECIPE = Recipe(DIVERSITY, PREDICTORS, IDS, [DropCorrelated(), Dummy(), DropConstant(), Normalize()])
+STEPS = [DropCorrelated(), Dummy(), DropConstant(), Normalize()]
+RECIPE = Recipe(DIVERSITY, PREDICTORS, IDS, STEPS)
 MODELS = {"glm": LogisticRegression(), "knn": NearestNeighbours(), "tree": DecisionTree()}
 METRICS = [ROC_AUC, SENSITIVITY, SPECIFICITY]
 
@@ -61,7 +62,8 @@ class CollegeJob(Job):
         described = ["school_id", "school_name", "school_type", "degree_length", *COSTS]
         regions = lookup_list(self.tables["lookups"], "state_region", "state", "region")
         regions = regions.groupBy("state").agg(F.min("region").alias("region"))
-        joined = join(attach(labelled, regions, ["state"]), self.tables["schools"].select(described))
+        schools = self.tables["schools"].select(described)
+        joined = join(attach(labelled, regions, ["state"]), schools, ["school_name"])
         return joined.select(*IDS, "diversity", *PREDICTORS)
 
     @cached_property

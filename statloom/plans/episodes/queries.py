@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statloom.models.lasso import Lasso, lasso_path
 from statloom.operators.joins import flag_members
-from statloom.plans.episodes.features import KEY, episode_key
+from statloom.plans.episodes.features import KEY
 from statloom.plans.episodes.job import IDS, PENALTIES, EpisodeJob, summarise_penalties
 
 
@@ -16,9 +16,7 @@ def episode_lasso_job(spark: SparkSession, folder: str) -> DataFrame:
 def episode_title_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each rating's cleaned title, and whether a script has the same one."""
     job = EpisodeJob.from_folder(spark, folder)
-    titles = job.tables["episode_lines"].select("episode_name").distinct()
-    scripts = titles.select(episode_key("episode_name"))
-    return flag_members(job.ratings.select("rating_id", *KEY), scripts, KEY, "has_script")
+    return flag_members(job.ratings.select("rating_id", *KEY), job.headers, KEY, "has_script")
 
 
 def episode_speaker_counts(spark: SparkSession, folder: str) -> DataFrame:

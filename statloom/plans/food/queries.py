@@ -7,7 +7,9 @@ from statloom.plans.food.job import IDS, FoodJob
 from statloom.storage import materialize
 
 
-def food_forest_tuning_job(spark: SparkSession, folder: str, trees: int = FoodJob.trees) -> DataFrame:
+def food_forest_tuning_job(
+    spark: SparkSession, folder: str, trees: int = FoodJob.trees
+) -> DataFrame:
     """Ten forest settings for telling Asian areas by their diet, judged over 30 bootstraps."""
     return FoodJob.from_folder(spark, folder, trees=trees).tuning_summary
 

@@ -153,7 +153,7 @@ class HotelJob(Job):
 
     @report
     def comparison(self) -> DataFrame:
-        """Both models' validated accuracy and ROC area, and the neighbours' area on the test rows."""
+        """Both models' validated accuracy and ROC area, and the neighbours' test ROC area."""
         estimates = evaluate(self.held_out, [ACCURACY, ROC_AUC], by=["model", "resample"])
         wanted = [*product(MODELS, ["cv"], ["accuracy", "roc_auc"]), ("knn", "test", "roc_auc")]
         return summarise_with_holdout(estimates, wanted)

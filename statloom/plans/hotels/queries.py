@@ -69,7 +69,7 @@ def hotel_pairs_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_roc_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the daily rate alone picks out each hotel's stays with children, at every cut-off."""
+    """How well the daily rate alone picks out each hotel's stays with children, at any cut-off."""
     return roc_curve(hotel_stays(spark, folder), CHILDREN.number(), "adr", ["hotel"])
 
 

@@ -27,7 +27,7 @@ class Job:
 
     @classmethod
     def reports(cls) -> dict[str, str]:
-        """Each report's name and the first line of its description, in the order of the analysis."""
+        """Each report's name and description, in the order of the analysis."""
         published = ((name, v) for name, v in vars(cls).items() if isinstance(v, report))
         return {name: value.__doc__.splitlines()[0] for name, value in published}
 

@@ -28,4 +28,6 @@ def standalone(sql: str) -> str:
                 definitions[name] = f"{name} AS (\n{body})"
 
     gather(sql)
-    return f"WITH {', '.join(definitions.values())}\nSELECT * FROM (\n{sql})" if definitions else sql
+    if not definitions:
+        return sql
+    return f"WITH {', '.join(definitions.values())}\nSELECT * FROM (\n{sql})"

@@ -7,7 +7,7 @@ from statloom.operators.counting import count_by
 from statloom.operators.text import remove_words, tokenize
 from statloom.sources.catalog import read_table, stop_words
 from statloom.storage import new_folder
-from statloom.streaming.arrivals import catch_up, read_arrivals
+from statloom.streaming.arrivals import catch_up, first_arrivals, read_arrivals
 from statloom.streaming.live_table import LiveTable
 
 
@@ -16,11 +16,8 @@ def word_count_table(spark: SparkSession, output: str) -> LiveTable:
 
 
 def follow_word_counts(spark: SparkSession, folder: str, output: str) -> DataStreamWriter:
-    """A stream that keeps `word_count_table` current.
-
-    A line may come again at any time, so the lines seen are remembered without a watermark.
-    """
-    lines = read_arrivals(spark, folder, "book_lines").dropDuplicates(["book_id", "line_no"])
+    """A stream that keeps `word_count_table` current, counting a repeated line once."""
+    lines = first_arrivals(read_arrivals(spark, folder, "book_lines"), ["book_id", "line_no"])
     lexicon = stop_words(read_table(spark, folder, "lookups"))
     words = remove_words(tokenize(lines.select("text")), lexicon)
     return word_count_table(spark, output).writer(count_by(words, ["word"]))

@@ -130,7 +130,9 @@ def _kind_of(df: DataFrame, name: str) -> Kind:
     data_type = df.schema[name].dataType
     if isinstance(data_type, NumericType | BooleanType):
         return "numeric"
-    return "date" if isinstance(data_type, DateType | TimestampType | TimestampNTZType) else "nominal"
+    if isinstance(data_type, DateType | TimestampType | TimestampNTZType):
+        return "date"
+    return "nominal"
 
 
 def _raw_features(kinds: Mapping[str, Kind], resamples: range) -> tuple[Feature, ...]:

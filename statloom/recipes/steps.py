@@ -67,7 +67,8 @@ class Dummy:
     unseen_is_missing: bool = False
 
     def learn(self, training: Training) -> Training:
-        open_ended = [f for f in training.select("nominal", self.names) if f.name not in self.levels]
+        nominal = training.select("nominal", self.names)
+        open_ended = [feature for feature in nominal if feature.name not in self.levels]
         seen = training.values(open_ended).select("position", RESAMPLE, "value").distinct()
         declared = {name: [sorted(v)] * len(training.slots) for name, v in self.levels.items()}
         levels = training.levels(open_ended, seen) | declared

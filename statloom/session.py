@@ -10,10 +10,16 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keeps the state of streams, which grows with the keys seen, on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Lets Spark drop the checkpoints of intermediate tables once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column expression dominates the planning of wide recipes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, which makes wide recipes several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Resampling runs the same small plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

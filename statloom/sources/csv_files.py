@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statloom.functions.expressions import column
+from statloom.functions.expressions import case_when, column
 from statloom.storage import small_table
 
 MISSING = "NA"
@@ -25,7 +25,7 @@ _TYPE_OF_KIND = {"empty": "string", "number": "double", "date": "date", "text":
 
 @dataclass(frozen=True)
 class InferredTable:
-    """A typed table, and a report of the ``kind`` and missing cells found in each of its columns."""
+    """A typed table, and a report of each column's ``kind`` and missing cells."""
 
     table: DataFrame
     columns: DataFrame
@@ -70,11 +70,9 @@ def _read_cells(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
 
 
 def _finding(name: str) -> Column:
+    """Aggregate: the kind that all filled cells of a column share, and their number."""
     cell = column(name)
-    kind = (
-        F.when(F.count(cell) == 0, "empty")
-        .when(F.every(cell.rlike(_NUMBER)), "number")
-        .when(F.count(F.when(cell.rlike(_DATE), cell.try_cast("date"))) == F.count(cell), "date")
-        .otherwise("text")
-    )
-    return F.struct(kind.alias("kind"), F.count(cell).alias("filled"))
+    is_date = cell.rlike(_DATE) & cell.try_cast("date").isNotNull()
+    seen = F.bit_or(F.when(cell.rlike(_NUMBER), 1).when(is_date, 2).when(cell.isNotNull(), 4))
+    kinds = (seen.isNull(), "empty"), (seen == 1, "number"), (seen == 2, "date")
+    return F.struct(case_when(*kinds, default="text").alias("kind"), F.count(cell).alias("filled"))

@@ -1,19 +1,21 @@
 """Plain-text files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.operators.ordering import BUCKET, bucket_key, row_numbers
+from statloom.operators.joins import attach
+from statloom.storage import materialize
 
 # A book's number in its path: either `.../book_id=12/any-name` or `.../12.txt`.
 _BOOK_NUMBER = r"(?<=book_id=)-?[0-9]+(?=/[^/]*\z)|[0-9]+(?=\.txt\z)"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``line_no`` from 1 and ``text`` for every line under the path, blank ones included.
+def read_lines(spark: SparkSession, path: str, document: Column | None = None) -> DataFrame:
+    """``document``, ``line_no`` from 1 and ``text`` of every line under the path, blank ones too.
 
-    A large file is read by many tasks, one for each block of bytes. The lines are numbered within
-    their block and then shifted by the line counts of the file's earlier blocks.
+    ``document`` is an expression of the column ``file``, by default the path itself. A large file
+    is read by many tasks, one per block of bytes. The text is never shuffled: a line's number is
+    its place in its block plus the line counts of the file's earlier blocks.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
@@ -21,9 +23,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("text"),
     )
-    blocks = lines.withColumn(BUCKET, bucket_key(["file"], F.col("block"))).drop("file", "block")
-    numbered = row_numbers(blocks, ["arrival"], name="line_no")
-    return numbered.select(f"{BUCKET}.group.file", "line_no", "text")
+    # A second scan might cut the files into other blocks, so both uses read one stored copy.
+    lines = materialize(lines)
+    through_block = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg((through_block - F.max("arrival")).alias("shift"))
+        .withColumn("document", F.col("file") if document is None else document)
+    )
+    line_no = (F.col("arrival") + F.col("shift")).alias("line_no")
+    return attach(lines, blocks, ["file", "block"]).select("document", line_no, "text")
 
 
 def read_books(spark: SparkSession, path: str) -> DataFrame:
@@ -31,4 +40,4 @@ def read_books(spark: SparkSession, path: str) -> DataFrame:
     number = F.regexp_extract("file", _BOOK_NUMBER, 0)
     unnumbered = F.raise_error(F.concat(F.lit("no book number in the path "), "file"))
     book_id = F.when(number != "", number.cast("long")).otherwise(unnumbered)
-    return read_lines(spark, path).select(book_id.alias("book_id"), "line_no", "text")
+    return read_lines(spark, path, book_id).withColumnRenamed("document", "book_id")

@@ -1,5 +1,8 @@
 """Reading a table as its files arrive, and running such a stream."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +18,20 @@ def read_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).parquet(pattern)
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row. A repeat may come at any time, so no key is ever forgotten.
+
+    Spark sends all copies of a streamed row to one task, so each task first thins out its own.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+
+
 def append_writer(rows: DataFrame, output: str) -> DataStreamWriter:
     """Append a stream to ``output/rows``, with each row exactly once across restarts."""
     writer = rows.writeStream.format("parquet").option("path", f"{output}/rows")

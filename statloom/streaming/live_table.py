@@ -1,6 +1,7 @@
 """A stored table that a streaming aggregate keeps current, on plain Parquet files."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,21 @@ from pyspark.sql.types import StructType
 from statloom.storage import exists, small_table
 
 
+@dataclass(frozen=True)
 class LiveTable:
     """A log of each key's totals by batch, in which a key's latest entry is its current row.
 
     Entries are totals, not increments, so a batch that is written twice after a restart changes
-    nothing. No file is ever replaced, so readers are safe while the stream runs.
+    nothing. No file is ever replaced, so readers are safe while the stream runs. Every so many
+    batches log all keys; readers start at the latest such snapshot and ignore all older batches.
+    ``keys`` and ``values`` are the two parts of the table's schema.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: str, values: str) -> None:
-        self._spark, self._folder = spark, folder
-        self._keys, self._values = StructType.fromDDL(keys).names, StructType.fromDDL(values).names
-        self._schema = f"{keys}, {values}, batch bigint"
+    spark: SparkSession
+    folder: str
+    keys: str
+    values: str
+    snapshot_every: int = 50
 
     def writer(
         self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
@@ -29,18 +34,38 @@ class LiveTable:
 
         ``finish`` derives values that depend on other rows, such as shares; it gets all rows.
         """
+        return (
+            totals.writeStream.outputMode("complete" if finish else "update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(lambda rows, batch: self.log(finish(rows) if finish else rows, batch))
+        )
 
-        def store(rows: DataFrame, batch: int) -> None:
-            entries = (finish(rows) if finish else rows).withColumn("batch", F.lit(batch))
-            entries.write.mode("append").partitionBy("batch").parquet(f"{self._folder}/log")
-
-        writer = totals.writeStream.outputMode("complete" if finish else "update")
-        return writer.option("checkpointLocation", f"{self._folder}/checkpoint").foreachBatch(store)
+    def log(self, changed: DataFrame, batch: int) -> None:
+        """Append one batch's rows. A snapshot counts only once it has been written in full."""
+        entries = changed.withColumn("batch", F.lit(batch))
+        is_snapshot = (batch + 1) % self.snapshot_every == 0
+        if is_snapshot:
+            everything = self._latest(self._entries().unionByName(entries))
+            entries = everything.withColumn("batch", F.lit(batch))
+        entries.write.mode("append").partitionBy("batch").parquet(f"{self.folder}/log")
+        if is_snapshot:
+            mark = small_table(self.spark, [[batch]], "batch bigint")
+            mark.write.mode("append").parquet(f"{self.folder}/snapshots")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        log = small_table(self._spark, [], self._schema)
-        if exists(self._spark, f"{self._folder}/log"):
-            log = self._spark.read.schema(self._schema).parquet(f"{self._folder}/log")
-        latest = (F.max_by(name, "batch").alias(name) for name in self._values)
-        return log.groupBy(*self._keys).agg(*latest)
+        return self._latest(self._entries())
+
+    def _entries(self) -> DataFrame:
+        since = self._stored("snapshots", "batch bigint").agg(F.max("batch")).first()[0]
+        log = self._stored("log", f"{self.keys}, {self.values}, batch bigint")
+        return log.where(F.col("batch") >= (since or 0))
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        keys, values = (StructType.fromDDL(part).names for part in (self.keys, self.values))
+        return entries.groupBy(*keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
+
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        if exists(self.spark, f"{self.folder}/{name}"):
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return small_table(self.spark, [], schema)

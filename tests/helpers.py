@@ -80,7 +80,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     flat = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    doubles_last = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in flat:
         assert field.type == expected.schema.field(field.name).type, field.name

@@ -34,7 +34,7 @@ def test_redundant_terms_are_left_out_in_order(design, rng):
     points = np.column_stack([a, np.full(200, 0.1), b, a - 2 * b])
     train = design(points, 1 + a + b + noise)
     fit = LinearRegression().fit(train)
-    assert [row.term for row in fit.coefficients().collect() if row.estimate is None] == ["x1", "x3"]
+    assert rows_of(fit.coefficients().where("estimate IS NULL"), "term") == [("x1",), ("x3",)]
     terms = np.column_stack([np.ones(200), a, b])
     expected = terms @ np.linalg.lstsq(terms, 1 + a + b + noise)[0]
     np.testing.assert_allclose(predictions_of(fit.predict(train)), expected)
@@ -74,7 +74,8 @@ def test_leaving_groups_out_equals_separate_refits(table, rng):
 def test_weights_count_as_repeats_and_degenerate_groups_get_nulls(table):
     weighted = [("weighted", 1.0, 1.0, 2), ("weighted", 2.0, 5.0, 1), ("weighted", 9.0, 0.0, 0)]
     repeated = [("repeated", 1.0, 1.0, 1), ("repeated", 1.0, 1.0, 1), ("repeated", 2.0, 5.0, 1)]
-    odd = [("exact", 0.1, 0.3, 1), ("exact", 0.7, 2.1, 1), ("lone", 2.0, 1.0, 1), ("zero", 0.0, 1.0, 2)]
+    odd = [("exact", 0.1, 0.3, 1), ("exact", 0.7, 2.1, 1)]
+    odd += [("lone", 2.0, 1.0, 1), ("zero", 0.0, 1.0, 2)]
     rows = table("g string, x double, y double, w int", weighted + repeated + odd)
     fits = lines.origin_fits(rows, "x", "y", ["g"], weight="w")
     got = {g: rest for g, *rest in rows_of(fits, "g", "n", "estimate", "std_error", "statistic")}

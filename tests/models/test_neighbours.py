@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.models.neighbours import NearestNeighbours, rank_weights
-from tests.helpers import predictions_of
+from tests.helpers import predictions_of, session_settings
 
 
 def awkward_points(rng, n):
@@ -58,6 +58,24 @@ def test_slack_bounds_the_error_at_every_place(design, rng, any_size):
     assert (distances <= 1.5 * brute_force(points, queries, 5)[1] + 1e-8).all()
 
 
+def test_broadcast_splits_lead_to_the_same_neighbours(spark, design, rng):
+    points = rng.normal(size=(1200, 3))
+    train = design(np.tile(points, (2, 1)), np.zeros(2400), resample=np.repeat([0, 1], 1200))
+    with session_settings(spark, {"spark.statloom.cellRows": "100"}):
+        ids, _ = found(NearestNeighbours().fit(train).neighbours(train))
+    expected, _ = brute_force(points, points, 5)
+    np.testing.assert_array_equal(ids, np.vstack([expected, expected + 1200]))
+
+
+def test_search_stays_exact_when_cells_are_cut_again(design, rng, as_if_large, monkeypatch):
+    monkeypatch.setattr("statloom.models.cells._SAMPLE_ROWS", 50)
+    points, queries = rng.normal(size=(2000, 3)), rng.normal(size=(300, 3))
+    fit = NearestNeighbours().fit(design(points, np.zeros(2000)))
+    assert len(fit.cells.levels) > 1
+    ids, _ = found(fit.neighbours(design(queries, np.zeros(300))))
+    np.testing.assert_array_equal(ids, brute_force(points, queries, 5)[0])
+
+
 def test_no_cell_exceeds_the_limit_however_many_rows_are_equal(design, rng, as_if_large):
     cells = NearestNeighbours().fit(design(awkward_points(rng, 3000), np.zeros(3000))).cells
     sizes = cells.rows.groupBy("_cell").count()

@@ -39,6 +39,12 @@ def test_a_space_filling_grid_has_one_point_in_each_slice_of_each_range():
     assert len(tuning.space_filling_grid({"a": (1, 3)}, 10, seed=1)) == 3
 
 
+def test_a_paired_parameter_gives_each_value_to_two_candidates():
+    grid = tuning.space_filling_grid({"a": (1, 11), "b": (2, 40)}, 10, seed=1, paired=["a"])
+    assert sorted(point["a"] for point in grid) == [2, 2, 4, 4, 6, 6, 8, 8, 10, 10]
+    assert len({point["b"] for point in grid}) == 10
+
+
 def test_a_folds_own_outcomes_never_reach_its_predictions(rows):
     models = {"lm": LinearRegression(), "knn": NearestNeighbours(), "rf": RandomForest(8)}
     dealt = assign_folds(rows, ["id"], 1, folds=3)

@@ -60,7 +60,8 @@ def test_density_is_close_to_the_exact_kernel_sum(table, outlier):
 
 def test_correlations_use_the_rows_that_have_both_values(table):
     records = [(1.0, 2.0, 0.1), (2.0, 1.0, 0.1), (4.0, 9.0, None), (None, 5.0, 0.1)]
-    pairs = charts.pair_correlations(table("a double, b double, c double", records), ["a", "b", "c"])
+    rows = table("a double, b double, c double", records)
+    pairs = charts.pair_correlations(rows, rows.columns)
     r = pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 9])[0, 1])
     assert rows_of(pairs) == [("a", "b", 3, r), ("a", "c", 2, None), ("b", "c", 3, None)]
 

@@ -26,7 +26,8 @@ def test_every_kind_of_join_equals_a_nested_loop(table, any_size, nulls_match):
     }
     left, right = table("key string, n int", LEFT), table("key string, v string", RIGHT)
     for how, rows in expected.items():
-        assert Counter(rows_of(join(left, right, how=how, nulls_match=nulls_match))) == Counter(rows)
+        joined = join(left, right, how=how, nulls_match=nulls_match)
+        assert Counter(rows_of(joined)) == Counter(rows)
 
 
 def test_only_a_small_side_is_broadcast(table, request):

@@ -49,7 +49,8 @@ def test_roc_curve_and_area_equal_brute_force(table, any_size):
         ("one class", 1, 0, None),
     ]
     thresholds = [-math.inf, *np.unique(score), math.inf]
-    expected = [(None, t, (score[truth] >= t).mean(), (score[~truth] < t).mean()) for t in thresholds]
+    events, others = score[truth], score[~truth]
+    expected = [(None, t, (events >= t).mean(), (others < t).mean()) for t in thresholds]
     expected += [("one class", t, float(t < 1), None) for t in (-math.inf, 0.5, math.inf)]
     assert rows_of(metrics.roc_curve(rows, "truth", "pred", ["g"])) == expected
 
@@ -60,7 +61,8 @@ def test_confusion_matrix_includes_empty_cells(table):
 
 
 def test_summaries_skip_undefined_resamples(table):
-    rows = table("metric string, estimate double", [("a", 1.0), ("a", 3.0), ("a", None), ("b", 5.0)])
+    by_resample = [("a", 1.0), ("a", 3.0), ("a", None), ("b", 5.0)]
+    rows = table("metric string, estimate double", by_resample)
     assert rows_of(metrics.summarise_resamples(rows)) == [("a", 2, 2, 1), ("b", 1, 5, None)]
 
 

@@ -37,7 +37,8 @@ def test_clean_names_are_unique(table):
 
 def test_pivot_wider_ignores_repeats_and_empties_conflicts(table):
     repeats = [(1, "A b", 0.0), (1, "A b", 0.0), (1, "A b", None)]
-    rows = table(CELLS, [*repeats, (1, "id", 1.0), (1, "id", 2.0), (None, "id", 3.0), (2, None, 4.0)])
+    conflict = [(1, "id", 1.0), (1, "id", 2.0)]
+    rows = table(CELLS, [*repeats, *conflict, (None, "id", 3.0), (2, None, 4.0)])
     wide = reshape.pivot_wider(rows, ["id"], "name", "x")
     assert wide.columns == ["id", "a_b", "id_2"]
     assert rows_of(wide) == [(None, None, 3.0), (1, 0.0, None), (2, None, None)]
@@ -49,7 +50,8 @@ def test_pivot_filled_fills_only_absent_cells(table):
     matrix = reshape.pivot_filled(rows, ["id"], "name", "x", ["A", "a"], "cells")
     assert matrix.wide().columns == ["id", "a", "a_2"]
     assert rows_of(matrix.wide()) == [(1, 0, 5), (2, None, 0)]
-    assert rows_of(matrix.long("name", "x")) == [(1, "A", 0), (1, "a", 5), (2, "A", None), (2, "a", 0)]
+    cells = rows_of(matrix.long("name", "x"))
+    assert cells == [(1, "A", 0), (1, "a", 5), (2, "A", None), (2, "a", 0)]
     assert reshape.pivot_filled(rows, ["id"], "name", "x", [], "cells").long("name", "x").isEmpty()
 
 

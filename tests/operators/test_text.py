@@ -11,7 +11,8 @@ COUNTS = [(1, "b", 3), (1, "é", 1), (2, "b", 2), (2, "B", 2)]
 
 
 def test_sections_follow_each_documents_own_contents(table, any_size):
-    first = ["preface", " The\tEnd ", "Start", "start", "START", "", None, "THE END ", "THE END", " "]
+    first = ["preface", " The\tEnd ", "Start", "start"]
+    first += ["START", "", None, "THE END ", "THE END", " "]
     lines = [(1, number, line) for number, line in enumerate(first, start=1)]
     lines += [(1, 500, "far on"), (1, 900, "START"), (2, 2, "Other"), (2, 5, "START")]
     rows = table("book int, line_no bigint, text string", lines)

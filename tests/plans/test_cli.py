@@ -47,7 +47,7 @@ def test_a_job_writes_all_its_reports(spark, files, tmp_path, name):
     ("job", "report", "statement"),
     [("stories", "top_words", "story_top_words"), ("food", "diets", "food_wide_table")],
 )
-def test_files_give_the_same_report_as_stored_tables(spark, files, dirty, tmp_path, job, report, statement):
+def test_files_and_stored_tables_agree(spark, files, dirty, tmp_path, job, report, statement):
     main([job, files, str(tmp_path), "--report", report])
     (written,) = tmp_path.iterdir()
     known = "WHERE country NOT IN ('', 'NA')" if job == "food" else ""

@@ -34,7 +34,8 @@ def test_attendance_models_beat_the_mean(spark, medium):
     errors = job.comparison.toPandas().set_index(["model", "subset"])
     weeks = job.model_rows.toPandas()
     trained = (weeks.groupby("playoffs").size() * 3 // 4).sum()
-    assert errors.n_rows["rf"].to_dict() == {"train": trained, "cv": trained, "test": len(weeks) - trained}
+    sizes = {"train": trained, "cv": trained, "test": len(weeks) - trained}
+    assert errors.n_rows["rf"].to_dict() == sizes
     assert (errors.rmse < 0.9 * weeks.weekly_attendance.std()).all()
     assert errors.rmse["rf", "train"] < errors.rmse["rf", "test"]
     assert errors.rmse["rf", "cv"] == pytest.approx(errors.rmse["rf", "test"], rel=0.15)
@@ -59,8 +60,8 @@ def test_hotel_classifiers_fit_on_balanced_rows_and_score_all(spark, medium):
 def test_hotel_tree_rules_add_up_and_classify(spark, medium):
     nodes = hotels.hotel_tree_rules(spark, medium).toPandas().set_index("node")
     inner, leaves = nodes.index[nodes.feature.notna()], nodes[nodes.feature.isna()]
-    np.testing.assert_array_equal(nodes.n[inner], nodes.n[2 * inner].values + nodes.n[2 * inner + 1])
-    right = np.where(leaves.pred_class == "children", leaves.n_children, leaves.n - leaves.n_children)
+    assert all(nodes.n[k] == nodes.n[2 * k] + nodes.n[2 * k + 1] for k in inner)
+    right = leaves.n_children.where(leaves.pred_class == "children", leaves.n - leaves.n_children)
     assert right.sum() > 0.65 * nodes.n[1]
 
 
@@ -71,7 +72,7 @@ def test_approximate_hotel_neighbours_are_within_a_tenth(spark, folder):
     earlier, new = points[year < 2019], points[year >= 2019]
     exact = [np.sort(np.linalg.norm(earlier.values - point, axis=1))[:5] for point in new.values]
 
-    got = hotels.approx_hotel_neighbours(spark, folder).toPandas().sort_values(["booking_id", "place"])
+    got = hotels.approx_hotel_neighbours(spark, folder).orderBy("booking_id", "place").toPandas()
     offsets = new.loc[got.booking_id].values - earlier.loc[got.neighbour_id].values
     np.testing.assert_allclose(got.distance, np.linalg.norm(offsets, axis=1), atol=1e-8)
     assert (got.distance <= 1.1 * np.ravel(exact) + 1e-8).all()

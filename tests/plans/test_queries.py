@@ -3,42 +3,15 @@
 import importlib
 import inspect
 import pkgutil
+from collections import defaultdict
 
 import pytest
 
 from statloom import plans
+from statloom.concurrency import run_together
 from statloom.plans.plain_sql import statement_names
 from tests.helpers import assert_same_rows, plan_of, run_sql
 
-
-def all_queries():
-    """The public functions of the jobs' packages that turn a session and a folder into a table."""
-    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    for module in (m.name for m in modules if m.name.endswith((".queries", ".streams"))):
-        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [p.name for p in parameters if p.default is p.empty]
-            if function.__module__ == module and required == ["spark", "folder"]:
-                yield name, function
-
-
-QUERIES = dict(all_queries())
-STATED = sorted(QUERIES.keys() & statement_names())
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_a_query_equals_its_sql(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    assert_same_rows(result.toArrow(), run_sql(folder, f"SELECT * FROM {name}"))
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan_of(result)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_a_query_equals_its_sql_on_the_paths_for_huge_tables(spark, dirty, as_if_large, name):
-    assert_same_rows(QUERIES[name](spark, dirty).toArrow(), run_sql(dirty, f"SELECT * FROM {name}"))
-
-
 # The results that have a fixed set of rows, whatever the data.
 FIXED_SIZES = {
     "approx_school_profile": 6,
@@ -61,6 +34,59 @@ FIXED_SIZES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_a_query_copes_with_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == FIXED_SIZES.get(name, 0)
+def queries_by_job():
+    """The functions of each job's package that turn a session and a folder into a table."""
+    found = defaultdict(list)
+    for _, module_name, _ in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        module = importlib.import_module(module_name)
+        for _, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            required = [p.name for p in parameters if p.default is p.empty]
+            if function.__module__ == module_name and required == ["spark", "folder"]:
+                found[module_name.split(".")[-2]].append(function)
+    return found
+
+
+QUERIES = queries_by_job()
+
+
+def check_all(spark, queries, check):
+    """Run the checks side by side, which is much faster on small tables, and name a failing one."""
+
+    def named_check(query):
+        try:
+            check(query)
+        except Exception as error:
+            error.add_note(f"in the query {query.__name__}")
+            raise
+
+    assert queries
+    run_together(spark, named_check, queries)
+
+
+def compare_with_sql(spark, folder, job):
+    def check(query):
+        result = query(spark, folder)
+        assert_same_rows(result.toArrow(), run_sql(folder, f"SELECT * FROM {query.__name__}"))
+        for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert slow_operator not in plan_of(result)
+
+    check_all(spark, [q for q in QUERIES[job] if q.__name__ in statement_names()], check)
+
+
+@pytest.mark.parametrize("job", QUERIES)
+def test_queries_equal_their_sql(spark, folder, job):
+    compare_with_sql(spark, folder, job)
+
+
+@pytest.mark.parametrize("job", QUERIES)
+def test_queries_equal_their_sql_on_the_paths_for_huge_tables(spark, dirty, as_if_large, job):
+    compare_with_sql(spark, dirty, job)
+
+
+@pytest.mark.parametrize("job", QUERIES)
+def test_queries_cope_with_empty_tables(spark, empty, job):
+    def check(query):
+        assert len(query(spark, empty).collect()) == FIXED_SIZES.get(query.__name__, 0)
+
+    check_all(spark, QUERIES[job], check)

@@ -30,7 +30,8 @@ def attendance_terms(weeks, levels_from):
 
 
 def scores(truth, pred):
-    return {"rmse": np.sqrt(np.mean((truth - pred) ** 2)), "rsq": np.corrcoef(truth, pred)[0, 1] ** 2}
+    rmse = np.sqrt(np.mean((truth - pred) ** 2))
+    return {"rmse": rmse, "rsq": np.corrcoef(truth, pred)[0, 1] ** 2}
 
 
 @pytest.fixture
@@ -47,9 +48,11 @@ def test_attendance_coefficients_and_metrics(spark, folder, weeks):
     got = attendance.attendance_ols_coefficients(spark, folder).toPandas()
     assert got.term.tolist() == list(terms)
     np.testing.assert_allclose(got.estimate, solver @ truth, rtol=1e-7)
-    np.testing.assert_allclose(got.std_error, np.sqrt(variance * (solver**2).sum(axis=1)), rtol=1e-7)
-    assert attendance.attendance_ols_summary(spark, folder).first().sigma ** 2 == pytest.approx(variance)
-    for team, n, *metrics in attendance.attendance_ols_metrics(spark, folder).where("n > 1").collect():
+    np.testing.assert_allclose(got.std_error**2, variance * (solver**2).sum(axis=1), rtol=1e-7)
+    summary = attendance.attendance_ols_summary(spark, folder).first()
+    assert summary.sigma**2 == pytest.approx(variance)
+    by_team = attendance.attendance_ols_metrics(spark, folder)
+    for team, n, *metrics in by_team.where("n > 1").collect():
         own = weeks.team_name == team
         assert [n, *metrics] == pytest.approx([own.sum(), *scores(truth[own], pred[own]).values()])
 
@@ -97,7 +100,8 @@ def test_vaccination_models(spark, folder):
     assert len(terms) == len(counts)
     np.testing.assert_allclose(terms.estimate.dropna(), [-log_odds.iloc[0], *contrasts], atol=1e-9)
 
-    both = vaccination.vaccination_coverage_job(spark, folder).toPandas().set_index(["model", "state"])
+    intervals = vaccination.vaccination_coverage_job(spark, folder)
+    both = intervals.toPandas().set_index(["model", "state"])
     reach = critical_value(0.95, counts.values.sum() - len(counts)) * np.sqrt(variance)
     glm, bayes = both.loc["glm"], both.loc["bayes"]
     np.testing.assert_allclose(glm.upper_above[mixed.index], 1 / (1 + np.exp(-log_odds - reach)))
@@ -111,7 +115,8 @@ def test_brewing_fit_and_band(spark, folder):
     x, y = sql_frame(folder, "SELECT x, y FROM malt_sugar_pairs").T.values
     (slope,), (squares,), *_ = np.linalg.lstsq(x[:, None], y)
     fit = brewing.brewing_origin_fit(spark, folder).first()
-    assert (fit.n, fit.estimate, fit.r_squared) == pytest.approx((len(x), slope, 1 - squares / (y @ y)))
+    r_squared = 1 - squares / (y @ y)
+    assert (fit.n, fit.estimate, fit.r_squared) == pytest.approx((len(x), slope, r_squared))
 
     line, covariance = np.polyfit(x, y, 1, cov=True)
     grid = np.vander(np.linspace(x.min(), x.max(), 80), 2)
@@ -125,7 +130,8 @@ def test_the_brewing_bootstrap_agrees_with_the_sandwich_error(spark, medium):
     slope = x @ y / (x @ x)
     error = np.linalg.norm(x * (y - slope * x)) / (x @ x)
 
-    fits = brewing.brewing_bootstrap_fits(spark, medium).toPandas().set_index("resample").sort_index()
+    fits = brewing.brewing_bootstrap_fits(spark, medium).toPandas()
+    fits = fits.set_index("resample").sort_index()
     assert fits.index.tolist() == list(range(1001)) and fits.is_apparent.sum() == 1
     assert (fits.estimate[0], fits.n_draws[0]) == pytest.approx((slope, len(x)))
     assert ((fits.n_draws - len(x)).abs() < 6 * len(x) ** 0.5).all()
@@ -147,7 +153,8 @@ def test_the_episode_lasso_is_optimal(spark, folder):
     arrays = [np.stack(rows[name]) for name in ("speaker_lines", "creator_flags")]
     raw = np.column_stack([rows.season, rows.episode, *arrays])
     raw = raw[:, raw.std(axis=0) > 0]
-    terms, rating, n = (raw - raw.mean(axis=0)) / raw.std(axis=0, ddof=1), rows.imdb_rating, len(raw)
+    terms = (raw - raw.mean(axis=0)) / raw.std(axis=0, ddof=1)
+    rating, n = rows.imdb_rating, len(rows)
 
     intercept, *slopes = episodes.episode_lasso_coefficients(spark, folder).toPandas().estimate
     pull = terms.T @ (rating - intercept - terms @ slopes) / n / (0.1 * np.sqrt((n - 1) / n))

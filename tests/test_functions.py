@@ -113,7 +113,8 @@ def test_unique_names_never_collide(names):
 
 def test_random_numbers_are_uniform_and_independent_between_purposes(spark):
     first, second = uniform(1, "one", "id"), uniform(1, "two", "id")
-    a, b, counts = spark.range(50_000).select(first, second, poisson_count(first)).toPandas().T.values
+    drawn = spark.range(50_000).select(first, second, poisson_count(first))
+    a, b, counts = drawn.toPandas().T.values
     assert np.histogram(a, 10, (0, 1))[0] == pytest.approx(5000, rel=0.06)
     assert abs(np.corrcoef(a, b)[0, 1]) < 0.02
     assert (counts.mean(), counts.var()) == pytest.approx((1, 1), abs=0.03)

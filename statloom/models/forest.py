@@ -27,8 +27,9 @@ from statloom.operators.resampling import RESAMPLE
 from statloom.recipes import Design
 from statloom.storage import materialize
 
-# The trees of one cell are divided among this many tasks.
+# The trees of one cell are divided among up to this many tasks, with at least so many trees each.
 _SHARES = 8
+_SMALLEST_SHARE = 8
 
 # Rows with equal features are merged into at most about this many weighted rows.
 _OUTCOME_GROUPS = 16
@@ -57,7 +58,7 @@ class RandomForest(Model):
 
     @property
     def shares(self) -> int:
-        return min(_SHARES, self.trees)
+        return min(_SHARES, max(self.trees // _SMALLEST_SHARE, 1))
 
     def tries(self, width: int) -> int:
         """The features that a split tries when there are ``width`` of them."""

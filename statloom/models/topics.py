@@ -8,16 +8,14 @@ from itertools import combinations
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
 from statloom.operators.ordering import row_numbers, top_rows
 from statloom.operators.quantiles import distribution
-from statloom.operators.text import sparse_rows
+from statloom.operators.text import sparse_rows, sparse_vector
 from statloom.storage import materialize, materialize_measured, small_table, spread
 
 # Weights that agree to this many decimals are tied.
@@ -49,7 +47,7 @@ class TopicModel:
             cells = count_by(cells, [*document, "term_id"], "n")
         length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
         rows = sparse_rows(cells, document).select(
-            *document, length.alias("n_words"), _vector(width).alias("features")
+            *document, length.alias("n_words"), sparse_vector(width).alias("features")
         )
         if not width:
             return FittedTopics(None, [], rows, vocabulary)
@@ -164,15 +162,3 @@ def _frex(rows: DataFrame) -> DataFrame:
         .groupBy("topic", "word")
         .agg(F.lit("frex").alias("measure"), (1 / F.avg("inverse_rank")).alias("weight"))
     )
-
-
-def _vector(width: int) -> Column:
-    """A row's sparse ML vector. Going through JSON is the one way to build it inside the JVM."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col("term_ids").alias("indices"),
-        F.col("counts").alias("values"),
-    )
-    wrapped = F.to_json(F.struct(stored_form.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]

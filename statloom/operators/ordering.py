@@ -4,8 +4,8 @@ A plain window sorts a whole group in one task. Here a group is cut into buckets
 rows. The window runs inside each bucket, and a table with one row per bucket carries over what the
 earlier buckets add up to.
 
-By default the buckets come from a range partitioning, which costs a sort and a checkpoint. A table
-that already has a `BUCKET` column, as from `bucket_by_position`, needs neither. It keeps the
+By default the table is stored and counted, and if it exceeds one bucket it is range-partitioned. A
+table that already has a `BUCKET` column, as from `bucket_by_position`, needs neither. It keeps the
 column, so that a chain of these operators shares one shuffle.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.expressions import ColumnOrName, column
 from statloom.settings import TASK_ROWS
-from statloom.storage import materialize
+from statloom.storage import materialize, materialize_measured
 
 BUCKET = "_bucket"
 
@@ -47,18 +47,24 @@ def running_totals(
     df: DataFrame, names: Sequence[str], order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``NAME_running``, the sum up to and including the row, and the group's ``NAME_total``."""
-    rows = _bucketed(df, order, by)
-    local, carried, results = {}, [], []
+    rows, is_cut = _bucketed(df, order, by)
+    sums = {name: F.sum(F.coalesce(column(name), F.lit(0))) for name in names}
+
+    def summed(table: DataFrame, suffix: str, window: WindowSpec) -> DataFrame:
+        return table.withColumns({name + suffix: sums[name].over(window) for name in names})
+
+    result = summed(rows, "_running", _bucket_so_far(order))
+    if not is_cut:
+        return summed(result, "_total", Window.partitionBy(BUCKET)).drop(BUCKET)
+
+    per_bucket = rows.groupBy(BUCKET).agg(*(sums[name].alias(name) for name in names))
+    carried = summed(summed(per_bucket, "_prior", earlier_buckets()), "_total", all_buckets())
+    result = result.join(carried.drop(*names), BUCKET)
+    added = []
     for name in names:
-        amount = F.sum(F.coalesce(column(name), F.lit(0)))
-        local[f"_local_{name}"] = amount.over(_bucket_so_far(order))
-        carried.append(F.coalesce(amount.over(earlier_buckets()), F.lit(0)).alias(f"_prior_{name}"))
-        carried.append(amount.over(all_buckets()).alias(f"{name}_total"))
-        running = F.col(f"_prior_{name}") + F.col(f"_local_{name}")
-        results += [running.alias(f"{name}_running"), f"{name}_total"]
-    per_bucket = rows.groupBy(BUCKET).agg(*(F.sum(column(name)).alias(name) for name in names))
-    joined = rows.withColumns(local).join(per_bucket.select(BUCKET, *carried), BUCKET)
-    return joined.select(*map(column, df.columns), *results)
+        running = column(f"{name}_running") + F.coalesce(column(f"{name}_prior"), F.lit(0))
+        added += [running.alias(f"{name}_running"), column(f"{name}_total")]
+    return result.select(*map(column, df.columns), *added)
 
 
 def row_numbers(
@@ -71,7 +77,7 @@ def row_numbers(
 
 def fill_down(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Replace each null of a column by the group's latest value before it, in ascending order."""
-    rows = _bucketed(df, order, by)
+    rows, _ = _bucketed(df, order, by)
     value = column(name)
     latest = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
     carried = (
@@ -111,13 +117,20 @@ def _bucket_so_far(order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _bucketed(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+def _bucketed(
+    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """The rows with their `BUCKET`, and whether a group may span several."""
     if BUCKET in df.columns:
-        return df
+        return df, True
+    whole_groups = df.withColumn(BUCKET, bucket_key(by, F.lit(0)))
+    stored, size = materialize_measured(whole_groups, F.count("*"))
+    if size <= TASK_ROWS.get(df.sparkSession):
+        return stored, False
     placed = (
-        df.repartitionByRange(*by, *order)
+        stored.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumn("_position", F.monotonically_increasing_id())
     )
     # Each job samples its own range bounds, so the buckets are stored before two jobs rely on them.
-    return materialize(bucket_by_position(placed, "_position", by).drop("_position"))
+    return materialize(bucket_by_position(placed, "_position", by).drop("_position")), True

@@ -22,20 +22,24 @@ from statloom.operators.ordering import (
     all_buckets,
     bucket_key,
     earlier_buckets,
+    row_numbers,
     running_totals,
 )
 from statloom.operators.quantiles import QUARTILES, quantiles
 from statloom.settings import SHUFFLE_PARTITIONS
-from statloom.storage import widen
+from statloom.storage import materialize, spread
 
 RESAMPLE = "resample"
 
+# A histogram of random numbers uses so many leading bits, few enough to add up within each task.
+_HISTOGRAM_BITS = 9
+
 
 @dataclass(frozen=True)
 class Resamples:
     """Numbered pairs of rows to fit on and rows to assess on, stacked under a `RESAMPLE` column.
 
-    Recipes and models work on all resamples at once, so more resamples do not mean more jobs.
+    In this form, one Spark job can do a step of a recipe or a model for all resamples at once.
     """
 
     analysis: DataFrame
@@ -160,11 +164,12 @@ def bootstrap_draws(
     numbered, each casts one lot per resample for a random number, and the lots are counted.
     """
     luck = random_bits(seed, "numbering", *ids)
-    rows = df.withColumns({"_row": F.lit(1), BUCKET: _luck_bucket(df, luck, strata)})
-    numbered = running_totals(rows, ["_row"], [luck, *ids])
+    bits = (4 * SHUFFLE_PARTITIONS.get(df.sparkSession)).bit_length()
+    rows = df.withColumns({"_row": F.lit(1), BUCKET: _luck_bucket(luck, strata, bits)})
+    numbered = materialize(running_totals(rows, ["_row"], [luck, *ids]))
     lot = F.pmod(random_bits(seed, "bootstrap", RESAMPLE, "_luck"), F.col("_row_total")) + 1
     counts = (F.count_if(F.col(RESAMPLE) == number) for number in range(1, times + 1))
-    casters = widen(numbered.select(*strata, "_row_total", luck.alias("_luck")))
+    casters = spread(numbered.select(*strata, "_row_total", luck.alias("_luck")))
     lots = (
         _copies(casters, times)
         .groupBy(bucket_key(strata, lot).alias("_seat"))
@@ -220,9 +225,8 @@ def _name_parts(dealt: DataFrame, first: str, second: str) -> DataFrame:
     return dealt.withColumn("subset", side).drop("_part")
 
 
-def _luck_bucket(df: DataFrame, luck: Column, strata: Sequence[str]) -> Column:
-    """Buckets by the leading bits of a random number, each a small fraction of a partition."""
-    bits = SHUFFLE_PARTITIONS.get(df.sparkSession).bit_length() + 3
+def _luck_bucket(luck: Column, strata: Sequence[str], bits: int) -> Column:
+    """Equal, ordered buckets of each stratum, by the leading bits of a random number."""
     return bucket_key(strata, F.shiftright(luck, 64 - bits))
 
 
@@ -240,7 +244,7 @@ def _deal(
     row then compares itself with these few.
     """
     ticket = F.struct(luck.alias("_luck"), *ids)
-    rows = df.withColumns({"_ticket": ticket, BUCKET: _luck_bucket(df, luck, strata)})
+    rows = df.withColumns({"_ticket": ticket, BUCKET: _luck_bucket(luck, strata, _HISTOGRAM_BITS)})
 
     places = cuts(F.col("size"))
     histogram = count_by(rows, [BUCKET]).withColumns(
@@ -255,11 +259,10 @@ def _deal(
         .where(F.col("_rank").between(1, F.col("n")))
         .select(BUCKET, "_cut", "_rank")
     )
-    rank = F.row_number().over(Window.partitionBy(BUCKET, "_cut").orderBy("_ticket"))
+    near_cuts = attach(rows, edges, [BUCKET], "inner").select(*strata, "_cut", "_rank", "_ticket")
     openers = (
-        attach(rows, edges, [BUCKET], "inner")
-        .withColumn("_opens", rank == F.col("_rank"))
-        .where("_opens")
+        row_numbers(near_cuts, ["_ticket"], [*strata, "_cut"], "_place")
+        .where(F.col("_place") == F.col("_rank"))
         .groupBy(*strata)
         .agg(F.collect_list("_ticket").alias("_openers"))
     )

@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statloom.functions.strings import WORD, squish, words
 from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
 from statloom.operators.ordering import BUCKET, bucket_by_position, fill_down, row_numbers
-from statloom.storage import materialize_measured
+from statloom.storage import materialize_measured, small_table
 
 
 def tokenize(
@@ -24,8 +27,14 @@ def tokenize(
     return tokens.withColumn(position, F.col(position) + 1)
 
 
-def remove_words(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The rows whose ``word`` is not a ``word`` of the lexicon. ``tokens`` may be a stream."""
+def remove_words(tokens: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """The rows, stored or streamed, whose ``word`` is not a ``word`` of the lexicon.
+
+    The default lexicon is Spark's list of English stop words.
+    """
+    if lexicon is None:
+        listed = StopWordsRemover.loadDefaultStopWords("english")
+        lexicon = small_table(tokens.sparkSession, ([word] for word in listed), "word string")
     return join(tokens, lexicon.select("word"), ["word"], "left_anti")
 
 
@@ -96,3 +105,15 @@ def sparse_rows(cells: DataFrame, document: Sequence[str]) -> DataFrame:
     return gathered.select(
         *document, F.col("_cells.term_id").alias("term_ids"), F.col("_cells.n").alias("counts")
     )
+
+
+def sparse_vector(size: int) -> Column:
+    """A sparse row as an MLlib vector. Going through JSON builds it without leaving the JVM."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("term_ids").alias("indices"),
+        F.col("counts").alias("values"),
+    )
+    wrapped = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]

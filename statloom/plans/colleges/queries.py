@@ -67,9 +67,14 @@ def college_logit_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def college_knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each complete college classified by its five exact nearest neighbours among the others."""
+    """Each complete college classified by its five exact nearest neighbours among the others.
+
+    There are no rows without five other colleges, or without a feature to measure distance by.
+    """
     design = RECIPE.prep(CollegeJob.from_folder(spark, folder).model_rows).juice().materialized()
-    votes = NearestNeighbours().fit(design).predict(design, skip_self=True)
+    model = NearestNeighbours()
+    can_vote = bool(design.names) and design.rows.count() > model.k
+    votes = model.fit(design).predict(design, skip_self=True).where(F.lit(can_vote))
     return DIVERSITY.labelled(votes.drop("resample"))
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators.resampling import bootstrap_draws, draws_by_resample
 from statloom.plans.food.job import IDS, FoodJob
-from statloom.storage import materialize
 
 
 def food_forest_tuning_job(
@@ -37,6 +36,6 @@ def food_pair_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def food_bootstraps(spark: SparkSession, folder: str) -> DataFrame:
     """How often each of 30 bootstrap resamples draws each area; undrawn areas are assessed."""
     job = FoodJob.from_folder(spark, folder)
-    areas = materialize(job.records.select(*IDS).distinct())
+    areas = job.records.select(*IDS).distinct()
     draws = draws_by_resample(bootstrap_draws(areas, IDS, job.seed, job.bootstraps))
     return draws.select("resample", *IDS, "draws", "subset")

@@ -51,11 +51,7 @@ class Pooled(Transform):
 
 @dataclass(frozen=True)
 class Indicators(Transform):
-    """A nominal feature becomes one 0/1 feature ``NAME=LEVEL`` per level after the skipped ones.
-
-    A skipped level is marked absent rather than left out, so that even a feature with one level
-    still shows which rows lack a usable value.
-    """
+    """A nominal feature becomes one 0/1 feature ``NAME=LEVEL`` per level after the skipped ones."""
 
     levels: LevelsByFeature
     skipped: int
@@ -66,11 +62,13 @@ class Indicators(Transform):
             yield feature
             return
         known = self.levels[feature.name]
-        value = feature.value
+        coded = [set(levels[self.skipped :]) for levels in known]
+        value, listed = feature.value, coded
         if self.unseen_is_missing:
             value = F.when(F.array_contains(by_resample(known, "array<string>"), value), value)
-        coded = [set(levels[self.skipped :]) for levels in known]
-        for level in sorted(set().union(*known)):
+            # A skipped level stays, marked absent, so that even a lone level shows unseen values.
+            listed = known
+        for level in sorted(set().union(*listed)):
             absent = feature.absent | {r for r, levels in enumerate(coded) if level not in levels}
             indicator = (value == level).cast("double")
             yield Feature(f"{feature.name}={level}", "numeric", indicator, feature.source, absent)

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statloom.settings import SHUFFLE_PARTITIONS
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -66,14 +64,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Deal a shuffle's output to all shuffle partitions, ahead of costly work on each row.
-
-    Spark sizes such partitions by their bytes, and would leave that work to very few tasks.
-    """
-    return df.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession))
-
-
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized table. More than ``limit`` is an error, never a silent cut."""
     rows = df.limit(limit + 1).collect()

@@ -36,8 +36,9 @@ def test_a_split_follows_the_seed_and_not_the_ids(rows):
     assert 0.5 < (first.subset == second.subset).mean() < 0.75
 
 
-def test_a_split_does_not_shuffle_the_table(spark):
-    split = resampling.train_test_split(spark.range(1000), ["id"], 1)
+def test_a_large_split_is_exact_without_shuffling_the_table(spark, any_size):
+    split = resampling.train_test_split(spark.range(100_001), ["id"], 1)
+    assert resampling.subset(split, "train").count() == 75_000
     assert "hashpartitioning" not in plan_of(split)
 
 

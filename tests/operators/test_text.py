@@ -31,6 +31,7 @@ def test_stop_words_leave_the_positions_of_the_others(table):
     tokens = text.tokenize(table("text string", [["The cat, the hat"], [None]]), position="word_no")
     lexicon = table("word string", [["the"], ["the"], ["Cat"]])
     assert rows_of(text.remove_words(tokens, lexicon)) == [(2, "cat"), (4, "hat")]
+    assert rows_of(text.remove_words(tokens)) == [(2, "cat"), (4, "hat")]
 
 
 def test_idf_is_unsmoothed(table, any_size):
@@ -49,3 +50,5 @@ def test_matrix_and_vocabulary_give_back_the_counts(table, any_size):
     assert (words, matrix.vocabulary_size) == ({0: "B", 1: "b", 2: "é"}, 3)
     cells = [(doc, words[i], n) for doc, ids, ns in rows_of(matrix.rows) for i, n in zip(ids, ns)]
     assert cells == sorted(COUNTS)
+    (vector,) = matrix.rows.where("doc = 1").select(text.sparse_vector(3)).first()
+    assert vector.toArray().tolist() == [0, 3, 1]

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from statloom.operators.metrics import percentile_interval
 from statloom.operators.ordering import row_numbers
 from statloom.operators.resampling import RESAMPLE, poisson_bootstraps, sample_rows
 from statloom.operators.reshape import complete, conflicting_cells, pivot_wider
-from statloom.plans.job import Job, report
+from statloom.plans.job import Job, report, shared
 from statloom.storage import materialize, spread
 
 # The three materials of interest, as the reports name them.
@@ -38,7 +37,7 @@ class BrewingJob(Job):
     shown_fits: int = 200
     seed: int = 123
 
-    @cached_property
+    @shared
     def records(self) -> DataFrame:
         """The dated reports of the three materials, without the faulty periods."""
         year, month = F.col("report_year"), F.col("report_month")
@@ -51,12 +50,12 @@ class BrewingJob(Job):
         dated = sound.withColumns({"month_start": date, "pounds": pounds})
         return dated.select(*IDS, "material", "pounds")
 
-    @cached_property
+    @shared
     def pairs(self) -> DataFrame:
         """The brewery months that have both malt and sugar."""
         return self.months.dropna(subset=[MALT, SUGAR]).select(*IDS, MALT, SUGAR)
 
-    @cached_property
+    @shared
     def stored_pairs(self) -> DataFrame:
         return materialize(self.pairs)
 
@@ -100,7 +99,7 @@ class BrewingJob(Job):
         """The summary of the line through the origin."""
         return lines.origin_summary(self.pairs, MALT, SUGAR)
 
-    @cached_property
+    @shared
     def fits(self) -> DataFrame:
         """All bootstrap fits and the fit on every row, from one aggregation."""
         rows = self.resampled(range(self.bootstraps + 1))
@@ -109,7 +108,7 @@ class BrewingJob(Job):
         fits = complete(fits, [RESAMPLE], numbers).fillna({"n": 0})
         return materialize(fits.withColumn("is_apparent", F.col(RESAMPLE) == 0))
 
-    @cached_property
+    @shared
     def random_fits(self) -> DataFrame:
         return self.fits.where(~F.col("is_apparent"))
 

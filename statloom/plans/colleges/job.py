@@ -1,7 +1,6 @@
 """From cost and enrollment records to three cross-validated classifiers of college diversity."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from statloom.operators.metrics import ROC_AUC, SENSITIVITY, SPECIFICITY, evalua
 from statloom.operators.profile import profile
 from statloom.operators.quantiles import quantiles
 from statloom.operators.resampling import Resamples, assign_folds, subset, train_test_split
-from statloom.plans.job import Job, report
+from statloom.plans.job import Job, report, shared
 from statloom.recipes import DropConstant, DropCorrelated, Dummy, Normalize, Outcome, Recipe
 from statloom.sources.catalog import lookup_list
 from statloom.storage import materialize, spread
@@ -46,13 +45,13 @@ class CollegeJob(Job):
     split_seed: int = 1234
     fold_seed: int = 123
 
-    @cached_property
+    @shared
     def minorities(self) -> DataFrame:
         """The records of total minority enrollment, with their ``share`` of all students."""
         records = self.tables["school_diversity"].where(F.col("category") == "Total Minority")
         return records.withColumn("share", ratio("enrollment", "total_enrollment"))
 
-    @cached_property
+    @shared
     def colleges(self) -> DataFrame:
         """Diversity class, costs and region. The name is the only link, so namesakes multiply."""
         diversity = case_when((F.col("share") > self.high_share, "high"), default="low")
@@ -66,11 +65,11 @@ class CollegeJob(Job):
         joined = join(attach(labelled, regions, ["state"]), schools, ["school_name"])
         return joined.select(*IDS, "diversity", *PREDICTORS)
 
-    @cached_property
+    @shared
     def stored_colleges(self) -> DataFrame:
         return materialize(self.colleges)
 
-    @cached_property
+    @shared
     def model_rows(self) -> DataFrame:
         return drop_incomplete(self.stored_colleges)
 
@@ -80,7 +79,7 @@ class CollegeJob(Job):
     def cross_validation(self, rows: DataFrame) -> Resamples:
         return Resamples.from_folds(materialize(spread(self.deal_folds(rows))), self.folds)
 
-    @cached_property
+    @shared
     def held_out(self) -> DataFrame:
         """All models' predictions in each training fold, and of the test rows as resample 0."""
         split = train_test_split(self.model_rows, IDS, self.split_seed, strata=["diversity"])

@@ -1,22 +1,22 @@
 """From script lines and ratings to a tuned lasso of who moves an episode's rating."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.concurrency import run_together
 from statloom.models.lasso import Lasso, tune_lasso
 from statloom.models.tuning import log_steps, show_best
 from statloom.operators import resampling
 from statloom.operators.charts import box_stats
 from statloom.operators.columns import drop_incomplete
-from statloom.operators.joins import attach
+from statloom.operators.joins import attach, join
 from statloom.operators.metrics import RMSE, RSQ, measure, summarise_resamples
 from statloom.operators.reshape import FilledMatrix
 from statloom.plans.episodes import features
 from statloom.plans.episodes.features import KEY
-from statloom.plans.job import Job, report
+from statloom.plans.job import Job, report, shared
 from statloom.recipes import Design, Outcome
 from statloom.storage import materialize
 
@@ -40,33 +40,37 @@ class EpisodeJob(Job):
     split_seed: int = 42
     bootstrap_seed: int = 1234
 
-    @cached_property
+    @shared
     def headers(self) -> DataFrame:
         return materialize(features.script_headers(self.tables["episode_lines"]))
 
-    @cached_property
+    @shared
     def speakers(self) -> FilledMatrix:
         return features.speaker_matrix(self.tables["episode_lines"], self.speaker_lines)
 
-    @cached_property
+    @shared
     def creators(self) -> FilledMatrix:
         return features.creator_matrix(self.headers, self.creator_credits)
 
-    @cached_property
+    @shared
     def ratings(self) -> DataFrame:
         ratings = self.tables["episode_ratings"]
         return ratings.select("rating_id", features.episode_key("title"), RATING.name)
 
-    @cached_property
+    @shared
     def episodes(self) -> DataFrame:
         """One row per rating and numbered episode of its key, with both feature arrays."""
+        builders = [
+            lambda: self.headers.select("season", "episode", *KEY).distinct(),
+            lambda: self.creators.rows,
+            lambda: self.speakers.rows,
+        ]
         rows = self.ratings
-        numbered = self.headers.select("season", "episode", *KEY).distinct()
-        for table in (numbered, self.speakers.rows, self.creators.rows):
-            rows = attach(rows, table, KEY, "inner")
+        for table in run_together(self.spark, lambda build: materialize(build()), builders):
+            rows = join(rows, table, KEY)
         return materialize(rows.select(*IDS, *KEY, RATING.name, "speaker_lines", "creator_flags"))
 
-    @cached_property
+    @shared
     def model_rows(self) -> DataFrame:
         return drop_incomplete(self.episodes, ["season", "episode", RATING.name])
 
@@ -94,11 +98,11 @@ class EpisodeJob(Job):
         drawn = materialize(resampling.bootstrap_draws(strata, IDS, seed, times, ["stratum"]))
         return tune_lasso(self.design(drawn), times, PENALTIES)
 
-    @cached_property
+    @shared
     def split(self) -> DataFrame:
         return materialize(self.season_split(self.model_rows))
 
-    @cached_property
+    @shared
     def train(self) -> DataFrame:
         return resampling.subset(self.split, "train")
 

@@ -1,7 +1,6 @@
 """From raw bookings to neighbour and tree classifiers of whether a stay includes children."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ from statloom.operators.resampling import (
     subset,
     train_test_split,
 )
-from statloom.plans.job import Job, report
+from statloom.plans.job import Job, report, shared
 from statloom.recipes import DropConstant, Dummy, Normalize, Outcome, Recipe
 from statloom.storage import materialize, spread
 
@@ -76,11 +75,11 @@ class HotelJob(Job):
     splits: int = 25
     seed: int = 1234
 
-    @cached_property
+    @shared
     def stays(self) -> DataFrame:
         return stays_of(self.tables["hotel_bookings"])
 
-    @cached_property
+    @shared
     def split(self) -> DataFrame:
         """The complete stays as ``test``, or else as ``fit`` or ``unused`` after down-sampling."""
         used = drop_incomplete(self.stays.drop("arrival_date_year"))
@@ -93,7 +92,7 @@ class HotelJob(Job):
         """Independent 90/10 splits that keep the classes in proportion."""
         return monte_carlo_splits(spread(rows), IDS, self.seed, self.splits, 0.9, ["children"])
 
-    @cached_property
+    @shared
     def held_out(self) -> DataFrame:
         """Both models' predictions in each validation split, and of the test rows as resample 0."""
         fit, test = subset(self.split, "fit"), subset(self.split, "test")

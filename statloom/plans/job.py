@@ -3,27 +3,40 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.concurrency import run_together
 from statloom.sources.catalog import TableFolder
 
 
-class report(cached_property):
-    """Marks a table that a job publishes. Like any cached property, it is built on first use."""
+class shared(cached_property):
+    """A step of a job. It runs once, on first use, even if several threads ask for it at once."""
+
+    def __get__(self, job: object, owner: type | None = None) -> Any:
+        if job is None:
+            return self
+        with vars(job).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(job, owner)
+
+
+class report(shared):
+    """A step whose table the job publishes."""
 
 
 @dataclass
 class Job:
     """An analysis. Its reports share their intermediate tables, and only those asked for run."""
 
+    spark: SparkSession
     tables: Mapping[str, DataFrame]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **settings: Any) -> Self:
         """The job over a folder of Parquet or header CSV tables."""
-        return cls(TableFolder(spark, folder), **settings)
+        return cls(spark, TableFolder(spark, folder), **settings)
 
     @classmethod
     def reports(cls) -> dict[str, str]:
@@ -32,9 +45,12 @@ class Job:
         return {name: value.__doc__.splitlines()[0] for name, value in published}
 
     def write(self, folder: str, names: Iterable[str] | None = None) -> None:
-        """Write the named reports (default: all) as new Parquet tables. Nothing is overwritten."""
-        names = list(self.reports() if names is None else names)
-        if unknown := set(names) - set(self.reports()):
+        """Write the named reports (default: all) side by side, as new Parquet tables."""
+        names = dict.fromkeys(self.reports() if names is None else names)
+        if unknown := names.keys() - self.reports().keys():
             raise ValueError(f"{type(self).__name__} has no reports named {sorted(unknown)}")
-        for name in names:
+
+        def write_report(name: str) -> None:
             getattr(self, name).write.parquet(f"{folder}/{name}.parquet")
+
+        run_together(self.spark, write_report, names)

@@ -1,7 +1,6 @@
 """From the lines of books to a topic model of their stories."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from statloom.operators.charts import histogram
 from statloom.operators.counting import count_by, ranked_counts
 from statloom.operators.joins import attach
 from statloom.operators.ordering import top_rows
-from statloom.plans.job import Job, report
+from statloom.plans.job import Job, report, shared
 from statloom.sources.catalog import stop_words
 from statloom.storage import materialize
 
@@ -32,7 +31,7 @@ class StoryJob(Job):
     topics: int = 6
     hero: str = "orvane"
 
-    @cached_property
+    @shared
     def lines(self) -> DataFrame:
         """Each line once, however often it was sent."""
         return self.tables["book_lines"].select("book_id", "line_no", "text").distinct()
@@ -42,30 +41,30 @@ class StoryJob(Job):
         sections = text.segment_by_contents(self.lines, "book_id", CONTENTS, kept_no)
         return sections.withColumnsRenamed({"section": "story", "section_no": "story_no"})
 
-    @cached_property
+    @shared
     def tokens(self) -> DataFrame:
         """Every word of every story that is no stop word."""
         words = text.tokenize(self.story_lines().select(*STORY, "story_no", "text"))
         return text.remove_words(words, stop_words(self.tables["lookups"]))
 
-    @cached_property
+    @shared
     def counts_with_hero(self) -> DataFrame:
         return materialize(count_by(self.tokens, [*STORY, "story_no", "word"]))
 
-    @cached_property
+    @shared
     def counts(self) -> DataFrame:
         """How often each story uses each word other than the hero's name."""
         return self.counts_with_hero.where(F.col("word") != self.hero)
 
-    @cached_property
+    @shared
     def tf_idf(self) -> DataFrame:
         return text.tf_idf(self.counts.drop("story_no"), STORY)
 
-    @cached_property
+    @shared
     def matrix(self) -> text.TermMatrix:
         return text.term_matrix(self.counts, STORY)
 
-    @cached_property
+    @shared
     def model(self) -> FittedTopics:
         return TopicModel(self.topics).fit(self.counts, STORY)
 

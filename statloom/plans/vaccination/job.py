@@ -1,7 +1,6 @@
 """From school records to each state's probability of high coverage, by two kinds of interval."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from statloom.operators.joins import join
 from statloom.operators.ordering import row_numbers
 from statloom.operators.profile import profile
 from statloom.operators.reshape import bind_rows
-from statloom.plans.job import Job, report
+from statloom.plans.job import Job, report, shared
 from statloom.recipes import Outcome
 
 COVERAGE = Outcome("coverage", event="Above", other="Below")
@@ -28,18 +27,18 @@ class VaccinationJob(Job):
 
     threshold: float = 95.0
 
-    @cached_property
+    @shared
     def schools(self) -> DataFrame:
         """The schools that reported a coverage, each classed as above or below the threshold."""
         reported = self.tables["schools"].where(is_finite("mmr") & (F.col("mmr") > 0))
         coverage = if_else(F.col("mmr") > self.threshold, COVERAGE.event, COVERAGE.other)
         return reported.select("state", "school_type", coverage.alias("coverage"))
 
-    @cached_property
+    @shared
     def model(self) -> LevelOdds:
         return LevelOdds.fit(self.schools, "state", F.col("coverage") == COVERAGE.event)
 
-    @cached_property
+    @shared
     def predictions(self) -> DataFrame:
         """Each school that has a state, with its ``truth`` and its state's probability ``pred``."""
         scored = join(self.schools, self.model.probabilities(), ["state"])

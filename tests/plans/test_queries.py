@@ -3,9 +3,6 @@
 import importlib
 import inspect
 import pkgutil
-from collections import defaultdict
-
-import pytest
 
 from statloom import plans
 from statloom.concurrency import run_together
@@ -34,20 +31,18 @@ FIXED_SIZES = {
 }
 
 
-def queries_by_job():
-    """The functions of each job's package that turn a session and a folder into a table."""
-    found = defaultdict(list)
+def all_queries():
+    """The functions in the jobs' packages that turn a session and a folder into a table."""
     for _, module_name, _ in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(module_name)
         for _, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [p.name for p in parameters if p.default is p.empty]
             if function.__module__ == module_name and required == ["spark", "folder"]:
-                found[module_name.split(".")[-2]].append(function)
-    return found
+                yield function
 
 
-QUERIES = queries_by_job()
+QUERIES = list(all_queries())
 
 
 def check_all(spark, queries, check):
@@ -64,29 +59,26 @@ def check_all(spark, queries, check):
     run_together(spark, named_check, queries)
 
 
-def compare_with_sql(spark, folder, job):
+def compare_with_sql(spark, folder):
     def check(query):
         result = query(spark, folder)
         assert_same_rows(result.toArrow(), run_sql(folder, f"SELECT * FROM {query.__name__}"))
         for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
             assert slow_operator not in plan_of(result)
 
-    check_all(spark, [q for q in QUERIES[job] if q.__name__ in statement_names()], check)
+    check_all(spark, [q for q in QUERIES if q.__name__ in statement_names()], check)
 
 
-@pytest.mark.parametrize("job", QUERIES)
-def test_queries_equal_their_sql(spark, folder, job):
-    compare_with_sql(spark, folder, job)
+def test_queries_equal_their_sql(spark, folder):
+    compare_with_sql(spark, folder)
 
 
-@pytest.mark.parametrize("job", QUERIES)
-def test_queries_equal_their_sql_on_the_paths_for_huge_tables(spark, dirty, as_if_large, job):
-    compare_with_sql(spark, dirty, job)
+def test_queries_equal_their_sql_on_the_paths_for_huge_tables(spark, dirty, as_if_large):
+    compare_with_sql(spark, dirty)
 
 
-@pytest.mark.parametrize("job", QUERIES)
-def test_queries_cope_with_empty_tables(spark, empty, job):
+def test_queries_cope_with_empty_tables(spark, empty):
     def check(query):
         assert len(query(spark, empty).collect()) == FIXED_SIZES.get(query.__name__, 0)
 
-    check_all(spark, QUERIES[job], check)
+    check_all(spark, QUERIES, check)

@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 The right side is measured first. A small one is broadcast, so the left side does not move at all.
-Otherwise both sides are shuffled, and the left side's hot keys are salted over several tasks.
+Otherwise both sides are shuffled, and the left side's hot keys are salted over several tasks. The
+salt is a hash of the row, so retries repeat it; Spark's adaptive skew join splits exact copies.
 """
 
 from collections.abc import Sequence

@@ -27,6 +27,11 @@ def bucket_key(by: Sequence[str], number: Column) -> Column:
     return F.struct(group.alias("group"), number.alias("number"))
 
 
+def bucket_group(name: str) -> Column:
+    """One of the grouping columns, read back from the row's `BUCKET`."""
+    return F.col(BUCKET)["group"][name].alias(name)
+
+
 def bucket_by_position(df: DataFrame, position: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `BUCKET` for the order of a whole-number position that no two rows of a group share."""
     number = F.floor(column(position) / TASK_ROWS.get(df.sparkSession))

@@ -20,6 +20,7 @@ from statloom.operators.joins import attach
 from statloom.operators.ordering import (
     BUCKET,
     all_buckets,
+    bucket_group,
     bucket_key,
     earlier_buckets,
     row_numbers,
@@ -150,7 +151,7 @@ def balance_classes(
     quotas = count_by(df, [*by, label]).groupBy(*by).agg(F.min("n").alias("_quota"))
     luck = random_bits(seed, "balance", *by, *ids)
     # The quota joins the strata, which it does not divide further, so that the cut can see it.
-    quota = F.col(f"{BUCKET}.group._quota")
+    quota = bucket_group("_quota")
     dealt = _deal(attach(df, quotas, by), ids, luck, [*by, label, "_quota"], lambda _: [quota])
     return dealt.withColumn("kept", F.col("_part") == 0).drop("_part", "_quota")
 

@@ -2,10 +2,10 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import column, constant
@@ -78,6 +78,12 @@ class FilledMatrix:
     cells: str
     levels: list[str]
 
+    def added_up(self, by: Column) -> "FilledMatrix":
+        """One row per value of ``by``, with the cell-by-cell sum of its rows."""
+        sums = F.array(*(F.sum(F.get(self.cells, i)) for i in range(len(self.levels))))
+        cells = sums.cast(self.rows.schema[self.cells].dataType).alias(self.cells)
+        return replace(self, rows=self.rows.groupBy(by).agg(cells))
+
     def long(self, names_to: str, values_to: str) -> DataFrame:
         """One row per cell, filled ones included."""
         names = constant(self.levels, "array<string>").alias(names_to)
@@ -91,6 +97,20 @@ class FilledMatrix:
         return self.rows.select("*", *cells).drop(self.cells)
 
 
+def count_matrix(
+    df: DataFrame, ids: Sequence[str], names_from: str, levels: Sequence[str], cells: str
+) -> FilledMatrix:
+    """How many rows each id has of each level. Ids without any of the ``levels`` get no row.
+
+    One aggregation counts all levels, so each task shuffles one row per id rather than per cell.
+    """
+    place = F.array_position(constant(list(levels), "array<string>"), column(names_from))
+    placed = df.where(column(names_from).isin(*levels)).select(*ids, place.alias("_place"))
+    counts = F.array(*(F.count_if(F.col("_place") == i + 1) for i in range(len(levels))))
+    rows = placed.groupBy(*ids).agg(counts.cast("array<bigint>").alias(cells))
+    return FilledMatrix(rows, cells, list(levels))
+
+
 def pivot_filled(
     df: DataFrame,
     ids: Sequence[str],

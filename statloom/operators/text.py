@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from statloom.functions.strings import WORD, squish, words
 from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
-from statloom.operators.ordering import BUCKET, bucket_by_position, fill_down, row_numbers
+from statloom.operators.ordering import (
+    BUCKET,
+    bucket_by_position,
+    bucket_group,
+    fill_down,
+    row_numbers,
+)
 from statloom.storage import materialize_measured, small_table
 
 
@@ -62,12 +68,12 @@ def segment_by_contents(
     # With the titles copied to each bucket, this join and the fill share one shuffle of the text.
     titles = rows.select(document, BUCKET).distinct().join(listed, document).drop(document)
     heading = F.get("_entries", F.array_position("_titles", text).cast("int") - 1)
-    titled = rows.join(titles.hint("merge"), BUCKET)
-    marked = titled.select(*rows.columns, heading.alias("_heading"))
+    titled = rows.drop(document).join(titles.hint("merge"), BUCKET)
+    marked = titled.withColumn("_heading", heading).drop("_entries", "_titles")
     kept = fill_down(marked, "_heading", ["line_no"]).where(F.col("_heading").isNotNull())
     if kept_no:
         kept = row_numbers(kept, ["line_no"], name=kept_no)
-    return kept.select("*", "_heading.*").drop("_heading", BUCKET)
+    return kept.select(bucket_group(document), "*", "_heading.*").drop("_heading", BUCKET)
 
 
 def tf_idf(counts: DataFrame, document: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numbers import is_finite
 from statloom.operators.factors import order_levels
-from statloom.operators.metrics import RMSE, RSQ, measure, summarise_resamples
+from statloom.operators.joins import attach
+from statloom.operators.metrics import RMSE, RSQ, evaluate, measure, summarise_resamples
 from statloom.operators.resampling import train_test_split
 from statloom.operators.reshape import complete
 from statloom.plans.attendance.job import IDS, LINEAR, AttendanceJob
@@ -79,3 +80,9 @@ def attendance_forest_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete week as predicted by a forest fitted on the other nine of ten folds."""
     job = AttendanceJob.from_folder(spark, folder)
     return job.cross_validate(job.model_rows)
+
+
+def attendance_forest_cv_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's rmse and rsq in each fold of all weeks, beside their mean and standard error."""
+    by_fold = evaluate(attendance_forest_cv(spark, folder), [RMSE, RSQ], by=["fold"])
+    return attach(by_fold, summarise_resamples(by_fold), ["metric"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from statloom.models.logistic import LogisticRegression
 from statloom.models.neighbours import NearestNeighbours
 from statloom.models.workflow import ResampledDesign, Workflow
-from statloom.plans.colleges.job import DIVERSITY, IDS, MODELS, RECIPE, CollegeJob
+from statloom.operators.metrics import evaluate
+from statloom.plans.colleges.job import DIVERSITY, IDS, METRICS, MODELS, RECIPE, CollegeJob
 from statloom.recipes import DropCorrelated, Outcome, SortFeatures
 
 
@@ -84,3 +85,9 @@ def college_cv_predictions(spark: SparkSession, folder: str) -> DataFrame:
     design = ResampledDesign.prepare(RECIPE, job.cross_validation(job.model_rows))
     fold = F.col("resample").alias("fold")
     return DIVERSITY.labelled(design.predict(MODELS).select(*IDS, "model", fold, "truth", "pred"))
+
+
+def college_cv_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC area, sensitivity and specificity of each classifier in each fold of all colleges."""
+    predictions, is_high = college_cv_predictions(spark, folder), F.col("truth") == DIVERSITY.event
+    return evaluate(predictions, METRICS, is_high, "pred_high", by=["model", "fold"])

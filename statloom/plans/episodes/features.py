@@ -8,7 +8,7 @@ from statloom.functions.strings import normalize_key
 from statloom.operators.columns import across
 from statloom.operators.counting import count_by
 from statloom.operators.factors import levels_of
-from statloom.operators.reshape import FilledMatrix, pivot_filled, separate_longer
+from statloom.operators.reshape import FilledMatrix, count_matrix, pivot_filled, separate_longer
 
 # What differs between two spellings of one title: punctuation, digits and a few small words.
 TITLE_NOISE = r"\p{P}|\p{Nd}|parts |part |the |and"
@@ -31,10 +31,8 @@ def script_headers(lines: DataFrame) -> DataFrame:
 def speaker_matrix(lines: DataFrame, more_than: int) -> FilledMatrix:
     """``speaker_lines``: each episode's lines by the speakers with more than so many in all."""
     speakers = _frequent(lines, "speaker", more_than)
-    by_title = count_by(lines.where(F.col("speaker").isin(speakers)), ["episode_name", "speaker"])
-    keyed = by_title.select(episode_key("episode_name"), "speaker", "n")
-    counts = count_by(keyed, [*KEY, "speaker"], weight="n")
-    return pivot_filled(counts, KEY, "speaker", "n", speakers, "speaker_lines")
+    by_title = count_matrix(lines, ["episode_name"], "speaker", speakers, "speaker_lines")
+    return by_title.added_up(episode_key("episode_name"))
 
 
 def creator_matrix(headers: DataFrame, more_than: int) -> FilledMatrix:

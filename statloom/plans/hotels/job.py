@@ -1,6 +1,6 @@
 """From raw bookings to neighbour and tree classifiers of whether a stay includes children."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from statloom.models.tree import DecisionTree
 from statloom.models.workflow import ResampledDesign, summarise_with_holdout
 from statloom.operators.columns import drop_incomplete
 from statloom.operators.counting import add_share, count_by
-from statloom.operators.factors import as_level, level_number
+from statloom.operators.factors import as_level, level_number, levels_of
 from statloom.operators.metrics import ACCURACY, ROC_AUC, confusion_matrix, evaluate, roc_curve
 from statloom.operators.pairs import pairs_panel
 from statloom.operators.profile import profile
@@ -25,7 +25,7 @@ from statloom.operators.resampling import (
     train_test_split,
 )
 from statloom.plans.job import Job, report, shared
-from statloom.recipes import DropConstant, Dummy, Normalize, Outcome, Recipe
+from statloom.recipes import DropConstant, Dummy, FittedRecipe, Normalize, Outcome, Recipe
 from statloom.storage import materialize, spread
 
 IDS = ["booking_id"]
@@ -43,6 +43,9 @@ PREDICTORS = [*CATEGORIES, *NUMBERS]
 RECIPE = Recipe(CHILDREN, PREDICTORS, IDS, [Dummy(), DropConstant(), Normalize()])
 MODELS = {"knn": NearestNeighbours(), "tree": DecisionTree()}
 
+# Stays from this year on are new to the recipe of the earlier ones.
+FIRST_NEW_YEAR = 2019
+
 
 def took_place(bookings: DataFrame) -> DataFrame:
     return bookings.where(F.col("is_canceled") == 0)
@@ -79,6 +82,16 @@ class HotelJob(Job):
     def stays(self) -> DataFrame:
         return stays_of(self.tables["hotel_bookings"])
 
+    @shared
+    def earlier_recipe(self) -> FittedRecipe:
+        """The recipe as learned from the earlier stays, ready to apply to any stay.
+
+        Levels are declared from all stays, so one that only new stays have shows up as constant.
+        """
+        steps = [Dummy(levels=levels_of(self.stays, CATEGORIES)), DropConstant(), Normalize()]
+        earlier = self.stays.where(F.col("arrival_date_year") < FIRST_NEW_YEAR)
+        return replace(RECIPE, steps=steps).prep(earlier)
+
     @shared
     def split(self) -> DataFrame:
         """The complete stays as ``test``, or else as ``fit`` or ``unused`` after down-sampling."""

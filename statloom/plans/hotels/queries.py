@@ -11,25 +11,21 @@ from statloom.models.workflow import Workflow
 from statloom.operators import resampling
 from statloom.operators.charts import density_curves
 from statloom.operators.columns import drop_incomplete
-from statloom.operators.factors import levels_of
 from statloom.operators.metrics import roc_auc, roc_curve
 from statloom.operators.profile import numeric_profile
 from statloom.plans.hotels.job import (
-    CATEGORIES,
     CHILDREN,
+    FIRST_NEW_YEAR,
     IDS,
     PREDICTORS,
     RECIPE,
     HotelJob,
     took_place,
 )
-from statloom.recipes import DropConstant, Dummy, FittedRecipe, Normalize
+from statloom.recipes import DropConstant, Dummy
 from statloom.sources.catalog import read_table
 from statloom.storage import materialize, spread
 
-# Stays from this year on are new; the recipe and the neighbour search learn from the earlier ones.
-FIRST_NEW_YEAR = 2019
-
 
 def hotel_children_job(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbour and tree classifiers of stays with children, validated and then tested."""
@@ -103,21 +99,22 @@ def hotel_downsample(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_recipe_prep(spark: SparkSession, folder: str) -> DataFrame:
     """What the recipe learns from the earlier stays: each feature's mean, spread and fate."""
-    return _earlier_recipe(hotel_stays(spark, folder)).findings[DropConstant].drop("resample")
+    recipe = HotelJob.from_folder(spark, folder).earlier_recipe
+    return recipe.findings[DropConstant].drop("resample")
 
 
 def hotel_recipe_bake(spark: SparkSession, folder: str) -> DataFrame:
     """The standardised features of all stays, old and new, under the recipe of the earlier ones."""
-    stays = hotel_stays(spark, folder)
-    design = _earlier_recipe(stays).bake(spread(stays), keep=["children"])
+    job = HotelJob.from_folder(spark, folder)
+    design = job.earlier_recipe.bake(spread(job.stays), keep=["children"])
     return design.matrix().long("feature", "scaled").select(*IDS, "feature", "children", "scaled")
 
 
 def approx_hotel_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Five earlier stays for each new one, none over 10% farther than the true neighbour."""
-    stays = hotel_stays(spark, folder)
-    recipe = _earlier_recipe(stays)
-    new = recipe.bake(stays.where(F.col("arrival_date_year") >= FIRST_NEW_YEAR))
+    job = HotelJob.from_folder(spark, folder)
+    recipe = job.earlier_recipe
+    new = recipe.bake(job.stays.where(F.col("arrival_date_year") >= FIRST_NEW_YEAR))
     found = NearestNeighbours(slack=1.1).fit(recipe.juice()).neighbours(new)
     return found.select(*IDS, F.posexplode("neighbours").alias("position", "neighbour")).select(
         *IDS,
@@ -144,10 +141,3 @@ def hotel_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def _balanced(stays: DataFrame) -> DataFrame:
     return resampling.balance_classes(stays, IDS, "children", HotelJob.seed)
-
-
-def _earlier_recipe(stays: DataFrame) -> FittedRecipe:
-    """Levels are declared from all stays, so one that only new stays have shows up as constant."""
-    steps = [Dummy(levels=levels_of(stays, CATEGORIES)), DropConstant(), Normalize()]
-    earlier = stays.where(F.col("arrival_date_year") < FIRST_NEW_YEAR)
-    return replace(RECIPE, steps=steps).prep(earlier)

@@ -1,19 +1,12 @@
 """Single results about the tree register."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import constant
 from statloom.operators.profile import text_profile
-from statloom.plans.street_trees.job import FEATURES, IDS, NUMBERS, STATUS, StreetTreeJob
-from statloom.recipes import SortFeatures
+from statloom.plans.street_trees.job import IDS, NUMBERS, STATUS, StreetTreeJob
 from statloom.sources.catalog import read_table
-from statloom.storage import materialize
-
-# Trees planted from this year on are new to the recipe.
-FIRST_NEW_YEAR = 2010
 
 
 def street_tree_tuning_job(
@@ -55,10 +48,8 @@ def street_tree_level_pooling(spark: SparkSession, folder: str) -> DataFrame:
 
 def street_tree_recipe_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every tree's indicators and numbers, under pooling and dummies learned from older trees."""
-    register = materialize(street_trees_clean(spark, folder))
-    older = register.where(F.year("planted_on") < FIRST_NEW_YEAR)
-    recipe = replace(FEATURES, steps=[*FEATURES.steps, SortFeatures()]).prep(older)
-    design = recipe.bake(register, keep=[STATUS.name, *NUMBERS])
+    job = StreetTreeJob.from_folder(spark, folder)
+    design = job.older_recipe.bake(job.stored_register, keep=[STATUS.name, *NUMBERS])
 
     values = F.col("features")
     names = constant([name if "=" in name else None for name in design.names], "array<string>")

@@ -55,6 +55,13 @@ def test_pivot_filled_fills_only_absent_cells(table):
     assert reshape.pivot_filled(rows, ["id"], "name", "x", [], "cells").long("name", "x").isEmpty()
 
 
+def test_a_count_matrix_can_be_added_up_by_a_coarser_key(table):
+    rows = table("id int, name string", [(1, "a"), (1, "a"), (3, "b"), (2, "b"), (4, None)])
+    matrix = reshape.count_matrix(rows, ["id"], "name", ["a", "b"], "cells")
+    assert rows_of(matrix.rows) == [(1, [2, 0]), (2, [0, 1]), (3, [0, 1])]
+    assert rows_of(matrix.added_up(F.col("id") % 2).rows) == [(0, [0, 1]), (1, [2, 1])]
+
+
 def test_separate_longer_splits_at_a_literal_and_keeps_every_piece(table):
     rows = table("id int, names string", [(1, "a| b|"), (2, None)])
     pieces = reshape.separate_longer(rows, "names", "|")

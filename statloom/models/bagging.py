@@ -36,12 +36,15 @@ class Bundle(NamedTuple):
 
 
 class _Level(NamedTuple):
-    """The entries (a row within a tree) of the nodes being split, and the nodes' total weights."""
+    """The entries (a row within a tree) of the nodes being split, and the nodes' total weights.
+
+    An entry's ``mass`` is complex, so that one lookup and one running sum serve both its weight
+    (the real part) and its weighted residual (the imaginary part).
+    """
 
     row: np.ndarray
     node: np.ndarray
-    weight: np.ndarray
-    residual: np.ndarray
+    mass: np.ndarray
     sizes: np.ndarray
 
 
@@ -78,9 +81,11 @@ class Grower:
     def _grow_bundle(
         self, draws: np.ndarray, mtry: int, min_ns: np.ndarray, rng: np.random.Generator
     ) -> Bundle:
+        """One tree per row of ``draws``. Each turn of the loop splits a level of all of them."""
         node, row = np.nonzero(draws)
         weight = draws[node, row].astype(float)
         width, grown = len(draws), 0
+        # Per node and min_n: the mean of the ancestor that was too small to split, if any.
         inherited, levels = np.full((width, len(min_ns)), np.nan), []
         while width:
             outcome = self.outcome[row]
@@ -91,10 +96,11 @@ class Grower:
             is_open = (sizes >= max(min_ns.min(), 2)) & (means > 0) & (means < 1)
             live = np.flatnonzero(is_open[node])
             row, node, weight = row[live], node[live], weight[live]
-            residual = weight * (outcome[live] - means[node])
-            level = _Level(row, (np.cumsum(is_open) - 1)[node], weight, residual, sizes[is_open])
             feature, threshold = np.full(width, -1), np.zeros(width)
             if len(live) and self.points.size:
+                mass = weight.astype(complex)
+                mass.imag = weight * (outcome[live] - means[node])
+                level = _Level(row, (np.cumsum(is_open) - 1)[node], mass, sizes[is_open])
                 feature[is_open], threshold[is_open] = self._best_splits(level, mtry, rng)
 
             splits = feature >= 0
@@ -115,22 +121,21 @@ class Grower:
         self, level: _Level, mtry: int, rng: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best feature among ``mtry`` random ones (-1 if none helps) and threshold."""
-        nodes = np.arange(len(level.sizes))
-        lots = rng.random((len(nodes), self.points.shape[1]), dtype=np.float32)
+        lots = rng.random((len(level.sizes), self.points.shape[1]), dtype=np.float32)
         tried = lots <= np.sort(lots, axis=1)[:, mtry - 1 : mtry]
         feature, gain = self._best_binary(level, tried)
-        threshold = self.midpoints[feature]
+        beside = np.full((2, len(gain)), -1)
         keys = level.node << 2 * _BITS | np.arange(len(level.node))
         lengths = np.bincount(level.node)
         for j in rng.permutation(list(self.graded)):
             among = np.flatnonzero(tried[:, j])
             if len(among):
-                gains, below, above = self._best_cuts(level, j, among, keys, lengths[among])
+                gains, entries = self._best_cuts(level, j, tried[:, j].copy(), keys, lengths[among])
                 better = np.flatnonzero(gains > gain[among])
                 won = among[better]
-                feature[won], gain[won] = j, gains[better]
-                values = self.points[:, j]
-                threshold[won] = between(values[below[better]], values[above[better]])
+                feature[won], gain[won], beside[:, won] = j, gains[better], entries[:, better]
+        cuts = between(*self.points[level.row[beside], feature])
+        threshold = np.where(beside[0] < 0, self.midpoints[feature], cuts)
         return np.where(gain > _NO_GAIN, feature, -1), threshold
 
     def _best_binary(self, level: _Level, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,36 +143,35 @@ class Grower:
         nodes, slots = len(level.sizes), len(self.binary) + 1
         if slots == 1:
             return np.zeros(nodes, dtype=int), np.zeros(nodes)
-        cells = (self.rare.take(level.row, axis=1) + level.node * slots).ravel()
-        size, shift = (
-            np.bincount(cells, np.tile(values, len(self.rare)), nodes * slots).reshape(nodes, slots)
-            for values in (level.weight, level.residual)
-        )
-        gains = shift**2 / np.maximum(size * (level.sizes[:, None] - size), 1)
-        gains = gains[:, :-1] * tried[:, self.binary]
+        histogram, offsets = np.zeros(nodes * slots, dtype=complex), level.node * slots
+        for rare in self.rare:
+            np.add.at(histogram, offsets + rare[level.row], level.mass)
+        sums = histogram.reshape(nodes, slots)[:, :-1]
+        balance = sums.real * (level.sizes[:, None] - sums.real)
+        usable = tried[:, self.binary] & (balance > 0)
+        gains = sums.imag**2 * usable / np.maximum(balance, 1)
         best = gains.argmax(axis=1)
-        parts = size[np.arange(nodes), best] < level.sizes
-        return self.binary[best], gains[np.arange(nodes), best] * parts
+        return self.binary[best], gains[np.arange(nodes), best]
 
     def _best_cuts(
-        self, level: _Level, j: int, among: np.ndarray, keys: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the nodes ``among``: feature j's best gain, and the two rows beside that cut."""
-        sizes = np.zeros_like(level.sizes)
-        sizes[among] = level.sizes[among]
-        chosen = np.flatnonzero((sizes > 0)[level.node])
-        keys = np.sort(keys[chosen] | self.graded[j][level.row[chosen]])
-        entry, step, node = keys & _MASK, keys >> _BITS, keys >> 2 * _BITS
-
-        # Residuals add up to zero in each node, so their running sum restarts by itself.
-        shift = np.cumsum(level.residual[entry])
-        beyond = np.cumsum(sizes)[node] - np.cumsum(level.weight[entry])
-        ends = np.cumsum(lengths) - 1
-        shift[ends], beyond[ends] = 0, 0.5
-        shift[:-1] *= step[:-1] != step[1:]
-        gains = shift**2 / (beyond * (sizes[node] - beyond))
+        self, level: _Level, j: int, tries: np.ndarray, keys: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each node that ``tries`` feature j: its best gain, and the entries beside the cut."""
+        chosen = np.flatnonzero(tries[level.node])
+        keys = keys[chosen] | self.graded[j][level.row[chosen]]
+        keys.sort()
+        entry, step, ends = keys & _MASK, keys >> _BITS, np.cumsum(lengths) - 1
+
+        # Taking off each node's weight at its end restarts the sum; residuals cancel by themselves.
+        sums, sizes = level.mass[entry], level.sizes[tries]
+        sums[ends] -= sizes
+        sums.cumsum(out=sums)
+        # No cut follows a node's last entry; this value gives it a gain of zero.
+        sums[ends] = 0.5
+        gains = sums.imag**2 / (sums.real * (np.repeat(sizes, lengths) - sums.real))
+        gains[:-1] *= step[:-1] != step[1:]
 
         # Non-negative doubles order like their bits, whose lowest can carry the position.
         packed = gains.view(np.int64) & ~_MASK | np.arange(len(gains))
         best = np.maximum.reduceat(packed, ends - lengths + 1) & _MASK
-        return gains[best], level.row[entry[best]], level.row[entry[np.minimum(best + 1, ends)]]
+        return gains[best], entry[np.minimum([best, best + 1], ends)]

@@ -29,26 +29,29 @@ def regular_grid(values: Mapping[str, Sequence[int | float]]) -> Grid:
     return [dict(zip(values, reversed(combination))) for combination in combinations]
 
 
-def space_filling_grid(
-    ranges: Mapping[str, tuple[int, int]], size: int, seed: int, paired: Sequence[str] = ()
-) -> Grid:
-    """Up to ``size`` distinct whole-number candidates that cover each range evenly.
+def slice_values(low: int, high: int, slices: int, preferred: Sequence[int] = ()) -> list[int]:
+    """A whole number from each equal slice of a range: a ``preferred`` one, or else the middle."""
+    width = (high - low + 1) / slices
+    chosen = {int((value + 0.5 - low) // width): value for value in preferred}
+    return [chosen.get(place, int(low + (place + 0.5) * width)) for place in range(slices)]
+
+
+def space_filling_grid(values: Mapping[str, Sequence[int | float]], size: int, seed: int) -> Grid:
+    """Up to ``size`` distinct candidates that use each parameter's ordered values equally often.
 
     Of many random Latin hypercubes, this is the one whose two closest points lie farthest apart.
-    A ``paired`` parameter gives each value to two candidates, for models that then share work.
     """
     rng = np.random.default_rng(seed)
-    slices = np.array([[(size + 1) // 2 if name in paired else size] for name in ranges])
-    centres = (np.arange(size) % slices + 0.5) / slices
+    counts = np.array([len(choices) for choices in values.values()])
+    places = np.arange(size)[:, None] % counts
 
     def closest_gap(cube: np.ndarray) -> float:
-        gaps = np.linalg.norm(cube[:, None] - cube[None], axis=2)
+        gaps = np.linalg.norm((cube[:, None] - cube[None]) / counts, axis=2)
         return gaps[np.triu_indices(size, 1)].min(initial=np.inf)
 
-    cube = max((rng.permuted(centres, axis=1).T for _ in range(200)), key=closest_gap)
-    low, high = np.array(list(ranges.values())).T
-    points = (low + cube * (high - low + 1)).astype(int).tolist()
-    return [dict(zip(ranges, point)) for point in dict.fromkeys(map(tuple, points))]
+    cube = max((rng.permuted(places, axis=0) for _ in range(200)), key=closest_gap)
+    points = (tuple(choices[i] for choices, i in zip(values.values(), row)) for row in cube)
+    return [dict(zip(values, point)) for point in dict.fromkeys(points)]
 
 
 def summarise_grid(estimates: DataFrame, grid: Grid, metrics: Sequence[Metric]) -> DataFrame:

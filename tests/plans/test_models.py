@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from statloom.plans.attendance import queries as attendance
 from statloom.plans.attendance.job import AttendanceJob
 from statloom.plans.colleges import queries as colleges
 from statloom.plans.episodes import queries as episodes
@@ -41,6 +42,16 @@ def test_attendance_models_beat_the_mean(spark, medium):
     assert errors.rmse["rf", "cv"] == pytest.approx(errors.rmse["rf", "test"], rel=0.15)
 
 
+def test_fold_metrics_match_the_held_out_predictions(spark, small):
+    rows = attendance.attendance_forest_cv(spark, small).toPandas()
+    expected = ((rows.truth - rows.pred) ** 2).groupby(rows.fold).mean() ** 0.5
+    metrics = attendance.attendance_forest_cv_metrics(spark, small).where("metric = 'rmse'")
+    got = metrics.orderBy("fold").toPandas()
+    np.testing.assert_allclose(got.estimate, expected)
+    np.testing.assert_allclose(got.std_err, expected.sem())
+    assert colleges.college_cv_metrics(spark, small).count() == 3 * 10 * 3
+
+
 def test_hotel_classifiers_beat_chance_in_validation(spark, medium):
     summary = hotels.hotel_children_job(spark, medium).toPandas()
     assert sorted(summary.n) == [1, 25, 25, 25, 25]

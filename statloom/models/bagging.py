@@ -18,6 +18,7 @@ _BUNDLE_ROWS = 2**16
 _BITS = 21
 _MASK = 2**_BITS - 1
 
+# A smaller gain, on an outcome scaled to the range 0 to 1, is numerical noise.
 _NO_GAIN = 1e-18
 
 

@@ -27,9 +27,12 @@ from statloom.storage import materialize, materialize_measured
 
 CELL = [RESAMPLE, "_cell"]
 
+# A cut is learned from about so many rows, and parts no group of them smaller than this.
 _SAMPLE_ROWS = 2**14
 _SMALLEST_SAMPLED_LEAF = 16
+
 _BYTES_PER_NODE = 16
+
 # A cell's number is its path: one digit in this base, the leaf, for every time it was cut.
 _NODES_PER_CUT = 2**15
 

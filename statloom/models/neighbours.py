@@ -26,9 +26,14 @@ from statloom.storage import materialize
 _DECIMALS = 9
 _TIE_MARGIN = 2 * 10.0**-_DECIMALS
 
+# Inside a task: the points in one box, and the rows that search the boxes together.
 _LEAF_ROWS = 512
 _ROWS_AT_ONCE = 2**14
 
+# Positions of searching rows, positions of their partners, and the distances between them.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_PAIRS = (np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
+
 
 @dataclass(frozen=True)
 class NearestNeighbours(Model):
@@ -64,6 +69,7 @@ class FittedNeighbours:
     widths: list[int]
 
     def predict(self, design: Design, skip_self: bool = False) -> DataFrame:
+        """The weighted mean outcome of the neighbours, or of all training rows if fewer exist."""
         k = self.model.k
         weights = by_resample([rank_weights(k, d).tolist() for d in self.widths], "array<double>")
         votes = [F.get("neighbours", place)["truth"] for place in range(k)]
@@ -136,11 +142,6 @@ def _search_chunk(
     return chunk.append_column("neighbours", lists_of(flat, lengths))
 
 
-# Positions of searching rows, positions of their partners, and the distances between them.
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
-_NO_PAIRS = (np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
-
-
 class _Leaves:
     """The points of one cell, in id order, grouped into small boxes."""
 

@@ -64,7 +64,7 @@ def running_totals(
 
     per_bucket = rows.groupBy(BUCKET).agg(*(sums[name].alias(name) for name in names))
     carried = summed(summed(per_bucket, "_prior", earlier_buckets()), "_total", all_buckets())
-    result = result.join(carried.drop(*names), BUCKET)
+    result = _with_carried(result, carried.drop(*names))
     added = []
     for name in names:
         running = column(f"{name}_running") + F.coalesce(column(f"{name}_prior"), F.lit(0))
@@ -90,12 +90,9 @@ def fill_down(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str]
         .agg(latest.alias("_latest"))
         .select(BUCKET, F.last("_latest", True).over(earlier_buckets()).alias("_carried"))
     )
-    return (
-        rows.withColumn(name, F.last(value, True).over(_bucket_so_far(order)))
-        .join(carried, BUCKET)
-        .withColumn(name, F.coalesce(value, "_carried"))
-        .select(*map(column, df.columns))
-    )
+    within_buckets = rows.withColumn(name, F.last(value, True).over(_bucket_so_far(order)))
+    filled = _with_carried(within_buckets, carried).withColumn(name, F.coalesce(value, "_carried"))
+    return filled.select(*map(column, df.columns))
 
 
 def slice_rows(df: DataFrame, first: int, last: int, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -118,6 +115,11 @@ def top_rows(
     return placed.where(F.col(name) <= n)
 
 
+def _with_carried(windowed: DataFrame, carried: DataFrame) -> DataFrame:
+    """The window has partitioned and sorted the rows by bucket, so a merge join moves none."""
+    return windowed.join(carried.hint("merge"), BUCKET)
+
+
 def _bucket_so_far(order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 

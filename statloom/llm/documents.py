@@ -27,6 +27,11 @@ def doc_key(*others: Column) -> Column:
     return F.xxhash64(doc_id(), whole_text(), *others).alias("doc_key")
 
 
+def doc_order() -> Column:
+    """Orders rows that have ``doc_id`` and ``doc_key``: by id, null last, and then by key."""
+    return F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "doc_key").alias("order")
+
+
 def wrapped(docs: DataFrame, *others: Column) -> DataFrame:
     """``doc_id``, ``doc_key`` and the whole ``row`` as a struct, where no name can clash."""
     return docs.select(doc_id(), doc_key(*others), F.struct("*").alias("row"))

@@ -51,9 +51,8 @@ def pack_documents(
     dtype = encoder.dtype
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encode = encoder.start()
         for batch in slices(batches):
-            yield _pieces(batch["doc_id"], encode(batch["text"]), capacity)
+            yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), capacity)
 
     def place(batches: Batches) -> Iterator[Columns]:
         first = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
@@ -93,22 +92,20 @@ def training_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
 def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The window of each piece, numbered from 0.
 
-    It starts with the fewest windows that could hold the pieces, and whenever differencing
-    overfills some, adds enough windows for the excess and starts again.
+    Differencing starts with the fewest windows that could hold the pieces. Windows within capacity
+    are closed. Whenever others exceed it, their pieces are divided again, among more windows.
     """
-    is_full = lengths == capacity
-    rests = np.flatnonzero(~is_full)
-    sizes = lengths[rests].tolist()
-    windows: list[Window] = []
-    count, excess = 0, sum(sizes)
-    while excess:
-        count += math.ceil(excess / capacity)
-        windows = largest_differencing(sizes, count)
-        excess = sum(max(load - capacity, 0) for load, _ in windows)
-    numbers = len(windows) + np.cumsum(is_full) - 1
-    members = Ragged.of_rows([items for _, items in windows], np.int64)
-    numbers[rests[members.values]] = members.owners()
-    return numbers
+    closed = [[piece] for piece in np.flatnonzero(lengths == capacity).tolist()]
+    waiting = np.flatnonzero(lengths < capacity).tolist()
+    while waiting:
+        pieces, sizes, waiting = waiting, lengths[waiting].tolist(), []
+        for load, items in largest_differencing(sizes, math.ceil(sum(sizes) / capacity)):
+            if load <= capacity:
+                closed.append([pieces[item] for item in items])
+            else:
+                waiting += [pieces[item] for item in items]
+    members = Ragged.of_rows(closed, np.int64)
+    return members.owners()[np.argsort(members.values)]
 
 
 def largest_differencing(sizes: Sequence[int], count: int) -> list[Window]:

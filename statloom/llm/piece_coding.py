@@ -15,7 +15,13 @@ from statloom.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, sli
 from statloom.llm.documents import unwrapped, with_row
 from statloom.llm.piece_model import CONTROL, MARKER, NORMAL, PieceModel
 from statloom.llm.ragged import Ragged, runs
-from statloom.llm.tokenizing import WordCache, encode_separately, load_tokenizer, task_threads
+from statloom.llm.tokenizing import (
+    WordCache,
+    encode_separately,
+    load_tokenizer,
+    per_worker,
+    task_threads,
+)
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -36,31 +42,19 @@ def encode_pieces(
     """
     spark, serialized = docs.sparkSession, Path(model_path).read_bytes()
     model = PieceModel.parse(serialized)
-    files = spark.sparkContext.broadcast((model.tokenizer().to_str(), serialized))
     by_word, decoder = model.encodes_words_apart(), _Decoder(model)
-    threads = threads or max(2, task_threads(spark))
+    files = model.tokenizer().to_str(), serialized if verify else None
+    encoder = per_worker(spark, _CheckedEncoder, *files, threads or max(2, task_threads(spark)))
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        tokenizer = load_tokenizer(files.value[0], threads)
-        original = SentencePieceProcessor(model_proto=files.value[1]) if verify else None
-        differing: set[bytes] = set()
-
-        def encode_words(words: list[str]) -> Ragged:
-            ids = encode_separately(tokenizer, words)
-            if verify:
-                expected = Ragged.of_rows(original.encode(words, num_threads=threads), np.uint32)
-                differing.update(words[place].encode() for place in _unequal(ids, expected))
-            return ids
-
-        cache = WordCache(encode_words)
         for batch in slices(batches, ["row", "text"]):
             texts = Ragged.of_bytes(batch["row"].field("text"))
             words, firsts = _split(texts) if by_word else (texts, np.arange(len(texts) + 1))
-            word_ids = cache.ids_of(words)
+            word_ids = encoder().cache.ids_of(words)
             ids = Ragged(word_ids.values.view(np.int32), word_ids.offsets[firsts])
             result = {"row": batch["row"], "ids": ids.to_lists()}
             if verify:
-                result["matches_sentencepiece"] = _has_none_of(differing, words, firsts)
+                result["matches_sentencepiece"] = _has_none_of(encoder().differing, words, firsts)
                 result["round_trips"] = pc.equal(decoder.bytes_of(ids), texts.to_binary())
             yield result
 
@@ -86,6 +80,23 @@ def decode_pieces(rows: DataFrame, model_path: str, name: str = "text") -> DataF
     return rows.withColumn(name, decoded("ids"))
 
 
+class _CheckedEncoder:
+    """Encodes words with the rebuilt model, and notes those on which the original differs."""
+
+    def __init__(self, rebuilt: str, original: bytes | None, threads: int) -> None:
+        self._tokenizer, self._threads = load_tokenizer(rebuilt, threads), threads
+        self._original = original and SentencePieceProcessor(model_proto=original)
+        self.cache, self.differing = WordCache(self._encode), set()
+
+    def _encode(self, words: list[str]) -> Ragged:
+        ids = encode_separately(self._tokenizer, words)
+        if self._original is not None and words:
+            expected = self._original.encode(words, num_threads=self._threads)
+            unequal = _unequal(ids, Ragged.of_rows(expected, np.uint32))
+            self.differing.update(words[place].encode() for place in unequal)
+        return ids
+
+
 class _Decoder:
     """Decodes a whole batch by looking up the bytes of every id in the model's pieces."""
 

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from statloom.llm.ball_tree import quantized, top_inner_products
 from statloom.llm.batches import stored
+from statloom.llm.near_duplicates import group_near_duplicates
 from statloom.llm.packing import pack_documents
 from statloom.llm.piece_coding import encode_pieces
+from statloom.llm.quality import judge_quality
+from statloom.llm.suffix_array import remove_repeated_bytes
+from statloom.llm.suffix_tree import remove_repeated_passages
 from statloom.llm.token_store import write_token_store
 from statloom.llm.tokenizing import BYTE_BPE, tokenizer_file
+from statloom.llm.toxicity import is_held_out, score_toxicity, train_toxicity_model
 from statloom.llm.warc import read_records, resolve_revisits, write_deduplicated
+from statloom.llm.window_classifier import WindowClassifier
 from statloom.sources.catalog import read_table
 from statloom.storage import new_folder, spread
 
@@ -29,6 +35,14 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", n_tokens, "ids", "matches_sentencepiece", "round_trips")
 
 
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first occurs."""
+    cut = remove_repeated_bytes(_texts(spark, folder), min_bytes=100)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
     pieces = pack_documents(_texts(spark, folder), tokenizer_file(BYTE_BPE), capacity=1024)
@@ -36,6 +50,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, where 85% of five-word shingles in common make a link."""
+    grouped = group_near_duplicates(_texts(spark, folder), similarity=0.85, shingle_words=5)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest whole-number inner product."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -43,6 +63,20 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, whether it is kept, and its perplexity with its language's band."""
+    judged = judge_quality(_texts(spark, folder, "lang")).drop("text", "lang")
+    band = ["log_perplexity", "band_low", "band_high"]
+    return judged.select(*judged.drop(*band).columns, *band)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 35-word passage that occurs twice goes everywhere."""
+    cut = remove_repeated_passages(_texts(spark, folder), window=35)
+    words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids of each document, written to a token store and fetched back through its index."""
     path = new_folder(spark, "tokens")
@@ -51,5 +85,17 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, by a network that never saw the held-out labels."""
+    scored = score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> WindowClassifier:
+    """The network that a folder's labelled documents teach, leaving out the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
 def _texts(spark: SparkSession, folder: str, *others: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text", *others))

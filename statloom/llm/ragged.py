@@ -1,8 +1,8 @@
 """Rows of different lengths as one flat NumPy array, so that a batch needs no per-row loop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +80,11 @@ class Ragged:
         lengths = pc.fill_null(column.value_lengths(), 0).to_numpy()
         return cls.of_lengths(flat.to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -91,6 +96,10 @@ class Ragged:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def rows(self) -> Iterator[np.ndarray]:
+        """A view of each row."""
+        return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
+
     def owners(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
@@ -107,9 +116,13 @@ class Ragged:
         lengths = ends - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
-    def followed_by(self, other: "Ragged") -> "Ragged":
-        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
-        return Ragged(np.concatenate([self.values, other.values]), offsets)
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> "Ragged":
+        """The rows after deleting ordered, disjoint spans of the flat values, each inside a row."""
+        bounds = np.column_stack([starts, ends]).ravel()
+        pieces = np.diff(bounds, prepend=0, append=len(self.values))
+        stays = np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)
+        deleted = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Ragged(self.values[stays], self.offsets - deleted)
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many values of each row are marked."""

@@ -157,10 +157,10 @@ def _write_shards(docs: DataFrame, folder: str, encoder: DocumentEncoder, size:
         first = next(batches, None)
         if first is None:
             return
-        shard, encode, done = TaskContext.get().partitionId(), encoder.start(), 0
+        shard, done = TaskContext.get().partitionId(), 0
         with published(_shard_file(folder, shard)) as file:
             for batch in slices(chain([first], batches)):
-                ids = encode(batch["text"])
+                ids = encoder.encode(batch["text"])
                 file.write(ids.values.tobytes())
                 yield {
                     "doc_id": batch["doc_id"],

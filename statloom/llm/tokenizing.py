@@ -3,8 +3,10 @@
 import json
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain, count, repeat
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,11 @@ from tokenizers import Tokenizer
 from statloom.llm.ragged import Ragged
 from statloom.llm.words import is_ascii_letter, is_space
 
+Built = TypeVar("Built")
+
 BYTE_BPE = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**20
 _CACHED_IDS = 2**23
 _WORDS_PER_SEQUENCE = 128
 _SEQUENCES_PER_CALL = 64
@@ -35,6 +39,20 @@ def task_threads(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.task.cpus", "1"))
 
 
+def per_worker(
+    spark: SparkSession, build: Callable[..., Built], *data: object
+) -> Callable[[], Built]:
+    """Broadcast ``data``, from which each Python worker builds one value for all of its tasks."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["data"])
+        return shared.value["built"]
+
+    return built
+
+
 def load_tokenizer(definition: str, threads: int) -> Tokenizer:
     """Build a tokenizer in a task. Left alone, the library would take all cores of the machine."""
     os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
@@ -81,7 +99,7 @@ class WordCache:
         places[places < 0] = len(self._ids) + np.arange(len(unknown))
         self._places.update(zip(unknown, count(len(self._ids))))
         encoded = self._encode([word.decode(errors="replace") for word in unknown])
-        self._ids = self._ids.followed_by(encoded)
+        self._ids = Ragged.stacked([self._ids, encoded])
         return self._ids.take(places).take(coded.indices.to_numpy())
 
     def _clear(self) -> None:
@@ -100,24 +118,17 @@ class DocumentEncoder:
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._by_word = _splits_like_byte_level(json.loads(definition))
-        self._end_id, self._threads = end_id, task_threads(spark)
+        self._cache = per_worker(spark, _word_cache, definition, task_threads(spark))
+        self._by_word, self._end_id = _splits_like_byte_level(json.loads(definition)), end_id
 
-    def start(self) -> Callable[[pa.Array], Ragged]:
-        """In a task: the function from a column of texts to the ids of each."""
-        tokenizer = load_tokenizer(self._definition.value, self._threads)
-        cache = WordCache(lambda words: encode_separately(tokenizer, words))
-
-        def encode(column: pa.Array) -> Ragged:
-            texts = Ragged.of_bytes(column)
-            cuts = _word_cuts(texts) if self._by_word else np.unique(texts.offsets)
-            ids = cache.ids_of(Ragged(texts.values, cuts))
-            offsets = ids.offsets[np.searchsorted(cuts, texts.offsets)]
-            ended = np.insert(ids.values.astype(self.dtype), offsets[1:], self._end_id)
-            return Ragged(ended, offsets + np.arange(len(offsets)))
-
-        return encode
+    def encode(self, column: pa.Array) -> Ragged:
+        """The ids of each text of a column."""
+        texts = Ragged.of_bytes(column)
+        cuts = _word_cuts(texts) if self._by_word else np.unique(texts.offsets)
+        ids = self._cache().ids_of(Ragged(texts.values, cuts))
+        offsets = ids.offsets[np.searchsorted(cuts, texts.offsets)]
+        ended = np.insert(ids.values.astype(self.dtype), offsets[1:], self._end_id)
+        return Ragged(ended, offsets + np.arange(len(offsets)))
 
 
 def widened(ids: Ragged) -> pa.Array:
@@ -125,6 +136,10 @@ def widened(ids: Ragged) -> pa.Array:
     return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
 
 
+def _word_cache(definition: str, threads: int) -> WordCache:
+    return WordCache(partial(encode_separately, load_tokenizer(definition, threads)))
+
+
 def _word_cuts(texts: Ragged) -> np.ndarray:
     """The text bounds, the starts of white-space runs, and the ends of words before a mark."""
     data = texts.values

@@ -106,7 +106,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload and size of its response, and that page's id as ``refers_to``.
+    """Give each revisit its response's payload and size, and that page's id as ``refers_to``.
 
     A revisit is matched by digest and the record id that it refers to, or by digest alone if it
     names none. One whose response is absent keeps nulls. ``records`` is read more than once.
@@ -130,7 +130,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(revisits.drop("original"))
 
 
-def _record(date: str, capture: dict, payload: bytes, digest: bytes, original: dict | None) -> bytes:
+def _record(
+    date: str, capture: dict, payload: bytes, digest: bytes, original: dict | None
+) -> bytes:
     is_revisit = original not in (None, capture)
     block = _HTTP_HEAD.format(len(payload)).encode() + (b"" if is_revisit else payload)
     headers = {

@@ -16,6 +16,11 @@ def is_ascii_letter(data: np.ndarray) -> np.ndarray:
     return (data | 0x20) - np.uint8(ord("a")) < 26
 
 
+def is_lexical(data: np.ndarray) -> np.ndarray:
+    """Letters, digits and all bytes beyond ASCII."""
+    return is_ascii_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+
+
 def ascii_lower(texts: Ragged) -> Ragged:
     """The texts with A to Z in lower case, and nothing else changed."""
     is_upper = texts.values - np.uint8(ord("A")) < 26

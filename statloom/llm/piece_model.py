@@ -1,5 +1,6 @@
 """A SentencePiece model file, read from its protobuf and rebuilt with the tokenizers library."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -69,7 +70,7 @@ class PieceModel:
         """The same model for the tokenizers library: normalizer, marker, scores, byte fallback."""
         tokenizer = Tokenizer(self._unigram() if self.model_type == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(list(self._splitters()))
         steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", int(self.dummy_prefix))])
         return tokenizer
@@ -99,16 +100,18 @@ class PieceModel:
         if self.dummy_prefix:
             yield normalizers.Prepend(MARKER)
 
+    def _splitters(self) -> Iterator[pre_tokenizers.PreTokenizer]:
+        yield pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        if self.model_type == UNIGRAM:
+            # The library would match the name of a special piece in a text, unless it is cut up.
+            names = "|".join(re.escape(text) for text, _, kind in self.pieces if kind != NORMAL)
+            yield pre_tokenizers.Split(Regex(f"(?={names})."), "merged_with_previous")
+
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 
     def _unigram(self) -> models.Unigram:
-        """Special pieces score below any other way to spell their names, so text never is one."""
-        floor = min(piece.score for piece in self.pieces) - 10
-        scored = [
-            (text, score if kind == NORMAL else floor * len(text))
-            for text, score, kind in self.pieces
-        ]
+        scored = [(piece.text, piece.score) for piece in self.pieces]
         return models.Unigram(scored, self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:

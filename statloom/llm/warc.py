@@ -179,7 +179,7 @@ def _records_in(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
             if not line.startswith(b"WARC/"):
                 raise ValueError(f"{path} has no record where one should start")
             headers = _headers(stream)
-            block = stream.read(int(headers.get("content-length", 0)))
+            block = stream.read(int(headers.get("content-length") or 0))
             if stream.read(4) != b"\r\n\r\n":
                 raise ValueError(f"{path} has a record that is cut off")
             yield headers, block

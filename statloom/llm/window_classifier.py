@@ -24,6 +24,9 @@ _EPOCHS, _STEPS_PER_EPOCH = 3, 70
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.05
 _WRONG_LABELS = 0.02
 
+# In each training step this share of the words counts as unknown, so that spellings get their say.
+_WORD_DROPOUT = 0.25
+
 # A word gets an embedding of its own if this many training texts have it.
 _MIN_TEXTS = 3
 
@@ -87,9 +90,9 @@ class WindowClassifier:
             model.network["output_bias"][:] = 10 if labels[texts].any() else -10
             return model
 
-        optimiser = Adam(model.network)
+        adam, columns = Adam(model.network), model._columns(spelling.hashes)
         for epoch in range(_EPOCHS):
-            inputs = model._inputs(spelling.hashes, spelling.grams)
+            inputs = model._inputs(columns, spelling.grams)
             if epoch == 0:
                 logits = (inputs[0] + inputs[_EMBEDDING])[windows].max(axis=0)
             else:
@@ -98,14 +101,17 @@ class WindowClassifier:
             telling = ranked[changes(texts[ranked])]
             for _ in range(_STEPS_PER_EPOCH):
                 chosen = random.choice(telling, _TRAINED_WINDOWS)
-                model._learn(spelling, windows[:, chosen], labels[texts[chosen]], optimiser, epoch)
+                used, tokens = _renumbered(windows[:, chosen])
+                shown = np.where(random.random(len(used)) < _WORD_DROPOUT, -1, columns[used])
+                grams, wanted = spelling.grams.take(used), labels[texts[chosen]]
+                adam.step(model._learn(tokens, shown, grams, wanted), _NETWORK_RATE / (1 + epoch))
         return model
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Per text, the highest probability of label 1 among its windows; 0 if it has no word."""
         spelling = Spelling.of(column)
         windows, texts = spelling.windows()
-        logits = self._logits(self._inputs(spelling.hashes, spelling.grams), windows)
+        logits = self._logits(self._inputs(self._columns(spelling.hashes), spelling.grams), windows)
         highest = np.zeros(len(column))
         np.maximum.at(highest, texts, sigmoid(logits.astype(float)))
         return highest
@@ -136,10 +142,10 @@ class WindowClassifier:
         is_known = np.append(self.vocabulary, np.uint64(0))[places] == hashes
         return np.where(is_known, places, len(self.vocabulary))
 
-    def _inputs(self, hashes: np.ndarray, grams: Ragged) -> np.ndarray:
+    def _inputs(self, columns: np.ndarray, grams: Ragged) -> np.ndarray:
         """A column of features per word, and a last one of zeros for padding."""
-        inputs = np.zeros((2 * _EMBEDDING, len(hashes) + 1), np.float32)
-        inputs[:_EMBEDDING, :-1] = self.words.take(self._columns(hashes), axis=1)
+        inputs = np.zeros((2 * _EMBEDDING, len(columns) + 1), np.float32)
+        inputs[:_EMBEDDING, :-1] = self.words.take(columns, axis=1)
         sums = np.add.reduceat(self.grams.take(grams.values, axis=1), grams.starts, axis=1)
         inputs[_EMBEDDING:, :-1] = sums / grams.lengths
         return inputs
@@ -152,23 +158,25 @@ class WindowClassifier:
         return logits
 
     def _learn(
-        self, spelling: Spelling, windows: np.ndarray, labels: np.ndarray, adam: Adam, epoch: int
-    ) -> None:
-        """One step on the log loss. Embeddings take plain steps, so rare words barely move."""
-        used = np.unique(windows[windows >= 0])
-        windows = np.where(windows >= 0, np.searchsorted(used, windows), len(used))
-        hashes, grams = spelling.hashes[used], spelling.grams.take(used)
-        run = Pass(self.network, self._inputs(hashes, grams).T[windows].mT, for_training=True)
+        self, windows: np.ndarray, columns: np.ndarray, grams: Ragged, labels: np.ndarray
+    ) -> Weights:
+        """The network's gradient. Embeddings take a plain step, so rare ones barely move."""
+        run = Pass(self.network, self._inputs(columns, grams).T[windows].mT, for_training=True)
         of_network, of_inputs = run.gradients(_loss_slopes(run.logits, labels) / len(labels))
-        adam.step(of_network, _NETWORK_RATE / (1 + epoch))
-
         by_word = [np.bincount(windows.ravel(), row.ravel()) for row in of_inputs.swapaxes(0, 1)]
-        steps = (_EMBEDDING_RATE * np.array(by_word)[:, : len(used)]).astype(np.float32)
-        columns, shares = self._columns(hashes), (1 / grams.lengths).astype(np.float32)
+        steps = (_EMBEDDING_RATE * np.array(by_word)[:, : len(columns)]).astype(np.float32)
+        shares = (1 / grams.lengths).astype(np.float32)
         for row in range(_EMBEDDING):
             np.subtract.at(self.words[row], columns, steps[row])
             spread = np.repeat(steps[_EMBEDDING + row] * shares, grams.lengths)
             np.subtract.at(self.grams[row], grams.values, spread)
+        return of_network
+
+
+def _renumbered(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that some windows use, and the windows as places among them, padding last."""
+    used = np.unique(windows[windows >= 0])
+    return used, np.where(windows >= 0, np.searchsorted(used, windows), len(used))
 
 
 def _loss_slopes(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:

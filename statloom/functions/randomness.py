@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statloom.functions.expressions import ColumnOrName, case_when, column
 
 # P(X <= k) for a Poisson variable of mean 1. The tail beyond is finer than a double's resolution.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(18)))
+POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(18)))
 
 
 def random_bits(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
@@ -28,5 +28,5 @@ def uniform(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
 
 def poisson_count(chance: Column) -> Column:
     """The Poisson count of mean 1 that a `uniform` number stands for."""
-    branches = [(chance < bound, count) for count, bound in enumerate(_POISSON_CDF)]
-    return case_when(*branches, default=len(_POISSON_CDF))
+    branches = [(chance < bound, count) for count, bound in enumerate(POISSON_CDF)]
+    return case_when(*branches, default=len(POISSON_CDF))

@@ -1,9 +1,9 @@
 """Cutting feature space into cells of bounded size, so that no task sees a whole large table.
 
-Forests and neighbour searches work on rows that are close to each other. The training rows of each
-resample start as one cell. Every cell that exceeds `CELL_ROWS` is cut into many, by splits learned
-from a fixed-size sample of it, until all fit. The splits stay in Spark tables, one per level, and
-new rows find their cell by passing through them.
+A neighbour search works on rows that are close to each other. The training rows of each resample
+start as one cell. Every cell that exceeds `CELL_ROWS` is cut into many, by splits learned from a
+fixed-size sample of it, until all fit. The splits stay in Spark tables, one per level, and new rows
+find their cell by passing through them. They decide only where work is done, never its result.
 """
 
 from collections.abc import Callable, Iterator
@@ -48,13 +48,13 @@ class Cells:
     levels: tuple["_Level", ...]
 
     @classmethod
-    def build(cls, rows: DataFrame, supervised: bool = False) -> "Cells":
-        """Cut along the features that part the rows, or if ``supervised`` their ``truth``, most.
+    def build(cls, rows: DataFrame) -> "Cells":
+        """Cut along the features that part the rows most.
 
         Equal feature arrays cannot be parted, so the caller first bounds how often one occurs.
         """
         rows, levels = materialize(_in_first_cell(rows)), []
-        while level := _Level.learn(rows, len(levels), supervised):
+        while level := _Level.learn(rows, len(levels)):
             rows = level.descend(rows, _move_home)
             levels.append(level)
         return cls(rows, tuple(levels))
@@ -105,8 +105,8 @@ def apply_by_cell(
         dealt = side.toDF(*side.columns).repartitionById(tasks, "_task")
         return dealt.groupBy("_task", *CELL, "_chunk", "_share")
 
-    copied = grouped(join(known, chunks, CELL).withColumn("_chunk", every_chunk))
-    salted = grouped(join(rows, chunks, CELL).withColumn("_chunk", salt))
+    copied = grouped(join(known, chunks, CELL, unique=True).withColumn("_chunk", every_chunk))
+    salted = grouped(join(rows, chunks, CELL, unique=True).withColumn("_chunk", salt))
     return copied.cogroup(salted).applyInArrow(lambda a, b: work(a, b).select(schema.names), schema)
 
 
@@ -118,7 +118,7 @@ class _Level:
     broadcast: Broadcast | None
 
     @classmethod
-    def learn(cls, rows: DataFrame, depth: int, supervised: bool) -> "_Level | None":
+    def learn(cls, rows: DataFrame, depth: int) -> "_Level | None":
         """Cut the crowded cells, if there are any that can be cut."""
         spark = rows.sparkSession
         limit = CELL_ROWS.get(spark)
@@ -131,7 +131,7 @@ class _Level:
             .where(F.col("_luck") * F.col("_size") < _SAMPLE_ROWS)
             .groupBy(*CELL)
             .applyInArrow(
-                lambda sample: _cut(sample, limit, supervised),
+                lambda sample: _cut(sample, limit),
                 f"{RESAMPLE} int, _cell long, {SPLITS_SCHEMA}",
             )
             .where(F.size("feature") > 1)
@@ -173,13 +173,12 @@ def _by_cell(rows: pa.Table) -> Iterator[tuple[tuple[int, int], pa.Table]]:
             yield (resample, cell), rows.take(members[places])
 
 
-def _cut(sample: pa.Table, limit: int, supervised: bool) -> pa.Table:
+def _cut(sample: pa.Table, limit: int) -> pa.Table:
     sample = sample.sort_by("_luck")
     # Aiming below the limit leaves room for sampling error.
     leaf_rows = 0.9 * limit * len(sample) / sample["_size"][0].as_py()
     leaf_rows = max(leaf_rows, min(_SMALLEST_SAMPLED_LEAF, limit))
-    outcome = sample["truth"].to_numpy() if supervised else None
-    splits = halve(matrix_of(sample), leaf_rows, outcome)
+    splits = halve(matrix_of(sample), leaf_rows)
     return pa.table({name: sample[name][:1] for name in CELL} | splits.to_row())
 
 

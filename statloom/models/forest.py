@@ -1,47 +1,58 @@
 """Random forests of fully grown trees, for a number or for the probability of a class.
 
-MLlib keeps a forest in one process and scans the data again for every group of nodes, which rules
-out deep trees by the thousand. Here all trees share their top splits: those that cut the training
-rows into `Cells`. Spark sends each cell to several tasks, and each task grows its share of the
-trees below that cell. Every tree draws on all rows, and a table that fits one cell gets the
-classical forest (Breiman 2001). The fitted trees stay a Spark table.
+Every split comes from its own tree's bootstrap, ``mtry`` and ``min_n`` (Breiman 2001). The work is
+divided as in PLANET (Panda et al. 2009): Spark aggregates split all nodes that have more rows than
+a task may hold, level by level, and the rows of each smaller node then go to a task that finishes
+its subtree. Both follow the rule of `growth`, so where the line falls changes no prediction.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from statloom.models.arrays import lists_of, matrix_of, members_of
-from statloom.models.bagging import Bundle, Grower
+from statloom.models.arrays import matrix_of, members_of
 from statloom.models.base import Model
-from statloom.models.cells import CELL, Cells, Work, apply_by_cell
+from statloom.models.binning import Binned
+from statloom.models.cells import CELL, Work, apply_by_cell
+from statloom.models.growth import (
+    BUNDLE_ROWS,
+    MAX_ENTRIES,
+    FeatureOrders,
+    SparseRows,
+    Trees,
+    grow,
+    scrambled,
+)
+from statloom.models.level_splits import LevelSplitter, Roots
 from statloom.models.splits import SPLITS_SCHEMA, Splits
+from statloom.models.subtrees import finish
 from statloom.operators.resampling import RESAMPLE
 from statloom.recipes import Design
+from statloom.settings import CELL_ROWS
 from statloom.storage import materialize
 
-# The trees of one cell are divided among up to this many tasks, with at least so many trees each.
-_SHARES = 8
-_SMALLEST_SHARE = 8
+# Trees whose tops Spark grows together have about this many nodes there, which are broadcast.
+_TOP_NODES = 2**19
 
-# Rows with equal features are merged into at most about this many weighted rows.
-_OUTCOME_GROUPS = 16
+# A task that grows whole trees takes about so many rows times trees, if there are enough trees.
+_SHARE_ENTRIES = 2**22
 
-_BUNDLE_SCHEMA = (
-    f"resample int, _cell long, _share int, {SPLITS_SCHEMA}, value array<double>, trees long"
-)
+_SUBTREES = f"resample int, _cell long, _share int, {SPLITS_SCHEMA}, value array<long>, roots long"
+_BALLOT = "_candidate long, _trees long, _votes long"
 
 
 @dataclass(frozen=True)
 class RandomForest(Model):
-    """The mean of ``trees`` bootstrap trees.
+    """The mean of ``trees`` bootstrap trees, which cut each feature at up to 255 quantiles.
 
     A split tries ``mtry`` random features (by default the root of their number, at most all), and a
     node needs ``min_n`` rows to be split.
@@ -56,21 +67,18 @@ class RandomForest(Model):
         if min(self.trees, self.min_n, 1 if self.mtry is None else self.mtry) < 1:
             raise ValueError("trees, mtry and min_n must be at least 1")
 
-    @property
-    def shares(self) -> int:
-        return min(_SHARES, max(self.trees // _SMALLEST_SHARE, 1))
-
     def tries(self, width: int) -> int:
         """The features that a split tries when there are ``width`` of them."""
         return min(self.mtry or math.isqrt(width), width)
 
     def fit(self, train: Design) -> "FittedForest":
-        cells = _training_cells(train)
-        keys = cells.rows.select(*CELL).distinct()
-        schema = StructType.fromDDL(_BUNDLE_SCHEMA)
-        work = partial(_grow_stored, self, train.present())
-        bundles = apply_by_cell(cells.rows, keys, work, schema, self.shares)
-        return FittedForest(self, cells, train.present(), materialize(bundles))
+        binned, parts = Binned.learn(train), []
+        for part in _parts([self], binned):
+            rows = part.deal(binned.rows, training=True)
+            keys, schema = rows.select(*CELL).distinct(), StructType.fromDDL(_SUBTREES)
+            subtrees = apply_by_cell(rows, keys, part.grow_and_store, schema, part.shares)
+            parts.append((part, materialize(subtrees)))
+        return FittedForest(binned, parts)
 
     def fit_predict(self, train: Design, new: Design) -> DataFrame:
         return self.predict_grid([self], train, new).drop("candidate")
@@ -79,121 +87,256 @@ class RandomForest(Model):
     def predict_grid(
         cls, candidates: Sequence["RandomForest"], train: Design, new: Design
     ) -> DataFrame:
-        """Grow and score all candidates in one pass, in which no tree ever leaves its task."""
+        """Score subtrees where they grow. Candidates of one ``mtry`` share them, cut to size."""
         first = candidates[0]
         if any((c.trees, c.seed) != (first.trees, first.seed) for c in candidates):
             return super().predict_grid(candidates, train, new)
-        cells = _training_cells(train)
-        work = partial(_grow_and_vote, list(candidates), train.present())
-        return _poll(cells, cells.rows, new, work, first.shares, len(candidates))
+        binned = Binned.learn(train)
+        voters = [
+            (part, part.deal(binned.rows, training=True), part.grow_and_vote)
+            for part in _parts(list(candidates), binned)
+        ]
+        return _poll(binned, voters, new, len(candidates))
 
 
 @dataclass(frozen=True)
 class FittedForest:
-    """The cells of the training rows, and a stored table of the trees below each."""
+    """The bins of the training rows, and the parts of the forest with their stored subtrees."""
 
-    model: RandomForest
-    cells: Cells
-    present: np.ndarray
-    bundles: DataFrame
+    binned: Binned
+    parts: list[tuple["_WholeTrees", DataFrame]]
 
     def predict(self, design: Design) -> DataFrame:
-        work = partial(_vote_stored, self.present)
-        return _poll(self.cells, self.bundles, design, work, self.model.shares, 1).drop("candidate")
-
-
-def _training_cells(train: Design) -> Cells:
-    """Merge rows with equal features, which no split can part, and cut the result into cells."""
-    truth = F.col("truth")
-    kind = F.when(truth == 1, -1).otherwise(F.pmod(F.xxhash64(truth), F.lit(_OUTCOME_GROUPS)))
-    merged = (
-        train.fit_rows()
-        .groupBy(RESAMPLE, "features", F.xxhash64("features", kind).alias("_order"))
-        .agg(F.count("*").alias("weight"), F.avg(truth).alias("truth"))
-    )
-    return Cells.build(merged, supervised=True)
+        voters = [(part, subtrees, part.vote_stored) for part, subtrees in self.parts]
+        return _poll(self.binned, voters, design, 1)
 
 
-def _poll(
-    cells: Cells, known: DataFrame, new: Design, work: Work, shares: int, candidates: int
-) -> DataFrame:
-    """Send each row to all shares of its cell, and average their votes for each candidate."""
-    carried = new.carried
-    schema = new.rows.select(*carried).schema
-    schema = schema.add("_trees", "long").add("_votes", ArrayType(DoubleType()))
-    rows = cells.home(new.rows.where("complete").drop("complete"))
-    # Adding the few ballots in sorted order gives equal rows bit-for-bit equal predictions.
-    ballots = F.sort_array(F.collect_list("_votes"))
-    zeros = F.array_repeat(F.lit(0.0), candidates)
-    total = F.aggregate(ballots, zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-    return (
-        apply_by_cell(known, rows, work, schema, shares)
-        .unionByName(new.incomplete_rows(), allowMissingColumns=True)
-        .groupBy(*carried)
-        .agg(total.alias("_votes"), F.sum("_trees").alias("_trees"))
-        .select(*carried, "_trees", F.posexplode("_votes").alias("_place", "_vote"))
-        .select(
-            (F.col("_place") + 1).alias("candidate"),
-            *carried,
-            F.try_divide("_vote", "_trees").alias("pred"),
+class _Bundle(NamedTuple):
+    """Subtrees, their roots first. ``values`` has a row per node and a column per candidate."""
+
+    candidates: np.ndarray
+    splits: Splits
+    values: np.ndarray
+    roots: int
+
+    def votes(self, points: np.ndarray) -> np.ndarray:
+        parts = np.array_split(points, 1 + len(points) * self.roots // BUNDLE_ROWS)
+        leaves = (self.splits.leaves(part, self.roots) for part in parts)
+        return np.vstack([self.values[reached].sum(axis=0) for reached in leaves])
+
+
+@dataclass(frozen=True)
+class _WholeTrees:
+    """The trees of resamples whose roots already fit a task. Each task grows a share of them.
+
+    ``sizes`` and ``means`` give each such resample's number of rows and its mean outcome.
+    """
+
+    candidates: list[RandomForest]
+    present: np.ndarray
+    sizes: dict[int, int]
+    means: dict[int, int]
+    shares: int
+
+    def deal(self, rows: DataFrame, training: bool) -> DataFrame:
+        """The rows that concern these trees, each with the ``_cell`` of the tasks that need it."""
+        own = rows.where(F.col(RESAMPLE).isin(list(self.sizes)))
+        return own.withColumn("_cell", F.lit(0).cast("long"))
+
+    def grow_and_vote(self, known: pa.Table, chunk: pa.Table) -> pa.Table:
+        return self._ballots(self._grown(known), chunk)
+
+    def grow_and_store(self, known: pa.Table, key: pa.Table) -> pa.Table:
+        address = {name: key[name] for name in (*CELL, "_share")}
+        return pa.concat_tables(
+            pa.table(address | b.splits.to_row() | {"value": [b.values[:, 0]], "roots": [b.roots]})
+            for b in self._grown(known)
         )
-    )
 
+    def vote_stored(self, stored: pa.Table, chunk: pa.Table) -> pa.Table:
+        def bundle(row: int) -> _Bundle:
+            values, roots = stored["value"][row].values.to_numpy(), stored["roots"][row].as_py()
+            return _Bundle(np.array([0]), Splits.from_row(stored, row), values[:, None], roots)
+
+        return self._ballots(map(bundle, range(len(stored))), chunk)
+
+    def settings(self, resample: int, mtry: int) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that try so many features, and the draws that their splits need."""
+        width = int(self.present[resample].sum())
+        places = np.flatnonzero([c.tries(width) == mtry for c in self.candidates])
+        min_ns = np.array([self.candidates[place].min_n for place in places])
+        # A bootstrap may happen to draw more rows than there are, which must not allow a split.
+        return places, np.where(min_ns > self.sizes[resample], 2**62, min_ns)
+
+    def _grown(self, known: pa.Table) -> Iterator[_Bundle]:
+        if not len(known):
+            return
+        resample, cell, share = (known[name][0].as_py() for name in (*CELL, "_share"))
+        rows = SparseRows.of(known)
+        orders = FeatureOrders(self.present[resample], self.candidates[0].seed)
+        for mtry, tree_keys, node_keys in self._starts(resample, cell, share, len(known)):
+            places, min_ns = self.settings(resample, mtry)
+            trees = finish(rows, tree_keys, node_keys, orders, mtry, min_ns.min())
+            tops = self._top_values(trees, len(node_keys), resample, cell)
+            yield _Bundle(places, trees.splits, _node_values(trees, tops, min_ns), len(node_keys))
+
+    def _starts(self, resample: int, cell: int, share: int, rows: int) -> Iterator[tuple]:
+        """Per bundle of a task: its mtry, the keys of its trees, and those of its first nodes."""
+        numbers = range(share, self.candidates[0].trees, self.shares)
+        roots = _roots(self.candidates, self.present, [resample], numbers)
+        for mtry, trees in roots.bundles(resample, rows):
+            yield mtry, roots.key[trees], roots.key[trees]
+
+    def _top_values(self, trees: Trees, roots: int, resample: int, cell: int) -> np.ndarray:
+        return _means(trees, slice(roots), self.means[resample])[:, None]
+
+    def _without_subtree(self, resample: int, cell: int) -> list[_Bundle]:
+        return []
+
+    def _ballots(self, bundles: Iterator[_Bundle], chunk: pa.Table) -> pa.Table:
+        """Per row of the chunk and candidate: a number of trees and the sum of their votes."""
+        trees = np.zeros(len(self.candidates), np.int64)
+        votes = np.zeros((len(chunk), len(trees)), np.int64)
+
+        def count(bundle: _Bundle) -> None:
+            votes[:, bundle.candidates] += bundle.votes(matrix_of(chunk))
+            trees[bundle.candidates] += bundle.roots
+
+        if len(chunk):
+            chunk = chunk.combine_chunks()
+            for bundle in bundles:
+                count(bundle)
+            if not trees.any():
+                for bundle in self._without_subtree(*(chunk[name][0].as_py() for name in CELL)):
+                    count(bundle)
+        rows, places = np.nonzero(np.broadcast_to(trees, votes.shape))
+        ballots = chunk.drop_columns("features").take(rows).append_column("_candidate", [places])
+        ballots = ballots.append_column("_trees", [trees[places]])
+        return ballots.append_column("_votes", [votes[rows, places]])
 
-def _grow_share(
-    candidates: list[RandomForest], present: np.ndarray, known: pa.Table
-) -> Iterator[tuple[np.ndarray, Bundle]]:
-    """One task's trees, each bundle with the positions of the candidates that it serves."""
-    if not len(known):
-        return
-    known = known.sort_by("_order")
-    resample, cell, share = (known[name][0].as_py() for name in (*CELL, "_share"))
-    points = matrix_of(known)[:, present[resample]]
-    grower = Grower(points, known["truth"].to_numpy(), known["weight"].to_numpy())
-    first = candidates[0]
-    trees = len(range(share, first.trees, first.shares))
-    for mtry, places in members_of(np.array([c.tries(points.shape[1]) for c in candidates])):
-        rng = np.random.default_rng([n % 2**64 for n in (first.seed, resample, cell, share, mtry)])
-        for bundle in grower.grow(trees, mtry, [candidates[p].min_n for p in places], rng):
-            yield places, bundle
-
-
-def _ballots(
-    bundles: Iterable[tuple[np.ndarray, Bundle]],
-    candidates: int,
-    present: np.ndarray,
-    chunk: pa.Table,
-) -> pa.Table:
-    """The chunk with the number of ``_trees`` and each candidate's sum of their ``_votes``."""
-    votes, trees = np.zeros((len(chunk), candidates)), np.zeros(candidates, dtype=int)
-    if len(chunk):
-        points = np.ascontiguousarray(matrix_of(chunk)[:, present[chunk[RESAMPLE][0].as_py()]])
-        for places, bundle in bundles:
-            votes[:, places] += bundle.votes(points)
-            trees[places] += bundle.trees
-    chunk = chunk.append_column("_trees", [np.full(len(chunk), trees[0])])
-    return chunk.append_column("_votes", lists_of(votes.ravel(), np.full(len(chunk), candidates)))
-
-
-def _grow_and_vote(
-    candidates: list[RandomForest], present: np.ndarray, known: pa.Table, chunk: pa.Table
-) -> pa.Table:
-    return _ballots(_grow_share(candidates, present, known), len(candidates), present, chunk)
-
-
-def _grow_stored(
-    model: RandomForest, present: np.ndarray, known: pa.Table, key: pa.Table
-) -> pa.Table:
-    address = {name: key[name] for name in (*CELL, "_share")}
-    return pa.concat_tables(
-        pa.table(address | b.splits.to_row() | {"value": [b.values[:, 0]], "trees": [b.trees]})
-        for _, b in _grow_share([model], present, known)
-    )
 
+@dataclass(frozen=True)
+class _SplitTrees(_WholeTrees):
+    """Trees whose tops Spark has grown. A cell is a node at which a top ends."""
+
+    roots: Roots
+    tops: Broadcast
+    task_rows: int
+
+    def deal(self, rows: DataFrame, training: bool) -> DataFrame:
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for resample, members in members_of(batch[RESAMPLE].to_numpy()):
+                    yield from self._descend(batch.take(members), resample, training)
+
+        own = _WholeTrees.deal(self, rows, training)
+        return own.mapInArrow(descend, own.schema)
+
+    def _descend(
+        self, batch: pa.RecordBatch, resample: int, training: bool
+    ) -> Iterator[pa.RecordBatch]:
+        """A copy of each row per tree; for training, only where it is drawn and growth goes on."""
+        tops, points = Trees(*self.tops.value), matrix_of(batch)
+        sparse = SparseRows.of(batch) if training else None
+        for _, trees in self.roots.bundles(resample, len(batch)):
+            if training:
+                rows, places, _ = sparse.drawn(self.roots.key[trees])
+            else:
+                rows, places = np.indices((len(batch), len(trees))).reshape(2, -1)
+            nodes = tops.splits.walk(points, rows, trees[places])
+            needed = (tops.weight[nodes] <= self.task_rows) | (not training)
+            copies = batch.take(rows[needed]).drop_columns("_cell")
+            yield copies.append_column(batch.field("_cell"), pa.array(nodes[needed]))
+
+    def _starts(self, resample: int, cell: int, share: int, rows: int) -> Iterator[tuple]:
+        tops = Trees(*self.tops.value)
+        yield self.roots.mtry[tops.root[cell]], tops.key[tops.root[[cell]]], tops.key[[cell]]
+
+    def _top_values(self, trees: Trees, roots: int, resample: int, cell: int) -> np.ndarray:
+        return self._without_subtree(resample, cell)[0].values
+
+    def _without_subtree(self, resample: int, cell: int) -> list[_Bundle]:
+        """The cell as a leaf: for each candidate, the first node on its way that does not split."""
+        tops, above = Trees(*self.tops.value), cell
+        places, min_ns = self.settings(resample, self.roots.mtry[tops.root[cell]])
+        ends = np.full(len(places), cell)
+        while (above := tops.parent[above]) >= 0:
+            ends[tops.weight[above] < min_ns] = above
+        leaf = Splits(*(values[[cell]] for values in tops.splits))
+        return [_Bundle(places, leaf, _means(tops, ends, self.means[resample])[None], 1)]
+
+
+def _parts(candidates: list[RandomForest], binned: Binned) -> Iterator[_WholeTrees]:
+    """The trees of all small resamples, and then those of the large ones, a batch at a time."""
+    spark, first = binned.rows.sparkSession, candidates[0]
+    limit = min(CELL_ROWS.get(spark), MAX_ENTRIES)
+    mean = F.expr("sum(outcome * copies) div sum(copies)")
+    means = dict(binned.rows.groupBy(RESAMPLE).agg(mean).collect())
+    small = {r: scale.n for r, scale in enumerate(binned.scales) if 0 < scale.n <= limit}
+    large = {r: scale.n for r, scale in enumerate(binned.scales) if scale.n > limit}
+    if small:
+        bounded = math.ceil(first.trees * max(small.values()) / _SHARE_ENTRIES)
+        shares = min(first.trees, max(bounded, spark.sparkContext.defaultParallelism))
+        yield _WholeTrees(candidates, binned.present, small, means, shares)
+    if not large:
+        return
+    least = max(limit + 1, min(c.min_n for c in candidates))
+    step = max(1, _TOP_NODES * limit // (4 * max(large.values())))
+    all_roots = _roots(candidates, binned.present, list(large), range(first.trees))
+    for start in range(0, len(all_roots.key), step):
+        roots = Roots(*(values[start : start + step] for values in all_roots))
+        splitter = LevelSplitter(binned, roots, first.seed)
+        tops = grow(splitter.unsplit(), lambda t, at: t.weight[at] >= least, splitter.best_cuts)
+        shared = spark.sparkContext.broadcast(tuple(tops))
+        yield _SplitTrees(candidates, binned.present, large, means, 1, roots, shared, limit)
+
+
+def _roots(
+    candidates: list[RandomForest], present: np.ndarray, resamples: list[int], numbers: range
+) -> Roots:
+    forests = [
+        (resample, mtry)
+        for resample in resamples
+        for mtry in sorted({c.tries(int(present[resample].sum())) for c in candidates})
+    ]
+    resample, mtry = np.repeat(forests, len(numbers), axis=0).T
+    seed = scrambled(np.array([candidates[0].seed % 2**64], np.uint64))
+    return Roots(resample, mtry, scrambled(resample << 32 | np.tile(numbers, len(forests))) ^ seed)
+
+
+def _means(trees: Trees, nodes: np.ndarray | slice, if_empty: int) -> np.ndarray:
+    """Only a root can be empty, if its tree happened to draw none of very few rows."""
+    weight = trees.weight[nodes]
+    return np.where(weight > 0, trees.total[nodes] // np.maximum(weight, 1), if_empty)
+
+
+def _node_values(trees: Trees, tops: np.ndarray, min_ns: np.ndarray) -> np.ndarray:
+    """Per node and min_n: its mean, or that of the ancestor which had too few draws to split."""
+    values = np.repeat(_means(trees, slice(None), 0)[:, None], len(min_ns), axis=1)
+    nodes, values[: len(tops)] = np.arange(len(tops)), tops
+    while len(min_ns) > 1 and len(nodes := nodes[trees.feature[nodes] >= 0]):
+        parents, nodes = np.tile(nodes, 2), np.r_[trees.left[nodes], trees.left[nodes] + 1]
+        is_cut = trees.weight[parents, None] < min_ns
+        values[nodes] = np.where(is_cut, values[parents], values[nodes])
+    return values
 
-def _vote_stored(present: np.ndarray, stored: pa.Table, chunk: pa.Table) -> pa.Table:
-    def bundle(row: int) -> Bundle:
-        values = stored["value"][row].values.to_numpy()[:, None]
-        return Bundle(Splits.from_row(stored, row), values, stored["trees"][row].as_py())
 
-    return _ballots((([0], bundle(row)) for row in range(len(stored))), 1, present, chunk)
+def _poll(
+    binned: Binned, voters: list[tuple[_WholeTrees, DataFrame, Work]], new: Design, candidates: int
+) -> DataFrame:
+    """Send each row to its cells in all parts, and average the votes for each candidate."""
+    carried = new.carried
+    schema = StructType([*new.rows.select(*carried).schema, *StructType.fromDDL(_BALLOT)])
+    rows = materialize(binned.encode(new.rows.where("complete").drop("complete")))
+    ballots = (
+        apply_by_cell(known, part.deal(rows, training=False), work, schema, part.shares)
+        for part, known, work in voters
+    )
+    everyone = F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))).alias("_candidate")
+    blank = new.rows.select(*carried, everyone, F.lit(0).alias("_trees"), F.lit(0).alias("_votes"))
+    mean = F.try_divide(F.sum("_votes"), F.sum("_trees"))
+    return (
+        reduce(DataFrame.union, ballots, blank)
+        .groupBy((F.col("_candidate") + 1).cast("int").alias("candidate"), *carried)
+        .agg(binned.decode(mean).alias("pred"))
+    )

@@ -27,20 +27,24 @@ class Splits(NamedTuple):
 
     def to_row(self) -> dict[str, pa.Array]:
         """One row of `SPLITS_SCHEMA`."""
-        typed = (self.feature.astype(np.int32), self.threshold, self.left.astype(np.int32))
+        typed = map(np.astype, self, (np.int32, np.float64, np.int32))
         return {name: pa.array([values]) for name, values in zip(self._fields, typed)}
 
     def leaves(self, points: np.ndarray, roots: int = 1) -> np.ndarray:
         """The leaf of each point (columns) when it starts at each of the first nodes (rows)."""
-        leaves = np.repeat(np.arange(roots), len(points))
-        offsets = np.tile(np.arange(len(points)) * points.shape[1], roots)
-        moving, flat = np.flatnonzero(self.feature[leaves] >= 0), points.ravel()
+        nodes, rows = np.indices((roots, len(points))).reshape(2, -1)
+        return self.walk(points, rows, nodes).reshape(roots, len(points))
+
+    def walk(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaf that each of these rows of ``points`` reaches from its node."""
+        leaves, flat = nodes.copy(), points.ravel()
+        moving = np.flatnonzero(self.feature.take(leaves) >= 0)
         while len(moving):
-            nodes = leaves[moving]
-            beyond = flat[offsets[moving] + self.feature[nodes]] > self.threshold[nodes]
-            nodes = leaves[moving] = self.left[nodes] + beyond
-            moving = moving[self.feature[nodes] >= 0]
-        return leaves.reshape(roots, len(points))
+            nodes = leaves.take(moving)
+            values = flat.take(rows.take(moving) * points.shape[1] + self.feature.take(nodes))
+            nodes = leaves[moving] = self.left.take(nodes) + (values > self.threshold.take(nodes))
+            moving = moving[self.feature.take(nodes) >= 0]
+        return leaves
 
     def other_leaves(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a leaf, not its own, whose box comes within the point's radius."""
@@ -76,20 +80,17 @@ class Splits(NamedTuple):
         return low, high
 
 
-def halve(points: np.ndarray, leaf_rows: float, outcome: np.ndarray | None = None) -> Splits:
+def halve(points: np.ndarray, leaf_rows: float) -> Splits:
     """Cut at medians until no leaf has more than ``leaf_rows`` points, or only equal ones.
 
-    Each cut uses the feature that parts the points most widely or, if given, their outcomes.
+    Each cut uses the feature that parts the points most widely.
     """
-
-    def best_cut(rows: np.ndarray) -> tuple[int, float] | None:
-        return _best_median_cut(points[rows], None if outcome is None else outcome[rows])
-
     members, nodes = [np.arange(len(points))], []
     for rows in members:
         cut = None
         if len(rows) > leaf_rows:
-            cut = best_cut(rows[:: 1 + len(rows) // _ROWS_PER_CUT]) or best_cut(rows)
+            some = rows[:: 1 + len(rows) // _ROWS_PER_CUT]
+            cut = _best_median_cut(points[some]) or _best_median_cut(points[rows])
         if cut is None:
             nodes.append((-1, 0.0, 0))
             continue
@@ -105,7 +106,7 @@ def between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return np.where(middle < upper, middle, lower)
 
 
-def _best_median_cut(points: np.ndarray, outcome: np.ndarray | None) -> tuple[int, float] | None:
+def _best_median_cut(points: np.ndarray) -> tuple[int, float] | None:
     n = len(points)
     median = np.partition(points, n // 2, axis=0)[n // 2]
     below, through = points < median, points <= median
@@ -114,8 +115,7 @@ def _best_median_cut(points: np.ndarray, outcome: np.ndarray | None) -> tuple[in
     smaller_side = np.minimum(sizes, n - sizes)
     if not smaller_side.any():
         return None
-    target = points if outcome is None else outcome[:, None]
-    shift = ((target - target.mean(axis=0)) * left).sum(axis=0)
+    shift = ((points - points.mean(axis=0)) * left).sum(axis=0)
     separation = shift**2 / np.maximum(sizes * (n - sizes), 1)
     balanced = smaller_side >= min(n / 16, smaller_side.max())
     axis = int(np.argmax(np.where(balanced, separation, -1)))

@@ -1,24 +1,25 @@
-"""Classification trees, grown by MLlib and pruned by cost and complexity (Breiman et al. 1984)."""
+"""Classification trees, pruned by cost and complexity (Breiman et al. 1984).
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+The trees of all resamples grow together, by one Spark aggregate over all their rows per level.
+"""
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.concurrency import run_together
 from statloom.functions.expressions import constant
 from statloom.models.base import Model
-from statloom.operators.resampling import RESAMPLE
+from statloom.models.binning import MAX_BINS, Binned
+from statloom.models.growth import Trees, grow
+from statloom.models.level_splits import LevelSplitter, Roots
 from statloom.recipes import Design
 from statloom.recipes.transforms import by_resample
-from statloom.settings import TASK_ROWS
-from statloom.storage import new_folder, small_table
+from statloom.storage import TooLargeError, small_table
 
-# No leaf holds less than this share of the rows, which bounds a tree's size on any data.
-_SMALLEST_LEAF_SHARE = 1e-4
+_MAX_NODES = 2**20
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,13 @@ class Node:
         for side, child in enumerate(self.children):
             yield from child.walk(2 * number + side)
 
+    def pruned(self, price: float) -> "Node":
+        """Without the branches that save fewer than ``price`` errors per split."""
+        branch = replace(self, children=tuple(child.pruned(price) for child in self.children))
+        leaves = [below for _, below in branch.walk() if not below.children]
+        saving = self.errors - sum(below.errors for below in leaves)
+        return branch if saving >= price * (len(leaves) - 1) else Node(self.n, self.events)
+
 
 @dataclass(frozen=True)
 class DecisionTree(Model):
@@ -53,61 +61,38 @@ class DecisionTree(Model):
     cost_complexity: float = 0.01
     min_n: int = 20
     max_depth: int = 30
-    max_bins: int = 64
+    max_bins: int = MAX_BINS
 
     def fit(self, train: Design) -> "FittedTree":
-        spark = train.rows.sparkSession
-        folder = new_folder(spark, "trees")
-        rows = train.fit_rows().select("truth", "features", RESAMPLE)
-        # Stored by resample, so that each of MLlib's fits reads only its own rows.
-        rows.write.partitionBy(RESAMPLE).parquet(f"{folder}/rows")
-        rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-        counts = rows.groupBy(RESAMPLE).agg(F.count("*"), F.count_if(F.col("truth") == 1))
-        roots = {resample: Node(n, events) for resample, n, events in counts.collect()}
-
-        def grow(resample: int) -> Node:
-            # Every level of every tree is a job, so tasks with few rows would be mostly overhead.
-            tasks = 1 + roots[resample].n // TASK_ROWS.get(spark)
-            own = rows.where(F.col(RESAMPLE) == resample).coalesce(tasks)
-            return self._grow(own, roots[resample], f"{folder}/tree-{resample}")
-
-        mixed = [resample for resample, root in roots.items() if root.errors and train.features]
-        grown = dict(zip(mixed, run_together(spark, grow, mixed)))
-        return FittedTree(spark, train.names, roots | grown)
-
-    def _grow(self, rows: DataFrame, root: Node, path: str) -> Node:
-        price = self.cost_complexity * root.errors
-        learner = DecisionTreeClassifier(
-            labelCol="truth",
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=max(1, (self.min_n + 1) // 3),
-            # A leaf can put right at most its own rows, so a smaller one is not worth a split.
-            minWeightFractionPerNode=min(max(price / root.n, _SMALLEST_LEAF_SHARE), 0.49),
-            seed=0,
-        )
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        labelled = rows.select(
-            F.col("truth").alias("truth", metadata=two_classes),
-            array_to_vector("features").alias("features"),
-        )
-        # The saved model is the one public way to a tree's nodes from Python.
-        learner.fit(labelled).write().save(path)
-        saved = {node.id: node for node in rows.sparkSession.read.parquet(f"{path}/data").collect()}
-        return self._pruned(saved, 0, price)
-
-    def _pruned(self, saved: Mapping[int, Row], node_id: int, price: float) -> Node:
-        node = saved[node_id]
-        others, events = map(int, node.impurityStats)
-        leaf = Node(others + events, events)
-        if node.leftChild < 0 or leaf.n < self.min_n:
-            return leaf
-        children = tuple(self._pruned(saved, c, price) for c in (node.leftChild, node.rightChild))
-        threshold = node.split.leftCategoriesOrThreshold[0]
-        branch = Node(leaf.n, events, node.split.featureIndex, threshold, children)
-        leaves = [below for _, below in branch.walk() if not below.children]
-        saving = leaf.errors - sum(below.errors for below in leaves)
-        return branch if saving >= price * (len(leaves) - 1) else leaf
+        binned = Binned.learn(train, self.max_bins)
+        scales = {resample: scale for resample, scale in enumerate(binned.scales) if scale.n}
+        nodes = {r: Node(scale.n, int(scale.n * scale.low)) for r, scale in scales.items()}
+        if mixed := [r for r, scale in scales.items() if scale.low < scale.high]:
+            trees = self._grow(binned, mixed)
+            for root, resample in enumerate(mixed):
+                steps = binned.scales[resample].steps
+                whole = _node(trees, root, binned.cuts.value[resample], steps)
+                nodes[resample] = whole.pruned(self.cost_complexity * whole.errors)
+        return FittedTree(train.rows.sparkSession, train.names, nodes)
+
+    def _grow(self, binned: Binned, resamples: list[int]) -> Trees:
+        """A node with fewer errors than a split costs would be pruned anyway, so it stays whole."""
+        count, width = len(resamples), binned.present.shape[1]
+        roots = Roots(np.array(resamples), np.full(count, width), np.zeros(count, np.uint64))
+        steps = np.array([binned.scales[resample].steps for resample in resamples])
+
+        def is_open(trees: Trees, nodes: np.ndarray) -> np.ndarray:
+            def errors(at: np.ndarray) -> np.ndarray:
+                events = trees.total[at] // steps[trees.root[at]]
+                return np.minimum(events, trees.weight[at] - events)
+
+            if len(trees.key) > _MAX_NODES:
+                raise TooLargeError(f"more than {_MAX_NODES} nodes; raise cost_complexity")
+            price = np.maximum(self.cost_complexity * errors(trees.root[nodes]), 1)
+            return (trees.weight[nodes] >= self.min_n) & (errors(nodes) >= price)
+
+        splitter = LevelSplitter(binned, roots, min_leaf=max(1, (self.min_n + 1) // 3))
+        return grow(splitter.unsplit(), is_open, splitter.best_cuts, self.max_depth)
 
 
 @dataclass(frozen=True)
@@ -153,3 +138,11 @@ class FittedTree:
         rows = [(k, names.get(v.feature), v.threshold, v.n, v.events) for k, v in nodes]
         schema = "node bigint, feature string, threshold double, n bigint, n_events bigint"
         return small_table(self.spark, rows, schema)
+
+
+def _node(trees: Trees, at: int, cuts: np.ndarray, steps: int) -> Node:
+    n, events, feature = int(trees.weight[at]), int(trees.total[at]) // steps, trees.feature[at]
+    if feature < 0:
+        return Node(n, events)
+    children = tuple(_node(trees, trees.left[at] + side, cuts, steps) for side in (0, 1))
+    return Node(n, events, int(feature), float(cuts[feature, trees.threshold[at]]), children)

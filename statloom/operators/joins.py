@@ -1,8 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key holds a large share of the rows, or of the pairs.
 
 The right side is measured first. A small one is broadcast, so the left side does not move at all.
-Otherwise both sides are shuffled, and the left side's hot keys are salted over several tasks. The
-salt is a hash of the row, so retries repeat it; Spark's adaptive skew join splits exact copies.
+Otherwise both sides are shuffled, and hot keys are salted over several tasks. The salt is a hash of
+the row, so retries repeat it; Spark's adaptive skew join splits exact copies. Where many right rows
+share a key, a key is hot by its left count times its right count, broadcast or not.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,9 @@ _KINDS = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are found in a sample that holds about this many rows of a key that just fills a task.
 _SAMPLED_PER_TASK = 200
 
+# Up to this many right rows per key add too little to a task to be worth counting pairs.
+_MILD_FAN_OUT = 32
+
 
 def join(
     left: DataFrame,
@@ -30,19 +34,24 @@ def join(
     on: Sequence[str] | None = None,
     how: str = "inner",
     nulls_match: bool = True,
+    unique: bool = False,
 ) -> DataFrame:
     """Join a stored table on equal keys, by default on all shared names.
 
     A null key matches a null key unless ``nulls_match`` is false, and repeated keys multiply rows.
     ``left`` may be a stream. ``right`` is read once more to measure it; see `attach` for a right
-    side that is costly to compute.
+    side that is costly to compute. ``unique`` promises that its keys hardly repeat.
     """
     keys = [name for name in left.columns if name in right.columns] if on is None else list(on)
     if not keys:
         raise ValueError("a join needs at least one key")
     if not nulls_match:
         right = right.where(reduce(Column.__and__, (column(key).isNotNull() for key in keys)))
-    return _join_by_size(left, right, right.agg(_byte_count(right)).first()[0] or 0, keys, how)
+    if unique or how not in ("inner", "left") or left.isStreaming:
+        return _join_by_size(left, right, right.agg(_byte_count(right)).first()[0] or 0, keys, how)
+    by_key = right.groupBy(*keys).agg(_byte_count(right).alias("_size"), F.count("*").alias("_n"))
+    size, fan_out = by_key.agg(F.sum("_size"), F.max("_n")).first()
+    return _join_by_size(left, right, size or 0, keys, how, (fan_out or 0) > _MILD_FAN_OUT)
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -64,13 +73,21 @@ def flag_members(rows: DataFrame, members: DataFrame, on: Sequence[str], name: s
 
 
 def bind_columns(
-    left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    left_order: Sequence[str],
+    right_order: Sequence[str],
+    position: str | None = None,
 ) -> DataFrame:
-    """Put two tables of equal length side by side, pairing rows by their place in each order."""
+    """Put two tables of equal length side by side, pairing rows by their place in each order.
+
+    ``position`` names a column for that place. Of a name that both have, the left column stays.
+    """
     if left.count() != right.count():
         raise ValueError("the two tables differ in length")
-    numbered = row_numbers(left, left_order, name="_place")
-    return numbered.join(row_numbers(right, right_order, name="_place"), "_place").drop("_place")
+    numbered = row_numbers(right, right_order, name="_place").drop(*left.columns)
+    both = row_numbers(left, left_order, name="_place").join(numbered, "_place")
+    return both.withColumnRenamed("_place", position) if position else both.drop("_place")
 
 
 def _byte_count(df: DataFrame) -> Column:
@@ -81,15 +98,19 @@ def _byte_count(df: DataFrame) -> Column:
 
 
 def _join_by_size(
-    left: DataFrame, right: DataFrame, size: int, keys: list[str], how: str
+    left: DataFrame, right: DataFrame, size: int, keys: list[str], how: str, fans_out: bool = False
 ) -> DataFrame:
     if how not in _KINDS:
         raise ValueError(f"the kind of join must be one of {_KINDS}")
-    if size <= BROADCAST_BYTES.get(left.sparkSession):
-        return _equi_join(left, F.broadcast(right), keys, how)
-    if left.isStreaming:
-        return _equi_join(left, right, keys, how)
-    return _salted_join(left, right, keys, how)
+    is_small = size <= BROADCAST_BYTES.get(left.sparkSession)
+    if not left.isStreaming and (fans_out or not is_small):
+        loads = _pair_counts(left, right, keys) if fans_out else _sampled_counts(left, keys)
+        hot, hot_count = materialize_measured(_hot_keys(loads), F.count("*"))
+        if hot_count and is_small:
+            left = _with_hot_rows_scattered(left, hot, keys)
+        elif hot_count:
+            return _salted_join(left, right, hot, keys, how, fans_out)
+    return _equi_join(left, right.hint("broadcast" if is_small else "merge"), keys, how)
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -98,32 +119,60 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    left: DataFrame, right: DataFrame, hot: DataFrame, keys: list[str], how: str, fans_out: bool
+) -> DataFrame:
     """Each left row of a hot key picks one salt, and the key's right rows go to all of them."""
-    hot, hot_count = materialize_measured(_hot_keys(left, keys), F.count("*"))
-    if hot_count == 0:
-        return _equi_join(left, right.hint("merge"), keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = _equi_join(side, F.broadcast(hot), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    content = F.xxhash64(F.lit(0), *map(column, columns_of_type(left, AtomicType)))
-    scattered = salted(left, F.pmod(content, salts))
+    scattered = salted(left, F.pmod(_content(left), salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _equi_join(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if not fans_out:
+        return _equi_join(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # Spark merges partitions by the bytes that go in, unless it is given their number.
+    partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
+    layout = scattered.select(*keys, "_salt").union(copied.select(*keys, "_salt")).schema
+    scattered, copied = (
+        side.withColumn("_salt", F.struct(*keys, "_salt").cast(layout.toNullable()))
+        .repartition(partitions, "_salt")
+        for side in (scattered, copied)
+    )
+    return scattered.join(copied.drop(*keys).hint("merge"), "_salt", how).drop("_salt")
+
+
+def _with_hot_rows_scattered(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    busy, calm = (_equi_join(rows, F.broadcast(hot), keys, how) for how in _KINDS[2:])
+    return calm.union(busy.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession)))
+
+
+def _content(rows: DataFrame) -> Column:
+    return F.xxhash64(F.lit(0), *map(column, columns_of_type(rows, AtomicType)))
+
+
+def _sampled_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    share = min(1.0, _SAMPLED_PER_TASK / TASK_ROWS.get(rows.sparkSession))
+    sample = rows.select(*keys).sample(share, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / share).alias("_load"))
+
+
+def _pair_counts(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    partners = right.groupBy(*keys).agg(F.count("*").cast("double").alias("_partners"))
+    both = _equi_join(left.groupBy(*keys).agg(F.count("*").alias("_n")), partners, keys, "left")
+    return both.select(*keys, (F.col("_n") * F.coalesce("_partners", F.lit(1))).alias("_load"))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that overfill a task, each with the number of tasks it needs.
+def _hot_keys(loads: DataFrame) -> DataFrame:
+    """The keys whose ``_load`` of joined rows overfills a task, with the tasks that each needs.
 
-    The sample and the limit decide only how work is spread; an unlisted key joins unsalted. No
-    more keys than there are partitions can each hold more than an average partition.
+    This decides only how work is spread; an unlisted key joins unsalted. No more keys than there
+    are partitions can each hold more than an average partition.
     """
-    spark = rows.sparkSession
+    spark = loads.sparkSession
     task_rows, partitions = TASK_ROWS.get(spark), SHUFFLE_PARTITIONS.get(spark)
-    share = min(1.0, _SAMPLED_PER_TASK / task_rows)
-    needed = F.least(F.ceil(F.count("*") / (share * task_rows)), F.lit(partitions))
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(needed.alias("_salts"))
-    return sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(partitions)
+    hottest = loads.where(F.col("_load") > task_rows).orderBy(F.desc("_load")).limit(partitions)
+    needed = F.least(F.ceil(F.col("_load") / task_rows), F.lit(partitions))
+    return hottest.withColumn("_salts", needed).drop("_load")

@@ -3,13 +3,16 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from statloom.models.bagging import Grower
 from statloom.models.forest import RandomForest
+from statloom.models.growth import FeatureOrders, SparseRows, scrambled
+from statloom.models.subtrees import finish
 from statloom.models.tree import DecisionTree
-from tests.helpers import area_under_roc, predictions_of
+from statloom.models.workflow import Workflow
+from statloom.recipes import Outcome, Recipe
+from tests.helpers import area_under_roc, predictions_of, rows_of, session_settings
 
 
 def mixed_points(rng, n):
@@ -58,13 +61,36 @@ def test_trees_of_pure_small_and_empty_resamples(design):
     np.testing.assert_array_equal(predictions_of(fit.predict(new)), [np.nan, 1, 0.4, np.nan])
 
 
+def test_a_tree_takes_the_best_root_cut_of_all_rows_in_any_order(design, rng):
+    points = mixed_points(rng, 12_000)
+    outcome = labels(rng, points)
+    forwards, backwards = (DecisionTree().fit(design(points[::s], outcome[::s])) for s in (1, -1))
+    assert forwards.roots == backwards.roots
+    assert forwards.roots[0].feature == 0 and abs(forwards.roots[0].threshold) < 0.02
+
+
+def test_more_resamples_take_no_more_spark_jobs(spark, design, rng):
+    points = mixed_points(rng, 100)
+    outcome, jobs = labels(rng, points), []
+    for times in (2, 12):
+        resample = np.repeat(np.arange(times), 100)
+        train = design(np.tile(points, (times, 1)), np.tile(outcome, times), resample)
+        spark.sparkContext.setJobGroup(f"{times} trees", "")
+        assert len(set(DecisionTree(max_depth=3).fit(train).roots.values())) == 1
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{times} trees")))
+    assert jobs[1] <= jobs[0] + 2
+
+
 @pytest.mark.parametrize("classes", [True, False])
-def test_each_forest_split_is_the_best_one_by_brute_force(rng, classes):
-    points = mixed_points(rng, 150)
-    outcome = labels(rng, points) if classes else signal(points) + rng.normal(size=150)
-    grower = Grower(points, outcome, np.ones(150, dtype=int))
-    (bundle,) = grower.grow(3, points.shape[1], [6], np.random.default_rng(1))
-    draws = np.random.default_rng(1).multinomial(150, np.full(150, 1 / 150), size=3)
+def test_each_forest_split_is_the_best_of_its_own_draws_and_features(rng, classes):
+    values = mixed_points(rng, 150)
+    outcome = labels(rng, values) if classes else signal(values) + rng.normal(size=150)
+    outcome = (outcome * 2**20).astype(np.int64)
+    points = np.column_stack([np.unique(own, return_inverse=True)[1] for own in values.T])
+    columns = {"key": np.arange(150), "copies": np.ones(150, int), "outcome": outcome}
+    sparse = SparseRows.of(pa.table({"features": points.tolist()} | columns))
+    keys, orders = scrambled(np.arange(3)), FeatureOrders(np.ones(7, bool), seed=1)
+    trees, draws = finish(sparse, keys, keys, orders, mtry=3, min_n=6), sparse.drawn(keys)
 
     def squares(rows):
         return outcome[rows].var() * len(rows) if len(rows) else 0
@@ -73,18 +99,43 @@ def test_each_forest_split_is_the_best_one_by_brute_force(rng, classes):
         return squares(rows[points[rows, j] <= cut]) + squares(rows[points[rows, j] > cut])
 
     def check(node, rows):
-        feature, threshold, left = (values[node] for values in bundle.splits)
-        best = min(after(rows, j, cut) for j in range(7) for cut in np.unique(points[rows, j]))
+        feature, threshold, left = (values[node] for values in trees.splits)
+        tried = orders.features[orders.of(trees.key[node]), :3]
+        best = min(after(rows, j, cut) for j in tried for cut in np.unique(points[rows, j]))
+        assert (trees.weight[node], trees.total[node]) == (len(rows), outcome[rows].sum())
         if feature < 0:
-            assert bundle.values[node, 0] == pytest.approx(outcome[rows].mean())
             assert len(rows) < 6 or best == pytest.approx(squares(rows))
         else:
-            assert len(rows) >= 6 and after(rows, feature, threshold) == pytest.approx(best)
+            assert len(rows) >= 6 and feature in tried
+            assert after(rows, feature, threshold) == pytest.approx(best)
             check(left, rows[points[rows, feature] <= threshold])
             check(left + 1, rows[points[rows, feature] > threshold])
 
-    for root, counts in enumerate(draws):
-        check(root, np.repeat(np.arange(150), counts))
+    for root in range(3):
+        own = draws.where(draws.node == root)
+        assert 75 < len(own.row) < 115
+        check(root, np.repeat(own.row, own.weight))
+
+
+@pytest.mark.parametrize("classes", [True, False])
+def test_no_size_setting_changes_a_prediction(spark, design, rng, classes):
+    points, new, resample = mixed_points(rng, 400), mixed_points(rng, 60), [0] * 320 + [1] * 80
+    outcome = labels(rng, points) if classes else signal(points) + rng.normal(size=400)
+    train, test = design(points, outcome, resample), design(new, signal(new), [0, 1] * 30)
+    candidates = [RandomForest(5, mtry, min_n) for mtry, min_n in [(2, 12), (2, 150), (5, 30)]]
+
+    def predictions(task_rows):
+        with session_settings(spark, {"spark.statloom.cellRows": str(task_rows)}):
+            return rows_of(RandomForest.predict_grid(candidates, train, test))
+
+    assert predictions(1000) == predictions(100 if classes else 1)
+
+
+def test_a_min_n_above_the_row_count_gives_a_constant_on_a_large_table(spark):
+    rows = spark.range(70_000).selectExpr("id", "id / 7 AS x", "double(id div 7000) AS y")
+    workflow = Workflow(Recipe(Outcome("y"), ["x"], ["id"]), RandomForest(8, min_n=70_001))
+    (pred,) = set(predictions_of(workflow.fit_predict(rows, rows.where("id % 1000 = 0"))))
+    assert pred == pytest.approx(4.5, abs=0.02)
 
 
 def test_a_regression_forest_learns_a_bent_signal(design, rng, any_size):
@@ -122,13 +173,13 @@ def test_candidates_that_share_trees_differ_as_their_settings_say(design, rng):
     np.testing.assert_allclose(stump, outcome.mean(), atol=0.05)
 
 
-def test_equal_rows_are_merged_but_all_count(design, rng, as_if_large):
+def test_more_equal_rows_than_a_task_holds_all_count_and_go_to_no_task(design, rng, as_if_large):
     points = np.r_[np.zeros(2000), rng.normal(size=1000)]
-    outcome = np.r_[rng.normal(5, 1, 2000), np.zeros(1000)]
+    outcome = np.r_[rng.normal(5, 1, 2000), points[2000:]]
     fit = RandomForest(16).fit(design(points, outcome))
-    sizes = fit.cells.rows.groupBy("_cell").agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
-    largest, total = sizes.agg(F.max("n"), F.sum("w")).first()
-    assert largest <= 128 and total == 3000
+    ((part, _),) = fit.parts
+    sizes = part.deal(fit.binned.rows, training=True).groupBy("_cell").count()
+    assert max(row["count"] for row in sizes.collect()) <= 128 and fit.binned.rows.count() == 3000
     assert predictions_of(fit.predict(design([0], [0]))) == pytest.approx(5, abs=0.1)
 
 

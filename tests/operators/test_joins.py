@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import attach, bind_columns, flag_members, join
 from statloom.operators.patterns import lookup_by_pattern
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, rows_of, session_settings
 
 LEFT = [(["hot", None, f"k{n % 20}"][n % 3], n) for n in range(300)]
 RIGHT = [("hot", "a"), ("hot", "b"), (None, "c"), ("k1", "d"), ("absent", "e")]
@@ -43,6 +43,19 @@ def test_a_hot_key_is_spread_over_several_tasks(table, as_if_large):
     assert len({task for key, task in placed if key == "hot"}) > 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+def test_a_key_that_is_hot_only_by_its_pairs_is_spread_too(spark, table, broadcast_bytes):
+    left = [(key, n) for key in ("hot", None) for n in range(60)] + [("lone", 0), ("plain", 0)]
+    right = [(key, n) for key in ("hot", None) for n in range(50)] + [("plain", 1)]
+    pairs = [(k, a, b) for k, a in left for b in [b for key, b in right if key == k] or [None]]
+    limits = {"spark.statloom.taskRows": "100", "spark.statloom.broadcastBytes": broadcast_bytes}
+    with session_settings(spark, limits):
+        sides = table("key string, a int", left).coalesce(1), table("key string, b int", right)
+        placed = join(*sides, how="left").withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in placed) == Counter(pairs)
+    assert len({row.task for row in placed if row.key == "hot"}) > 2
+
+
 def test_attach_without_keys_gives_every_row_the_summary_or_nulls(spark):
     rows = spark.range(3)
     summary = rows.agg(F.max("id").alias("top"))

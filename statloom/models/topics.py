@@ -1,103 +1,147 @@
-"""Topic models of word counts, by MLlib's latent Dirichlet allocation, and labels for topics."""
+"""Topic models of word counts, by latent Dirichlet allocation, and labels for topics.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cache
+The fit is batch variational Bayes (Blei, Ng and Jordan 2003) on Spark tables. Documents are dealt
+into blocks. Each iteration joins every block to the weights of its own words, lets a task divide
+the block's words among the topics, and adds up those expected counts by word.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.randomness import random_bits, uniform
+from statloom.models.arrays import matrix_of, sum_arrays
+from statloom.models.topic_mixtures import document_mixtures, word_expectations
 from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
-from statloom.operators.ordering import row_numbers, top_rows
+from statloom.operators.ordering import top_rows
 from statloom.operators.quantiles import distribution
-from statloom.operators.text import sparse_rows, sparse_vector
-from statloom.storage import materialize, materialize_measured, small_table, spread
+from statloom.storage import materialize, materialize_measured
 
 # Weights that agree to this many decimals are tied.
 TIE_DECIMALS = 12
 
+# A block has about this many words, or fewer if that gives every core one.
+_BLOCK_WORDS = 2**19
+
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A mixed-membership model with ``k`` topics; each iteration reads all documents.
+    """A mixed-membership model with ``k`` topics. Each iteration counts every word exactly once.
 
     From a random start, two themes often share a topic while another topic stays empty. So twice
     as many topics are fitted as wanted, and the most similar ones are then merged.
-
-    MLlib holds the topic-term matrix in one process, so its width is bounded: the ``own_terms``
-    commonest words have a term each, and all rarer words share as many terms again. A shared term's
-    probability is divided among its words by their counts, so every word stays in the model.
     """
 
     k: int = 6
-    iterations: int = 10
-    own_terms: int = 2**18
+    iterations: int = 8
     seed: int = 0
 
     def fit(self, counts: DataFrame, document: Sequence[str]) -> "FittedTopics":
         """Fit to stored counts ``n`` of each ``word`` in each document."""
-        vocabulary, width = materialize_measured(self._vocabulary(counts), F.max("term_id") + 1)
-        cells = join(counts, vocabulary.drop("corpus_n"), ["word"])
-        if width > self.own_terms:
-            cells = count_by(cells, [*document, "term_id"], "n")
-        length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
-        rows = sparse_rows(cells, document).select(
-            *document, length.alias("n_words"), sparse_vector(width).alias("features")
+        lengths = count_by(counts, document, "n", "n_words")
+        numbered = lengths.withColumn("_doc", F.monotonically_increasing_id())
+        documents, size = materialize_measured(numbered, F.sum("n_words"))
+        cores = counts.sparkSession.sparkContext.defaultParallelism
+        blocks = max(cores, math.ceil(size / _BLOCK_WORDS))
+        block = F.pmod(random_bits(0, "blocks", *document), F.lit(blocks)).cast("int")
+        postings = materialize(
+            join(counts, documents, document, unique=True)
+            .groupBy(block.alias("block"), "word")
+            .agg(F.collect_list(F.struct("_doc", "n")).alias("uses"), F.sum("n").alias("n"))
         )
-        if not width:
-            return FittedTopics(None, [], rows, vocabulary)
-        rows = spread(materialize(rows))
-        # With the whole corpus as the batch and no decay, each update replaces the one before.
-        whole_batches = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 1e-6}
-        learner = LDA(k=2 * self.k, maxIter=self.iterations, seed=self.seed, **whole_batches)
-        model = learner.fit(rows)
-        parts = _merged(model.topicsMatrix().toArray(), self.k)
-        return FittedTopics(model, parts, rows, vocabulary)
-
-    def _vocabulary(self, counts: DataFrame) -> DataFrame:
-        totals = count_by(counts, ["word"], "n", "corpus_n")
-        ranked = row_numbers(totals, [F.desc("corpus_n"), "word"], name="place")
-        rank = F.col("place") - 1
-        term = F.when(rank < self.own_terms, rank).otherwise(self.own_terms + rank % self.own_terms)
-        return ranked.select("word", "corpus_n", term.cast("int").alias("term_id"))
+
+        start = (F.exp(uniform(self.seed, f"topic {t}", "word")) for t in range(2 * self.k))
+        words = count_by(postings, ["word"], "n", "corpus_n")
+        words = words.withColumn("expected", F.array(*start))
+        fit = FittedTopics(documents, postings, blocks, *_with_totals(words, 2 * self.k))
+        if size:
+            for _ in range(self.iterations):
+                fit = fit.improved()
+            while len(fit.totals) > self.k:
+                fit = fit.with_closest_merged()
+            fit = fit.improved()
+        return fit.regrouped([[topic] for topic in np.argsort(-fit.totals).tolist()])
 
 
 @dataclass(frozen=True)
 class FittedTopics:
-    """MLlib's model (none for an empty corpus), and which of its topics make up each final one."""
+    """``words`` has each word's ``expected`` count in each topic, and ``totals`` their sums."""
+
+    documents: DataFrame
+    postings: DataFrame
+    blocks: int
+    words: DataFrame
+    totals: np.ndarray
+    vocabulary_size: int
 
-    model: LDAModel | None
-    parts: list[list[int]]
-    rows: DataFrame
-    vocabulary: DataFrame
+    @property
+    def prior(self) -> float:
+        """The count that every word has in every topic beforehand, as has a topic in a document."""
+        return 1 / len(self.totals)
+
+    @property
+    def masses(self) -> np.ndarray:
+        return self.totals + self.prior * self.vocabulary_size
 
     def word_weights(self) -> DataFrame:
         """``beta``, the probability of every word in every ``topic``, beside its ``corpus_n``."""
-        by_term = []
-        if self.model:
-            expected = self.model.topicsMatrix().toArray()
-            merged = np.column_stack([expected[:, part].sum(axis=1) for part in self.parts])
-            by_term = enumerate(merged / merged.sum(axis=0))
-        weights = small_table(self.rows.sparkSession, by_term, "term_id int, betas array<double>")
-        share = F.col("corpus_n") / F.sum("corpus_n").over(Window.partitionBy("term_id"))
-        words = self.vocabulary.withColumn("share", share).join(weights, "term_id")
-        beta = (F.col("weight") * F.col("share")).alias("beta")
-        return _by_topic(words, F.col("betas")).select("topic", "word", "corpus_n", beta)
+        mass = F.element_at(F.lit(self.masses.tolist()), F.col("topic"))
+        beta = ((F.col("weight") + self.prior) / mass).alias("beta")
+        return _by_topic(self.words, F.col("expected")).select("topic", "word", "corpus_n", beta)
 
     def document_weights(self) -> DataFrame:
         """``gamma``, the share of every ``topic`` in every document of ``n_words`` words."""
-        rows = self.model.transform(self.rows) if self.model else self.rows
-        fitted = vector_to_array("topicDistribution")
-        shares = F.array(*(F.least(sum(fitted[i] for i in p), F.lit(1.0)) for p in self.parts))
-        document = self.rows.drop("n_words", "features").columns
-        long = _by_topic(rows, shares.cast("array<double>"))
+        shares = self._by_block(document_mixtures, "_doc long, shares array<double>")
+        long = _by_topic(self.documents.join(shares, "_doc"), F.col("shares"))
+        document = self.documents.drop("n_words", "_doc").columns
         return long.select(*document, "topic", "n_words", F.col("weight").alias("gamma"))
 
+    def improved(self) -> "FittedTopics":
+        """After one more pass over all documents."""
+        parts = self._by_block(word_expectations, "word string, n long, expected array<double>")
+        sums = F.array(*(F.sum(F.col("expected")[t]) for t in range(len(self.totals))))
+        words = parts.groupBy("word").agg(F.sum("n").alias("corpus_n"), sums.alias("expected"))
+        words, totals, _ = _with_totals(words, len(self.totals))
+        return replace(self, words=words, totals=totals)
+
+    def with_closest_merged(self) -> "FittedTopics":
+        """Join the two topics whose words lose the least likelihood by sharing one."""
+        pairs = list(combinations(range(len(self.totals)), 2))
+        first, second = np.transpose(pairs)
+
+        def losses(counts: np.ndarray) -> np.ndarray:
+            a, b = counts[:, first], counts[:, second]
+            return (_x_log_x(a) + _x_log_x(b) - _x_log_x(a + b)).sum(axis=0)
+
+        def by_words(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
+            yield 0, losses(matrix_of(batch, "expected"))
+
+        lost = sum_arrays(self.words.select("expected"), by_words)[0] - losses(self.totals[None])
+        closest = pairs[np.argmin(lost)]
+        others = ([topic] for topic in range(len(self.totals)) if topic not in closest)
+        return self.regrouped([closest, *others])
+
+    def regrouped(self, groups: Sequence[Sequence[int]]) -> "FittedTopics":
+        """With one topic for each group of the present ones."""
+        sums = F.array(*(sum(F.col("expected")[topic] for topic in group) for group in groups))
+        totals = np.array([self.totals[list(group)].sum() for group in groups])
+        return replace(self, words=self.words.withColumn("expected", sums), totals=totals)
+
+    def _by_block(self, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """A word has one row per block, and no block is large, so neither shuffle has a hot key."""
+        task = partial(work, prior=self.prior, masses=self.masses)
+        weighted = self.postings.join(self.words.drop("corpus_n"), "word")
+        dealt = weighted.repartitionById(self.blocks, "block")
+        return dealt.groupBy("block").applyInArrow(lambda block: task(block), schema)
+
 
 def topic_labels(weights: DataFrame, n: int = 7) -> DataFrame:
     """Each topic's ``n`` top words under four measures, from a table like `word_weights`.
@@ -125,25 +169,16 @@ def topic_labels(weights: DataFrame, n: int = 7) -> DataFrame:
     return top.select("topic", "measure", "place", "word", "weight")
 
 
-def _merged(expected: np.ndarray, k: int) -> list[list[int]]:
-    """Group the columns of expected term counts into k, heaviest first.
-
-    Each step joins the two groups whose words lose the least likelihood by sharing a topic.
-    """
-
-    @cache
-    def likelihood(group: tuple[int, ...]) -> float:
-        counts = expected[:, group].sum(axis=1)
-        return counts @ np.log(counts / counts.sum())
+def _with_totals(words: DataFrame, topics: int) -> tuple[DataFrame, np.ndarray, int]:
+    """The stored words, the sum of each topic's expected counts, and the number of words."""
+    seen = Observation()
+    sums = (F.sum(F.col("expected")[topic]).alias(str(topic)) for topic in range(topics))
+    stored = materialize(words.observe(seen, F.count("*").alias("size"), *sums))
+    return stored, np.array([seen.get[str(t)] or 0.0 for t in range(topics)]), seen.get["size"]
 
-    def loss(pair: tuple[tuple[int, ...], tuple[int, ...]]) -> float:
-        return sum(map(likelihood, pair)) - likelihood(pair[0] + pair[1])
 
-    groups = [(topic,) for topic in range(expected.shape[1])]
-    while len(groups) > k:
-        a, b = min(combinations(groups, 2), key=loss)
-        groups = [group for group in groups if group not in (a, b)] + [a + b]
-    return sorted(map(list, groups), key=lambda group: -expected[:, group].sum())
+def _x_log_x(values: np.ndarray) -> np.ndarray:
+    return values * np.log(np.where(values > 0, values, 1))
 
 
 def _by_topic(rows: DataFrame, weights: Column) -> DataFrame:

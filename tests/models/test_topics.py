@@ -9,11 +9,10 @@ from tests.helpers import rows_of
 COUNTS = "doc int, word string, n bigint"
 
 
-@pytest.mark.parametrize("own_terms", [1000, 30])
-def test_planted_themes_are_found_and_every_word_has_a_weight(table, rng, own_terms):
+def test_planted_themes_are_found_and_every_word_has_a_weight(table, rng):
     themed = [(d, f"{'abc'[d % 3]}{w}", rng.integers(1, 9)) for d in range(90) for w in range(10)]
     counts = table(COUNTS, themed + [(d, f"rare{d}", 1) for d in range(90)])
-    fit = TopicModel(k=3, own_terms=own_terms).fit(counts, ["doc"])
+    fit = TopicModel(k=3).fit(counts, ["doc"])
 
     gamma = fit.document_weights().toPandas().pivot(index="doc", columns="topic", values="gamma")
     np.testing.assert_allclose(gamma.sum(axis=1), 1)
@@ -26,6 +25,15 @@ def test_planted_themes_are_found_and_every_word_has_a_weight(table, rng, own_te
     assert [beta[topic].idxmax()[0] for topic in main_topics[0]] == ["a", "b", "c"]
 
 
+def test_every_word_of_every_document_is_counted_exactly_once(table, rng):
+    themed = [(d, f"{'abc'[d % 3]}{w}", rng.integers(1, 9)) for d in range(600) for w in range(4)]
+    counts = table(COUNTS, themed + [(d, f"marker{d}", 1) for d in range(600)])
+    fit = TopicModel(k=3, iterations=2).fit(counts, ["doc"])
+    words = fit.words.toPandas().set_index("word")
+    np.testing.assert_allclose(words.expected.map(sum), words.corpus_n)
+    assert words.corpus_n.filter(like="marker").tolist() == [1] * 600
+
+
 def test_an_empty_corpus_has_no_topics(table):
     fit = TopicModel().fit(table(COUNTS, []), ["doc"])
     assert fit.document_weights().isEmpty() and fit.word_weights().isEmpty()

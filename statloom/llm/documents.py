@@ -47,7 +47,7 @@ def unwrapped(rows: DataFrame, results: Iterable[str]) -> DataFrame:
 def annotated(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Give `wrapped` rows the stored results that have their ``doc_id`` and ``doc_key``."""
     keys = ["doc_id", "doc_key"]
-    return unwrapped(join(rows, results, keys), (n for n in results.columns if n not in keys))
+    return unwrapped(join(rows, results, keys, unique=True), results.drop(*keys).columns)
 
 
 def with_row(rows: DataFrame, results: str) -> StructType:

@@ -44,7 +44,7 @@ class Linker:
         large = stored(self._blocks(members, "blocks").where(F.col("blocks") > 1))
         if large.isEmpty():
             return connected_components(self._links(members.withColumn("task", F.col("group"))))
-        sized = join(members, large, ["group"], "left").fillna({"blocks": 1})
+        sized = join(members, large, ["group"], "left", unique=True).fillna({"blocks": 1})
         dealings = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
         block = F.pmod(F.xxhash64("dealing", "node"), "blocks")
         seats = sized.withColumn("dealing", dealings).withColumn("task", _task("dealing", block))
@@ -89,7 +89,7 @@ class Linker:
         """Seats such that each member of ``left`` meets each of its group in ``right``."""
         grid = stored(self._blocks(left, "rows").join(self._blocks(right, "columns"), "group"))
         seats = [
-            join(side, grid, ["group"])
+            join(side, grid, ["group"], unique=True)
             .withColumns({own: _own_block(f"{own}s"), other: _each_block(f"{other}s")})
             .select(_task("row", "column"), "node")
             for side, own, other in ((left, "row", "column"), (right, "column", "row"))

@@ -81,8 +81,8 @@ def _candidates(
     texts = docs.select(doc_key().alias("owner"), whole_text())
     anchors = stored(repeated_keys(texts, search.anchors, expected))
     crowded = stored(_crowded(anchors, partitions))
-    listed = join(anchors, crowded, ["key"], "left").groupBy(F.col("owner").alias("doc_key"))
-    listed = listed.agg(
+    flagged = join(anchors, crowded, ["key"], "left", unique=True)
+    listed = flagged.groupBy(F.col("owner").alias("doc_key")).agg(
         F.collect_list("key").alias("anchors"),
         F.collect_list(F.when(F.col("is_crowded"), F.col("key"))).alias("crowded"),
     )

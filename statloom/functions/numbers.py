@@ -9,6 +9,7 @@ from statloom.functions.expressions import ColumnOrName, column
 
 _NUMBER_IN_TEXT = r"-?(?:[0-9]++(?:,[0-9]++)*+(?:\.[0-9]+)?|\.[0-9]+)"
 _PLAIN_NUMBER = r"\A *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) *\z"
+_DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))? *\z"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -49,6 +50,24 @@ def to_number(text: ColumnOrName) -> Column:
     return F.regexp_extract(column(text), _PLAIN_NUMBER, 1).try_cast("double")
 
 
+def whole_number(text: ColumnOrName) -> Column:
+    """A decimal number whose value is whole and fits 64 bits, like ``03``, ``2.0`` or ``.3e1``.
+
+    The point is moved within the digits themselves, so no value is rounded into being whole.
+    """
+    text = column(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    zeros = F.length(whole) + shift - F.length(digits)
+    return (
+        F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text)
+        .when((digits == "") & text.rlike(_DECIMAL), "0")
+        .when((digits != "") & zeros.between(0, 18), F.concat(sign, digits, _zeros(zeros)))
+        .try_cast("long")
+    )
+
+
 def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
     """The bin, from 1, among ``bins`` equal steps from low to high. The last bin includes high."""
     position = F.floor(F.try_divide(bins * (value - low), high - low))
@@ -70,3 +89,7 @@ def correlation(x: Column, y: Column) -> Column:
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+
+
+def _zeros(count: Column) -> Column:
+    return F.repeat(F.lit("0"), count.cast("int"))

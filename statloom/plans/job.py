@@ -34,9 +34,11 @@ class Job:
     tables: Mapping[str, DataFrame]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, **settings: Any) -> Self:
-        """The job over a folder of Parquet or header CSV tables."""
-        return cls(spark, TableFolder(spark, folder), **settings)
+    def from_folder(
+        cls, spark: SparkSession, folder: str, multiline: bool | None = None, **settings: Any
+    ) -> Self:
+        """The job over a folder of Parquet or header CSV tables; see `read_table`."""
+        return cls(spark, TableFolder(spark, folder, multiline), **settings)
 
     @classmethod
     def reports(cls) -> dict[str, str]:

@@ -43,25 +43,28 @@ SCHEMAS = {
 class TableFolder(dict[str, DataFrame]):
     """The tables of a folder by name. Each is opened when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None) -> None:
         super().__init__()
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder, self._multiline = spark, folder, multiline
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = read_table(self._spark, self._folder, name)
+        self[name] = read_table(self._spark, self._folder, name, self._multiline)
         return self[name]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, multiline: bool | None = None
+) -> DataFrame:
     """Read ``NAME.parquet`` or else ``NAME.csv``; either may be one file or a folder of files.
 
-    ``book_lines`` may also come as a folder ``books`` with one text file per book.
+    ``book_lines`` may also come as a folder ``books`` with one text file per book. ``multiline``
+    states whether quoted CSV fields hold line breaks, which is otherwise found out by a scan.
     """
     stem = f"{folder}/{name}"
     if exists(spark, f"{stem}.parquet"):
         return spark.read.parquet(f"{stem}.parquet")
     if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", SCHEMAS.get(name))
+        return read_csv(spark, f"{stem}.csv", SCHEMAS.get(name), multiline)
     if name == "book_lines" and exists(spark, f"{folder}/books"):
         return read_books(spark, f"{folder}/books")
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")

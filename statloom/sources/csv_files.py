@@ -1,12 +1,17 @@
-"""Header CSV files as statistical tools write them: doubled quotes, and ``NA`` for missing."""
+"""Header CSV files as statistical tools write them: doubled quotes, and ``NA`` for missing.
+
+Spark can split a large file over many tasks only if no quoted field holds a line break. By default
+a quick scan, which is itself split, finds that out. ``multiline`` states it and saves the scan.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from statloom.functions.expressions import case_when, column
+from statloom.functions.numbers import whole_number
 from statloom.storage import small_table
 
 MISSING = "NA"
@@ -18,44 +23,108 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_NUMBER = r"\A(?:[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Inf(?:inity)?)|NaN)\z"
-_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_TYPE_OF_KIND = {"empty": "string", "number": "double", "date": "date", "text": "string"}
+_DAY = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+
+# How a cell of each type is written, from the narrowest type on.
+_PATTERNS = {
+    "bigint": "[+-]?[0-9]+",
+    "decimal(38,0)": "[+-]?[0-9]+",
+    "double": r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Inf(?:inity)?)|NaN",
+    "boolean": "TRUE|FALSE|True|False|true|false",
+    "date": _DAY,
+    "timestamp_ntz": _DAY + r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?",
+}
+
+# The kind that is reported for a column's type, and the narrower types that its cells may have.
+_COLUMN_TYPES = {
+    "bigint": ("number", []),
+    "decimal(38,0)": ("number", ["bigint"]),
+    "double": ("number", ["bigint", "decimal(38,0)"]),
+    "boolean": ("logical", []),
+    "date": ("date", []),
+    "timestamp_ntz": ("datetime", ["date"]),
+}
+_BITS = {name: 2**place for place, name in enumerate([*_PATTERNS, "string"])}
 
 
 @dataclass(frozen=True)
 class InferredTable:
-    """A typed table, and a report of each column's ``kind`` and missing cells."""
+    """A typed table, and a report of each column's ``kind``, missing cells and ``data_type``."""
 
     table: DataFrame
     columns: DataFrame
 
 
+@dataclass(frozen=True)
+class IngestedTable:
+    """A stored typed table with each record's ``faults``, and those faults as a table."""
+
+    table: DataFrame
+    faults: DataFrame
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool | None = None,
+    faults: str | None = None,
 ) -> DataFrame:
     """Read a file or folder. Empty cells, ``NA`` and cells that don't fit their type become null.
 
     Declared columns are found by their header name, so the files may hold more or order them
-    otherwise. Without a schema the types are inferred. Spark cannot split a file whose quoted
-    fields may hold line breaks; for very large files without any, pass ``multiline=False``.
+    otherwise. A whole number may be written like ``2.0`` or ``1e3``. ``faults`` names a column that
+    lists the cells which did not fit. Without a schema the types are inferred, and all cells fit.
     """
     if schema is None:
         return infer_csv(spark, path, multiline).table
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    cells = _read_cells(spark, path, multiline)
-    return cells.select(*(column(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
-
-
-def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> InferredTable:
-    """Read without a schema. One pass over all records finds each column's narrowest kind."""
+    values = [_parsed(column(f.name), f.dataType).alias(f.name) for f in fields]
+    misfits = (
+        F.when(
+            column(field.name).isNotNull() & value.isNull(),
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("declared_type"),
+                column(field.name).alias("cell"),
+            ),
+        )
+        for field, value in zip(fields, values)
+    )
+    listed = [F.array_compact(F.array(*misfits)).alias(faults)] if faults else []
+    return _read_cells(spark, path, multiline).select(*values, *listed)
+
+
+def ingest_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    ids: list[str],
+    output: str,
+    multiline: bool | None = None,
+) -> IngestedTable:
+    """Store every record in ``table.parquet``, and its faults by ``ids`` in ``faults.parquet``."""
+    read = Observation()
+    records = read_csv(spark, path, schema, multiline, faults="faults")
+    records.observe(read, F.count("*").alias("n")).write.parquet(f"{output}/table.parquet")
+    table = spark.read.parquet(f"{output}/table.parquet")
+    if (stored := table.count()) != read.get["n"]:
+        raise ValueError(f"{read.get['n']} records were read, but {stored} are stored")
+    table.select(*ids, F.inline("faults")).write.parquet(f"{output}/faults.parquet")
+    return IngestedTable(table, spark.read.parquet(f"{output}/faults.parquet"))
+
+
+def infer_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> InferredTable:
+    """Read without a schema. One pass over all records finds each column's narrowest type."""
     cells = _read_cells(spark, path, multiline)
     n_rows, *findings = cells.agg(F.count("*"), *map(_finding, cells.columns)).first()
     typed, report = [], []
     for number, (name, found) in enumerate(zip(cells.columns, findings), start=1):
-        typed.append(column(name).cast(_TYPE_OF_KIND[found.kind]).alias(name))
-        report.append((name, number, found.kind, n_rows, n_rows - found.filled))
-    schema = "column_name string, column_no int, kind string, n_rows bigint, n_missing bigint"
+        data_type, kind = _narrowest(found.seen)
+        typed.append(column(name).cast(data_type).alias(name))
+        report.append((name, number, kind, n_rows, n_rows - found.filled, data_type))
+    schema = """column_name string, column_no int, kind string, n_rows bigint, n_missing bigint,
+        data_type string"""
     return InferredTable(cells.select(*typed), small_table(spark, report, schema))
 
 
@@ -64,15 +133,34 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT).csv(path)
 
 
-def _read_cells(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _read_cells(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
+    if multiline is None:
+        # Quotes come in pairs, so a line with an odd number of them ends or starts inside a field.
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multiline = spark.read.text(path).where(quotes % 2 == 1).count() > 0
     raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     return raw.select(*(F.nullif(column(name), F.lit("")).alias(name) for name in raw.columns))
 
 
+def _parsed(cell: Column, data_type: DataType) -> Column:
+    return (whole_number(cell) if isinstance(data_type, IntegralType) else cell).try_cast(data_type)
+
+
 def _finding(name: str) -> Column:
-    """Aggregate: the kind that all filled cells of a column share, and their number."""
+    """Aggregate: the types ``seen`` among a column's cells, as bits, and the ``filled`` cells."""
     cell = column(name)
-    is_date = cell.rlike(_DATE) & cell.try_cast("date").isNotNull()
-    seen = F.bit_or(F.when(cell.rlike(_NUMBER), 1).when(is_date, 2).when(cell.isNotNull(), 4))
-    kinds = (seen.isNull(), "empty"), (seen == 1, "number"), (seen == 2, "date")
-    return F.struct(case_when(*kinds, default="text").alias("kind"), F.count(cell).alias("filled"))
+    fits = (
+        (cell.rlike(rf"\A(?:{pattern})\z") & cell.try_cast(data_type).isNotNull(), _BITS[data_type])
+        for data_type, pattern in _PATTERNS.items()
+    )
+    seen = F.bit_or(case_when(*fits, (cell.isNotNull(), _BITS["string"])))
+    return F.struct(seen.alias("seen"), F.count(cell).alias("filled"))
+
+
+def _narrowest(seen: int | None) -> tuple[str, str]:
+    if seen is None:
+        return "string", "empty"
+    for data_type, (kind, narrower) in _COLUMN_TYPES.items():
+        if not seen & ~sum(_BITS[name] for name in (data_type, *narrower)):
+            return data_type, kind
+    return "string", "text"

@@ -1,12 +1,12 @@
 """Reading CSV files, text files and folders of tables."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from statloom.sources.catalog import read_table
-from statloom.sources.csv_files import infer_csv, read_csv, write_csv
+from statloom.sources.csv_files import infer_csv, ingest_csv, read_csv, write_csv
 from statloom.sources.text_files import read_books
 from tests.helpers import assert_same_rows, rows_of, session_settings
 
@@ -30,6 +30,43 @@ def test_declared_columns_are_found_by_name_and_bad_cells_are_null(spark, tmp_pa
     assert rows == [(None, None), (None, None), (1, None), (4, "b")]
 
 
+def test_whole_numbers_are_read_exactly_and_misfits_are_reported(spark, tmp_path):
+    fits = {"2.0": 2, "1e3": 1000, " 03": 3, "3.": 3, ".3e1": 3, "-1200e-2": -12}
+    fits |= {"0e99999999999": 0, "9007199254740993.0": 2**53 + 1, "NA": None}
+    # Made up for the test: cells that a careless cast would round or accept.
+    misfits = ["2.5", "1." + "0" * 40 + "1", "1e19", "1e99999999999", ".", "e3", "3d", " ", "\t3"]
+    records = "".join(f"{n},{cell}\n" for n, cell in enumerate([*fits, *misfits]))
+    (tmp_path / "a.csv").write_text(f"id,n\n{records}")
+    stored = ingest_csv(spark, f"{tmp_path}/a.csv", "id int, n bigint", ["id"], f"{tmp_path}/out")
+    assert [n for _, n, _ in rows_of(stored.table)] == [*fits.values()] + [None] * len(misfits)
+    reported = [(n, "n", "bigint", cell) for n, cell in enumerate(misfits, len(fits))]
+    assert rows_of(stored.faults) == reported
+
+
+def test_inference_keeps_long_ids_and_knows_logicals_and_times(spark, tmp_path):
+    lines = [
+        "id,huge,flag,time",
+        f"{2**53 + 1},{2**70},TRUE,2024-03-10T02:30:00.000001",
+        f"{2**53},1,false,2024-01-31",
+    ]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert rows_of(read_csv(spark, str(tmp_path))) == [
+            (2**53, 1, False, datetime(2024, 1, 31)),
+            (2**53 + 1, 2**70, True, datetime(2024, 3, 10, 2, 30, 0, 1)),
+        ]
+
+
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    records = "".join(f'{n},"a ""b"", c"\n' for n in range(500))
+    for name, last in (("plain", "d"), ("broken", "d\ne")):
+        (tmp_path / f"{name}.csv").write_text(f'n,text\n{records}500,"{last}"\n')
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            read = read_table(spark, str(tmp_path), name)
+            assert (read.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert rows_of(read) == [*enumerate(['a "b", c'] * 500 + [last])]
+
+
 def test_inference_looks_at_every_record(spark, tmp_path):
     lines = ["a.b,late,day,bad_day,none"] + ["1,1,2020-01-31,2020-01-31,NA"] * 3000
     (tmp_path / "a.csv").write_text("\n".join([*lines, "-1.5E3,1d,,2021-02-29,", "NaN,1,NA,NA,NA"]))

@@ -8,6 +8,7 @@ from statloom.plans.attendance.job import AttendanceJob
 from statloom.plans.attendance.streams import follow_attendance
 from statloom.plans.brewing.job import BrewingJob
 from statloom.plans.colleges.job import CollegeJob
+from statloom.plans.episodes.forecast import RatingModel
 from statloom.plans.episodes.job import EpisodeJob
 from statloom.plans.food.job import FoodJob
 from statloom.plans.hotels.job import HotelJob
@@ -19,6 +20,8 @@ from statloom.plans.stories.streams import follow_word_counts
 from statloom.plans.street_trees.job import StreetTreeJob
 from statloom.plans.vaccination.job import VaccinationJob
 from statloom.session import build_session
+from statloom.sources.catalog import read_table
+from statloom.sources.csv_files import ingest_csv
 from statloom.streaming.arrivals import catch_up
 
 JOBS: dict[str, type[Job]] = {
@@ -48,6 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command in JOBS:
         names = options.pop("report")
         JOBS[command].from_folder(spark, folder, **options).write(output, names)
+    elif command == "save-rating-model":
+        EpisodeJob.from_folder(spark, folder, **options).save_model(output)
+    elif command == "forecast-ratings":
+        lines = read_table(spark, folder, "episode_lines", options["multiline"])
+        RatingModel.load(spark, options["model"]).forecast(lines).write.parquet(output)
+    elif command == "ingest-csv":
+        ingest_csv(spark, folder, output=output, **options)
     elif options["once"]:
         catch_up(STREAMS[command](spark, folder, output))
     else:
@@ -67,6 +77,12 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("input", help="folder of NAME.parquet or NAME.csv tables")
         command.add_argument("output", help="folder for the results")
+        if name not in STREAMS:
+            command.add_argument(
+                "--multiline",
+                action=argparse.BooleanOptionalAction,
+                help="whether quoted CSV fields hold line breaks [found out by a scan]",
+            )
         return command
 
     for name, job in JOBS.items():
@@ -79,6 +95,12 @@ def _parser() -> argparse.ArgumentParser:
         for setting in fields(job)[len(fields(Job)) :]:
             flag, default = "--" + setting.name.replace("_", "-"), setting.default
             command.add_argument(flag, type=setting.type, default=default, help=f"[{default}]")
+    add_command("save-rating-model", "Fit the lasso of episode ratings and save it as OUTPUT.")
+    command = add_command("forecast-ratings", "Predict the ratings of scripts by a saved model.")
+    command.add_argument("--model", required=True, help="the OUTPUT of save-rating-model")
+    command = add_command("ingest-csv", "Store the CSV files INPUT as a typed table with faults.")
+    command.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
+    command.add_argument("--ids", nargs="+", required=True, help="the columns that name a record")
     for name, stream in STREAMS.items():
         command = add_command(name, stream.__doc__)
         command.add_argument("--once", action="store_true", help="stop after what has arrived")

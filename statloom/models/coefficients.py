@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,18 @@ def coefficient_table(
     return small_table(spark, zip(terms, estimates, errors, statistics, tails), schema)
 
 
+def with_wald_tests(terms: DataFrame) -> DataFrame:
+    """Add ``statistic`` and ``p_value`` to any number of rows of ``estimate`` and ``std_error``."""
+
+    @F.arrow_udf("double")
+    def tails(statistics: pa.Array) -> pa.Array:
+        values = statistics.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(map(p_value, values), pa.float64(), from_pandas=True)
+
+    tested = terms.withColumn("statistic", F.try_divide("estimate", "std_error"))
+    return tested.withColumn("p_value", tails("statistic"))
+
+
 def _balanced_sum(terms: Sequence[str]) -> str:
     """A sum that nests only logarithmically deep, which Spark can analyse at any width."""
     if len(terms) == 1:

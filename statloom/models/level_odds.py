@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from statloom.functions.distributions import critical_value
 from statloom.functions.numbers import inverse_logit
-from statloom.models.coefficients import INTERCEPT, coefficient_table
+from statloom.models.coefficients import INTERCEPT, with_wald_tests
 from statloom.models.logistic import StudentPrior, binomial_curvature, find_modes
+from statloom.operators.joins import attach
 from statloom.settings import MAX_LEVELS
 from statloom.storage import collect_bounded, materialize_measured, small_table
 
@@ -46,19 +47,24 @@ class LevelOdds:
 
     def coefficients(self) -> DataFrame:
         """Wald tests against the first level that has both classes; nulls for one-class levels."""
-        levels, events, others = self._collected()
-        terms = [f"{self.factor}={level}" for level in levels]
-        mixed = np.flatnonzero((events > 0) & (others > 0))
-        estimates, variances = np.full((2, len(levels)), np.nan)
-        estimates[mixed] = np.log(events[mixed] / others[mixed])
-        variances[mixed] = 1 / events[mixed] + 1 / others[mixed]
-        if len(mixed):
-            baseline, contrasts = mixed[0], mixed[1:]
-            terms[baseline] = INTERCEPT
-            variances[contrasts] += variances[baseline]
-            differences = estimates[contrasts] - estimates[baseline]
-            estimates[contrasts] = np.where(np.abs(differences) <= 1e-9, 0.0, differences)
-        return coefficient_table(self.counts.sparkSession, terms, estimates, np.sqrt(variances))
+        events, others = F.col("events"), F.col("others")
+        is_mixed = (events > 0) & (others > 0)
+        log_odds = F.when(is_mixed, F.log(events / others)).alias("log_odds")
+        variance = F.when(is_mixed, 1 / events + 1 / others).alias("variance")
+        own = F.struct(F.col(self.factor).alias("level"), log_odds, variance)
+        rows = attach(self.counts, self.counts.where(is_mixed).agg(F.min(own).alias("base")), [])
+        is_base = F.col(self.factor) == F.col("base.level")
+        difference = log_odds - F.col("base.log_odds")
+        contrast = F.when(F.abs(difference) <= 1e-9, 0.0).otherwise(difference)
+        name = F.concat(F.lit(f"{self.factor}="), self.factor)
+        spread = variance + F.when(is_base, 0).otherwise(F.col("base.variance"))
+        return with_wald_tests(
+            rows.orderBy(self.factor).select(
+                F.when(is_base, INTERCEPT).otherwise(name).alias("term"),
+                F.when(is_base, log_odds).otherwise(contrast).alias("estimate"),
+                F.sqrt(spread).alias("std_error"),
+            )
+        )
 
     def confidence_intervals(self, level: float = 0.95) -> DataFrame:
         """Observed shares, with t intervals of their log-odds. A one-class level has no bounds."""

@@ -127,7 +127,7 @@ def leave_group_out(rows: DataFrame, recipe: Recipe, group: str) -> DataFrame:
     gets no prediction. The result names the held-out value in ``resample``.
     """
     if recipe.steps:
-        raise ValueError("steps would learn from held-out rows here; use fit_resamples instead")
+        raise ValueError("steps would learn from held-out rows here; use ResampledDesign instead")
     design = replace(recipe, steps=[Dummy(one_hot=True)]).prep(rows).juice([group])
     parts = moments_by_group(design.fit_rows().where(F.col(group).isNotNull()), group)
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.distributions import critical_value
@@ -129,23 +129,31 @@ class LogisticRegression(Model):
         for resample, mode in modes.items():
             estimates[resample] = mode.estimates
         terms = np.array([INTERCEPT, *train.names], dtype=object)
-        return FittedLogistic(estimates, rows.sparkSession, terms, shown, modes)
+        return FittedLogistic(estimates, rows, terms, shown, modes, self.prior is not None)
 
 
 @dataclass(frozen=True)
 class FittedLogistic(LinearPredictor):
-    """The fits by resample. ``shown`` marks the terms that each resample's model has."""
+    """The fits to the stored ``rows``. ``shown`` marks the terms of each resample's model."""
 
-    spark: SparkSession
+    rows: DataFrame
     terms: np.ndarray
     shown: np.ndarray
     modes: dict[int, Mode]
+    has_prior: bool
 
     def predict(self, design: Design) -> DataFrame:
         return super().predict(design).withColumn("pred", inverse_logit(F.col("pred")))
 
     def predict_interval(self, design: Design, level: float = 0.95) -> DataFrame:
-        """Predictions with ``pred_lower`` and ``pred_upper``, a Wald interval of the log-odds."""
+        """Predictions with ``pred_lower`` and ``pred_upper``, from an interval of the log-odds.
+
+        It is a t interval, or under a prior that of the posterior's normal approximation.
+        """
+        sizes = dict(self.rows.groupBy(RESAMPLE).count().collect())
+        degrees = (sizes.get(r, 0) - np.isfinite(b).sum() for r, b in enumerate(self.estimates))
+        degrees = (np.inf if self.has_prior else int(left) for left in degrees)
+        quantiles = [critical_value(level, left) if left > 0 else None for left in degrees]
         covariances = [
             self.modes[resample].covariance.tolist() if resample in self.modes else None
             for resample in range(len(self.estimates))
@@ -153,7 +161,7 @@ class FittedLogistic(LinearPredictor):
         terms = F.array_prepend("features", 1.0)
         matrix = by_resample(covariances, "array<array<double>>")
         error = F.sqrt(_dot(terms, F.transform(matrix, lambda row: _dot(row, terms))))
-        centre, reach = F.col("_log_odds"), critical_value(level) * F.col("_error")
+        centre, reach = F.col("_log_odds"), by_resample(quantiles, "double") * F.col("_error")
         rows = self.with_score(design, "_log_odds").withColumn("_error", error)
         return rows.select(
             *design.carried,
@@ -165,11 +173,11 @@ class FittedLogistic(LinearPredictor):
     def coefficients(self, resample: int = 0) -> DataFrame:
         """The terms in order, with nulls for a redundant one. Empty without training rows."""
         if resample not in self.modes:
-            return coefficient_table(self.spark, [], np.empty(0), np.empty(0))
+            return coefficient_table(self.rows.sparkSession, [], np.empty(0), np.empty(0))
         mode, shown = self.modes[resample], self.shown[resample]
         errors = np.where(np.isnan(mode.estimates), np.nan, np.sqrt(np.diag(mode.covariance)))
         columns = (self.terms[shown], mode.estimates[shown], errors[shown])
-        return coefficient_table(self.spark, *columns)
+        return coefficient_table(self.rows.sparkSession, *columns)
 
 
 def _curvatures(rows: DataFrame, at: Mapping[int, np.ndarray]) -> dict[int, Curvature]:

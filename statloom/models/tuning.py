@@ -29,11 +29,10 @@ def regular_grid(values: Mapping[str, Sequence[int | float]]) -> Grid:
     return [dict(zip(values, reversed(combination))) for combination in combinations]
 
 
-def slice_values(low: int, high: int, slices: int, preferred: Sequence[int] = ()) -> list[int]:
-    """A whole number from each equal slice of a range: a ``preferred`` one, or else the middle."""
+def slice_values(low: int, high: int, slices: int) -> list[int]:
+    """The whole number in the middle of each equal slice of a range."""
     width = (high - low + 1) / slices
-    chosen = {int((value + 0.5 - low) // width): value for value in preferred}
-    return [chosen.get(place, int(low + (place + 0.5) * width)) for place in range(slices)]
+    return [int(low + (place + 0.5) * width) for place in range(slices)]
 
 
 def space_filling_grid(values: Mapping[str, Sequence[int | float]], size: int, seed: int) -> Grid:

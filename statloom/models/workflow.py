@@ -66,13 +66,19 @@ class ResampledDesign:
         fitted = recipe.prep(resamples.analysis, resamples.numbers)
         return cls(fitted.juice(), fitted.bake(resamples.assessment, keep).materialized())
 
-    def predict(self, models: Mapping[str, Model]) -> DataFrame:
-        """The stored held-out predictions of each named ``model``, with their ``resample``."""
+    def predict(self, models: Mapping[str, Model], final: str | None = None) -> DataFrame:
+        """The stored held-out predictions of each named ``model``, with their ``resample``.
 
-        def held_out(model: Model) -> DataFrame:
-            return materialize(model.fit_predict(self.analysis, self.assessment))
+        If a ``final`` model is named, only that one is fitted for the holdout, resample 0.
+        """
 
-        results = run_together(self.analysis.rows.sparkSession, held_out, models.values())
+        def held_out(name: str) -> DataFrame:
+            sides = self.analysis, self.assessment
+            if final not in (None, name):
+                sides = (side.without_holdout() for side in sides)
+            return materialize(models[name].fit_predict(*sides))
+
+        results = run_together(self.analysis.rows.sparkSession, held_out, models)
         return bind_rows(dict(zip(models, results)), "model")
 
     def tune(self, candidates: Sequence[Model], metrics: Sequence[Metric]) -> DataFrame:

@@ -63,11 +63,15 @@ def grid_cells(
     by: Sequence[str] = (),
     cells: int = 100,
     panel: Sequence[str] = (),
+    whole_axes: bool = False,
 ) -> DataFrame:
-    """A scatter chart as counts per occupied ``cell_x`` and ``cell_y``, centred on ``x``, ``y``."""
-    points = df.select(*panel, *by, finite(x).alias("x"), finite(y).alias("y"))
-    points = points.dropna(subset=["x", "y"])
-    rows = attach(points, _extent(points, ["x", "y"], panel), panel)
+    """A scatter chart as counts per occupied ``cell_x`` and ``cell_y``, centred on ``x``, ``y``.
+
+    With ``whole_axes``, an axis also spans the rows that lack the other value.
+    """
+    values = df.select(*panel, *by, finite(x).alias("x"), finite(y).alias("y"))
+    points = values.dropna(subset=["x", "y"])
+    rows = attach(points, _extent(values if whole_axes else points, ["x", "y"], panel), panel)
     for axis in "xy":
         low, high = F.col(f"{axis}_low"), F.col(f"{axis}_high")
         cell = equal_width_bin(F.col(axis), low, high, cells)
@@ -76,6 +80,22 @@ def grid_cells(
     return count_by(rows, [*panel, *by, "cell_x", "cell_y", "x", "y"])
 
 
+def agreement_cells(df: DataFrame, by: Sequence[str] = (), cells: int = 100) -> DataFrame:
+    """``truth`` against ``pred`` as the count and the means of each occupied cell of a grid.
+
+    Both axes span the truths, so exact predictions lie on the diagonal. One beyond that range goes
+    to the nearest cell, and a null one to a null cell.
+    """
+    rows = attach(df, _extent(df, ["truth"], []), [])
+
+    def cell(name: str) -> Column:
+        number = equal_width_bin(F.col(name), F.col("truth_low"), F.col("truth_high"), cells)
+        return F.when(F.col(name).isNotNull(), F.greatest(number, F.lit(1))).alias(f"{name}_cell")
+
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("truth", "pred"))
+    return rows.groupBy(*by, cell("truth"), cell("pred")).agg(F.count("*").alias("n"), *means)
+
+
 def box_stats(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """Per group: exact quartiles, whiskers within 1.5 interquartile ranges, and outliers beyond."""
     values = distribution(df, value, by)
@@ -117,7 +137,7 @@ def density_curves(
     x = low + F.col("point") * step
 
     bins = (
-        join(values, curves, groups)
+        join(values, curves, groups, unique=True)
         .groupBy(*shape, F.rint(F.col("value") / (width * _DENSITY_STEP)))
         .agg(F.avg("value").alias("centre"), F.count("*").alias("weight"))
     )

@@ -110,16 +110,26 @@ def percentile_interval(
 
 
 def roc_curve(
-    df: DataFrame, truth: ColumnOrName, score: ColumnOrName, by: Sequence[str] = ()
+    df: DataFrame,
+    truth: ColumnOrName,
+    score: ColumnOrName,
+    by: Sequence[str] = (),
+    counts: bool = False,
 ) -> DataFrame:
-    """Sensitivity and specificity with each distinct score, and both infinities, as threshold."""
+    """Sensitivity and specificity with each distinct score, and both infinities, as threshold.
+
+    ``counts`` adds ``n_events`` and ``n_non_events``, the rows that score exactly the threshold.
+    """
     events, others = F.col("events_total"), F.col("others_total")
     events_below = F.col("events_running") - F.col("events")
     others_below = F.col("others_running") - F.col("others")
 
     def point(threshold: Column, missed: Column, rejected: Column) -> Column:
+        is_score = (threshold == F.col("_pred")).cast("long")
+        tied = {"n_events": "events", "n_non_events": "others"} if counts else {}
         return F.struct(
             threshold.alias("threshold"),
+            *((is_score * F.col(rows)).alias(name) for name, rows in tied.items()),
             F.try_divide(events - missed, events).alias("sensitivity"),
             F.try_divide(rejected, others).alias("specificity"),
         )

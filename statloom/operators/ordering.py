@@ -95,10 +95,25 @@ def fill_down(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str]
     return filled.select(*map(column, df.columns))
 
 
-def slice_rows(df: DataFrame, first: int, last: int, order: Sequence[ColumnOrName]) -> DataFrame:
-    """The rows at places ``first`` to ``last``, both included and counted from 1."""
-    numbered = row_numbers(df, order, name="_place")
-    return numbered.where(F.col("_place").between(first, last)).drop("_place")
+def slice_rows(
+    df: DataFrame,
+    first: int,
+    last: int,
+    order: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    name: str | None = None,
+) -> DataFrame:
+    """Each group's rows at places ``first`` to ``last``, both included and counted from 1.
+
+    ``name`` keeps the place. For early places, Spark trims the groups before it shuffles them.
+    """
+    trimmed = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if by and last <= trimmed:
+        numbered = top_rows(df, last, order, by, name="_place")
+    else:
+        numbered = row_numbers(df, order, by, "_place")
+    sliced = numbered.where(F.col("_place").between(first, last))
+    return sliced.withColumnRenamed("_place", name) if name else sliced.drop("_place")
 
 
 def top_rows(

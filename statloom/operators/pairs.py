@@ -21,6 +21,7 @@ from statloom.functions.numbers import finite
 from statloom.operators import charts
 from statloom.operators.columns import columns_of_type
 from statloom.operators.counting import count_by
+from statloom.operators.reshape import bind_rows
 from statloom.storage import small_table
 
 _SCHEMA = (
@@ -49,6 +50,25 @@ def pairs_panel(df: DataFrame, names: Sequence[str], colour: str, cells: int = 3
     return result
 
 
+def matrix_panels(df: DataFrame, names: Sequence[str], colour: str, cells: int = 100) -> DataFrame:
+    """The ``density`` and ``scatter`` panels of numeric columns, by ``subset`` of the colour.
+
+    A density row has the ``place_a`` and ``x`` of a point of the curve. A scatter row has the
+    ``place_a`` and ``place_b`` of an occupied cell, and its ``n``. Other columns are null.
+    """
+    rows = df.select(*map(column, names), column(colour).alias("subset"))
+    alone = _stack(rows, ((a, a, finite(a), finite(a)) for a in names))
+    both = _stack(rows, ((a, b, finite(a), finite(b)) for a, b in combinations(names, 2)))
+    curves = charts.density_curves(alone, "a", ["subset"], panel=["column_a"])
+    counts = charts.grid_cells(both, "a", "b", ["subset"], cells, _PANEL, whole_axes=True).drop("x")
+    panels = {
+        "density": curves.withColumnRenamed("point_no", "place_a"),
+        "scatter": counts.withColumnsRenamed({"cell_x": "place_a", "cell_y": "place_b"}),
+    }
+    shown = ["panel", *_PANEL, "subset", "place_a", "place_b", "n", "x", "density"]
+    return bind_rows(panels, "panel").select(*shown)
+
+
 def with_overall(df: DataFrame, label: str, name: str = "subset") -> DataFrame:
     """Each row twice: in the subset ``all`` and in that of its own label."""
     return df.withColumn(name, F.explode(F.array(F.lit("all"), label)))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from statloom.functions.expressions import column, constant
 from statloom.functions.names import unique_names
 from statloom.operators.factors import levels_of
-from statloom.storage import small_table
+from statloom.operators.joins import join
+from statloom.operators.ordering import row_numbers
+from statloom.storage import materialize, materialize_measured, small_table
 
 
 def bind_rows(tables: Mapping[str | int, DataFrame], name: str) -> DataFrame:
@@ -31,6 +33,34 @@ def separate_longer(df: DataFrame, name: str, delimiter: str) -> DataFrame:
     return df.withColumn(name, F.explode_outer(F.split(column(name), re.escape(delimiter))))
 
 
+def pivot_longer(
+    df: DataFrame,
+    ids: Sequence[str],
+    names: Sequence[str],
+    numbers_to: str,
+    names_to: str,
+    values_to: str,
+) -> DataFrame:
+    """One row per row and named column, with that column's number from 1, name and value."""
+    long = df.unpivot(list(map(column, ids)), list(map(column, names)), names_to, values_to)
+    number = F.array_position(constant(list(names), "array<string>"), F.col(names_to))
+    return long.select(*ids, number.cast("int").alias(numbers_to), names_to, values_to)
+
+
+def fill_cells(cells: DataFrame, ids: Sequence[str], names_from: str, values: str) -> DataFrame:
+    """A long table with a row for each of its ids and each of its levels, 0 where it had none.
+
+    The levels are numbered by Spark and never collected, so there may be any number of them.
+    """
+    cells = materialize(cells)
+    levels = row_numbers(cells.select(names_from).distinct(), [names_from], name="_level")
+    levels, count = materialize_measured(levels, F.count("*"))
+    each_level = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count)))
+    slots = cells.select(*ids).distinct().withColumn("_level", each_level)
+    named = join(slots, levels, ["_level"], unique=True).drop("_level")
+    return join(named, cells, [*ids, names_from], "left", unique=True).fillna({values: 0})
+
+
 def pivot_wider(
     df: DataFrame,
     ids: Sequence[str],

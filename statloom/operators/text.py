@@ -18,8 +18,9 @@ from statloom.operators.ordering import (
     bucket_group,
     fill_down,
     row_numbers,
+    slice_rows,
 )
-from statloom.storage import materialize_measured, small_table
+from statloom.storage import materialize, materialize_measured, small_table
 
 
 def tokenize(
@@ -50,8 +51,8 @@ def segment_by_contents(
     """Label lines (``line_no``, ``text``) with the ``section`` and ``section_no`` they belong to.
 
     The lines numbered ``contents`` list a document's titles, and a line that equals a title in
-    upper case opens that section. Lines before the first heading and empty lines are dropped;
-    ``kept_no`` names a column that numbers the others. A long document is spread over many tasks.
+    upper case opens that section. Repeated rows, empty lines and lines before the first heading are
+    dropped; ``kept_no`` names a column that numbers the others. A long document takes many tasks.
     """
     text, line_no = F.col("text"), F.col("line_no")
     rows = bucket_by_position(lines.where(text != ""), "line_no", [document])
@@ -65,10 +66,10 @@ def segment_by_contents(
         .agg(F.sort_array(F.collect_set(entry)).alias("_entries"))
         .withColumn("_titles", F.col("_entries.section"))
     )
-    # With the titles copied to each bucket, this join and the fill share one shuffle of the text.
+    # With the titles copied to each bucket, all further steps share one shuffle of the text.
     titles = rows.select(document, BUCKET).distinct().join(listed, document).drop(document)
     heading = F.get("_entries", F.array_position("_titles", text).cast("int") - 1)
-    titled = rows.drop(document).join(titles.hint("merge"), BUCKET)
+    titled = rows.drop(document).repartition(BUCKET).distinct().join(titles.hint("merge"), BUCKET)
     marked = titled.withColumn("_heading", heading).drop("_entries", "_titles")
     kept = fill_down(marked, "_heading", ["line_no"]).where(F.col("_heading").isNotNull())
     if kept_no:
@@ -76,12 +77,28 @@ def segment_by_contents(
     return kept.select(bucket_group(document), "*", "_heading.*").drop("_heading", BUCKET)
 
 
+def contents_titles(lines: DataFrame, document: str, contents: range) -> DataFrame:
+    """The ``title`` at each of a document's ``contents`` positions, and the lines that equal it.
+
+    ``n_headings`` counts those lines and ``first_heading`` is the lowest ``line_no`` among them.
+    """
+    listed = slice_rows(lines, contents.start, contents.stop - 1, ["line_no"], [document], "place")
+    title_no = (F.col("place") - contents.start + 1).cast("int").alias("title_no")
+    title = F.upper(squish("text")).alias("title")
+    titles = materialize(listed.select(document, title_no, "line_no", title))
+    keys = [document, "title"]
+    texts = lines.where(F.col("text") != "").withColumnRenamed("text", "title")
+    headings = join(texts, titles.select(*keys), keys, "left_semi").groupBy(*keys)
+    found = headings.agg(F.count("*").alias("n_headings"), F.min("line_no").alias("first_heading"))
+    return attach(titles, found, keys).fillna({"n_headings": 0})
+
+
 def tf_idf(counts: DataFrame, document: Sequence[str]) -> DataFrame:
     """Add ``tf``, the unsmoothed ``idf`` and ``tf_idf`` to stored counts ``n`` of each ``word``."""
     lengths = count_by(counts, document, "n", "_length")
     lengths, documents = materialize_measured(lengths, F.count("*"))
     tf, idf = F.col("n") / F.col("_length"), F.log(documents / F.col("_holders"))
-    rows = join(counts, lengths, document)
+    rows = join(counts, lengths, document, unique=True)
     rows = attach(rows, count_by(counts, ["word"], name="_holders"), ["word"])
     weights = tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf")
     return rows.select(*counts.columns, *weights)
@@ -101,7 +118,8 @@ def term_matrix(counts: DataFrame, document: Sequence[str]) -> TermMatrix:
     numbered = row_numbers(counts.select("word").distinct(), ["word"], name="term_id")
     numbered = numbered.withColumn("term_id", (F.col("term_id") - 1).cast("int"))
     vocabulary, size = materialize_measured(numbered, F.count("*"))
-    return TermMatrix(sparse_rows(join(counts, vocabulary, ["word"]), document), vocabulary, size)
+    cells = join(counts, vocabulary, ["word"], unique=True)
+    return TermMatrix(sparse_rows(cells, document), vocabulary, size)
 
 
 def sparse_rows(cells: DataFrame, document: Sequence[str]) -> DataFrame:

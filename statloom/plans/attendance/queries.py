@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import is_finite
+from statloom.operators.charts import agreement_cells
 from statloom.operators.factors import order_levels
 from statloom.operators.joins import attach
 from statloom.operators.metrics import RMSE, RSQ, evaluate, measure, summarise_resamples
@@ -86,3 +87,8 @@ def attendance_forest_cv_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The forest's rmse and rsq in each fold of all weeks, beside their mean and standard error."""
     by_fold = evaluate(attendance_forest_cv(spark, folder), [RMSE, RSQ], by=["fold"])
     return attach(by_fold, summarise_resamples(by_fold), ["metric"])
+
+
+def attendance_cv_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out forest predictions against true attendance on a grid, in place of a dot per week."""
+    return agreement_cells(attendance_forest_cv(spark, folder), ["fold"])

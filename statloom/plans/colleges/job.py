@@ -13,13 +13,14 @@ from statloom.models.neighbours import NearestNeighbours
 from statloom.models.tree import DecisionTree
 from statloom.models.workflow import ResampledDesign, summarise_with_holdout
 from statloom.operators.charts import box_stats, histogram
-from statloom.operators.columns import drop_incomplete
+from statloom.operators.columns import columns_between, drop_incomplete
 from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
 from statloom.operators.metrics import ROC_AUC, SENSITIVITY, SPECIFICITY, evaluate, roc_curve
 from statloom.operators.profile import profile
 from statloom.operators.quantiles import quantiles
 from statloom.operators.resampling import Resamples, assign_folds, subset, train_test_split
+from statloom.operators.reshape import pivot_longer
 from statloom.plans.job import Job, report, shared
 from statloom.recipes import DropConstant, DropCorrelated, Dummy, Normalize, Outcome, Recipe
 from statloom.sources.catalog import lookup_list
@@ -81,12 +82,12 @@ class CollegeJob(Job):
 
     @shared
     def held_out(self) -> DataFrame:
-        """All models' predictions in each training fold, and of the test rows as resample 0."""
+        """All models' predictions by fold, and as resample 0 the logistic ones of the test rows."""
         split = train_test_split(self.model_rows, IDS, self.split_seed, strata=["diversity"])
         split = materialize(split)
         train, test = subset(split, "train"), subset(split, "test")
         resamples = self.cross_validation(train).with_holdout(train, test)
-        return ResampledDesign.prepare(RECIPE, resamples).predict(MODELS)
+        return ResampledDesign.prepare(RECIPE, resamples).predict(MODELS, final="glm")
 
     @report
     def type_counts(self) -> DataFrame:
@@ -98,6 +99,14 @@ class CollegeJob(Job):
         """The number of enrollment records of each student category."""
         return count_by(self.tables["school_diversity"], ["category"])
 
+    @report
+    def costs(self) -> DataFrame:
+        """One row per school and cost, from in-state tuition to out-of-state total."""
+        schools = self.tables["schools"]
+        names = columns_between(schools, "in_state_tuition", "out_of_state_total")
+        described = ["school_id", "school_name", "school_type", "degree_length"]
+        return pivot_longer(schools, described, names, "cost_no", "cost_name", "amount")
+
     @report
     def share_histogram(self) -> DataFrame:
         """The minority shares in 30 bins."""

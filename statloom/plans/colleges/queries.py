@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statloom.models.logistic import LogisticRegression
 from statloom.models.neighbours import NearestNeighbours
 from statloom.models.workflow import ResampledDesign, Workflow
-from statloom.operators.metrics import evaluate
+from statloom.operators.metrics import evaluate, roc_curve
 from statloom.plans.colleges.job import DIVERSITY, IDS, METRICS, MODELS, RECIPE, CollegeJob
 from statloom.recipes import DropCorrelated, Outcome, SortFeatures
 
@@ -23,6 +23,11 @@ def college_table(spark: SparkSession, folder: str) -> DataFrame:
     return CollegeJob.from_folder(spark, folder).colleges
 
 
+def school_costs_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The range of cost columns of every school, as one long table for comparing costs."""
+    return CollegeJob.from_folder(spark, folder).costs
+
+
 def minority_share_median(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median minority share of all colleges."""
     return CollegeJob.from_folder(spark, folder).share_median
@@ -61,10 +66,12 @@ def college_logit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def college_logit_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each complete college's probability of a high minority share, with a 95% interval."""
+    """Each complete college's probability of either class of minority share, with its bounds."""
     design = RECIPE.prep(CollegeJob.from_folder(spark, folder).model_rows).juice()
     intervals = LogisticRegression().fit(design).predict_interval(design)
-    return DIVERSITY.labelled(intervals.drop("resample"))
+    truth = DIVERSITY.predicted_class(F.col("truth")).alias("truth")
+    bounds = (F.col(f"pred_{name}").alias(name) for name in ("lower", "upper"))
+    return DIVERSITY.by_class(intervals.select(*IDS, truth, "pred", *bounds))
 
 
 def college_knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +98,10 @@ def college_cv_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area, sensitivity and specificity of each classifier in each fold of all colleges."""
     predictions, is_high = college_cv_predictions(spark, folder), F.col("truth") == DIVERSITY.event
     return evaluate(predictions, METRICS, is_high, "pred_high", by=["model", "fold"])
+
+
+def college_cv_roc_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each classifier's ROC curve over its held-out predictions, pooled over the ten folds."""
+    predictions, is_high = college_cv_predictions(spark, folder), F.col("truth") == DIVERSITY.event
+    curves = roc_curve(predictions, is_high, "pred_high", ["model"], counts=True)
+    return curves.withColumnsRenamed({"n_events": "n_high", "n_non_events": "n_low"})

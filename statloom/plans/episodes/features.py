@@ -3,17 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import to_number
+from statloom.functions.numbers import is_finite, to_number
 from statloom.functions.strings import normalize_key
 from statloom.operators.columns import across
 from statloom.operators.counting import count_by
-from statloom.operators.factors import levels_of
-from statloom.operators.reshape import FilledMatrix, count_matrix, pivot_filled, separate_longer
+from statloom.operators.joins import attach
+from statloom.operators.reshape import (
+    FilledMatrix,
+    count_matrix,
+    fill_cells,
+    pivot_filled,
+    separate_longer,
+)
+from statloom.recipes import Design, Outcome
 
 # What differs between two spellings of one title: punctuation, digits and a few small words.
 TITLE_NOISE = r"\p{P}|\p{Nd}|parts |part |the |and"
 
 KEY = ["episode_key"]
+EPISODE = ["season", "episode", *KEY]
+RATING = Outcome("imdb_rating")
 
 
 def episode_key(title: str) -> Column:
@@ -28,25 +37,58 @@ def script_headers(lines: DataFrame) -> DataFrame:
     return across(keyed, ["season", "episode"], to_number)
 
 
-def speaker_matrix(lines: DataFrame, more_than: int) -> FilledMatrix:
-    """``speaker_lines``: each episode's lines by the speakers with more than so many in all."""
-    speakers = _frequent(lines, "speaker", more_than)
+def credits(headers: DataFrame) -> DataFrame:
+    """A row per episode key, ``person`` and role. One who both writes and directs has two."""
+    teams = headers.select(*KEY, "director", "writer").distinct()
+    roles = teams.unpivot(KEY, ["director", "writer"], "role", "person")
+    return separate_longer(roles, "person", ";").select(*KEY, "person")
+
+
+def frequent(rows: DataFrame, name: str, more_than: int) -> DataFrame:
+    """The non-null values of a column that more than so many rows have."""
+    return count_by(rows.dropna(subset=name), [name]).where(F.col("n") > more_than).select(name)
+
+
+def speaker_counts(lines: DataFrame, speakers: DataFrame) -> DataFrame:
+    """``n_lines`` of each of the speakers in each episode where any of them speaks."""
+    spoken = attach(lines, speakers, ["speaker"], "left_semi")
+    by_title = count_by(spoken, ["episode_name", "speaker"])
+    keyed = by_title.select(episode_key("episode_name"), "speaker", "n")
+    return fill_cells(count_by(keyed, [*KEY, "speaker"], "n", "n_lines"), KEY, "speaker", "n_lines")
+
+
+def creator_flags(headers: DataFrame, people: DataFrame) -> DataFrame:
+    """Whether each of the people is ``credited`` in each episode that credits any of them."""
+    flags = attach(_flags(headers), people, ["person"], "left_semi")
+    return fill_cells(flags, KEY, "person", "credited")
+
+
+def speaker_matrix(lines: DataFrame, speakers: list[str]) -> FilledMatrix:
+    """`speaker_counts` with a row per episode, in the array ``speaker_lines``."""
     by_title = count_matrix(lines, ["episode_name"], "speaker", speakers, "speaker_lines")
     return by_title.added_up(episode_key("episode_name"))
 
 
-def creator_matrix(headers: DataFrame, more_than: int) -> FilledMatrix:
-    """``creator_flags``: who of those with more than so many credits worked on each episode.
+def creator_matrix(headers: DataFrame, people: list[str]) -> FilledMatrix:
+    """`creator_flags` with a row per episode, in the array of that name."""
+    return pivot_filled(_flags(headers), KEY, "person", "credited", people, "creator_flags")
 
-    Someone who both writes and directs an episode has two credits.
-    """
-    teams = headers.select(*KEY, "director", "writer").distinct()
-    roles = teams.unpivot(KEY, ["director", "writer"], "role", "person")
-    credited = separate_longer(roles, "person", ";").select(*KEY, "person")
-    people = _frequent(credited, "person", more_than)
-    flags = credited.distinct().withColumn("credited", F.lit(1))
-    return pivot_filled(flags, KEY, "person", "credited", people, "creator_flags")
+
+def design(rows: DataFrame, ids: list[str], speakers: list[str], people: list[str]) -> Design:
+    """The rows with all predictors in one array. The episode key only travels along."""
+    terms = [
+        "season",
+        "episode",
+        *(f"speaker={name}" for name in speakers),
+        *(f"creator={name}" for name in people),
+    ]
+    values = F.concat(F.array("season", "episode"), "speaker_lines", "creator_flags")
+    added = {"terms": F.when(is_finite("season") & is_finite("episode"), values)}
+    if RATING.name not in rows.columns:
+        added[RATING.name] = F.lit(None)
+    table = rows.withColumns(added).drop("speaker_lines", "creator_flags")
+    return Design.of_matrix(FilledMatrix(table, "terms", terms), RATING, ids)
 
 
-def _frequent(rows: DataFrame, name: str, more_than: int) -> list[str]:
-    return levels_of(count_by(rows, [name]).where(F.col("n") > more_than), [name])[name]
+def _flags(headers: DataFrame) -> DataFrame:
+    return credits(headers).distinct().withColumn("credited", F.lit(1))

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.concurrency import run_together
-from statloom.models.lasso import Lasso, tune_lasso
+from statloom.models.lasso import FittedLasso, Lasso, tune_lasso
 from statloom.models.tuning import log_steps, show_best
 from statloom.operators import resampling
 from statloom.operators.charts import box_stats
 from statloom.operators.columns import drop_incomplete
+from statloom.operators.factors import levels_of
 from statloom.operators.joins import attach, join
 from statloom.operators.metrics import RMSE, RSQ, measure, summarise_resamples
 from statloom.operators.reshape import FilledMatrix
 from statloom.plans.episodes import features
-from statloom.plans.episodes.features import KEY
+from statloom.plans.episodes.features import EPISODE, KEY, RATING
+from statloom.plans.episodes.forecast import RatingModel
 from statloom.plans.job import Job, report, shared
-from statloom.recipes import Design, Outcome
-from statloom.storage import materialize
+from statloom.recipes import Design
+from statloom.storage import materialize, new_folder
 
 IDS = ["rating_id", "season", "episode"]
-RATING = Outcome("imdb_rating")
 PENALTIES = log_steps(-10, 0, levels=50)
 
 
@@ -44,13 +45,23 @@ class EpisodeJob(Job):
     def headers(self) -> DataFrame:
         return materialize(features.script_headers(self.tables["episode_lines"]))
 
+    @shared
+    def major_speakers(self) -> DataFrame:
+        return features.frequent(self.tables["episode_lines"], "speaker", self.speaker_lines)
+
+    @shared
+    def frequent_people(self) -> DataFrame:
+        return features.frequent(features.credits(self.headers), "person", self.creator_credits)
+
     @shared
     def speakers(self) -> FilledMatrix:
-        return features.speaker_matrix(self.tables["episode_lines"], self.speaker_lines)
+        names = levels_of(self.major_speakers, ["speaker"])["speaker"]
+        return features.speaker_matrix(self.tables["episode_lines"], names)
 
     @shared
     def creators(self) -> FilledMatrix:
-        return features.creator_matrix(self.headers, self.creator_credits)
+        names = levels_of(self.frequent_people, ["person"])["person"]
+        return features.creator_matrix(self.headers, names)
 
     @shared
     def ratings(self) -> DataFrame:
@@ -75,16 +86,17 @@ class EpisodeJob(Job):
         return drop_incomplete(self.episodes, ["season", "episode", RATING.name])
 
     def design(self, rows: DataFrame) -> Design:
-        """The rows with all predictors in one array. The episode key only travels along."""
-        terms = [
-            "season",
-            "episode",
-            *(f"speaker={name}" for name in self.speakers.levels),
-            *(f"creator={name}" for name in self.creators.levels),
-        ]
-        values = F.concat(F.array("season", "episode"), "speaker_lines", "creator_flags")
-        table = rows.withColumn("terms", values).drop("speaker_lines", "creator_flags")
-        return Design.of_matrix(FilledMatrix(table, "terms", terms), RATING, IDS)
+        return features.design(rows, IDS, self.speakers.levels, self.creators.levels)
+
+    @shared
+    def full_fit(self) -> FittedLasso:
+        """The untuned lasso of all rated episodes."""
+        return Lasso(self.first_penalty).fit(self.design(self.model_rows))
+
+    def save_model(self, path: str) -> None:
+        """Store all that is needed to forecast ratings in a later session."""
+        estimates = self.full_fit.estimates[0].tolist()
+        RatingModel(self.speakers.levels, self.creators.levels, estimates).save(self.spark, path)
 
     def season_split(self, rows: DataFrame) -> DataFrame:
         """A three-to-one split within each quartile of the seasons."""
@@ -156,6 +168,16 @@ class EpisodeJob(Job):
         errors = measure(scored, [RMSE, RSQ]).drop("n").toDF("test_rmse", "test_rsq")
         return attach(fitted.importance().withColumn("penalty", F.lit(penalty)), errors, [])
 
+    @report
+    def forecasts(self) -> DataFrame:
+        """Every scripted episode's rating as a saved and reloaded model predicts it."""
+        path = new_folder(self.spark, "rating-model")
+        self.save_model(path)
+        predicted = RatingModel.load(self.spark, path).forecast(self.tables["episode_lines"])
+        known = F.count("*").alias("n_ratings"), F.avg(RATING.name).alias("mean_rating")
+        rows = attach(predicted, self.model_rows.groupBy(*EPISODE).agg(*known), EPISODE)
+        return rows.select(*EPISODE, "n_ratings", "mean_rating", "pred").fillna({"n_ratings": 0})
+
 
 def summarise_penalties(estimates: DataFrame) -> DataFrame:
     """Each penalty's metrics over the resamples; ``is_best`` marks the lowest mean rmse."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.models.lasso import Lasso, lasso_path
+from statloom.models.lasso import lasso_path
 from statloom.operators.joins import flag_members
-from statloom.plans.episodes.features import KEY
+from statloom.plans.episodes.features import KEY, creator_flags, speaker_counts
 from statloom.plans.episodes.job import IDS, PENALTIES, EpisodeJob, summarise_penalties
 
 
@@ -21,12 +21,14 @@ def episode_title_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def episode_speaker_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each major speaker in each episode, as a full matrix with zeros."""
-    return EpisodeJob.from_folder(spark, folder).speakers.long("speaker", "n_lines")
+    job = EpisodeJob.from_folder(spark, folder)
+    return speaker_counts(job.tables["episode_lines"], job.major_speakers)
 
 
 def episode_creator_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Which frequent writers and directors worked on each episode, as a full 0/1 matrix."""
-    return EpisodeJob.from_folder(spark, folder).creators.long("person", "credited")
+    job = EpisodeJob.from_folder(spark, folder)
+    return creator_flags(job.headers, job.frequent_people)
 
 
 def episode_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +49,12 @@ def episode_season_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def episode_lasso_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The slope and importance of each varying predictor in a lasso at penalty 0.1."""
-    job = EpisodeJob.from_folder(spark, folder)
-    fitted = Lasso(job.first_penalty).fit(job.design(job.model_rows))
-    return fitted.coefficients().dropna(subset="estimate")
+    return EpisodeJob.from_folder(spark, folder).full_fit.coefficients().dropna(subset="estimate")
+
+
+def episode_rating_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating of every scripted episode, rated or not, by a lasso that was saved and loaded."""
+    return EpisodeJob.from_folder(spark, folder).forecasts
 
 
 def episode_lasso_path(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,3 +39,8 @@ def food_bootstraps(spark: SparkSession, folder: str) -> DataFrame:
     areas = job.records.select(*IDS).distinct()
     draws = draws_by_resample(bootstrap_draws(areas, IDS, job.seed, job.bootstraps))
     return draws.select("resample", *IDS, "draws", "subset")
+
+
+def food_matrix_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The density and scatter panels of the chart matrix of all foods, by class of area."""
+    return FoodJob.from_folder(spark, folder).panels

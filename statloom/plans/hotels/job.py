@@ -14,6 +14,7 @@ from statloom.models.workflow import ResampledDesign, summarise_with_holdout
 from statloom.operators.columns import drop_incomplete
 from statloom.operators.counting import add_share, count_by
 from statloom.operators.factors import as_level, level_number, levels_of
+from statloom.operators.joins import attach
 from statloom.operators.metrics import ACCURACY, ROC_AUC, confusion_matrix, evaluate, roc_curve
 from statloom.operators.pairs import pairs_panel
 from statloom.operators.profile import profile
@@ -105,12 +106,24 @@ class HotelJob(Job):
         """Independent 90/10 splits that keep the classes in proportion."""
         return monte_carlo_splits(spread(rows), IDS, self.seed, self.splits, 0.9, ["children"])
 
+    @shared
+    def resamples(self) -> Resamples:
+        splits = self.validation_splits(subset(self.split, "fit"))
+        return Resamples.from_subsets(materialize(splits), self.splits)
+
     @shared
     def held_out(self) -> DataFrame:
-        """Both models' predictions in each validation split, and of the test rows as resample 0."""
+        """Both models' predictions in each split, and as resample 0 the test rows' neighbours'."""
         fit, test = subset(self.split, "fit"), subset(self.split, "test")
-        resamples = Resamples.from_subsets(materialize(self.validation_splits(fit)), self.splits)
-        return ResampledDesign.prepare(RECIPE, resamples.with_holdout(fit, test)).predict(MODELS)
+        design = ResampledDesign.prepare(RECIPE, self.resamples.with_holdout(fit, test))
+        return design.predict(MODELS, final="knn")
+
+    def confusion(self, predictions: DataFrame) -> DataFrame:
+        """True against predicted classes, with the number of fitted stays of each true class."""
+        fitted = subset(self.split, "fit").withColumnRenamed(CHILDREN.name, "truth")
+        cells = confusion_matrix(predictions, [CHILDREN.event, CHILDREN.other])
+        sized = attach(cells, count_by(fitted, ["truth"], name="class_size"), ["truth"])
+        return sized.select("truth", "pred_class", "class_size", "n").fillna({"class_size": 0})
 
     @report
     def cancellations(self) -> DataFrame:
@@ -160,8 +173,7 @@ class HotelJob(Job):
     @report
     def neighbour_confusion(self) -> DataFrame:
         """True against predicted classes of the held-out neighbour votes."""
-        votes = self.split_predictions.where(F.col("model") == "knn")
-        return confusion_matrix(votes, [CHILDREN.event, CHILDREN.other])
+        return self.confusion(self.split_predictions.where(F.col("model") == "knn"))
 
     @report
     def comparison(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.models.neighbours import NearestNeighbours
 from statloom.models.tree import DecisionTree
-from statloom.models.workflow import Workflow
+from statloom.models.workflow import ResampledDesign, Workflow
 from statloom.operators import resampling
 from statloom.operators.charts import density_curves
 from statloom.operators.columns import drop_incomplete
@@ -17,6 +17,7 @@ from statloom.plans.hotels.job import (
     CHILDREN,
     FIRST_NEW_YEAR,
     IDS,
+    MODELS,
     PREDICTORS,
     RECIPE,
     HotelJob,
@@ -130,6 +131,13 @@ def hotel_classifier_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return HotelJob.from_folder(spark, folder).stay_predictions
 
 
+def hotel_cv_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """True against predicted classes of the held-out neighbour votes over all 25 splits."""
+    job = HotelJob.from_folder(spark, folder)
+    votes = ResampledDesign.prepare(RECIPE, job.resamples).predict({"knn": MODELS["knn"]})
+    return job.confusion(CHILDREN.labelled(votes))
+
+
 def hotel_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """A pruned decision tree of the balanced stays, as one readable rule per node."""
     rows = drop_incomplete(_balanced(hotel_stays(spark, folder)).where("kept"), PREDICTORS)

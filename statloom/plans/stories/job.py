@@ -31,14 +31,18 @@ class StoryJob(Job):
     topics: int = 6
     hero: str = "orvane"
 
+    @shared
+    def sent_lines(self) -> DataFrame:
+        return self.tables["book_lines"].select("book_id", "line_no", "text")
+
     @shared
     def lines(self) -> DataFrame:
         """Each line once, however often it was sent."""
-        return self.tables["book_lines"].select("book_id", "line_no", "text").distinct()
+        return self.sent_lines.distinct()
 
     def story_lines(self, kept_no: str | None = None) -> DataFrame:
         """The non-empty lines from a book's first heading on, with ``story`` and ``story_no``."""
-        sections = text.segment_by_contents(self.lines, "book_id", CONTENTS, kept_no)
+        sections = text.segment_by_contents(self.sent_lines, "book_id", CONTENTS, kept_no)
         return sections.withColumnsRenamed({"section": "story", "section_no": "story_no"})
 
     @shared
@@ -68,6 +72,11 @@ class StoryJob(Job):
     def model(self) -> FittedTopics:
         return TopicModel(self.topics).fit(self.counts, STORY)
 
+    @report
+    def contents_titles(self) -> DataFrame:
+        """The titles in each book's contents list, and how often each is found as a heading."""
+        return text.contents_titles(self.lines, "book_id", CONTENTS)
+
     @report
     def word_counts(self) -> DataFrame:
         """All words but stop words, commonest first."""

@@ -22,6 +22,11 @@ def story_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("book_id", "line_no", "story", "story_no", "kept_no", "text")
 
 
+def book_contents_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's contents list, sliced out by position, showing titles that head no story."""
+    return StoryJob.from_folder(spark, folder).contents_titles
+
+
 def book_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every lower-cased word of every line, with its position in the line."""
     return text.tokenize(StoryJob.from_folder(spark, folder).lines, position="word_no")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import if_else
@@ -10,12 +10,13 @@ from statloom.functions.numbers import is_finite
 from statloom.models.level_odds import LevelOdds
 from statloom.models.logistic import StudentPrior
 from statloom.operators.counting import count_by
-from statloom.operators.joins import join
+from statloom.operators.joins import attach, bind_columns, join
 from statloom.operators.ordering import row_numbers
 from statloom.operators.profile import profile
 from statloom.operators.reshape import bind_rows
 from statloom.plans.job import Job, report, shared
 from statloom.recipes import Outcome
+from statloom.storage import materialize
 
 COVERAGE = Outcome("coverage", event="Above", other="Below")
 PRIOR = StudentPrior(degrees=2, scale=2.5)
@@ -27,12 +28,17 @@ class VaccinationJob(Job):
 
     threshold: float = 95.0
 
+    @property
+    def coverage(self) -> Column:
+        """Above or below the threshold, or null if the school reported nothing."""
+        side = if_else(F.col("mmr") > self.threshold, COVERAGE.event, COVERAGE.other)
+        return F.when(_has_reported(), side)
+
     @shared
     def schools(self) -> DataFrame:
         """The schools that reported a coverage, each classed as above or below the threshold."""
-        reported = self.tables["schools"].where(is_finite("mmr") & (F.col("mmr") > 0))
-        coverage = if_else(F.col("mmr") > self.threshold, COVERAGE.event, COVERAGE.other)
-        return reported.select("state", "school_type", coverage.alias("coverage"))
+        reported = self.tables["schools"].where(_has_reported())
+        return reported.select("state", "school_type", self.coverage.alias("coverage"))
 
     @shared
     def model(self) -> LevelOdds:
@@ -88,6 +94,38 @@ class VaccinationJob(Job):
         columns = ["state", "model", "n_schools", "pred_above", "lower_above", "upper_above"]
         return bind_rows(both, "model").select(*columns)
 
+    @shared
+    def all_schools(self) -> DataFrame:
+        return self.tables["schools"].select("school_id", "state", self.coverage.alias("truth"))
+
+    @shared
+    def school_estimates(self) -> DataFrame:
+        return materialize(attach(self.all_schools, self.model.confidence_intervals(), ["state"]))
+
+    @report
+    def school_probabilities(self) -> DataFrame:
+        """Every school's probability of each class, whether or not it reported a coverage."""
+        return COVERAGE.by_class(self.school_estimates.select("school_id", "pred"))
+
+    @report
+    def school_intervals(self) -> DataFrame:
+        """Both 95% bounds of each of those probabilities."""
+        return COVERAGE.by_class(self.school_estimates.select("school_id", "lower", "upper"))
+
+    @report
+    def scored_schools(self) -> DataFrame:
+        """Schools, probabilities and intervals side by side; all three must be equally long."""
+        order = ["school_id"]
+        estimates = bind_columns(self.school_probabilities, self.school_intervals, order, order)
+        rows = bind_columns(self.all_schools, materialize(estimates), order, order, "row_no")
+        probabilities = ["pred_class", "pred_above", "pred_below"]
+        bounds = ["lower_above", "upper_above", "lower_below", "upper_below"]
+        return rows.select("school_id", "row_no", "state", "truth", *probabilities, *bounds)
+
+
+def _has_reported() -> Column:
+    return is_finite("mmr") & (F.col("mmr") > 0)
+
 
 def _named_for_above(intervals: DataFrame) -> DataFrame:
     return intervals.toDF("state", "n_schools", "pred_above", "lower_above", "upper_above")

@@ -1,7 +1,6 @@
 """Single results about vaccination coverage."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statloom.operators import metrics
 from statloom.operators.profile import approximate_profile
@@ -31,9 +30,14 @@ def vaccination_logit_coefficients(spark: SparkSession, folder: str) -> DataFram
 
 def vaccination_state_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's probability of both classes, with a 95% confidence interval for the high one."""
-    intervals = VaccinationJob.from_folder(spark, folder).classical_intervals()
-    below = (1 - F.col("pred_above")).alias("pred_below")
-    return intervals.select("state", "pred_above", below, "lower_above", "upper_above")
+    model = VaccinationJob.from_folder(spark, folder).model
+    intervals = COVERAGE.by_class(model.confidence_intervals())
+    return intervals.select("state", "pred_above", "pred_below", "lower_above", "upper_above")
+
+
+def vaccination_school_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every school, also one that reported nothing, with a probability and interval per class."""
+    return VaccinationJob.from_folder(spark, folder).scored_schools
 
 
 def vaccination_bayes_intervals(spark: SparkSession, folder: str) -> DataFrame:

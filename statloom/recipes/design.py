@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.expressions import column, if_else
-from statloom.functions.names import clean_name
+from statloom.functions.names import clean_name, unique_names
 from statloom.functions.numbers import finite
 from statloom.operators.metrics import EVENT_THRESHOLD
 from statloom.operators.reshape import FilledMatrix
@@ -26,12 +26,18 @@ class Outcome:
     event: str | None = None
     other: str | None = None
 
+    def __post_init__(self) -> None:
+        if (self.event is None) != (self.other is None):
+            raise ValueError(f"name both classes of {self.name}, or neither for a number")
+
     def number(self) -> Column:
-        """The outcome as models see it. The event is 1, the other class 0 and the rest missing."""
+        """The outcome as models see it: 1 for the event, 0 for the other class; a third fails."""
         if self.event is None:
             return finite(self.name)
         label = column(self.name)
-        return F.when(label == self.event, 1.0).when(label == self.other, 0.0)
+        refusal = F.raise_error(F.concat(F.lit(f"undeclared class of {self.name}: "), label))
+        declared = F.when(label == self.event, 1.0).when(label == self.other, 0.0)
+        return declared.when(label.isNotNull(), refusal)
 
     def predicted_class(self, probability: Column) -> Column:
         """The class that the event's probability speaks for."""
@@ -43,6 +49,20 @@ class Outcome:
         named = predictions.withColumns({k: self.predicted_class(v) for k, v in classes.items()})
         return named.withColumnRenamed("pred", name or f"pred_{clean_name(self.event)}")
 
+    def by_class(self, predictions: DataFrame) -> DataFrame:
+        """Replace ``pred``, and any ``lower`` and ``upper`` bound, by one column for each class.
+
+        They are named like ``pred_CLASS``, and with ``pred`` comes the likelier ``pred_class``.
+        """
+        event, other = unique_names([self.event, self.other])
+        opposites = {"pred": "pred", "lower": "upper", "upper": "lower"}
+        given = [name for name in opposites if name in predictions.columns]
+        columns = {"pred_class": self.predicted_class(F.col("pred"))} if "pred" in given else {}
+        for name in given:
+            columns[f"{name}_{event}"] = F.col(name)
+            columns[f"{name}_{other}"] = 1 - F.col(opposites[name])
+        return predictions.withColumns(columns).drop(*given)
+
 
 @dataclass(frozen=True, eq=False)
 class Feature:
@@ -109,6 +129,11 @@ class Design:
         """The carried columns of the rows that no model can score."""
         return self.rows.where(~F.col("complete")).select(*self.carried)
 
+    def without_holdout(self) -> "Design":
+        """The same design without resample 0."""
+        rows = self.rows.where(F.col("resample") > 0)
+        return replace(self, rows=rows, resamples=range(1, self.resamples.stop))
+
     def materialized(self) -> "Design":
         """The same design, computed once for models that read it repeatedly."""
         return replace(self, rows=materialize(self.rows))

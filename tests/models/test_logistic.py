@@ -9,7 +9,7 @@ from statloom.models.logistic import LogisticRegression, StudentPrior
 from statloom.recipes import Dummy, Outcome, Recipe
 from tests.helpers import predictions_of, rows_of
 
-Z_95 = 1.959964
+T_95_AT_6_DEGREES = 2.446912
 
 
 @pytest.fixture
@@ -35,7 +35,8 @@ def test_a_worked_example(design):
     assert slope[1:] == pytest.approx((2.197225, 1.632993, 1.345520, 0.178457), abs=1e-6)
     np.testing.assert_allclose(predictions_of(fit.predict(train)), [0.25] * 4 + [0.75] * 4)
     bounds = fit.predict_interval(train).where("id = 0").select("pred_lower", "pred_upper").first()
-    assert bounds == pytest.approx(1 / (1 + 3 * np.exp([Z_95 * 1.154701, -Z_95 * 1.154701])), 1e-5)
+    reach = T_95_AT_6_DEGREES * 1.154701
+    assert bounds == pytest.approx(1 / (1 + 3 * np.exp([reach, -reach])), 1e-5)
 
 
 def test_every_resample_reaches_its_own_maximum(design, rng):

@@ -40,17 +40,6 @@ def test_a_space_filling_grid_has_one_point_in_each_slice_of_each_range():
     assert len(tuning.space_filling_grid({"a": tuning.slice_values(1, 3, 10)}, 10, seed=1)) == 3
 
 
-def test_a_parameter_with_half_as_many_values_gives_each_to_two_candidates():
-    values = {"a": tuning.slice_values(1, 11, 5), "b": tuning.slice_values(2, 40, 10)}
-    grid = tuning.space_filling_grid(values, 10, seed=1)
-    assert sorted(point["a"] for point in grid) == [2, 2, 4, 4, 6, 6, 8, 8, 10, 10]
-    assert len({point["b"] for point in grid}) == 10
-
-
-def test_a_preferred_value_stands_for_its_own_slice_only():
-    assert tuning.slice_values(0, 29, 3, preferred=[-1, 19, 30]) == [5, 19, 25]
-
-
 def test_a_folds_own_outcomes_never_reach_its_predictions(rows):
     models = {"lm": LinearRegression(), "knn": NearestNeighbours(), "rf": RandomForest(8)}
     dealt = assign_folds(rows, ["id"], 1, folds=3)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from statloom.cli import JOBS, main
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, session_settings
 
 QUICK_SETTINGS = {
     "attendance": ["--trees", "8", "--folds", "3"],
@@ -60,3 +60,25 @@ def test_an_existing_report_is_never_overwritten(spark, files, tmp_path):
     assert [tuple(row.values()) for row in rows] == [(1994, None, 20, 1, 2.0)]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["songs", files, str(tmp_path)])
+
+
+def test_a_saved_rating_model_scores_scripts_without_ratings(spark, medium, tmp_path):
+    (tmp_path / "episode_lines.csv").write_text(
+        "line_id,season,episode,episode_name,director,writer,speaker\n"
+        "1,3,4,The Pilot,NA,NA,Nobody\n2,special,1,NA,NA,NA,NA\n"
+    )
+    main(["save-rating-model", medium, f"{tmp_path}/model"])
+    main(["forecast-ratings", str(tmp_path), f"{tmp_path}/out", "--model", f"{tmp_path}/model"])
+    pilot, special = pq.read_table(tmp_path / "out").sort_by("season").to_pylist()
+    assert pilot["episode_key"] == "pilot" and 1 < pilot["pred"] < 10 and special["pred"] is None
+
+
+@pytest.mark.parametrize("flag", ["--multiline", "--no-multiline"])
+def test_one_large_file_is_ingested_by_several_tasks_unless_told_otherwise(spark, tmp_path, flag):
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(2000)))
+    options = ["--schema", "id int", "--ids", "id", flag]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        main(["ingest-csv", f"{tmp_path}/a.csv", f"{tmp_path}/out", *options])
+    table = tmp_path / "out" / "table.parquet"
+    assert (len(list(table.glob("part-*"))) > 1) == (flag == "--no-multiline")
+    assert sorted(pq.read_table(table)["id"].to_pylist()) == list(range(2000))

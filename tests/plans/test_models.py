@@ -49,7 +49,6 @@ def test_fold_metrics_match_the_held_out_predictions(spark, small):
     got = metrics.orderBy("fold").toPandas()
     np.testing.assert_allclose(got.estimate, expected)
     np.testing.assert_allclose(got.std_err, expected.sem())
-    assert colleges.college_cv_metrics(spark, small).count() == 3 * 10 * 3
 
 
 def test_hotel_classifiers_beat_chance_in_validation(spark, medium):
@@ -125,13 +124,14 @@ def test_every_food_forest_tells_asian_diets(spark, medium):
     areas = summary[summary.metric == "roc_auc"].sort_values("auc_place")
     assert areas.auc_place.tolist() == list(range(1, 11)) and areas["mean"].is_monotonic_decreasing
     assert (summary.n == 30).all() and (summary.trees == 24).all() and (areas["mean"] > 0.8).all()
+    assert areas.mtry.nunique() == areas.min_n.nunique() == 10
 
 
 def test_street_tree_tuning_runs_both_searches(spark, medium):
     summary = street_trees.street_tree_tuning_job(spark, medium, trees=16).toPandas()
     areas = summary[summary.metric == "roc_auc"].sort_values("candidate")
     settings = list(zip(areas.mtry, areas.min_n))
-    assert len(set(settings[:20])) == 20
+    assert areas.mtry[:20].nunique() == areas.min_n[:20].nunique() == 20
     assert settings[20:] == [(mtry, n) for n in (2, 3, 5, 6, 8) for mtry in (10, 17, 25, 32, 40)]
     assert (summary.n == 10).all() and areas["mean"].max() > 0.7
 

@@ -23,6 +23,7 @@ FIXED_SIZES = {
     "food_forest_tuning_job": 20,
     "food_pair_correlations": 165,
     "hotel_children_job": 5,
+    "hotel_cv_confusion_matrix": 4,
     "hotel_numeric_profile": 12,
     "hotel_recipe_prep": 5,
     "minority_share_median": 1,

@@ -140,3 +140,25 @@ def test_a_fitted_recipe_survives_json(stacked):
     fitted = FULL_RECIPE.prep(stacked, range(1, 4))
     restored = FittedRecipe.from_dict(json.loads(json.dumps(fitted.to_dict())))
     assert rows_of(restored.bake(stacked).rows) == rows_of(fitted.bake(stacked).rows)
+
+
+def test_an_undeclared_class_is_refused(table):
+    with pytest.raises(ValueError, match="both classes"):
+        Outcome("y", event="a")
+    number = Outcome("y", "a", "b").number()
+    assert rows_of(table("y string", ["a", "b", [None]]).select(number)) == [(None,), (0,), (1,)]
+    with pytest.raises(Exception, match="undeclared class of y: c"):
+        table("y string", ["a", "b", "c"]).select(number).collect()
+
+
+def test_each_class_gets_a_probability_and_an_interval(table):
+    rows = table("pred double, lower double, upper double", [(0.25, 0.125, 0.5)])
+    assert Outcome("y", "Yes!", "no").by_class(rows).first().asDict() == {
+        "pred_class": "no",
+        "pred_yes": 0.25,
+        "pred_no": 0.75,
+        "lower_yes": 0.125,
+        "lower_no": 0.5,
+        "upper_yes": 0.5,
+        "upper_no": 0.875,
+    }

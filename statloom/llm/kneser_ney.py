@@ -76,7 +76,7 @@ class NgramModel:
         @F.arrow_udf("double")
         def perplexity(languages: pa.Array, texts: pa.Array) -> pa.Array:
             whole = pa.record_batch({"language": languages, "text": texts})
-            model, parts = HashArrays(*arrays.value), slices([whole], size=3 * SLICE_BYTES)
+            model, parts = HashArrays(*arrays.value), slices([whole], size=2 * SLICE_BYTES)
             return pa.array(np.concatenate([[], *(model.perplexities(p, order) for p in parts)]))
 
         return docs.withColumn("perplexity", perplexity(language(), whole_text()))
@@ -163,7 +163,7 @@ def _grams(texts: Ragged, order: int) -> Ragged:
 
 def _count(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, size=6 * SLICE_BYTES):
+        for batch in slices(batches, size=3 * SLICE_BYTES):
             for own_language, rows in members_of(batch["language"].to_numpy()):
                 texts = Ragged.of_bytes(batch["text"].take(rows))
                 grams, counts = np.unique(_grams(texts, order).values, return_counts=True)

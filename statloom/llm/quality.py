@@ -1,13 +1,11 @@
 """Rejecting junk by a few counts and by each language's band of n-gram perplexity."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.batches import Batches, Columns, map_batches, slices, stored
+from statloom.llm.batches import Columns, slices, stored
 from statloom.llm.documents import annotated, doc_id, doc_key, whole_text, wrapped
 from statloom.llm.hashing import hash_windows, mix
 from statloom.llm.kneser_ney import NgramModel, language
@@ -46,18 +44,12 @@ def judge_quality(
     """
     model = model or NgramModel.fit(docs)
     texts = docs.select(doc_id(), doc_key(language()), "lang", whole_text())
-    scored = model.with_perplexity(texts).withColumn("language", language()).drop("lang")
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches):
-            words = Words.of(Ragged.of_bytes(batch["text"]))
-            surprise = np.log(batch["perplexity"].to_numpy()) * (words.texts.lengths + 1)
-            per_word = {"log_perplexity": surprise / (_lexical_words(words) + 1)}
-            yield dict(zip(batch.column_names, batch.columns)) | text_counts(words) | per_word
-
-    wholes = ", ".join(f"{name} long" for name in ("doc_id", "doc_key", "language", *COUNTS))
+    scored = model.with_perplexity(texts).withColumn("counts", _counted(whole_text()))
+    surprise = F.log("perplexity") * (F.col("counts.n_bytes") + 1)
+    per_word = (surprise / (F.col("counts.n_lexical") + 1)).alias("log_perplexity")
+    counts = (f"counts.{name}" for name in COUNTS)
+    measured = stored(scored.select("doc_id", "doc_key", language(), *counts, per_word))
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = stored(map_batches(scored, count, f"{wholes}, log_perplexity double"))
     measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
 
     bands = _bands(measured.where(~F.col("base_failed")), fence, min_margin)
@@ -80,6 +72,21 @@ def text_counts(words: Words) -> Columns:
     }
 
 
+def _counted(text: Column) -> Column:
+    """As a column function, the counting shares its Python worker with the model's scoring."""
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in (*COUNTS, "n_lexical", "n_bytes")))
+    def counted(texts: pa.Array) -> pa.Array:
+        parts = []
+        for part in slices([pa.record_batch({"text": texts})]):
+            words = Words.of(Ragged.of_bytes(part["text"]))
+            sizes = {"n_lexical": _lexical_words(words), "n_bytes": words.texts.lengths}
+            parts.append(pa.record_batch(text_counts(words) | sizes))
+        return pa.concat_batches(parts).to_struct_array()
+
+    return counted(text)
+
+
 def _lexical_words(words: Words) -> np.ndarray:
     is_counted = is_lexical(words.texts.values[words.starts])
     others = words.texts.cut(words.starts[~is_counted], words.ends[~is_counted])

@@ -82,8 +82,10 @@ class Ragged:
 
     @classmethod
     def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
-        lengths = np.concatenate([part.lengths for part in parts])
-        return cls.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+        bases = np.cumsum([len(part.values) for part in parts])
+        later = (part.offsets[1:] + base for part, base in zip(parts[1:], bases))
+        offsets = np.concatenate([parts[0].offsets, *later])
+        return cls(np.concatenate([part.values for part in parts]), offsets)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

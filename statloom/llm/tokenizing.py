@@ -1,18 +1,20 @@
-"""Token ids from the tokenizers library, which sees each distinct word of a task only once."""
+"""Token ids from the tokenizers library, which a cache spares all words that it has seen."""
 
 import json
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import chain, count, repeat
+from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from statloom.llm.hashing import hash_spans
 from statloom.llm.ragged import Ragged
 from statloom.llm.words import is_ascii_letter, is_space
 
@@ -20,8 +22,7 @@ Built = TypeVar("Built")
 
 BYTE_BPE = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 2**20
-_CACHED_IDS = 2**23
+_CACHED_BYTES = 2**23
 _WORDS_PER_SEQUENCE = 128
 _SEQUENCES_PER_CALL = 64
 
@@ -83,28 +84,39 @@ def encode_separately(tokenizer: Tokenizer, words: list[str]) -> Ragged:
 
 
 class WordCache:
-    """Remembers the ids of words. It starts afresh when it is full, which bounds its memory."""
+    """Remembers the ids of words. It starts afresh when it is full, which bounds its memory.
+
+    Words are found by their sorted hashes and then compared in full, so a collision is only a miss.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Ragged]) -> None:
         self._encode = encode
         self._clear()
 
     def ids_of(self, words: Ragged) -> Ragged:
-        if len(self._places) > _CACHED_WORDS or len(self._ids.values) > _CACHED_IDS:
+        if len(self._words.values) > _CACHED_BYTES:
             self._clear()
         coded = words.to_binary().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
-        unknown = distinct[places < 0].tolist()
-        places[places < 0] = len(self._ids) + np.arange(len(unknown))
-        self._places.update(zip(unknown, count(len(self._ids))))
-        encoded = self._encode([word.decode(errors="replace") for word in unknown])
-        self._ids = Ragged.stacked([self._ids, encoded])
-        return self._ids.take(places).take(coded.indices.to_numpy())
+        distinct = Ragged.of_bytes(coded.dictionary)
+        hashes = hash_spans(np.pad(distinct.values, (0, 1)), distinct.starts, distinct.offsets[1:])
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        rows = np.empty_like(order)
+        rows[order] = self._rows[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(rows).to_binary(), coded.dictionary))
+        new, slots = order[is_new[order]], slots[is_new[order]]
+        rows[new] = len(self._words) + np.arange(len(new))
+        spelled = [word.decode(errors="replace") for word in coded.dictionary.take(new).to_pylist()]
+        self._ids = Ragged.stacked([self._ids, self._encode(spelled)])
+        self._words = Ragged.stacked([self._words, distinct.take(new)])
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._rows = np.insert(self._rows, slots, rows[new])
+        return self._ids.take(rows).take(coded.indices.to_numpy())
 
     def _clear(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids = Ragged.of_rows([], np.uint32)
+        """The empty word stands under the highest hash, so that every search ends at some row."""
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = Ragged.of_rows([[]], np.uint8), Ragged.of_rows([[]], np.uint32)
 
 
 class DocumentEncoder:

@@ -9,7 +9,7 @@ its subtree. Both follow the rule of `growth`, so where the line falls changes n
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +46,9 @@ _TOP_NODES = 2**19
 # A task that grows whole trees takes about so many rows times trees, if there are enough trees.
 _SHARE_ENTRIES = 2**22
 
+# Values of mtry grow side by side as long as their number times the rows stays below this.
+_SHARED_ROWS = 2**18
+
 _SUBTREES = f"resample int, _cell long, _share int, {SPLITS_SCHEMA}, value array<long>, roots long"
 _BALLOT = "_candidate long, _trees long, _votes long"
 
@@ -172,20 +175,23 @@ class _WholeTrees:
         if not len(known):
             return
         resample, cell, share = (known[name][0].as_py() for name in (*CELL, "_share"))
-        rows = SparseRows.of(known)
+        rows, settings_of = SparseRows.of(known), cache(partial(self.settings, resample))
         orders = FeatureOrders(self.present[resample], self.candidates[0].seed)
-        for mtry, tree_keys, node_keys in self._starts(resample, cell, share, len(known)):
-            places, min_ns = self.settings(resample, mtry)
-            trees = finish(rows, tree_keys, node_keys, orders, mtry, min_ns.min())
-            tops = self._top_values(trees, len(node_keys), resample, cell)
-            yield _Bundle(places, trees.splits, _node_values(trees, tops, min_ns), len(node_keys))
+        for mtrys, tree_keys, node_keys in self._starts(resample, cell, share, len(known)):
+            settings, roots = [settings_of(mtry) for mtry in mtrys], len(node_keys)
+            least = np.array([min_ns.min() for _, min_ns in settings])
+            grown = finish(rows, tree_keys, node_keys, orders, mtrys, least)
+            for trees, (places, min_ns) in zip(grown, settings):
+                tops = self._top_values(trees, roots, resample, cell)
+                yield _Bundle(places, trees.splits, _node_values(trees, tops, min_ns), roots)
 
     def _starts(self, resample: int, cell: int, share: int, rows: int) -> Iterator[tuple]:
-        """Per bundle of a task: its mtry, the keys of its trees, and those of its first nodes."""
-        numbers = range(share, self.candidates[0].trees, self.shares)
-        roots = _roots(self.candidates, self.present, [resample], numbers)
-        for mtry, trees in roots.bundles(resample, rows):
-            yield mtry, roots.key[trees], roots.key[trees]
+        """Per bundle of a task: its mtry values, and the keys of its trees and first nodes."""
+        first, every = self.candidates[0], _mtrys(self.candidates, self.present[resample])
+        keys = _tree_keys(first.seed, resample, np.arange(share, first.trees, self.shares))
+        for mtrys in np.array_split(every, math.ceil(len(every) / max(_SHARED_ROWS // rows, 1))):
+            bundles = min(len(keys), 1 + len(keys) * rows * math.isqrt(len(mtrys)) // BUNDLE_ROWS)
+            yield from ((mtrys, own, own) for own in np.array_split(keys, bundles))
 
     def _top_values(self, trees: Trees, roots: int, resample: int, cell: int) -> np.ndarray:
         return _means(trees, slice(roots), self.means[resample])[:, None]
@@ -250,7 +256,7 @@ class _SplitTrees(_WholeTrees):
 
     def _starts(self, resample: int, cell: int, share: int, rows: int) -> Iterator[tuple]:
         tops = Trees(*self.tops.value)
-        yield self.roots.mtry[tops.root[cell]], tops.key[tops.root[[cell]]], tops.key[[cell]]
+        yield self.roots.mtry[tops.root[[cell]]], tops.key[tops.root[[cell]]], tops.key[[cell]]
 
     def _top_values(self, trees: Trees, roots: int, resample: int, cell: int) -> np.ndarray:
         return self._without_subtree(resample, cell)[0].values
@@ -282,26 +288,23 @@ def _parts(candidates: list[RandomForest], binned: Binned) -> Iterator[_WholeTre
         return
     least = max(limit + 1, min(c.min_n for c in candidates))
     step = max(1, _TOP_NODES * limit // (4 * max(large.values())))
-    all_roots = _roots(candidates, binned.present, list(large), range(first.trees))
-    for start in range(0, len(all_roots.key), step):
-        roots = Roots(*(values[start : start + step] for values in all_roots))
+    forests = [(r, mtry) for r in large for mtry in _mtrys(candidates, binned.present[r])]
+    resamples, mtrys = np.repeat(forests, first.trees, axis=0).T
+    keys = _tree_keys(first.seed, resamples, np.arange(len(resamples)) % first.trees)
+    for start in range(0, len(keys), step):
+        roots = Roots(*(values[start : start + step] for values in (resamples, mtrys, keys)))
         splitter = LevelSplitter(binned, roots, first.seed)
         tops = grow(splitter.unsplit(), lambda t, at: t.weight[at] >= least, splitter.best_cuts)
         shared = spark.sparkContext.broadcast(tuple(tops))
         yield _SplitTrees(candidates, binned.present, large, means, 1, roots, shared, limit)
 
 
-def _roots(
-    candidates: list[RandomForest], present: np.ndarray, resamples: list[int], numbers: range
-) -> Roots:
-    forests = [
-        (resample, mtry)
-        for resample in resamples
-        for mtry in sorted({c.tries(int(present[resample].sum())) for c in candidates})
-    ]
-    resample, mtry = np.repeat(forests, len(numbers), axis=0).T
-    seed = scrambled(np.array([candidates[0].seed % 2**64], np.uint64))
-    return Roots(resample, mtry, scrambled(resample << 32 | np.tile(numbers, len(forests))) ^ seed)
+def _mtrys(candidates: list[RandomForest], present: np.ndarray) -> np.ndarray:
+    return np.unique([candidate.tries(int(present.sum())) for candidate in candidates])
+
+
+def _tree_keys(seed: int, resample: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+    return scrambled(resample << 32 | numbers) ^ scrambled(np.array([seed % 2**64], np.uint64))
 
 
 def _means(trees: Trees, nodes: np.ndarray | slice, if_empty: int) -> np.ndarray:

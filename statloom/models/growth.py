@@ -21,10 +21,10 @@ from statloom.models.splits import Splits
 Sums = TypeVar("Sums", np.ndarray, Column)
 
 # Trees are handled in bundles of about this many drawn rows, which stay in the processor's cache.
-BUNDLE_ROWS = 2**14
+BUNDLE_ROWS = 2**15
 
-# A sort key holds a node, a feature's turn, an inverted bin number and an entry, in so many bits.
-_TURN_BITS, _BIN_BITS, _ENTRY_BITS = 13, 8, 21
+# A sort key holds a histogram's slot, then an inverted bin number and an entry in so many bits.
+_BIN_BITS, _ENTRY_BITS = 8, 21
 MAX_ENTRIES = 2**_ENTRY_BITS - 1
 
 _FEATURE_ORDERS = 2**12
@@ -65,6 +65,17 @@ class Trees(NamedTuple):
     def splits(self) -> Splits:
         return Splits(*self[:3])
 
+    def children(self, cuts: "Cuts") -> "Trees":
+        """The left and the right leaf that each cut makes."""
+        key, weight, total = (values[cuts.node] for values in self[-3:])
+        leaves = Trees.of_leaves(
+            scrambled(np.column_stack([key, ~key]).ravel()),
+            np.column_stack([weight - cuts.right_weight, cuts.right_weight]).ravel(),
+            np.column_stack([total - cuts.right_total, cuts.right_total]).ravel(),
+        )
+        parents = np.repeat(cuts.node, 2)
+        return leaves._replace(parent=parents, root=self.root[parents])
+
 
 class Cuts(NamedTuple):
     """The nodes that split, in rising order, with their cut and the sums to the right of it."""
@@ -85,16 +96,11 @@ def grow(
     """Split the open ones among the newest nodes of all trees together, level after level."""
     newest, depth = np.arange(len(trees.key)), 0
     while depth < max_depth and len(nodes := newest[is_open(trees, newest)]):
-        nodes, feature, threshold, weight, total = best_cuts(trees, nodes)
-        newest, depth = len(trees.key) + np.arange(2 * len(nodes)), depth + 1
-        for values, found in zip(trees.splits, (feature, threshold, newest[::2])):
-            values[nodes] = found
-        children = Trees.of_leaves(
-            scrambled(np.column_stack([trees.key[nodes], ~trees.key[nodes]]).ravel()),
-            np.column_stack([trees.weight[nodes] - weight, weight]).ravel(),
-            np.column_stack([trees.total[nodes] - total, total]).ravel(),
-        )._replace(parent=np.repeat(nodes, 2), root=np.repeat(trees.root[nodes], 2))
-        trees = Trees(*map(np.concatenate, zip(trees, children)))
+        cuts = best_cuts(trees, nodes)
+        newest, depth = len(trees.key) + np.arange(2 * len(cuts.node)), depth + 1
+        for values, found in zip(trees.splits, (cuts.feature, cuts.threshold, newest[::2])):
+            values[cuts.node] = found
+        trees = Trees(*map(np.concatenate, zip(trees, trees.children(cuts))))
     return trees
 
 
@@ -107,7 +113,8 @@ class FeatureOrders:
             copies = np.repeat(self.features, _FEATURE_ORDERS, axis=0)
             self.features = np.random.default_rng(seed % 2**64).permuted(copies, axis=1)
         # The last column is for the padding of `SparseRows`, whose turn never comes.
-        self.turns = np.full((len(self.features), len(present) + 1), 2**_TURN_BITS, np.int16)
+        self.width = len(present) + 1
+        self.turns = np.full((len(self.features), self.width), self.width, np.int32)
         np.put_along_axis(self.turns, self.features, np.arange(self.features.shape[1]), axis=1)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
@@ -127,10 +134,12 @@ class Entries(NamedTuple):
 
 
 class Histogram(NamedTuple):
-    """Occupied bins above the first, by node, turn and falling bin, with sums over all so far."""
+    """Occupied bins above the first, by slot and falling bin, with the sums over all so far.
 
-    node: np.ndarray
-    turn: np.ndarray
+    A slot is a node times the `FeatureOrders` width, plus the turn of a feature in that node.
+    """
+
+    slot: np.ndarray
     bin: np.ndarray
     weight_so_far: np.ndarray
     total_so_far: np.ndarray
@@ -150,8 +159,6 @@ class SparseRows:
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> "SparseRows":
         points = np.pad(matrix_of(rows).astype(np.uint8), [(0, 0), (0, 1)])
-        if points.shape[1] > 2**_TURN_BITS:
-            raise ValueError(f"a tree takes fewer than {2**_TURN_BITS} features")
         listed = np.sort(np.where(points > 0, np.arange(points.shape[1]), points.shape[1] - 1))
         listed = np.ascontiguousarray(listed[:, : np.count_nonzero(points, axis=1).max()])
         columns = (rows[name].to_numpy() for name in ("key", "copies", "outcome"))
@@ -176,29 +183,28 @@ class SparseRows:
         return sums
 
     def histogram(
-        self, entries: Entries, keys: np.ndarray, orders: FeatureOrders, mtry: int
+        self, entries: Entries, keys: np.ndarray, orders: FeatureOrders, tries: np.ndarray
     ) -> Histogram:
-        """Of the first ``mtry`` features that the nodes with these keys try."""
+        """Of the features that the nodes with these keys try in their first ``tries`` turns."""
         row, node, weight = entries
-        slots = self.listed.take(row, axis=0)
-        slots += (orders.of(keys) * orders.turns.shape[1]).take(node)[:, None]
-        turns = orders.turns.take(slots).ravel()
-        tried = np.flatnonzero(turns < mtry)
-        entry = tried // max(slots.shape[1], 1)
-        cells = turns.take(tried).astype(np.int32) << _BIN_BITS
-        cells |= ~self.listed_bins.take(row, axis=0).take(tried)
-        packed = (node << _TURN_BITS + _BIN_BITS).take(entry)
-        packed |= cells
-        packed <<= _ENTRY_BITS
-        packed |= entry
+        places = self.listed.take(row, axis=0)
+        places += (orders.of(keys) * orders.width).take(node)[:, None]
+        turns = orders.turns.take(places)
+        tried = np.flatnonzero(turns < tries.astype(np.int32).take(node)[:, None])
+        turns <<= _BIN_BITS
+        turns |= ~self.listed_bins.take(row, axis=0)
+        origins = node * (orders.width << _BIN_BITS + _ENTRY_BITS) + np.arange(len(node))
+        packed = np.left_shift(turns.take(tried), _ENTRY_BITS, dtype=np.int64)
+        packed += origins.take(tried // max(turns.shape[1], 1))
         packed.sort()
 
         entry, cells = packed & MAX_ENTRIES, packed >> _ENTRY_BITS
-        ends = np.flatnonzero(cells != np.append(cells[1:], -1))
+        is_last = np.ones(len(cells), bool)
+        is_last[:-1] = cells[:-1] != cells[1:]
+        ends = np.flatnonzero(is_last)
         cells = cells.take(ends)
         return Histogram(
-            cells >> _TURN_BITS + _BIN_BITS,
-            cells >> _BIN_BITS & 2**_TURN_BITS - 1,
+            cells >> _BIN_BITS,
             ~cells.astype(np.uint8),
             weight.take(entry).cumsum().take(ends),
             (weight * self.outcome.take(row)).take(entry).cumsum().take(ends),

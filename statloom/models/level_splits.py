@@ -79,10 +79,11 @@ class LevelSplitter:
             reached = grown.splits.walk(rows.points, drawn.row, roots[drawn.node])
             entries = drawn._replace(node=reached).where(is_open[reached])
             own, places = np.unique(entries.node, return_inverse=True)
-            found = rows.histogram(entries._replace(node=places), grown.key[own], orders, mtry)
-            node = own[found.node]
-            feature = orders.features[orders.of(grown.key[node]), found.turn]
-            cell = [node, grown.weight[node], grown.total[node], found.turn, feature, found.bin]
+            tries = np.full(len(own), mtry)
+            found = rows.histogram(entries._replace(node=places), grown.key[own], orders, tries)
+            node, turn = own[found.slot // orders.width], found.slot % orders.width
+            feature = orders.features[orders.of(grown.key[node]), turn]
+            cell = [node, grown.weight[node], grown.total[node], turn, feature, found.bin]
             return cell + [np.diff(so_far, prepend=0) for so_far in found[-2:]]
 
         best = self._best(self._summed(partial, _CELL)).toArrow().sort_by("node")
@@ -114,7 +115,7 @@ class LevelSplitter:
         """A cut lies halfway between an occupied bin and the next occupied one below it."""
         downwards = Window.partitionBy("node", "turn").orderBy(F.desc("bin"))
         below = F.lead("bin", default=0).over(downwards)
-        cuts = cells.withColumns(
+        cuts = cells.repartition("node").withColumns(
             {
                 "threshold": F.shiftright(F.col("bin") + below - 1, 1),
                 "right_weight": F.sum("weight").over(downwards),

@@ -1,8 +1,14 @@
-"""Finishing, inside one task, the subtrees of nodes that have few enough rows."""
+"""Finishing, inside one task, the subtrees of nodes that have few enough rows.
+
+A node tries its features in one order whatever the ``mtry``, so the trees of several ``mtry`` agree
+until a later feature beats all earlier ones. The nodes that they have in common are grown once.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 
-from statloom.models.growth import Cuts, FeatureOrders, Histogram, SparseRows, Trees, gain, grow
+from statloom.models.growth import Cuts, Entries, FeatureOrders, Histogram, SparseRows, Trees, gain
 
 
 def finish(
@@ -10,51 +16,72 @@ def finish(
     tree_keys: np.ndarray,
     node_keys: np.ndarray,
     orders: FeatureOrders,
-    mtry: int,
-    min_n: int,
-) -> Trees:
-    """The subtree below each given node of each given tree, if all these rows have reached it."""
+    mtrys: np.ndarray,
+    min_ns: np.ndarray,
+) -> Iterator[Trees]:
+    """Per ``mtry`` and its ``min_n``: the subtrees of these nodes, which all rows reach."""
     entries = rows.drawn(tree_keys)
+    low, high = rows.outcome.min(), rows.outcome.max()
+    levels, made, done = [Trees.of_leaves(node_keys, *rows.sums(entries, len(node_keys)))], [], 0
+    users = np.ones((len(node_keys), len(mtrys)), bool)
+    while len((level := levels[-1]).key):
+        is_mixed = (level.total > level.weight * low) & (level.total < level.weight * high)
+        users &= is_mixed[:, None] & (level.weight[:, None] >= min_ns)
+        tries = (users * mtrys).max(axis=1)
+        entries = entries.where(tries.take(entries.node) > 0)
+        cuts, turns = _records(rows.histogram(entries, level.key, orders, tries), level, orders)
+        beaten_at = np.where(np.diff(cuts.node, append=-1) == 0, np.roll(turns, -1), orders.width)
+        users = users[cuts.node] & (turns[:, None] < mtrys) & (mtrys <= beaten_at[:, None])
+        is_used = users.any(axis=1)
+        cuts, users = Cuts(*(values[is_used] for values in cuts)), users[is_used]
 
-    def best_cuts(trees: Trees, nodes: np.ndarray) -> Cuts:
-        nonlocal entries
-        places = np.full(len(trees.key), -1)
-        places[nodes] = np.arange(len(nodes))
-        reached = trees.splits.walk(rows.points, entries.row, entries.node)
-        entries = entries._replace(node=reached).where(places.take(reached) >= 0)
-        numbered = entries._replace(node=places.take(entries.node))
-        found = rows.histogram(numbered, trees.key[nodes], orders, mtry)
-        cuts = _best(found, trees.weight[nodes], trees.total[nodes])
-        nodes = nodes[cuts.node]
-        feature = orders.features[orders.of(trees.key[nodes]), cuts.feature]
-        return cuts._replace(node=nodes, feature=feature)
-
-    def is_open(trees: Trees, nodes: np.ndarray) -> np.ndarray:
-        weight, total = trees.weight[nodes], trees.total[nodes]
-        return (weight >= max(min_n, 2)) & (total > weight * low) & (total < weight * high)
+        left = done + len(level.key) + 2 * np.arange(len(users))
+        made.append((users, done + cuts.node, cuts.feature, cuts.threshold, left))
+        levels.append(level.children(cuts))
+        entries, users = _descend(rows, entries, cuts, len(level.key)), np.repeat(users, 2, axis=0)
+        done += len(level.key)
 
-    low, high = rows.outcome.min(), rows.outcome.max()
-    roots = Trees.of_leaves(node_keys, *rows.sums(entries, len(node_keys)))
-    return grow(roots, is_open, best_cuts)
+    unsplit = Trees(*map(np.concatenate, zip(*levels)))
+    users, nodes, *splits = map(np.concatenate, zip(*made))
+    for is_own in users.T:
+        own = np.full((3, done), -1)
+        own[:, nodes[is_own]] = [values[is_own] for values in splits]
+        yield Trees(*own, *unsplit[3:])
 
 
-def _best(cells: Histogram, weights: np.ndarray, totals: np.ndarray) -> Cuts:
-    """The best cut of each node that has a useful one, with the feature given by its turn."""
-    opens = np.ones(len(cells.node) + 1, bool)
-    opens[1:-1] = (cells.node[1:] != cells.node[:-1]) | (cells.turn[1:] != cells.turn[:-1])
+def _records(cells: Histogram, level: Trees, orders: FeatureOrders) -> tuple[Cuts, np.ndarray]:
+    """Each node's cuts that beat those of all features tried before, and their features' turns."""
+    opens = np.ones(len(cells.slot) + 1, bool)
+    opens[1:-1] = cells.slot[1:] != cells.slot[:-1]
     bounds = np.flatnonzero(opens)
     right_weight, right_total = (
-        so_far - np.repeat(np.append(0, so_far).take(bounds[:-1]), np.diff(bounds))
+        so_far - np.repeat(so_far.take(bounds[:-1] - 1) * (bounds[:-1] > 0), np.diff(bounds))
         for so_far in (cells.weight_so_far, cells.total_so_far)
     )
+    nodes = cells.slot // orders.width
     # A cut with nothing to its left has no gain at all, which is NaN and never the best.
     with np.errstate(invalid="ignore"):
-        gains = gain(weights.take(cells.node), totals.take(cells.node), right_weight, right_total)
-    highest = np.full(len(weights), np.finfo(float).smallest_subnormal)
-    np.fmax.at(highest, cells.node, gains)
-    best = np.flatnonzero(gains == highest.take(cells.node))
-    best = best[np.diff(cells.node[best], prepend=-1) > 0]
+        gains = gain(level.weight.take(nodes), level.total.take(nodes), right_weight, right_total)
+    highest = np.zeros((len(level.key), orders.width))
+    np.fmax.at(highest.reshape(-1), cells.slot, gains)
+    highest[np.diff(np.maximum.accumulate(highest, axis=1), prepend=0) == 0] = -1
+    best = np.flatnonzero(gains == highest.take(cells.slot))
+    best = best[np.diff(cells.slot[best], prepend=-1) > 0]
+
+    nodes, turns = np.divmod(cells.slot[best], orders.width)
+    features = orders.features[orders.of(level.key[nodes]), turns]
     below = np.where(opens[best + 1], 0, cells.bin.take(best + 1, mode="clip"))
-    threshold = (cells.bin[best].astype(np.int64) + below - 1) >> 1
-    sums = right_weight[best], right_total[best]
-    return Cuts(cells.node[best], cells.turn[best], threshold, *sums)
+    thresholds = (cells.bin[best].astype(np.int64) + below - 1) >> 1
+    return Cuts(nodes, features, thresholds, right_weight[best], right_total[best]), turns
+
+
+def _descend(rows: SparseRows, entries: Entries, cuts: Cuts, nodes: int) -> Entries:
+    """Each entry once for every cut of its node, in the child that the cut sends it to."""
+    per_node = np.bincount(cuts.node, minlength=nodes)
+    copies = per_node.take(entries.node)
+    entry = np.repeat(np.arange(len(copies)), copies)
+    cut = (per_node.cumsum().take(entries.node) - copies.cumsum()).take(entry)
+    cut += np.arange(len(entry))
+    row = entries.row.take(entry)
+    values = rows.points.take(row * rows.points.shape[1] + cuts.feature.take(cut))
+    return Entries(row, 2 * cut + (values > cuts.threshold.take(cut)), entries.weight.take(entry))

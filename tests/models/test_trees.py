@@ -90,7 +90,8 @@ def test_each_forest_split_is_the_best_of_its_own_draws_and_features(rng, classe
     columns = {"key": np.arange(150), "copies": np.ones(150, int), "outcome": outcome}
     sparse = SparseRows.of(pa.table({"features": points.tolist()} | columns))
     keys, orders = scrambled(np.arange(3)), FeatureOrders(np.ones(7, bool), seed=1)
-    trees, draws = finish(sparse, keys, keys, orders, mtry=3, min_n=6), sparse.drawn(keys)
+    _, trees, _ = finish(sparse, keys, keys, orders, np.array([1, 3, 7]), np.array([9, 6, 2]))
+    draws = sparse.drawn(keys)
 
     def squares(rows):
         return outcome[rows].var() * len(rows) if len(rows) else 0

@@ -28,6 +28,8 @@ from tests.llm.corpus import (
     words_of,
 )
 
+SMALL_SETS = st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1)
+
 
 def shingles(text: str | None) -> set[tuple]:
     words = [word.encode().lower() for word in words_of(text)]
@@ -113,14 +115,14 @@ def test_stopping_early_gives_the_signature_of_all_bids():
 
 
 def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
-    rows = [range(100 * pair + low, 100 * pair + low + 30) for pair in range(600) for low in (0, 10)]
+    rows = [range(base + n, base + n + 30) for base in range(0, 60_000, 100) for n in (0, 10)]
     found = signatures(Ragged.of_rows(rows, np.uint64), 128)
     estimates = (found[::2] == found[1::2]).mean(axis=1)
     assert abs(estimates.mean() - 0.5) < 0.005
     assert estimates.var() < 0.7 * 0.5 * 0.5 / 128
 
 
-@given(st.lists(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1), min_size=1, max_size=4))
+@given(st.lists(SMALL_SETS, min_size=1, max_size=4))
 @settings(deadline=None)
 def test_links_in_a_task_imply_those_of_all_pairs_of_a_group(groups):
     sets = [own for group in groups for own in group]

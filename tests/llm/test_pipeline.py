@@ -1,7 +1,9 @@
 """The pipeline on planted cases, and the queries' digests against plain Python and SQL."""
 
 import hashlib
+import re
 import zlib
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -98,3 +100,9 @@ def test_the_checksums_of_stored_and_packed_ids(spark, small):
         start += len(ids)
     assert rows_of(queries.stored_token_ids(spark, small)) == whole
     assert rows_of(queries.packed_pieces(spark, small), "doc_id", "start", "ids_crc32") == pieces
+
+
+def test_the_example_of_the_guide_runs_as_written(spark, small, capsys):
+    guide = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], {"spark": spark, "folder": small})
+    assert "sequence_id" in capsys.readouterr().out

@@ -23,7 +23,7 @@ def counts_of(text: str | None) -> list[int]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)]
 

@@ -135,7 +135,8 @@ def test_an_index_finds_exactly_the_maximal_repeats(index, texts):
         fenced = [("start", number), *text, ("end", number)]
         for start in range(len(text)):
             for end in range(start + 4, len(text) + 1):
-                places[tuple(text[start:end])].append((base + start, fenced[start], fenced[end + 1]))
+                beside = fenced[start], fenced[end + 1]
+                places[tuple(text[start:end])].append((base + start, *beside))
     expected = [
         (len(repeat), [place for place, _, _ in found])
         for repeat, found in places.items()

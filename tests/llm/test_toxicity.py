@@ -32,7 +32,7 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 2, random).items()}
+    weights = {n: random.normal(size=w.shape) for n, w in initial_weights(3, 2, random).items()}
     inputs, slopes = random.normal(size=(5, 3, 4)), random.normal(size=4)
     of_weights, of_inputs = Pass(weights, inputs, for_training=True).gradients(slopes)
     for values, found in [(inputs, of_inputs), *((weights[n], of_weights[n]) for n in weights)]:

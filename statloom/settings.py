@@ -22,7 +22,7 @@ BROADCAST_BYTES = Setting("spark.statloom.broadcastBytes", 32 * 2**20)
 # The most rows of one key that a join or window task takes before the key is split.
 TASK_ROWS = Setting("spark.statloom.taskRows", 2**16)
 
-# The most training rows that a forest or neighbour task holds in memory.
+# The most training rows that a subtree or neighbour task holds in memory.
 CELL_ROWS = Setting("spark.statloom.cellRows", 2**16)
 
 # The most levels of one column that may become columns or model terms.

@@ -1,6 +1,6 @@
 """Running NumPy over bounded batches of rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +50,20 @@ def map_groups(
     work: Callable[[pa.RecordBatch], Iterable[Columns]],
     schema: str,
     size: int = 2 * SLICE_BYTES,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle by a whole-number key and call ``work`` on about ``size`` bytes of whole groups.
 
     Unlike `applyInArrow`, one call gets many small groups, sorted by key. The caller sees to it
-    that no single group is unbounded.
+    that no single group is unbounded. If the output depends on which groups share a call,
+    ``then_by`` must order each group fully, so that a repeated task makes the same calls.
     """
 
     def task(batches: Batches) -> Iterator[Columns]:
         for slab in _whole_groups(batches, key, size):
             yield from work(slab)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), task, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, *then_by), task, schema)
 
 
 def _whole_groups(batches: Batches, key: str, size: int) -> Batches:

@@ -17,7 +17,7 @@ _SLAB_BYTES = 2**23
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges with ``node > root``: every linked ``node`` but the least, with that ``root``.
 
-    In each round tasks contract bounded slabs of edges to stars, and then every edge jumps to its
+    In each pass tasks contract bounded slabs of edges to stars, and then every edge jumps to its
     root's own root. Edges are grouped by their larger end, so the centre of a star is no hot key.
     """
     while True:

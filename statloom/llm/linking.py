@@ -66,7 +66,7 @@ class Linker:
             yield star_edges(nodes, nodes[partners])
 
         loaded = self.fetch(seats.select("task", "node")).select("task", "node", "payload")
-        return map_groups(loaded, "task", link, EDGE)
+        return map_groups(loaded, "task", link, EDGE, then_by=["node"])
 
     def _hopeful(self, members: DataFrame) -> DataFrame:
         """The members that share enough elements with the rest of their group to have any link."""

@@ -19,7 +19,7 @@ _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     model: NgramModel | None = None,
     min_words: int = 50,

@@ -8,7 +8,7 @@ from statloom.llm.batches import stored
 from statloom.llm.near_duplicates import group_near_duplicates
 from statloom.llm.packing import pack_documents
 from statloom.llm.piece_coding import encode_pieces
-from statloom.llm.quality import judge_quality
+from statloom.llm.quality import assess_quality
 from statloom.llm.suffix_array import remove_repeated_bytes
 from statloom.llm.suffix_tree import remove_repeated_passages
 from statloom.llm.token_store import write_token_store
@@ -65,9 +65,9 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it is kept, and its perplexity with its language's band."""
-    judged = judge_quality(_texts(spark, folder, "lang")).drop("text", "lang")
+    assessed = assess_quality(_texts(spark, folder, "lang")).drop("text", "lang")
     band = ["log_perplexity", "band_low", "band_high"]
-    return judged.select(*judged.drop(*band).columns, *band)
+    return assessed.select(*assessed.drop(*band).columns, *band)
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

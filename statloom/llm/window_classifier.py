@@ -1,7 +1,7 @@
 """A text classifier that reads overlapping windows of words and goes by the most telling one.
 
 The network's input for a word is the word's own embedding next to the mean embedding of its
-character 4-grams, which lets it judge spellings that it has never seen. Labels belong to whole
+character 4-grams, which lets it rate spellings that it has never seen. Labels belong to whole
 texts, so training learns from the window of each text that currently scores highest.
 """
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statloom.llm.kneser_ney import HashArrays, NgramModel, language
-from statloom.llm.quality import COUNTS, judge_quality, text_counts
+from statloom.llm.quality import COUNTS, assess_quality, text_counts
 from statloom.llm.queries import quality_verdicts
 from statloom.llm.ragged import Ragged
 from statloom.llm.words import Words
@@ -95,7 +95,8 @@ def test_perplexities_equal_the_textbook_model_whether_broadcast_or_joined(table
 
 def test_odd_rows_get_counts_and_verdicts(table):
     schema, rows = with_clashing_columns(odd_rows())
-    found = judge_quality(table(f"{schema}, lang string", [(*row, None) for row in rows])).collect()
+    docs = table(f"{schema}, lang string", [(*row, None) for row in rows])
+    found = assess_quality(docs).collect()
     assert Counter(row[:2] for row in found) == Counter(odd_rows())
     for row in found:
         assert [row[name] for name in COUNTS] == counts_of(row.text)
@@ -104,7 +105,7 @@ def test_odd_rows_get_counts_and_verdicts(table):
 
 
 def test_an_empty_table_stays_empty(table):
-    assert judge_quality(table(f"{SCHEMA}, kept string", [])).where("kept").count() == 0
+    assert assess_quality(table(f"{SCHEMA}, kept string", [])).where("kept").count() == 0
 
 
 def test_good_documents_stay_and_the_bands_reject_junk(spark, medium):

@@ -122,13 +122,15 @@ def test_a_store_returns_every_document_in_order_and_by_key(table, rows, encoded
     assert Counter((row.doc_id, tuple(unpacked(row.ids))) for row in found) == Counter(encoded)
     known = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert [row.doc_id for row in found] == [*known, None, None]
-    assert [row.start for row in found] == np.cumsum([0] + [r.n_tokens for r in found[:-1]]).tolist()
+    ends = np.cumsum([row.n_tokens for row in found])
+    assert [row.start for row in found] == [0, *ends[:-1]]
 
     raw = b"".join(file.read_bytes() for file in sorted(Path(folder).glob("shard-*.bin")))
     assert np.frombuffer(raw, "<u2").tolist() == unpacked(b"".join(row.ids for row in found))
     assert all(store.get(row.doc_id, row["copy"]).tolist() == unpacked(row.ids) for row in found)
     assert all(store.get(absent) is None for absent in range(10**6, 10**6 + 200))
-    assert rows_of(store.fetch(table("doc_id int", [(9,), (10**6,), (3,)])), "doc_id") == [(3,), (9,)]
+    asked = table("doc_id int", [(9,), (10**6,), (3,)])
+    assert rows_of(store.fetch(asked), "doc_id") == [(3,), (9,)]
     with pytest.raises(FileExistsError):
         write_token_store(docs, folder, path)
 

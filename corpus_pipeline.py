@@ -11,7 +11,7 @@ from statloom.functions.expressions import column
 from statloom.llm.batches import stored
 from statloom.llm.near_duplicates import drop_near_duplicates
 from statloom.llm.packing import pack_documents
-from statloom.llm.quality import judge_quality
+from statloom.llm.quality import assess_quality
 from statloom.llm.queries import toxicity_model
 from statloom.llm.suffix_tree import remove_repeated_passages
 from statloom.llm.tokenizing import BYTE_BPE, tokenizer_file
@@ -22,8 +22,8 @@ from statloom.storage import spread
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those outside their language's perplexity band."""
-    judged = judge_quality(_with_others_aside(spread(docs), "doc_id", "text", "lang"))
-    return _restored(judged.where("kept"), docs.columns)
+    assessed = assess_quality(_with_others_aside(spread(docs), "doc_id", "text", "lang"))
+    return _restored(assessed.where("kept"), docs.columns)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,51 +7,21 @@ its subtree. Both follow the rule of `growth`, so where the line falls changes n
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
-from typing import NamedTuple
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statloom.models.arrays import matrix_of, members_of
 from statloom.models.base import Model
 from statloom.models.binning import Binned
 from statloom.models.cells import CELL, Work, apply_by_cell
-from statloom.models.growth import (
-    BUNDLE_ROWS,
-    MAX_ENTRIES,
-    FeatureOrders,
-    SparseRows,
-    Trees,
-    grow,
-    scrambled,
-)
-from statloom.models.level_splits import LevelSplitter, Roots
-from statloom.models.splits import SPLITS_SCHEMA, Splits
-from statloom.models.subtrees import finish
-from statloom.operators.resampling import RESAMPLE
+from statloom.models.forest_parts import BALLOT, SUBTREES, Part, forest_parts
 from statloom.recipes import Design
-from statloom.settings import CELL_ROWS
 from statloom.storage import materialize
 
-# Trees whose tops Spark grows together have about this many nodes there, which are broadcast.
-_TOP_NODES = 2**19
-
-# A task that grows whole trees takes about so many rows times trees, if there are enough trees.
-_SHARE_ENTRIES = 2**22
-
-# Values of mtry grow side by side as long as their number times the rows stays below this.
-_SHARED_ROWS = 2**18
-
-_SUBTREES = f"resample int, _cell long, _share int, {SPLITS_SCHEMA}, value array<long>, roots long"
-_BALLOT = "_candidate long, _trees long, _votes long"
-
 
 @dataclass(frozen=True)
 class RandomForest(Model):
@@ -76,9 +46,9 @@ class RandomForest(Model):
 
     def fit(self, train: Design) -> "FittedForest":
         binned, parts = Binned.learn(train), []
-        for part in _parts([self], binned):
+        for part in forest_parts([self], binned):
             rows = part.deal(binned.rows, training=True)
-            keys, schema = rows.select(*CELL).distinct(), StructType.fromDDL(_SUBTREES)
+            keys, schema = rows.select(*CELL).distinct(), StructType.fromDDL(SUBTREES)
             subtrees = apply_by_cell(rows, keys, part.grow_and_store, schema, part.shares)
             parts.append((part, materialize(subtrees)))
         return FittedForest(binned, parts)
@@ -97,7 +67,7 @@ class RandomForest(Model):
         binned = Binned.learn(train)
         voters = [
             (part, part.deal(binned.rows, training=True), part.grow_and_vote)
-            for part in _parts(list(candidates), binned)
+            for part in forest_parts(list(candidates), binned)
         ]
         return _poll(binned, voters, new, len(candidates))
 
@@ -107,229 +77,19 @@ class FittedForest:
     """The bins of the training rows, and the parts of the forest with their stored subtrees."""
 
     binned: Binned
-    parts: list[tuple["_WholeTrees", DataFrame]]
+    parts: list[tuple[Part, DataFrame]]
 
     def predict(self, design: Design) -> DataFrame:
         voters = [(part, subtrees, part.vote_stored) for part, subtrees in self.parts]
         return _poll(self.binned, voters, design, 1)
 
 
-class _Bundle(NamedTuple):
-    """Subtrees, their roots first. ``values`` has a row per node and a column per candidate."""
-
-    candidates: np.ndarray
-    splits: Splits
-    values: np.ndarray
-    roots: int
-
-    def votes(self, points: np.ndarray) -> np.ndarray:
-        parts = np.array_split(points, 1 + len(points) * self.roots // BUNDLE_ROWS)
-        leaves = (self.splits.leaves(part, self.roots) for part in parts)
-        return np.vstack([self.values[reached].sum(axis=0) for reached in leaves])
-
-
-@dataclass(frozen=True)
-class _WholeTrees:
-    """The trees of resamples whose roots already fit a task. Each task grows a share of them.
-
-    ``sizes`` and ``means`` give each such resample's number of rows and its mean outcome.
-    """
-
-    candidates: list[RandomForest]
-    present: np.ndarray
-    sizes: dict[int, int]
-    means: dict[int, int]
-    shares: int
-
-    def deal(self, rows: DataFrame, training: bool) -> DataFrame:
-        """The rows that concern these trees, each with the ``_cell`` of the tasks that need it."""
-        own = rows.where(F.col(RESAMPLE).isin(list(self.sizes)))
-        return own.withColumn("_cell", F.lit(0).cast("long"))
-
-    def grow_and_vote(self, known: pa.Table, chunk: pa.Table) -> pa.Table:
-        return self._ballots(self._grown(known), chunk)
-
-    def grow_and_store(self, known: pa.Table, key: pa.Table) -> pa.Table:
-        address = {name: key[name] for name in (*CELL, "_share")}
-        return pa.concat_tables(
-            pa.table(address | b.splits.to_row() | {"value": [b.values[:, 0]], "roots": [b.roots]})
-            for b in self._grown(known)
-        )
-
-    def vote_stored(self, stored: pa.Table, chunk: pa.Table) -> pa.Table:
-        def bundle(row: int) -> _Bundle:
-            values, roots = stored["value"][row].values.to_numpy(), stored["roots"][row].as_py()
-            return _Bundle(np.array([0]), Splits.from_row(stored, row), values[:, None], roots)
-
-        return self._ballots(map(bundle, range(len(stored))), chunk)
-
-    def settings(self, resample: int, mtry: int) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates that try so many features, and the draws that their splits need."""
-        width = int(self.present[resample].sum())
-        places = np.flatnonzero([c.tries(width) == mtry for c in self.candidates])
-        min_ns = np.array([self.candidates[place].min_n for place in places])
-        # A bootstrap may happen to draw more rows than there are, which must not allow a split.
-        return places, np.where(min_ns > self.sizes[resample], 2**62, min_ns)
-
-    def _grown(self, known: pa.Table) -> Iterator[_Bundle]:
-        if not len(known):
-            return
-        resample, cell, share = (known[name][0].as_py() for name in (*CELL, "_share"))
-        rows, settings_of = SparseRows.of(known), cache(partial(self.settings, resample))
-        orders = FeatureOrders(self.present[resample], self.candidates[0].seed)
-        for mtrys, tree_keys, node_keys in self._starts(resample, cell, share, len(known)):
-            settings, roots = [settings_of(mtry) for mtry in mtrys], len(node_keys)
-            least = np.array([min_ns.min() for _, min_ns in settings])
-            grown = finish(rows, tree_keys, node_keys, orders, mtrys, least)
-            for trees, (places, min_ns) in zip(grown, settings):
-                tops = self._top_values(trees, roots, resample, cell)
-                yield _Bundle(places, trees.splits, _node_values(trees, tops, min_ns), roots)
-
-    def _starts(self, resample: int, cell: int, share: int, rows: int) -> Iterator[tuple]:
-        """Per bundle of a task: its mtry values, and the keys of its trees and first nodes."""
-        first, every = self.candidates[0], _mtrys(self.candidates, self.present[resample])
-        keys = _tree_keys(first.seed, resample, np.arange(share, first.trees, self.shares))
-        for mtrys in np.array_split(every, math.ceil(len(every) / max(_SHARED_ROWS // rows, 1))):
-            bundles = min(len(keys), 1 + len(keys) * rows * math.isqrt(len(mtrys)) // BUNDLE_ROWS)
-            yield from ((mtrys, own, own) for own in np.array_split(keys, bundles))
-
-    def _top_values(self, trees: Trees, roots: int, resample: int, cell: int) -> np.ndarray:
-        return _means(trees, slice(roots), self.means[resample])[:, None]
-
-    def _without_subtree(self, resample: int, cell: int) -> list[_Bundle]:
-        return []
-
-    def _ballots(self, bundles: Iterator[_Bundle], chunk: pa.Table) -> pa.Table:
-        """Per row of the chunk and candidate: a number of trees and the sum of their votes."""
-        trees = np.zeros(len(self.candidates), np.int64)
-        votes = np.zeros((len(chunk), len(trees)), np.int64)
-
-        def count(bundle: _Bundle) -> None:
-            votes[:, bundle.candidates] += bundle.votes(matrix_of(chunk))
-            trees[bundle.candidates] += bundle.roots
-
-        if len(chunk):
-            chunk = chunk.combine_chunks()
-            for bundle in bundles:
-                count(bundle)
-            if not trees.any():
-                for bundle in self._without_subtree(*(chunk[name][0].as_py() for name in CELL)):
-                    count(bundle)
-        rows, places = np.nonzero(np.broadcast_to(trees, votes.shape))
-        ballots = chunk.drop_columns("features").take(rows).append_column("_candidate", [places])
-        ballots = ballots.append_column("_trees", [trees[places]])
-        return ballots.append_column("_votes", [votes[rows, places]])
-
-
-@dataclass(frozen=True)
-class _SplitTrees(_WholeTrees):
-    """Trees whose tops Spark has grown. A cell is a node at which a top ends."""
-
-    roots: Roots
-    tops: Broadcast
-    task_rows: int
-
-    def deal(self, rows: DataFrame, training: bool) -> DataFrame:
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for resample, members in members_of(batch[RESAMPLE].to_numpy()):
-                    yield from self._descend(batch.take(members), resample, training)
-
-        own = _WholeTrees.deal(self, rows, training)
-        return own.mapInArrow(descend, own.schema)
-
-    def _descend(
-        self, batch: pa.RecordBatch, resample: int, training: bool
-    ) -> Iterator[pa.RecordBatch]:
-        """A copy of each row per tree; for training, only where it is drawn and growth goes on."""
-        tops, points = Trees(*self.tops.value), matrix_of(batch)
-        sparse = SparseRows.of(batch) if training else None
-        for _, trees in self.roots.bundles(resample, len(batch)):
-            if training:
-                rows, places, _ = sparse.drawn(self.roots.key[trees])
-            else:
-                rows, places = np.indices((len(batch), len(trees))).reshape(2, -1)
-            nodes = tops.splits.walk(points, rows, trees[places])
-            needed = (tops.weight[nodes] <= self.task_rows) | (not training)
-            copies = batch.take(rows[needed]).drop_columns("_cell")
-            yield copies.append_column(batch.field("_cell"), pa.array(nodes[needed]))
-
-    def _starts(self, resample: int, cell: int, share: int, rows: int) -> Iterator[tuple]:
-        tops = Trees(*self.tops.value)
-        yield self.roots.mtry[tops.root[[cell]]], tops.key[tops.root[[cell]]], tops.key[[cell]]
-
-    def _top_values(self, trees: Trees, roots: int, resample: int, cell: int) -> np.ndarray:
-        return self._without_subtree(resample, cell)[0].values
-
-    def _without_subtree(self, resample: int, cell: int) -> list[_Bundle]:
-        """The cell as a leaf: for each candidate, the first node on its way that does not split."""
-        tops, above = Trees(*self.tops.value), cell
-        places, min_ns = self.settings(resample, self.roots.mtry[tops.root[cell]])
-        ends = np.full(len(places), cell)
-        while (above := tops.parent[above]) >= 0:
-            ends[tops.weight[above] < min_ns] = above
-        leaf = Splits(*(values[[cell]] for values in tops.splits))
-        return [_Bundle(places, leaf, _means(tops, ends, self.means[resample])[None], 1)]
-
-
-def _parts(candidates: list[RandomForest], binned: Binned) -> Iterator[_WholeTrees]:
-    """The trees of all small resamples, and then those of the large ones, a batch at a time."""
-    spark, first = binned.rows.sparkSession, candidates[0]
-    limit = min(CELL_ROWS.get(spark), MAX_ENTRIES)
-    mean = F.expr("sum(outcome * copies) div sum(copies)")
-    means = dict(binned.rows.groupBy(RESAMPLE).agg(mean).collect())
-    small = {r: scale.n for r, scale in enumerate(binned.scales) if 0 < scale.n <= limit}
-    large = {r: scale.n for r, scale in enumerate(binned.scales) if scale.n > limit}
-    if small:
-        bounded = math.ceil(first.trees * max(small.values()) / _SHARE_ENTRIES)
-        shares = min(first.trees, max(bounded, spark.sparkContext.defaultParallelism))
-        yield _WholeTrees(candidates, binned.present, small, means, shares)
-    if not large:
-        return
-    least = max(limit + 1, min(c.min_n for c in candidates))
-    step = max(1, _TOP_NODES * limit // (4 * max(large.values())))
-    forests = [(r, mtry) for r in large for mtry in _mtrys(candidates, binned.present[r])]
-    resamples, mtrys = np.repeat(forests, first.trees, axis=0).T
-    keys = _tree_keys(first.seed, resamples, np.arange(len(resamples)) % first.trees)
-    for start in range(0, len(keys), step):
-        roots = Roots(*(values[start : start + step] for values in (resamples, mtrys, keys)))
-        splitter = LevelSplitter(binned, roots, first.seed)
-        tops = grow(splitter.unsplit(), lambda t, at: t.weight[at] >= least, splitter.best_cuts)
-        shared = spark.sparkContext.broadcast(tuple(tops))
-        yield _SplitTrees(candidates, binned.present, large, means, 1, roots, shared, limit)
-
-
-def _mtrys(candidates: list[RandomForest], present: np.ndarray) -> np.ndarray:
-    return np.unique([candidate.tries(int(present.sum())) for candidate in candidates])
-
-
-def _tree_keys(seed: int, resample: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
-    return scrambled(resample << 32 | numbers) ^ scrambled(np.array([seed % 2**64], np.uint64))
-
-
-def _means(trees: Trees, nodes: np.ndarray | slice, if_empty: int) -> np.ndarray:
-    """Only a root can be empty, if its tree happened to draw none of very few rows."""
-    weight = trees.weight[nodes]
-    return np.where(weight > 0, trees.total[nodes] // np.maximum(weight, 1), if_empty)
-
-
-def _node_values(trees: Trees, tops: np.ndarray, min_ns: np.ndarray) -> np.ndarray:
-    """Per node and min_n: its mean, or that of the ancestor which had too few draws to split."""
-    values = np.repeat(_means(trees, slice(None), 0)[:, None], len(min_ns), axis=1)
-    nodes, values[: len(tops)] = np.arange(len(tops)), tops
-    while len(min_ns) > 1 and len(nodes := nodes[trees.feature[nodes] >= 0]):
-        parents, nodes = np.tile(nodes, 2), np.r_[trees.left[nodes], trees.left[nodes] + 1]
-        is_cut = trees.weight[parents, None] < min_ns
-        values[nodes] = np.where(is_cut, values[parents], values[nodes])
-    return values
-
-
 def _poll(
-    binned: Binned, voters: list[tuple[_WholeTrees, DataFrame, Work]], new: Design, candidates: int
+    binned: Binned, voters: list[tuple[Part, DataFrame, Work]], new: Design, candidates: int
 ) -> DataFrame:
     """Send each row to its cells in all parts, and average the votes for each candidate."""
     carried = new.carried
-    schema = StructType([*new.rows.select(*carried).schema, *StructType.fromDDL(_BALLOT)])
+    schema = StructType([*new.rows.select(*carried).schema, *StructType.fromDDL(BALLOT)])
     rows = materialize(binned.encode(new.rows.where("complete").drop("complete")))
     ballots = (
         apply_by_cell(known, part.deal(rows, training=False), work, schema, part.shares)

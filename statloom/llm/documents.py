@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statloom.operators.joins import join
-
 
 def text_bytes(docs: DataFrame) -> int:
     """The UTF-8 size of all texts, with one byte for the end of each."""
@@ -46,8 +44,8 @@ def unwrapped(rows: DataFrame, results: Iterable[str]) -> DataFrame:
 
 def annotated(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Give `wrapped` rows the stored results that have their ``doc_id`` and ``doc_key``."""
-    keys = ["doc_id", "doc_key"]
-    return unwrapped(join(rows, results, keys, unique=True), results.drop(*keys).columns)
+    same = [rows.doc_id.eqNullSafe(results.doc_id), rows.doc_key == results.doc_key]
+    return unwrapped(rows.join(results, same), results.drop("doc_id", "doc_key").columns)
 
 
 def with_row(rows: DataFrame, results: str) -> StructType:

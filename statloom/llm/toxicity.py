@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from statloom.llm.batches import SLICE_BYTES, slices, stored
 from statloom.llm.documents import doc_id, doc_key, whole_text
 from statloom.llm.window_classifier import WindowClassifier
-from statloom.operators.ordering import top_rows
 
 
 def is_held_out() -> Column:
@@ -33,11 +32,14 @@ def train_toxicity_model(
     marked = labels.select(doc_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     sized = docs.select(doc_id(), doc_key(), F.octet_length(whole_text()).alias("size"))
-    usable = sized.where(F.col("size") <= max_bytes // 2).distinct().join(marked, "doc_id")
+    usable = stored(sized.where(F.col("size") <= max_bytes // 2).distinct().join(marked, "doc_id"))
     lot = [F.xxhash64(F.lit(seed), "doc_key"), "doc_id"]
-    drawn = top_rows(usable, max_rows // 2, lot, ["label"])
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("place"))
-    sample = stored(drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes // 2))
+    clean, toxic = (usable.where(f"label = {n}").orderBy(*lot).limit(max_rows // 2) for n in (0, 1))
+    in_turn = Window.partitionBy("label").orderBy(*lot)
+    drawn = clean.union(toxic).withColumns(
+        {"place": F.row_number().over(in_turn), "so_far": F.sum("size").over(in_turn)}
+    )
+    sample = stored(drawn.where(F.col("so_far") <= max_bytes // 2))
 
     texts = docs.select(doc_id(), doc_key(), whole_text())
     examples = texts.join(F.broadcast(sample), ["doc_id", "doc_key"])

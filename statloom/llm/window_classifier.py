@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from statloom.llm.hashing import GOLDEN, eight_bytes_at
 from statloom.llm.ragged import Ragged, changes, ranges
@@ -63,9 +64,9 @@ class Spelling:
         counts = np.where(lengths > 0, np.maximum(-((OVERLAP - lengths) // stride), 1), 0)
         texts = np.repeat(np.arange(len(counts)), counts)
         starts = self.tokens.starts[texts] + stride * ranges(np.zeros_like(counts), counts)
-        places = starts + np.arange(WINDOW)[:, None]
-        places[places >= self.tokens.offsets[texts + 1]] = -1
-        return np.append(self.tokens.values, np.int32(-1))[places], texts
+        windows = sliding_window_view(np.pad(self.tokens.values, (0, WINDOW)), WINDOW)[starts]
+        windows[np.arange(WINDOW) >= (self.tokens.offsets[texts + 1] - starts)[:, None]] = -1
+        return windows.T, texts
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,8 @@ class WindowClassifier:
         cls, spelling: Spelling, labels: np.ndarray, random: np.random.Generator
     ) -> "WindowClassifier":
         """Embeddings start small, but for one row that holds the `_evidence` for label 1."""
-        word_texts = np.zeros((2, len(spelling.hashes)), np.int64)
-        gram_texts = np.zeros((2, 2**_GRAM_BITS), np.int64)
+        word_texts = np.zeros((2, len(spelling.hashes)), np.int32)
+        gram_texts = np.zeros((2, 2**_GRAM_BITS), np.int32)
         for label, tokens in zip(labels.astype(int), spelling.tokens.rows()):
             # An index that is listed several times is raised only once.
             word_texts[label, tokens] += 1
@@ -133,7 +134,8 @@ class WindowClassifier:
         grams = np.zeros((_EMBEDDING, 2**_GRAM_BITS), np.float32)
         share = (labels.sum() + 1) / (len(labels) + 2)
         words[0, :-1] = _evidence(word_texts[:, known], share)
-        grams[0] = _evidence(gram_texts, share)
+        seen = np.flatnonzero(gram_texts[1])
+        grams[0, seen] = _evidence(gram_texts[:, seen], share)
         network = initial_weights(2 * _EMBEDDING, _HIDDEN, random)
         return cls(spelling.hashes[known], words, grams, network)
 
@@ -146,8 +148,8 @@ class WindowClassifier:
         """A column of features per word, and a last one of zeros for padding."""
         inputs = np.zeros((2 * _EMBEDDING, len(columns) + 1), np.float32)
         inputs[:_EMBEDDING, :-1] = self.words.take(columns, axis=1)
-        sums = np.add.reduceat(self.grams.take(grams.values, axis=1), grams.starts, axis=1)
-        inputs[_EMBEDDING:, :-1] = sums / grams.lengths
+        for feature, embedded in zip(inputs[_EMBEDDING:, :-1], self.grams):
+            feature[:] = np.add.reduceat(embedded[grams.values], grams.starts) / grams.lengths
         return inputs
 
     def _logits(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:

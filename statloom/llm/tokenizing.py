@@ -2,9 +2,12 @@
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
+from operator import attrgetter
 from pathlib import Path
 from typing import TypeVar
 
@@ -30,6 +33,15 @@ _SEQUENCES_PER_CALL = 64
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _ENDS_WORD = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
 
+# Latin letters, after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# A byte-level vocabulary shows printable bytes as themselves, and the others from U+0100 on.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_STAND_INS = 255 + np.cumsum(~_IS_PRINTABLE)
+_BYTE_CHARACTERS = np.where(_IS_PRINTABLE, np.arange(256), _STAND_INS).astype("<u4")
+_ID = attrgetter("id")
+
 
 def tokenizer_file(name: str) -> str:
     """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -130,8 +142,8 @@ class DocumentEncoder:
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
-        self._cache = per_worker(spark, _word_cache, definition, task_threads(spark))
         self._by_word, self._end_id = _splits_like_byte_level(json.loads(definition)), end_id
+        self._cache = per_worker(spark, _word_cache, definition, task_threads(spark), self._by_word)
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text of a column."""
@@ -148,8 +160,21 @@ def widened(ids: Ragged) -> pa.Array:
     return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
 
 
-def _word_cache(definition: str, threads: int) -> WordCache:
-    return WordCache(partial(encode_separately, load_tokenizer(definition, threads)))
+def _word_cache(definition: str, threads: int, is_byte_level: bool) -> WordCache:
+    encode = _encode_byte_level if is_byte_level else encode_separately
+    return WordCache(partial(encode, load_tokenizer(definition, threads)))
+
+
+def _encode_byte_level(tokenizer: Tokenizer, words: list[str]) -> Ragged:
+    """A word that the split pattern would leave whole goes straight to the tokenizer's model."""
+    is_plain = [_PLAIN_WORD.fullmatch(word) is not None for word in words]
+    joined = "\0".join(compress(words, is_plain)).encode()
+    shown = _BYTE_CHARACTERS[np.frombuffer(joined, np.uint8)].tobytes().decode("utf-32-le")
+    tokens = map(tokenizer.model.tokenize, shown.split(chr(_BYTE_CHARACTERS[0])) if shown else ())
+    plain = Ragged.of_rows([array("I", map(_ID, own)) for own in tokens], np.uint32)
+    others = encode_separately(tokenizer, [w for w, whole in zip(words, is_plain) if not whole])
+    plain_first = np.argsort(~np.array(is_plain, bool), kind="stable")
+    return Ragged.stacked([plain, others]).take(np.argsort(plain_first))
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:

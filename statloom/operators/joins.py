@@ -35,12 +35,16 @@ def join(
     how: str = "inner",
     nulls_match: bool = True,
     unique: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Join a stored table on equal keys, by default on all shared names.
 
     A null key matches a null key unless ``nulls_match`` is false, and repeated keys multiply rows.
-    ``left`` may be a stream. ``right`` is read once more to measure it; see `attach` for a right
-    side that is costly to compute. ``unique`` promises that its keys hardly repeat.
+    ``right`` is read once more to measure it; see `attach` for a right side that is costly to
+    compute. ``unique`` promises that its keys hardly repeat.
+
+    ``left`` may be a stream. A stream cannot be measured, so its hot keys are taken from
+    ``history``, the stored table of all its rows so far.
     """
     keys = [name for name in left.columns if name in right.columns] if on is None else list(on)
     if not keys:
@@ -48,7 +52,8 @@ def join(
     if not nulls_match:
         right = right.where(reduce(Column.__and__, (column(key).isNotNull() for key in keys)))
     if unique or how not in ("inner", "left") or left.isStreaming:
-        return _join_by_size(left, right, right.agg(_byte_count(right)).first()[0] or 0, keys, how)
+        size = right.agg(_byte_count(right)).first()[0] or 0
+        return _join_by_size(left, right, size, keys, how, history=history)
     by_key = right.groupBy(*keys).agg(_byte_count(right).alias("_size"), F.count("*").alias("_n"))
     size, fan_out = by_key.agg(F.sum("_size"), F.max("_n")).first()
     return _join_by_size(left, right, size or 0, keys, how, (fan_out or 0) > _MILD_FAN_OUT)
@@ -98,13 +103,20 @@ def _byte_count(df: DataFrame) -> Column:
 
 
 def _join_by_size(
-    left: DataFrame, right: DataFrame, size: int, keys: list[str], how: str, fans_out: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    size: int,
+    keys: list[str],
+    how: str,
+    fans_out: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     if how not in _KINDS:
         raise ValueError(f"the kind of join must be one of {_KINDS}")
     is_small = size <= BROADCAST_BYTES.get(left.sparkSession)
-    if not left.isStreaming and (fans_out or not is_small):
-        loads = _pair_counts(left, right, keys) if fans_out else _sampled_counts(left, keys)
+    known = history if left.isStreaming else left
+    if known is not None and (fans_out or not is_small):
+        loads = _pair_counts(known, right, keys) if fans_out else _sampled_counts(known, keys)
         hot, hot_count = materialize_measured(_hot_keys(loads), F.count("*"))
         if hot_count and is_small:
             left = _with_hot_rows_scattered(left, hot, keys)

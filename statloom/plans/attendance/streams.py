@@ -23,7 +23,8 @@ def follow_attendance(spark: SparkSession, folder: str, output: str) -> DataStre
     job = AttendanceJob.from_folder(spark, folder)
     path = f"{output}/model"
     model = frozen_linear_model(spark, path, lambda: _STRICT_LINEAR.fit(job.model_rows))
-    weeks = with_standings(read_arrivals(spark, folder, "attendance"), job.tables["standings"])
+    arrivals = read_arrivals(spark, folder, "attendance")
+    weeks = with_standings(arrivals, job.tables["standings"], history=job.tables["attendance"])
     return append_writer(model.predict(weeks).select(*IDS, "pred"), output)
 
 

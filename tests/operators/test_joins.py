@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import attach, bind_columns, flag_members, join
 from statloom.operators.patterns import lookup_by_pattern
+from statloom.streaming.arrivals import append_writer, catch_up
 from tests.helpers import plan_of, rows_of, session_settings
 
 LEFT = [(["hot", None, f"k{n % 20}"][n % 3], n) for n in range(300)]
@@ -43,6 +44,18 @@ def test_a_hot_key_is_spread_over_several_tasks(table, as_if_large):
     assert len({task for key, task in placed if key == "hot"}) > 2
 
 
+def test_a_hot_key_of_a_stream_is_spread_by_its_history(spark, table, as_if_large, tmp_path):
+    history = table("key string, n int", LEFT)
+    history.write.parquet(f"{tmp_path}/arrivals")
+    stream = spark.readStream.schema(history.schema).parquet(f"{tmp_path}/arrivals")
+    joined = join(stream, table("key string, v string", RIGHT), how="left", history=history)
+    catch_up(append_writer(joined.withColumn("task", F.spark_partition_id()), str(tmp_path)))
+    placed = spark.read.parquet(f"{tmp_path}/rows").collect()
+    pairs = [(k, n, v) for k, n in LEFT for v in [v for key, v in RIGHT if key == k] or [None]]
+    assert Counter(row[:3] for row in placed) == Counter(pairs)
+    assert len({row.task for row in placed if row.key == "hot"}) > 2
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
 def test_a_key_that_is_hot_only_by_its_pairs_is_spread_too(spark, table, broadcast_bytes):
     left = [(key, n) for key in ("hot", None) for n in range(60)] + [("lone", 0), ("plain", 0)]

@@ -7,7 +7,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from statloom.llm.piece_coding import decode_pieces, encode_pieces
 from statloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
@@ -72,6 +72,23 @@ def test_unigram_ids_equal_the_originals(table, unigram):
         assert (row.ids, row.matches_sentencepiece) == (original.encode(row.text), True)
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_normalizes_as_in_the_original(table, tmp_path, rule):
+    normalizer = SentencePieceNormalizer(
+        rule_name=rule,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    path = tmp_path / "mapped.model"
+    path.write_bytes(unigram_model() + normalizer.serialized_model_proto())
+    mapped = ["ＴＩＬＥ ﬁle ①", "a\u00a0\u00a0line\u3000", "e\u0301 ½ ㍿", "\u200bTea\r\nLate"]
+    rows = awkward_rows() + list(enumerate(mapped))
+    original = SentencePieceProcessor(model_file=str(path))
+    for row in encode_pieces(table(DOCUMENTS, rows), str(path)).collect():
+        assert (row.ids, row.matches_sentencepiece) == (original.encode(row.text), True), row.text
+
+
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 def test_any_ids_decode_as_in_the_original(table, request, kind):
     path, draw = request.getfixturevalue(kind), random.Random(2)

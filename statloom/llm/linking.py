@@ -2,8 +2,9 @@
 
 A task gets whole groups and returns only a spanning forest of their links. A group too large for a
 task is dealt into blocks twice, which joins up nearly all of a true cluster in linear work. The
-members left outside the group's largest cluster are then compared with the others tile by tile, so
-no link is lost.
+members left outside the group's largest cluster are compared with that cluster, which takes in the
+copies that resemble only their original. Just those that remain are compared with the others tile
+by tile, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -53,8 +54,13 @@ class Linker:
         outside, inside = _split_off_largest(sized.where(F.col("blocks") > 1).drop("blocks"), found)
         if outside.isEmpty():
             return found
-        tiles = self._tiles_among(self._hopeful(outside))
-        tiles = tiles.union(self._tiles_between(outside, inside))
+        found = connected_components(found.union(self._links(self._tiles_between(outside, inside))))
+
+        remaining, taken_in = _split_off_largest(outside, found)
+        if remaining.isEmpty():
+            return found
+        tiles = self._tiles_among(self._hopeful(remaining))
+        tiles = tiles.union(self._tiles_between(remaining, taken_in))
         return connected_components(found.union(self._links(tiles)))
 
     def _links(self, seats: DataFrame) -> DataFrame:

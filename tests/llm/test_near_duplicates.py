@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from statloom.llm.components import connected_components, union_find
 from statloom.llm.hashing import mix
-from statloom.llm.linking import link_similar
+from statloom.llm.linking import Linker, link_similar
 from statloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from statloom.llm.ragged import Ragged
 from statloom.llm.superminhash import signatures
@@ -82,6 +82,16 @@ def test_groups_that_overfill_a_task_lose_no_link(table, as_if_large):
     assert_grouped_like_all_pairs(found, similar_rows())
 
 
+def test_copies_that_resemble_only_their_original_need_no_tiles_among_them(table, monkeypatch):
+    words = [f"w{n}" for n in range(100)]
+    copies = [[*words[:place], "changed", *words[place + 1 :]] for place in range(5, 95, 3)]
+    rows = list(enumerate(map(" ".join, [*copies, words])))
+    assert least_linked([shingles(text) for _, text in rows[:-1]], 85) == list(range(len(copies)))
+    monkeypatch.delattr(Linker, "_tiles_among")
+    found = group_near_duplicates(table(DOCUMENTS, rows), 0.85, block_size=900).collect()
+    assert [row.component_id for row in found] == [0] * len(rows)
+
+
 def test_one_row_of_each_group_stays(table):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (8, other), (8, other), (9, None)]

@@ -1,7 +1,8 @@
 """Header CSV files as statistical tools write them: doubled quotes, and ``NA`` for missing.
 
 Spark can split a large file over many tasks only if no quoted field holds a line break. By default
-a quick scan, which is itself split, finds that out. ``multiline`` states it and saves the scan.
+a quick scan, which is itself split, finds that out for each file. ``multiline`` states it for all
+files and saves the scan.
 """
 
 from dataclasses import dataclass
@@ -134,14 +135,32 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def _read_cells(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
-    if multiline is None:
-        # Quotes come in pairs, so a line with an odd number of them ends or starts inside a field.
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        multiline = spark.read.text(path).where(quotes % 2 == 1).count() > 0
-    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    def scan(whole_files: bool) -> DataFrame:
+        return spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
+
+    if multiline is None and (unsplittable := _files_with_quoted_breaks(spark, path)):
+        # Spark applies a filter on the path to its list of files, so each file is read only once.
+        whole, split = scan(True), scan(False)
+        raw = whole.where(_file(whole).isin(unsplittable))
+        if len(unsplittable) < len(whole.inputFiles()):
+            raw = raw.unionByName(split.where(~_file(split).isin(unsplittable)))
+    else:
+        raw = scan(bool(multiline))
     return raw.select(*(F.nullif(column(name), F.lit("")).alias(name) for name in raw.columns))
 
 
+def _files_with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """Quotes come in pairs, so a line with an odd number of them ends or starts inside a field."""
+    lines = spark.read.text(path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = lines.where(quotes % 2 == 1).select(_file(lines)).distinct()
+    return [file for (file,) in files.collect()]
+
+
+def _file(scanned: DataFrame) -> Column:
+    return scanned.metadataColumn("_metadata")["file_path"]
+
+
 def _parsed(cell: Column, data_type: DataType) -> Column:
     return (whole_number(cell) if isinstance(data_type, IntegralType) else cell).try_cast(data_type)
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -67,6 +68,19 @@ def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path
             assert rows_of(read) == [*enumerate(['a "b", c'] * 500 + [last])]
 
 
+def test_one_file_with_line_breaks_does_not_keep_the_others_from_being_split(spark, tmp_path):
+    texts = {"plain": "a, b", "with breaks 100%": "a\nb"}
+    for name, text in texts.items():
+        records = "".join(f'{n},"{text}"\n' for n in range(500))
+        (tmp_path / f"{name}.csv").write_text(f"n,text\n{records}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_csv(spark, str(tmp_path), "n int, text string")
+        rows = rows_of(read.selectExpr("n", "text", "spark_partition_id()"))
+    assert [row[:2] for row in rows] == sorted(product(range(500), texts.values()))
+    plain, with_breaks = ({task for _, own, task in rows if own == text} for text in texts.values())
+    assert len(plain) > len(with_breaks) == 1
+
+
 def test_inference_looks_at_every_record(spark, tmp_path):
     lines = ["a.b,late,day,bad_day,none"] + ["1,1,2020-01-31,2020-01-31,NA"] * 3000
     (tmp_path / "a.csv").write_text("\n".join([*lines, "-1.5E3,1d,,2021-02-29,", "NaN,1,NA,NA,NA"]))

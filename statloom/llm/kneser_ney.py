@@ -41,6 +41,11 @@ def language() -> Column:
     return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
+def text_digest() -> Column:
+    """Equal for exact copies of a ``text``, and for a null text and an empty one."""
+    return F.md5(whole_text()).alias("digest")
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """``shards`` has a row per range of hashes, with its sorted ``keys`` and their ``values``."""
@@ -49,11 +54,14 @@ class NgramModel:
     shards: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4) -> "NgramModel":
-        """Estimate a model per ``lang`` from every byte of every ``text``."""
+    def fit(cls, docs: DataFrame, order: int = 4, distinct: bool = False) -> "NgramModel":
+        """Estimate a model per ``lang`` from every byte of every ``text``.
+
+        With ``distinct``, a text counts once in its language however many rows hold it.
+        """
         if not 2 <= order <= 7:
             raise ValueError("the order must be 2 to 7")
-        counts = stored(_with_lower_orders(stored(_count(docs, order)), order))
+        counts = stored(_with_lower_orders(stored(_count(docs, order, distinct)), order))
         bits = max(1, math.ceil(math.log2(1 + 2 * counts.count() / _SHARD_ENTRIES)))
         entries = _entries(counts).withColumn("shard", F.shiftright("key", 64 - bits))
         schema = "shard long, size long, keys binary, values binary"
@@ -83,7 +91,7 @@ class NgramModel:
 
     def _scored_by_joins(self, docs: DataFrame) -> DataFrame:
         order = self.order
-        text_id = F.struct(language(), F.md5(whole_text()).alias("digest")).alias("text_id")
+        text_id = F.struct(language(), text_digest()).alias("text_id")
 
         def unpack(batches: Batches) -> Iterator[Columns]:
             for batch in slices(batches, "keys"):
@@ -161,17 +169,34 @@ def _grams(texts: Ragged, order: int) -> Ragged:
     return Ragged.of_lengths(narrow[is_whole], texts.lengths + 1)
 
 
-def _count(docs: DataFrame, order: int) -> DataFrame:
+def _count(docs: DataFrame, order: int, distinct: bool) -> DataFrame:
+    """Dividing counts by the number of copies is exact, and unlike dropping them moves no text."""
+
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, size=3 * SLICE_BYTES):
             for own_language, rows in members_of(batch["language"].to_numpy()):
-                texts = Ragged.of_bytes(batch["text"].take(rows))
-                grams, counts = np.unique(_grams(texts, order).values, return_counts=True)
-                yield {"language": np.full(len(grams), own_language), "gram": grams, "n": counts}
+                for copies, places in members_of(batch["copies"].to_numpy()[rows]):
+                    texts = Ragged.of_bytes(batch["text"].take(rows[places]))
+                    grams, counts = np.unique(_grams(texts, order).values, return_counts=True)
+                    yield {
+                        "language": np.full(len(grams), own_language),
+                        "copies": np.full(len(grams), copies),
+                        "gram": grams,
+                        "n": counts,
+                    }
 
     texts = docs.select(language(), whole_text())
-    parts = map_batches(texts, count, "language long, gram long, n long")
-    return parts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    texts = _with_copies(texts) if distinct else texts.withColumn("copies", F.lit(1))
+    parts = map_batches(texts, count, "language long, copies long, gram long, n long")
+    once = parts.groupBy("language", "gram", "copies").agg(F.expr("sum(n) div copies").alias("n"))
+    return once.groupBy("language", "gram").agg(F.sum("n").alias("n"))
+
+
+def _with_copies(texts: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` that each text has in its language, itself included."""
+    texts, keys = texts.select("*", text_digest()), ["language", "digest"]
+    repeated = texts.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+    return attach(texts, repeated, keys).fillna({"copies": 1}).drop("digest")
 
 
 def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:

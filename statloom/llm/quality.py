@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statloom.llm.batches import Columns, slices, stored
 from statloom.llm.documents import annotated, doc_id, doc_key, whole_text, wrapped
 from statloom.llm.hashing import hash_windows, mix
-from statloom.llm.kneser_ney import NgramModel, language
+from statloom.llm.kneser_ney import NgramModel, language, text_digest
 from statloom.llm.ragged import Ragged
 from statloom.llm.words import Words, is_lexical, is_space
 from statloom.operators.joins import attach
@@ -40,20 +40,24 @@ def assess_quality(
     least ``min_margin`` of their median to either side. The model is by default fitted on ``docs``.
 
     Null and empty texts have zero counts and fail the base rules. A null ``lang`` is a language of
-    its own. Repeated rows all count, and get the same verdict. An empty table stays empty.
+    its own. Exact copies of a text count once in their language's band and in the default model,
+    so their number changes no verdict. Every row is returned. An empty table stays empty.
     """
-    model = model or NgramModel.fit(docs)
+    model = model or NgramModel.fit(docs, distinct=True)
     texts = docs.select(doc_id(), doc_key(language()), "lang", whole_text())
     scored = model.with_perplexity(texts).withColumn("counts", _counted(whole_text()))
     surprise = F.log("perplexity") * (F.col("counts.n_bytes") + 1)
     per_word = (surprise / (F.col("counts.n_lexical") + 1)).alias("log_perplexity")
     counts = (f"counts.{name}" for name in COUNTS)
-    measured = stored(scored.select("doc_id", "doc_key", language(), *counts, per_word))
+    keys = ["doc_id", "doc_key", language(), text_digest()]
+    measured = stored(scored.select(*keys, *counts, per_word))
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
 
-    bands = _bands(measured.where(~F.col("base_failed")), fence, min_margin)
-    banded = attach(measured.dropDuplicates(["doc_id", "doc_key"]), bands, ["language"])
+    distinct = measured.where(~F.col("base_failed")).dropDuplicates(["language", "digest"])
+    bands = _bands(distinct, fence, min_margin)
+    documents = measured.drop("digest").dropDuplicates(["doc_id", "doc_key"])
+    banded = attach(documents, bands, ["language"])
     in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     verdicts = banded.drop("language").withColumn("kept", ~F.col("base_failed") & in_band)
     return annotated(wrapped(docs, language()), stored(verdicts))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from statloom.llm.kneser_ney import HashArrays, NgramModel, language
 from statloom.llm.quality import COUNTS, assess_quality, text_counts
@@ -115,3 +116,27 @@ def test_good_documents_stay_and_the_bands_reject_junk(spark, medium):
     kept = found[~found.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.97
     assert kept[0] < 0.5
+
+
+def test_copies_of_one_text_change_no_score_band_or_verdict(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang")
+    alone = {row[:3]: row for row in assess_quality(docs).collect()}
+    copied = min(row for row in alone.values() if row.kept and row.lang == "en")
+    ids = spark.range(-(docs.count() // 2), 0)
+    copies = ids.select("id", F.lit(copied.text), F.lit(copied.lang))
+    found = assess_quality(docs.union(copies)).collect()
+    assert len(found) == docs.count() + ids.count()
+    expected = [alone.get(row[:3], copied) for row in found]
+    assert sum(row.kept != own.kept for row, own in zip(found, expected)) == 0
+    for name in ("log_perplexity", "band_low", "band_high"):
+        assert [row[name] for row in found] == pytest.approx([row[name] for row in expected])
+
+
+def test_a_model_of_distinct_texts_counts_each_once_per_language(table, any_size):
+    texts = {"en": [prose(n, 30) for n in range(4)] + [""], None: [prose(3, 30), prose(4, 30)]}
+    rows = [(0, None, "en")]
+    for lang, own in texts.items():
+        rows += [(n // 2, text, lang) for k, text in enumerate(own) for n in range(1 + k**3)]
+    docs, models = table(SCHEMA, rows), {lang: TextbookModel(texts[lang], 4) for lang in texts}
+    for row in NgramModel.fit(docs, distinct=True).with_perplexity(docs).collect():
+        assert row.perplexity == pytest.approx(models[row.lang].perplexity(row.text), rel=1e-5)

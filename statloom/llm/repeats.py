@@ -7,6 +7,8 @@
 
 An anchor that too many documents share is crowded. Its segments are salted by their cell, a few
 megabytes of documents, and what repeats between cells is found from each cell's first occurrences.
+That settles what to remove. Whether a repeat is maximal depends on all its occurrences, so to list
+the repeats of crowded anchors, Spark aggregates over their distinct segments from all cells.
 """
 
 import math
@@ -23,12 +25,14 @@ from statloom.llm.documents import doc_key, doc_order, text_bytes, whole_text, w
 from statloom.llm.ragged import Ragged
 from statloom.llm.repeated import repeated_keys
 from statloom.llm.segments import RepeatSearch, merged_by_row
-from statloom.operators.joins import join
+from statloom.operators.joins import attach, join
 from statloom.settings import SHUFFLE_PARTITIONS, TASK_ROWS
 
 SPANS = "array<struct<start: long, end: long>>"
 
 _PLACE = "doc_id long, doc_key long, start long"
+_SEGMENT = "key long, text binary, doc_id long, doc_key long, starts array<int>"
+_PREFIX = "repeat_id binary, segment binary, copies long, offset long, before long"
 _NEVER_CROWDED = 1024
 _CELL_BYTES = 2**22
 _CELL_GROUPS = 4096
@@ -36,13 +40,14 @@ _CELL_GROUPS = 4096
 
 def repeat_occurrences(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """Each occurrence of each repeat: ``repeat_id, doc_id, start, length, is_first``."""
-    _, segments, between_cells = _candidates(docs, search)
+    _, segments, between_cells = _candidates(docs, search, f"{_SEGMENT}, is_crowded boolean")
     schema = f"repeat_id binary, {_PLACE}, length long, is_first boolean"
-    found = map_groups(segments, "key", search.all_occurrences, schema)
-    if between_cells is not None:
-        merged = found.unionByName(between_cells).groupBy(*found.columns[:-1])
-        found = merged.agg(F.min("is_first").alias("is_first"))
-    return found.drop("doc_key")
+    if between_cells is None:
+        return map_groups(segments, "key", search.all_occurrences, schema).drop("doc_key")
+    segments = stored(segments)
+    found = map_groups(segments.where(~F.col("is_crowded")), "key", search.all_occurrences, schema)
+    crowded = _crowded_occurrences(segments.where("is_crowded"), search)
+    return found.unionByName(crowded).drop("doc_key")
 
 
 def with_repeated_spans(docs: DataFrame, search: RepeatSearch, keep_first: bool) -> DataFrame:
@@ -73,7 +78,7 @@ class Coverage:
 
 
 def _candidates(
-    docs: DataFrame, search: RepeatSearch
+    docs: DataFrame, search: RepeatSearch, schema: str = _SEGMENT
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """The shuffled documents, the segments to index, and any windows repeated between cells."""
     size, partitions = text_bytes(docs), SHUFFLE_PARTITIONS.get(docs.sparkSession)
@@ -88,7 +93,6 @@ def _candidates(
     )
     rows = wrapped(docs).repartition("doc_key")
     touched = rows.join(listed, "doc_key").withColumn("cell", _cell(size, partitions))
-    schema = "key long, text binary, doc_id long, doc_key long, starts array<int>"
     segments = map_batches(touched, search.segment_rows, schema)
     if crowded.isEmpty():
         return rows, segments, None
@@ -113,6 +117,46 @@ def _cell(size: int, partitions: int) -> Column:
     return F.pmod(F.hash("doc_key"), F.lit(partitions)).cast("long") * cells + within
 
 
+def _crowded_occurrences(segments: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Find the repeats among the distinct segments, and hand them on to every copy of each."""
+    named = segments.withColumn("segment", F.unhex(F.md5("text")))
+    copies = named.select("segment", "doc_id", "doc_key", F.explode("starts").alias("start"))
+    copies = stored(copies.distinct())
+    counts = copies.groupBy("segment").agg(F.count("*").alias("copies"))
+    distinct = stored(named.select("segment", "text").distinct().join(counts, "segment"))
+    found = join(copies, stored(_maximal_prefixes(distinct, search)), ["segment"]).drop("segment")
+    found = stored(found.withColumn("start", F.col("start") + F.col("offset")).drop("offset"))
+    place = F.struct(doc_order(), "start")
+    firsts = found.groupBy("repeat_id").agg(F.min(place).alias("first"))
+    marked = attach(found, firsts, ["repeat_id"]).withColumn("is_first", place == F.col("first"))
+    return marked.drop("first")
+
+
+def _maximal_prefixes(distinct: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Where the maximal repeats lie in some segments, without one task holding a whole anchor.
+
+    A repeat is maximal if it is diverse on both sides. Its first window is then diverse on the
+    left, so only the suffixes that start with such a window are followed to their end.
+    """
+    windows = map_batches(distinct, search.prefixes, _PREFIX)
+    suffixes = _diverse(windows, _differs("before")).groupBy("segment")
+    listed = distinct.join(suffixes.agg(F.collect_list("offset").alias("offsets")), "segment")
+    prefixes = map_batches(stored(listed), search.prefixes, f"{_PREFIX}, length long, after long")
+    maximal = _diverse(prefixes, _differs("before") & _differs("after"))
+    return maximal.select("repeat_id", "segment", "offset", "length")
+
+
+def _diverse(prefixes: DataFrame, differs: Column) -> DataFrame:
+    """The rows of the strings that occur more than once and for which ``differs`` holds."""
+    strings = prefixes.groupBy("repeat_id").agg(((F.sum("copies") > 1) & differs).alias("stays"))
+    return attach(prefixes, strings.where("stays").drop("stays"), ["repeat_id"], "left_semi")
+
+
+def _differs(side: str) -> Column:
+    """Aggregate: not all have the same symbol there. A segment's end differs from everything."""
+    return F.bool_or(F.isnull(side)) | (F.min(side) != F.max(side))
+
+
 def _repeated_windows(firsts: DataFrame, window: int) -> DataFrame:
     """Compare occurrences in salted groups, and then the first of each group with one another."""
     place, salt = F.struct(doc_order(), "start"), F.pmod("doc_key", F.lit(_CELL_GROUPS))

@@ -91,6 +91,7 @@ class RepeatSearch:
                 "key": np.where(is_crowded, anchors ^ salts, anchors),
                 "text": coded.dictionary.take(codes),
                 "starts": Ragged.of_lengths(starts, counts).to_lists(),
+                "is_crowded": is_crowded,
             } | _identities(batch, docs)
 
     def first_windows(self, batches: Batches) -> Iterator[Columns]:
@@ -108,6 +109,31 @@ class RepeatSearch:
                 "start": places - symbols.starts[docs],
             } | _identities(batch, docs)
 
+    def prefixes(self, batches: Batches) -> Iterator[Columns]:
+        """Prefixes of each segment's suffixes, with the symbols beside them, null at either end.
+
+        These are all windows or, given ``offsets``, all prefixes of a window or more from there.
+        """
+        for batch in slices(batches, size=max(1, SLICE_BYTES // self.window)):
+            symbols = self.read(Ragged.of_bytes(batch["text"])).symbols
+            if "offsets" in batch.schema.names:
+                listed = Ragged.of_lists(batch["offsets"])
+                starts = symbols.starts[listed.owners()] + listed.values
+                counts = symbols.offsets[listed.owners() + 1] - starts - self.window + 1
+                starts, ends = np.repeat(starts, counts), ranges(starts + self.window, counts)
+            else:
+                starts = symbols.window_starts(self.window).values
+                ends = starts + self.window
+            rows, values = symbols.rows_at(starts), symbols.values.astype(np.int64)
+            opens, closes = starts == symbols.starts[rows], ends == symbols.offsets[rows + 1]
+            yield {
+                "repeat_id": _digests(symbols, starts, ends),
+                "offset": starts - symbols.starts[rows],
+                "length": ends - starts,
+                "before": pa.array(values[starts - 1], mask=opens),
+                "after": pa.array(values[ends % len(values)], mask=closes),
+            } | {name: batch[name].take(rows) for name in ("segment", "copies")}
+
     def all_occurrences(self, rows: pa.RecordBatch) -> Iterator[Columns]:
         """From whole groups of segment rows, a row for each occurrence of each maximal repeat."""
         slab = _Slab(self, rows)

@@ -18,7 +18,7 @@ from statloom.llm.suffix_tree import (
     remove_repeated_passages,
     repeated_passages,
 )
-from tests.helpers import plan_of, rows_of
+from tests.helpers import LARGE_DATA_SETTINGS, plan_of, rows_of, session_settings
 from tests.llm.corpus import (
     CLASHING,
     DOCUMENTS,
@@ -105,6 +105,38 @@ def test_groups_list_all_occurrences_and_mark_the_first(table, any_size):
     assert [sorted(group) for group in groups.values()] == [[(n, n == 0) for n in texts]]
 
 
+@pytest.mark.parametrize(
+    ("find", "read", "window"), [(repeat_groups, str.encode, 40), (repeated_passages, words_of, 8)]
+)
+def test_crowding_changes_no_group_of_a_passage_longer_than_the_window(
+    spark, table, find, read, window
+):
+    passage = prose(7, 20)
+    texts = {n: f"{prose(100 + n, n % 7)} {passage} {prose(200 + n, n % 5)}" for n in range(60)}
+    texts |= {60: texts[3], 61: passage.replace(" ", "\n"), None: f"{passage} {passage}"}
+    texts |= {n: "a " * (n - 50) for n in range(62, 80)} | {80: " ".join([prose(8, 12)] * 2)}
+    docs = table(DOCUMENTS, [*texts.items(), (5, texts[5])])
+    expected = find(docs, window).collect()
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        found = find(docs, window).collect()
+    assert (len(set(expected) - set(found)), len(set(found) - set(expected))) == (0, 0)
+
+    symbols, groups = {n: read(text) for n, text in texts.items()}, defaultdict(list)
+    for row in found:
+        groups[row.repeat_id].append(row)
+    for group in groups.values():
+        [first] = [row for row in group if row.is_first]
+        repeat = symbols[first.doc_id][first.start : first.start + first.length]
+        places = [
+            (n, start)
+            for n, own in symbols.items()
+            for start in range(len(own))
+            if own[start : start + first.length] == repeat
+        ]
+        assert Counter((row.doc_id, row.start) for row in group) == Counter(places)
+        assert (first.doc_id, first.start) == places[0]
+
+
 def test_passages_are_located_in_words(table):
     docs = table(DOCUMENTS, [(1, "x a b c y"), (2, "a  b\nc z a b c")])
     found = rows_of(repeated_passages(docs, window=3), "doc_id", "start", "length", "is_first")

@@ -181,6 +181,8 @@ def test_more_equal_rows_than_a_task_holds_all_count_and_go_to_no_task(design, r
     ((part, _),) = fit.parts
     sizes = part.deal(fit.binned.rows, training=True).groupBy("_cell").count()
     assert max(row["count"] for row in sizes.collect()) <= 128 and fit.binned.rows.count() == 3000
+    packed = part.deal(fit.binned.rows, training=True).groupBy("_cell").sum("_rows")
+    assert max(rows for _, rows in packed.collect()) <= 128
     assert predictions_of(fit.predict(design([0], [0]))) == pytest.approx(5, abs=0.1)
 
 
@@ -189,3 +191,15 @@ def test_forests_of_constant_and_empty_resamples(design):
     new = design([5, 5, 5, np.nan], [0] * 4, resample=[0, 1, 2, 2])
     for scored in (RandomForest().fit(train).predict(new), RandomForest().fit_predict(train, new)):
         np.testing.assert_allclose(predictions_of(scored), [np.nan, 0.5, 0.1, np.nan], rtol=0.15)
+
+
+def test_rows_reach_the_subtrees_in_few_small_packets(spark, design, rng):
+    points = mixed_points(rng, 3000)
+    with session_settings(spark, {"spark.statloom.cellRows": "2000"}):
+        fit = RandomForest(10, mtry=7).fit(design(points, signal(points)))
+    ((part, _),) = fit.parts
+    packets = part.deal(fit.binned.rows, training=True).toArrow()
+    assert len(packets) < 100
+    drawn = packets["_rows"].to_numpy().sum()
+    assert drawn == pytest.approx(10 * 3000 * (1 - np.exp(-1)), rel=0.03)
+    assert packets.nbytes < 12 * drawn

@@ -203,3 +203,17 @@ def test_rows_reach_the_subtrees_in_few_small_packets(spark, design, rng):
     drawn = packets["_rows"].to_numpy().sum()
     assert drawn == pytest.approx(10 * 3000 * (1 - np.exp(-1)), rel=0.03)
     assert packets.nbytes < 12 * drawn
+
+
+def test_few_tried_features_are_summed_without_reading_the_others(rng):
+    columns = {"key": np.arange(200), "copies": np.ones(200, int), "outcome": np.arange(200)}
+    rows = SparseRows.of(pa.table({"features": rng.integers(0, 9, (200, 6)).tolist()} | columns))
+    keys, orders = scrambled(np.arange(3)), FeatureOrders(np.ones(6, bool), seed=1)
+    entries, tries = rows.drawn(keys), np.array([2, 0, 1])
+    found = replace(rows, listed_bins=None).histogram(entries, keys, orders, tries)
+    expected = np.zeros((3 * orders.width, 9), int)
+    for row, node, weight in zip(*entries):
+        for turn, feature in enumerate(orders.features[orders.of(keys[node]), : tries[node]]):
+            expected[node * orders.width + turn, rows.points[row, feature]] += weight
+    assert len(found.slot) == np.count_nonzero(expected[:, 1:])
+    np.testing.assert_array_equal(found.weight_so_far, expected[found.slot, found.bin].cumsum())

@@ -217,3 +217,13 @@ def test_few_tried_features_are_summed_without_reading_the_others(rng):
             expected[node * orders.width + turn, rows.points[row, feature]] += weight
     assert len(found.slot) == np.count_nonzero(expected[:, 1:])
     np.testing.assert_array_equal(found.weight_so_far, expected[found.slot, found.bin].cumsum())
+
+
+def test_trees_that_take_turns_predict_like_all_at_once(spark, design, rng, monkeypatch):
+    points = mixed_points(rng, 300)
+    train, forest = design(points, signal(points)), RandomForest(3, mtry=7)
+    expected = rows_of(forest.fit(train).predict(train))
+    monkeypatch.setattr("statloom.models.forest_parts._PART_ENTRIES", 0)
+    with session_settings(spark, {"spark.statloom.cellRows": "250"}):
+        fit = forest.fit(train)
+        assert len(fit.parts) == 3 and rows_of(fit.predict(train)) == expected

@@ -1,5 +1,6 @@
 """Stored intermediate tables and guarded collection."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -32,3 +33,17 @@ def test_collecting_too_much_fails_instead_of_cutting(spark):
     assert len(storage.collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(storage.TooLargeError, match="more than 3 ids"):
         storage.collect_bounded(spark.range(4), 3, "ids")
+
+
+def test_a_released_table_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, dealt = shuffle_files(), spark.range(100).repartition(3)
+    assert len(dealt.collect()) == 100 and shuffle_files() - before
+    before = shuffle_files()
+    stored = storage.materialize_and_release(spark.range(100).repartition(3))
+    assert not shuffle_files() - before
+    assert stored.count() == 100

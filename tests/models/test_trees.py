@@ -227,3 +227,9 @@ def test_trees_that_take_turns_predict_like_all_at_once(spark, design, rng, monk
     with session_settings(spark, {"spark.statloom.cellRows": "250"}):
         fit = forest.fit(train)
         assert len(fit.parts) == 3 and rows_of(fit.predict(train)) == expected
+
+
+def test_a_stored_forest_takes_less_than_a_byte_per_row_and_tree(design, rng):
+    points = mixed_points(rng, 2000)
+    ((_, subtrees),) = RandomForest(16).fit(design(points, labels(rng, points))).parts
+    assert subtrees.toArrow().nbytes < 16 * 2000

@@ -1,26 +1,61 @@
 """The step of a topic model that a task does: dividing a block's words among given topics.
 
-A block has a row per ``word`` with its ``expected`` counts and its ``uses``, pairs of a ``_doc``
-and a count ``n``. ``masses`` are the topics' total counts, their ``prior`` included.
+A block has a row per ``word`` with its ``_place``, its count ``n`` and its ``expected`` counts, and
+rows of packed ``_uses``. ``masses`` are the topics' total counts, their ``prior`` included.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from statloom.models.arrays import keep_freed_memory, lists_of, matrix_of
+from statloom.models.blocks import pack, unpack
 
-from statloom.models.arrays import lists_of, matrix_of
+POSTINGS = "block int, word string, n long, _place long, _uses array<binary>"
 
 _SWEEPS = 25
 
+# Whole documents are packed and swept together, about so many uses, which stay in the cache.
+_USES_AT_ONCE = 2**14
+
+
+def postings_of(cells: pa.Table) -> pa.Table:
+    """The `POSTINGS` of one ``block``, from the count ``n`` of each ``word`` in each ``_doc``.
+
+    ``_uses`` are some documents, their numbers of uses, and the place and the count of each use.
+    """
+    words = cells.group_by("word", use_threads=False).aggregate([("n", "sum")]).sort_by("word")
+    words = words.rename_columns({"n_sum": "n"}).append_column("_place", [np.arange(len(words))])
+    # A missing word has no weights. It comes last, so it leaves no gap among the places.
+    known = cells.filter(cells["word"].is_valid())
+    places = pc.index_in(known["word"], words["word"]).to_numpy()
+    order = np.lexsort((places, known["_doc"].to_numpy()))
+    documents, counts = (known[name].to_numpy()[order] for name in ("_doc", "n"))
+    starts = np.unique(np.searchsorted(documents, documents[::_USES_AT_ONCE]))
+    chunks = zip(*(np.split(values, starts)[1:] for values in (documents, places[order], counts)))
+    uses = [[*map(pack, (*np.unique(own, return_counts=True), *rest))] for own, *rest in chunks]
+    uses = pa.table({"_uses": pa.array(uses, pa.list_(pa.binary()))})
+    both = pa.concat_tables([words, uses], promote_options="default")
+    return both.add_column(0, "block", pa.repeat(cells["block"][0], len(both)))
+
 
 def word_expectations(block: pa.Table, prior: float, masses: np.ndarray) -> pa.Table:
     """Per word: its ``n`` uses in the block, and how many of them each topic is expected to own."""
-    _, _, expected = _divide(block, prior, masses)
-    return pa.table({"word": block["word"], "n": block["n"], "expected": _columns(expected)})
+    words = _words(block)
+    expected = np.zeros((len(masses), len(words)))
+    for _, _, places, shares in _divide(block, prior, masses):
+        for total, share in zip(expected, shares):
+            np.add.at(total, places, share)
+    return pa.table({"word": words["word"], "n": words["n"], "expected": _columns(expected)})
 
 
 def document_mixtures(block: pa.Table, prior: float, masses: np.ndarray) -> pa.Table:
     """Per document: the ``shares`` of the topics."""
-    documents, owned, _ = _divide(block, prior, masses)
+    nothing = np.empty(0, np.int64), np.empty((len(masses), 0))
+    found = (divided[:2] for divided in _divide(block, prior, masses))
+    documents, owned = map(np.hstack, zip(nothing, *found))
     return pa.table({"_doc": documents, "shares": _columns(owned / owned.sum(axis=0))})
 
 
@@ -32,22 +67,24 @@ def digamma(values: np.ndarray) -> np.ndarray:
     return series - sum(1 / (values + step) for step in range(6))
 
 
-def _divide(block: pa.Table, prior: float, masses: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The documents, and by topic (rows) the words that it owns of each document and word."""
-    uses = block["uses"].combine_chunks()
-    documents, counts = (uses.flatten().field(name).to_numpy() for name in ("_doc", "n"))
-    order = np.argsort(documents, kind="stable")
-    words, counts = uses.value_parent_indices().to_numpy()[order], counts[order]
-    documents, starts, lengths = np.unique(documents[order], return_index=True, return_counts=True)
-
-    by_word = np.exp(digamma(matrix_of(block, "expected") + prior) - digamma(masses))
-    affinity, owned = by_word.T.take(words, axis=1), np.ones((len(masses), len(documents)))
-    for _ in range(_SWEEPS):
-        shares = np.repeat(np.exp(digamma(owned)), lengths, axis=1)
-        shares *= affinity
-        shares *= counts / shares.sum(axis=0)
-        owned = prior + np.add.reduceat(shares, starts, axis=1)
-    return documents, owned, np.array([np.bincount(words, row, len(block)) for row in shares])
+def _words(block: pa.Table) -> pa.Table:
+    return block.filter(block["word"].is_valid()).sort_by("_place")
+
+
+def _divide(block: pa.Table, prior: float, masses: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some documents and the places of their uses, each with what every topic (rows) owns of it."""
+    by_word = np.exp(digamma(matrix_of(_words(block), "expected") + prior))
+    keep_freed_memory()
+    for packed in block["_uses"].drop_null().to_pylist():
+        documents, lengths, places, counts = map(unpack, packed)
+        affinity = np.ascontiguousarray((by_word[places] / np.exp(digamma(masses))).T)
+        starts, owned = lengths.cumsum() - lengths, np.ones((len(masses), len(documents)))
+        for _ in range(_SWEEPS):
+            shares = np.repeat(np.exp(digamma(owned)), lengths, axis=1)
+            shares *= affinity
+            shares *= counts / shares.sum(axis=0)
+            owned = prior + np.add.reduceat(shares, starts, axis=1)
+        yield documents, owned, places, shares
 
 
 def _columns(matrix: np.ndarray) -> pa.ListArray:

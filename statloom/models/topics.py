@@ -1,8 +1,8 @@
 """Topic models of word counts, by latent Dirichlet allocation, and labels for topics.
 
 The fit is batch variational Bayes (Blei, Ng and Jordan 2003) on Spark tables. Documents are dealt
-into blocks. Each iteration joins every block to the weights of its own words, lets a task divide
-the block's words among the topics, and adds up those expected counts by word.
+into blocks, whose counts are packed once. Each iteration sends every block the weights of its own
+words, lets a task divide its words among the topics, and adds up those expected counts by word.
 """
 
 import math
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from statloom.functions.randomness import random_bits, uniform
 from statloom.models.arrays import matrix_of, sum_arrays
-from statloom.models.topic_mixtures import document_mixtures, word_expectations
+from statloom.models.topic_mixtures import (
+    POSTINGS,
+    document_mixtures,
+    postings_of,
+    word_expectations,
+)
 from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
 from statloom.operators.ordering import top_rows
@@ -28,8 +33,9 @@ from statloom.storage import materialize, materialize_measured
 # Weights that agree to this many decimals are tied.
 TIE_DECIMALS = 12
 
-# A block has about this many words, or fewer if that gives every core one.
-_BLOCK_WORDS = 2**19
+# A block has about this many words, or fewer if that gives every core one. A word's weights travel
+# once per block and iteration, so blocks are as large as a task can easily hold.
+_BLOCK_WORDS = 2**22
 
 
 @dataclass(frozen=True)
@@ -50,12 +56,14 @@ class TopicModel:
         numbered = lengths.withColumn("_doc", F.monotonically_increasing_id())
         documents, size = materialize_measured(numbered, F.sum("n_words"))
         cores = counts.sparkSession.sparkContext.defaultParallelism
-        blocks = max(cores, math.ceil(size / _BLOCK_WORDS))
+        blocks = cores * max(1, math.ceil(size / (cores * _BLOCK_WORDS)))
         block = F.pmod(random_bits(0, "blocks", *document), F.lit(blocks)).cast("int")
         postings = materialize(
             join(counts, documents, document, unique=True)
-            .groupBy(block.alias("block"), "word")
-            .agg(F.collect_list(F.struct("_doc", "n")).alias("uses"), F.sum("n").alias("n"))
+            .select(block.alias("block"), "_doc", "word", "n")
+            .repartitionById(blocks, "block")
+            .groupBy("block")
+            .applyInArrow(lambda cells: postings_of(cells), POSTINGS)
         )
 
         start = (F.exp(uniform(self.seed, f"topic {t}", "word")) for t in range(2 * self.k))
@@ -138,8 +146,10 @@ class FittedTopics:
     def _by_block(self, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         """A word has one row per block, and no block is large, so neither shuffle has a hot key."""
         task = partial(work, prior=self.prior, masses=self.masses)
-        weighted = self.postings.join(self.words.drop("corpus_n"), "word")
-        dealt = weighted.repartitionById(self.blocks, "block")
+        weighted = self.postings.drop("_uses").join(self.words.drop("corpus_n"), "word")
+        uses = self.postings.select("block", "_uses").dropna()
+        both = weighted.unionByName(uses, allowMissingColumns=True)
+        dealt = both.repartitionById(self.blocks, "block")
         return dealt.groupBy("block").applyInArrow(lambda block: task(block), schema)
 
 

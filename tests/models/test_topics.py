@@ -52,3 +52,20 @@ def test_labels_weigh_frequency_against_exclusivity_and_break_ties_by_word(table
         ("prob", "common", 0.6),
         ("score", "one", pytest.approx(0.39 * np.log(39) / 2)),
     ]
+
+
+def test_the_counts_that_each_iteration_moves_take_under_three_bytes_each(spark):
+    counts = spark.range(600_000).selectExpr(
+        "int(id div 50) AS doc", "string(id % 50) AS word", "1 + pmod(xxhash64(id), 4) AS n"
+    )
+    fit = TopicModel(k=1, iterations=0).fit(counts, ["doc"])
+    assert fit.postings.toArrow().nbytes < 3 * 600_000
+    assert fit.totals.sum() == pytest.approx(counts.groupBy().sum("n").first()[0])
+    assert fit.document_weights().count() == 12_000
+
+
+def test_a_missing_word_takes_no_part(table):
+    counts = table(COUNTS, [(1, "a", 2), (1, None, 5), (1, "b", 1), (2, None, 3)])
+    fit = TopicModel(k=1, iterations=0).fit(counts, ["doc"])
+    assert rows_of(fit.word_weights(), "word", "corpus_n") == [("a", 2), ("b", 1)]
+    assert rows_of(fit.document_weights(), "doc", "gamma") == [(1, 1)]

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import date
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom import recipes
 from statloom.recipes import FittedRecipe, Outcome, Recipe
-from tests.helpers import rows_of
+from tests.helpers import rows_of, session_settings
 
 LEVELS = "id int, y double, f string"
 
@@ -162,3 +163,12 @@ def test_each_class_gets_a_probability_and_an_interval(table):
         "upper_yes": 0.5,
         "upper_no": 0.875,
     }
+
+
+def test_a_wide_recipe_makes_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    rows = spark.range(200).selectExpr("id", "double(id) AS y", "string(id % 60) AS f")
+    settings = {"spark.sql.codegen.hugeMethodLimit": "65535", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        prep(rows, recipes.Dummy(), recipes.Normalize()).juice().rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000

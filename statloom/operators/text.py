@@ -1,5 +1,6 @@
 """From lines of text to sections, words, tf-idf weights and a sparse count matrix."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,8 +21,34 @@ from statloom.operators.ordering import (
     row_numbers,
     slice_rows,
 )
+from statloom.settings import TEXT_BYTES
 from statloom.storage import materialize, materialize_measured, small_table
 
+# What a line takes in a task's memory besides its text.
+_LINE_BYTES = 64
+
+
+@dataclass(frozen=True)
+class TextPartitions:
+    """The ``number`` of partitions that keeps a task's share of a text bounded as the text grows.
+
+    Spark alone would use a fixed number, or merge partitions by their compressed size.
+    """
+
+    number: int
+
+    @classmethod
+    def measure(cls, lines: DataFrame) -> "TextPartitions":
+        size = lines.agg(F.sum(F.octet_length("text").cast("long") + _LINE_BYTES)).first()[0] or 0
+        return cls(math.ceil(size / TEXT_BYTES.get(lines.sparkSession)))
+
+    def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle the lines or the words of the text. A small text is left to Spark."""
+        if self.number <= 1:
+            return rows.repartition(*keys)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores * math.ceil(self.number / cores), *keys)
+
 
 def tokenize(
     df: DataFrame, text: str = "text", position: str | None = None, pattern: str = WORD
@@ -46,13 +73,18 @@ def remove_words(tokens: DataFrame, lexicon: DataFrame | None = None) -> DataFra
 
 
 def segment_by_contents(
-    lines: DataFrame, document: str, contents: range, kept_no: str | None = None
+    lines: DataFrame,
+    document: str,
+    contents: range,
+    kept_no: str | None = None,
+    partitions: TextPartitions | None = None,
 ) -> DataFrame:
     """Label lines (``line_no``, ``text``) with the ``section`` and ``section_no`` they belong to.
 
     The lines numbered ``contents`` list a document's titles, and a line that equals a title in
     upper case opens that section. Repeated rows, empty lines and lines before the first heading are
     dropped; ``kept_no`` names a column that numbers the others. A long document takes many tasks.
+    The ``partitions`` of the lines are measured unless they are given.
     """
     text, line_no = F.col("text"), F.col("line_no")
     rows = bucket_by_position(lines.where(text != ""), "line_no", [document])
@@ -69,7 +101,8 @@ def segment_by_contents(
     # With the titles copied to each bucket, all further steps share one shuffle of the text.
     titles = rows.select(document, BUCKET).distinct().join(listed, document).drop(document)
     heading = F.get("_entries", F.array_position("_titles", text).cast("int") - 1)
-    titled = rows.drop(document).repartition(BUCKET).distinct().join(titles.hint("merge"), BUCKET)
+    dealt = (partitions or TextPartitions.measure(lines)).deal(rows.drop(document), [BUCKET])
+    titled = dealt.distinct().join(titles.hint("merge"), BUCKET)
     marked = titled.withColumn("_heading", heading).drop("_entries", "_titles")
     kept = fill_down(marked, "_heading", ["line_no"]).where(F.col("_heading").isNotNull())
     if kept_no:
@@ -119,6 +152,8 @@ def term_matrix(counts: DataFrame, document: Sequence[str]) -> TermMatrix:
     numbered = numbered.withColumn("term_id", (F.col("term_id") - 1).cast("int"))
     vocabulary, size = materialize_measured(numbered, F.count("*"))
     cells = join(counts, vocabulary, ["word"], unique=True)
+    # As many tasks gather the rows as hold the counts.
+    cells = cells.repartition(max(counts.rdd.getNumPartitions(), 1), *document)
     return TermMatrix(sparse_rows(cells, document), vocabulary, size)
 
 

@@ -40,9 +40,15 @@ class StoryJob(Job):
         """Each line once, however often it was sent."""
         return self.sent_lines.distinct()
 
+    @shared
+    def partitions(self) -> text.TextPartitions:
+        return text.TextPartitions.measure(self.sent_lines)
+
     def story_lines(self, kept_no: str | None = None) -> DataFrame:
         """The non-empty lines from a book's first heading on, with ``story`` and ``story_no``."""
-        sections = text.segment_by_contents(self.sent_lines, "book_id", CONTENTS, kept_no)
+        sections = text.segment_by_contents(
+            self.sent_lines, "book_id", CONTENTS, kept_no, self.partitions
+        )
         return sections.withColumnsRenamed({"section": "story", "section_no": "story_no"})
 
     @shared
@@ -53,7 +59,8 @@ class StoryJob(Job):
 
     @shared
     def counts_with_hero(self) -> DataFrame:
-        return materialize(count_by(self.tokens, [*STORY, "story_no", "word"]))
+        keys = [*STORY, "story_no", "word"]
+        return materialize(count_by(self.partitions.deal(self.tokens, keys), keys))
 
     @shared
     def counts(self) -> DataFrame:

@@ -73,11 +73,11 @@ def _words(block: pa.Table) -> pa.Table:
 
 def _divide(block: pa.Table, prior: float, masses: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Some documents and the places of their uses, each with what every topic (rows) owns of it."""
-    by_word = np.exp(digamma(matrix_of(_words(block), "expected") + prior))
+    by_word = np.exp(digamma(matrix_of(_words(block), "expected") + prior) - digamma(masses))
     keep_freed_memory()
     for packed in block["_uses"].drop_null().to_pylist():
         documents, lengths, places, counts = map(unpack, packed)
-        affinity = np.ascontiguousarray((by_word[places] / np.exp(digamma(masses))).T)
+        affinity = np.ascontiguousarray(by_word[places].T)
         starts, owned = lengths.cumsum() - lengths, np.ones((len(masses), len(documents)))
         for _ in range(_SWEEPS):
             shares = np.repeat(np.exp(digamma(owned)), lengths, axis=1)

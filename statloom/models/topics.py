@@ -67,7 +67,7 @@ class TopicModel:
         )
 
         start = (F.exp(uniform(self.seed, f"topic {t}", "word")) for t in range(2 * self.k))
-        words = count_by(postings, ["word"], "n", "corpus_n")
+        words = count_by(postings.where(F.col("_uses").isNull()), ["word"], "n", "corpus_n")
         words = words.withColumn("expected", F.array(*start))
         fit = FittedTopics(documents, postings, blocks, *_with_totals(words, 2 * self.k))
         if size:

@@ -61,7 +61,7 @@ def test_the_counts_that_each_iteration_moves_take_under_three_bytes_each(spark)
     fit = TopicModel(k=1, iterations=0).fit(counts, ["doc"])
     assert fit.postings.toArrow().nbytes < 3 * 600_000
     assert fit.totals.sum() == pytest.approx(counts.groupBy().sum("n").first()[0])
-    assert fit.document_weights().count() == 12_000
+    assert (fit.document_weights().count(), fit.vocabulary_size) == (12_000, 50)
 
 
 def test_a_missing_word_takes_no_part(table):

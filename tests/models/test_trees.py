@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from statloom.models.cells import apply_by_cell
 from statloom.models.forest import RandomForest
 from statloom.models.growth import FeatureOrders, SparseRows, scrambled
 from statloom.models.subtrees import finish
@@ -233,3 +234,26 @@ def test_a_stored_forest_takes_less_than_a_byte_per_row_and_tree(design, rng):
     points = mixed_points(rng, 2000)
     ((_, subtrees),) = RandomForest(16).fit(design(points, labels(rng, points))).parts
     assert subtrees.toArrow().nbytes < 16 * 2000
+
+
+@pytest.fixture
+def turns(monkeypatch):
+    """Gains an item whenever a part of a forest sends out its rows."""
+    taken = []
+
+    def counted(*arguments):
+        taken.append(len(taken))
+        return apply_by_cell(*arguments)
+
+    monkeypatch.setattr("statloom.models.forest.apply_by_cell", counted)
+    return taken
+
+
+def test_more_rows_to_score_make_smaller_turns(spark, design, rng, monkeypatch, turns):
+    points, new = mixed_points(rng, 300), mixed_points(rng, 3000)
+    train, test, forest = design(points, signal(points)), design(new, signal(new)), RandomForest(3)
+    room = 8000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("statloom.models.forest_parts._PART_ENTRIES", room)
+    with session_settings(spark, {"spark.statloom.cellRows": "250"}):
+        found = rows_of(forest.fit_predict(train, test))
+    assert len(turns) == 3 and found == rows_of(forest.fit_predict(train, test))

@@ -47,3 +47,13 @@ def test_a_released_table_leaves_no_shuffle_files(spark):
     stored = storage.materialize_and_release(spark.range(100).repartition(3))
     assert not shuffle_files() - before
     assert stored.count() == 100
+
+
+def test_only_the_latest_sum_of_many_parts_stays_on_disk(spark):
+    part = storage.materialize(spark.range(4))
+    folder = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    total = storage.accumulate([part] * 5, lambda rows: rows.agg(F.sum("id").alias("id")))
+    assert len(set(folder.iterdir()) - before) == 1
+    assert (total.first().id, part.count()) == (30, 4)
+    assert storage.accumulate([], lambda rows: rows) is None

@@ -257,3 +257,23 @@ def test_more_rows_to_score_make_smaller_turns(spark, design, rng, monkeypatch,
     with session_settings(spark, {"spark.statloom.cellRows": "250"}):
         found = rows_of(forest.fit_predict(train, test))
     assert len(turns) == 3 and found == rows_of(forest.fit_predict(train, test))
+
+
+def test_copies_of_rows_that_fit_a_task_travel_once_for_all_trees(spark, design, rng):
+    points = mixed_points(rng, 200)
+    once, forest = design(points, signal(points)), RandomForest(5, mtry=7)
+    train = replace(once, rows=once.rows.union(once.rows))
+    with session_settings(spark, {"spark.statloom.cellRows": "200"}):
+        fit = forest.fit(train)
+    ((part, _),) = fit.parts
+    assert part.deal(fit.binned.rows, training=True).groupBy().sum("_rows").first()[0] == 200
+    with session_settings(spark, {"spark.statloom.cellRows": "199"}):
+        assert rows_of(fit.predict(once)) == rows_of(forest.fit_predict(train, once))
+
+
+def test_small_resamples_take_turns_too(design, rng, monkeypatch, turns):
+    points = mixed_points(rng, 300)
+    train, forest = design(points, signal(points), [0, 1, 2] * 100), RandomForest(3)
+    expected = rows_of(forest.fit_predict(train, train))
+    monkeypatch.setattr("statloom.models.forest_parts._PART_ENTRIES", 0)
+    assert rows_of(forest.fit_predict(train, train)) == expected and len(turns) == 1 + 3

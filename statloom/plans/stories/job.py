@@ -9,9 +9,10 @@ from statloom.models.topics import FittedTopics, TopicModel, topic_labels
 from statloom.operators import text
 from statloom.operators.charts import histogram
 from statloom.operators.counting import count_by, ranked_counts
-from statloom.operators.joins import attach
+from statloom.operators.joins import attach, flag_members
 from statloom.operators.ordering import top_rows
 from statloom.plans.job import Job, report, shared
+from statloom.settings import TASK_ROWS
 from statloom.sources.catalog import stop_words
 from statloom.storage import materialize
 
@@ -59,8 +60,13 @@ class StoryJob(Job):
 
     @shared
     def counts_with_hero(self) -> DataFrame:
-        keys = [*STORY, "story_no", "word"]
-        return materialize(count_by(self.partitions.deal(self.tokens, keys), keys))
+        """A story's words stay together, so they pack well; only long books are dealt by word."""
+        books = count_by(self.sent_lines, ["book_id"])
+        long_books = books.where(F.col("n") > TASK_ROWS.get(self.spark))
+        tokens = flag_members(self.tokens, long_books, ["book_id"], "_is_long")
+        tokens = tokens.withColumn("_lane", F.when(F.col("_is_long"), F.hash("word")))
+        dealt = self.partitions.deal(tokens, [*STORY, "_lane"])
+        return materialize(count_by(dealt, [*STORY, "story_no", "word", "_lane"]).drop("_lane"))
 
     @shared
     def counts(self) -> DataFrame:

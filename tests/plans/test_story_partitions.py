@@ -17,3 +17,18 @@ def test_no_task_holds_much_of_a_text_that_fills_many(spark, table):
         for rows, size in ((job.story_lines(), 8000), (job.tf_idf, 8000), (job.term_matrix, 200)):
             parts = rows.withColumn("part", F.spark_partition_id()).toPandas().part
             assert len(parts) == size and parts.value_counts().max() < size / 10
+
+
+def test_only_the_stories_of_long_books_are_scattered(spark, table):
+    # Made up for the test: 19 books of 40 lines and one of 1,240, with a new word in every line.
+    places = spark.range(2000).selectExpr("least(id div 40, 19) AS book_id", "id")
+    lines = places.selectExpr(
+        "book_id", "id - 40 * book_id + 19 AS line_no", "if(line_no = 19, 'A', 'w' || id) AS text"
+    )
+    job = StoryJob(spark, {"book_lines": lines, "lookups": table(SCHEMAS["lookups"], [])})
+    settings = {"spark.statloom.textBytes": "15000", "spark.statloom.taskRows": "100"}
+    with session_settings(spark, settings):
+        counts = job.counts.withColumn("part", F.spark_partition_id()).toPandas()
+    parts = counts.groupby("book_id").part.nunique()
+    assert counts.n.tolist() == [1] * 2000
+    assert set(parts.drop(19)) == {1} and parts[19] >= 8

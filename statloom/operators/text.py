@@ -131,8 +131,10 @@ def tf_idf(counts: DataFrame, document: Sequence[str]) -> DataFrame:
     lengths = count_by(counts, document, "n", "_length")
     lengths, documents = materialize_measured(lengths, F.count("*"))
     tf, idf = F.col("n") / F.col("_length"), F.log(documents / F.col("_holders"))
-    rows = join(counts, lengths, document, unique=True)
-    rows = attach(rows, count_by(counts, ["word"], name="_holders"), ["word"])
+    # If the totals are too many to broadcast, as many tasks sort the counts as hold them.
+    tasks = counts.rdd.getNumPartitions()
+    rows = join(counts, lengths, document, unique=True, partitions=tasks)
+    rows = attach(rows, count_by(counts, ["word"], name="_holders"), ["word"], partitions=tasks)
     weights = tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf")
     return rows.select(*counts.columns, *weights)
 

@@ -1,5 +1,7 @@
 """A longer text gets more tasks, not larger ones."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from statloom.plans.stories.job import StoryJob
@@ -32,3 +34,21 @@ def test_only_the_stories_of_long_books_are_scattered(spark, table):
     parts = counts.groupby("book_id").part.nunique()
     assert counts.n.tolist() == [1] * 2000
     assert set(parts.drop(19)) == {1} and parts[19] >= 8
+
+
+@pytest.fixture
+def long_text(spark, table):
+    """A job whose text fills some 40 tasks, and whose totals are too many to broadcast."""
+    # Made up for the test: 400 books of one story, with a new word in every line.
+    lines = spark.range(8000).selectExpr(
+        "id div 20 AS book_id", "id % 20 + 19 AS line_no", "if(id % 20 = 0, 'A', 'w' || id) AS text"
+    )
+    settings = {"spark.statloom.textBytes": "15000", "spark.statloom.broadcastBytes": "1000"}
+    with session_settings(spark, settings):
+        yield StoryJob(spark, {"book_lines": lines, "lookups": table(SCHEMAS["lookups"], [])})
+
+
+def test_totals_that_are_shuffled_to_the_counts_keep_the_tasks_small(long_text):
+    rows = long_text.tf_idf.withColumn("part", F.spark_partition_id()).toPandas()
+    assert len(rows) == 8000 and rows.part.value_counts().max() < 800
+    np.testing.assert_allclose(rows.tf_idf, np.where(rows.word == "a", 0, np.log(400) / 20))

@@ -103,7 +103,7 @@ class StoryJob(Job):
     @report
     def top_words(self) -> DataFrame:
         """Each story's ten commonest words, with their tf-idf."""
-        top = top_rows(self.tf_idf, 10, [F.desc("n"), "word"], STORY)
+        top = top_rows(self.partitions.deal(self.tf_idf, STORY), 10, [F.desc("n"), "word"], STORY)
         return top.select(*STORY, "place", "word", "n", "tf_idf")
 
     @report

@@ -52,3 +52,9 @@ def test_totals_that_are_shuffled_to_the_counts_keep_the_tasks_small(long_text):
     rows = long_text.tf_idf.withColumn("part", F.spark_partition_id()).toPandas()
     assert len(rows) == 8000 and rows.part.value_counts().max() < 800
     np.testing.assert_allclose(rows.tf_idf, np.where(rows.word == "a", 0, np.log(400) / 20))
+
+
+def test_no_task_ranks_the_words_of_many_stories(long_text):
+    rows = long_text.top_words.withColumn("part", F.spark_partition_id()).toPandas()
+    assert len(rows) == 4000 and rows.part.value_counts().max() < 400
+    assert rows.word[rows.place == 1].tolist() == ["a"] * 400

@@ -28,7 +28,7 @@ from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
 from statloom.operators.ordering import top_rows
 from statloom.operators.quantiles import distribution
-from statloom.storage import materialize, materialize_measured
+from statloom.storage import materialize, materialize_and_release, materialize_measured
 
 # Weights that agree to this many decimals are tied.
 TIE_DECIMALS = 12
@@ -58,8 +58,9 @@ class TopicModel:
         cores = counts.sparkSession.sparkContext.defaultParallelism
         blocks = cores * max(1, math.ceil(size / (cores * _BLOCK_WORDS)))
         block = F.pmod(random_bits(0, "blocks", *document), F.lit(blocks)).cast("int")
-        postings = materialize(
-            join(counts, documents, document, unique=True)
+        tasks = counts.rdd.getNumPartitions()
+        postings = materialize_and_release(
+            join(counts, documents, document, unique=True, partitions=tasks)
             .select(block.alias("block"), "_doc", "word", "n")
             .repartitionById(blocks, "block")
             .groupBy("block")
@@ -183,7 +184,7 @@ def _with_totals(words: DataFrame, topics: int) -> tuple[DataFrame, np.ndarray,
     """The stored words, the sum of each topic's expected counts, and the number of words."""
     seen = Observation()
     sums = (F.sum(F.col("expected")[topic]).alias(str(topic)) for topic in range(topics))
-    stored = materialize(words.observe(seen, F.count("*").alias("size"), *sums))
+    stored = materialize_and_release(words.observe(seen, F.count("*").alias("size"), *sums))
     return stored, np.array([seen.get[str(t)] or 0.0 for t in range(topics)]), seen.get["size"]
 
 

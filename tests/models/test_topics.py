@@ -1,5 +1,7 @@
 """Topic models on documents with planted themes."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -69,3 +71,16 @@ def test_a_missing_word_takes_no_part(table):
     fit = TopicModel(k=1, iterations=0).fit(counts, ["doc"])
     assert rows_of(fit.word_weights(), "word", "corpus_n") == [("a", 2), ("b", 1)]
     assert rows_of(fit.document_weights(), "doc", "gamma") == [(1, 1)]
+
+
+def test_an_iteration_leaves_no_shuffle_files(spark, table, any_size):
+    counts = table(COUNTS, [(d, word, d + 1) for d in range(5) for word in "abc"])
+    fit = TopicModel(k=1, iterations=0).fit(counts, ["doc"])
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, improved = shuffle_files(), fit.improved()
+    assert not shuffle_files() - before
+    assert rows_of(improved.word_weights(), "word", "corpus_n") == [(word, 15) for word in "abc"]

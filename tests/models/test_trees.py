@@ -268,7 +268,7 @@ def test_copies_of_rows_that_fit_a_task_travel_once_for_all_trees(spark, design,
     ((part, _),) = fit.parts
     assert part.deal(fit.binned.rows, training=True).groupBy().sum("_rows").first()[0] == 200
     with session_settings(spark, {"spark.statloom.cellRows": "199"}):
-        assert rows_of(fit.predict(once)) == rows_of(forest.fit_predict(train, once))
+        assert rows_of(fit.predict(once)) == rows_of(forest.fit(train).predict(once))
 
 
 def test_small_resamples_take_turns_too(design, rng, monkeypatch, turns):

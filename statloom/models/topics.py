@@ -28,6 +28,7 @@ from statloom.operators.counting import count_by
 from statloom.operators.joins import attach, join
 from statloom.operators.ordering import top_rows
 from statloom.operators.quantiles import distribution
+from statloom.operators.text import TextPartitions
 from statloom.storage import materialize, materialize_and_release, materialize_measured
 
 # Weights that agree to this many decimals are tied.
@@ -164,8 +165,10 @@ def topic_labels(weights: DataFrame, n: int = 7) -> DataFrame:
     beta, across_topics = F.col("beta"), Window.partitionBy("word")
     total = F.try_divide(F.sum("corpus_n"), F.count_distinct("topic"))
     corpus = weights.agg(total.alias("corpus_total"))
+    # Every weight is sorted, so a larger vocabulary needs more tasks if they are not to grow.
+    partitions = TextPartitions.measure(weights, "word")
     rows = materialize(
-        attach(weights, corpus, []).select(
+        attach(partitions.deal(weights, ["word"]), corpus, []).select(
             "topic",
             "word",
             beta.alias("prob"),
@@ -176,7 +179,7 @@ def topic_labels(weights: DataFrame, n: int = 7) -> DataFrame:
     )
     plain = rows.unpivot(["topic", "word"], ["prob", "lift", "score"], "measure", "weight")
     order = [F.round("weight", TIE_DECIMALS).desc(), "word"]
-    top = top_rows(plain.unionByName(_frex(rows)), n, order, ["topic", "measure"])
+    top = top_rows(plain.unionByName(_frex(rows, partitions)), n, order, ["topic", "measure"])
     return top.select("topic", "measure", "place", "word", "weight")
 
 
@@ -197,14 +200,18 @@ def _by_topic(rows: DataFrame, weights: Column) -> DataFrame:
     return long.withColumn("topic", F.col("topic") + 1)
 
 
-def _frex(rows: DataFrame) -> DataFrame:
+def _frex(rows: DataFrame, partitions: TextPartitions) -> DataFrame:
     ranking = ["topic", "measure"]
     values = rows.unpivot(["topic", "word"], ["prob", "exclusivity"], "measure", "value")
     values = values.withColumn("value", F.round("value", TIE_DECIMALS))
     inverse_rank = (F.col("n_total") / F.col("n_running")).alias("inverse_rank")
     ranks = distribution(values, "value", ranking).select(*ranking, "value", inverse_rank)
+    # Spark would shuffle floating-point keys once more, into its own number of partitions.
+    key = F.col("value").cast("string")
+    values, ranks = (side.withColumn("value", key) for side in (values, ranks))
+    ranked = attach(values, ranks, [*ranking, "value"], partitions=partitions.number)
     return (
-        attach(values, ranks, [*ranking, "value"])
+        partitions.deal(ranked, ["word"])
         .groupBy("topic", "word")
         .agg(F.lit("frex").alias("measure"), (1 / F.avg("inverse_rank")).alias("weight"))
     )

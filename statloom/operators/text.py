@@ -38,8 +38,8 @@ class TextPartitions:
     number: int
 
     @classmethod
-    def measure(cls, lines: DataFrame) -> "TextPartitions":
-        size = lines.agg(F.sum(F.octet_length("text").cast("long") + _LINE_BYTES)).first()[0] or 0
+    def measure(cls, lines: DataFrame, text: str = "text") -> "TextPartitions":
+        size = lines.agg(F.sum(F.octet_length(text).cast("long") + _LINE_BYTES)).first()[0] or 0
         return cls(math.ceil(size / TEXT_BYTES.get(lines.sparkSession)))
 
     def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,15 @@
 """Topic models on documents with planted themes."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from statloom.models import topics
 from statloom.models.topics import TopicModel, topic_labels
-from tests.helpers import rows_of
+from tests.helpers import rows_of, session_settings
 
 COUNTS = "doc int, word string, n bigint"
 
@@ -56,6 +59,34 @@ def test_labels_weigh_frequency_against_exclusivity_and_break_ties_by_word(table
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10000000", "-1"])
+def test_no_task_ranks_much_of_a_large_vocabulary(spark, broadcast_bytes):
+    weights = spark.range(6000).selectExpr(
+        "int(id % 2) + 1 AS topic",
+        "'w' || (id div 2) AS word",
+        "1 + (id div 2) % 7 AS corpus_n",
+        "(1 + pmod(xxhash64(id), 999)) / 1.5e6 AS beta",
+    )
+
+    def largest_share(rows):
+        return rows.select(F.spark_partition_id()).toPandas().value_counts(normalize=True).max()
+
+    settings = {
+        "spark.statloom.textBytes": "15000",
+        "spark.statloom.broadcastBytes": broadcast_bytes,
+    }
+    with (
+        session_settings(spark, settings),
+        patch.object(topics, "top_rows", wraps=topics.top_rows) as ranking,
+        patch.object(topics, "attach", wraps=topics.attach) as joining,
+    ):
+        labels = sorted(topic_labels(weights).collect())
+        for measure in ("prob", "frex"):
+            assert largest_share(ranking.call_args.args[0].where(F.col("measure") == measure)) < 0.1
+        assert largest_share(joining(*joining.call_args.args, **joining.call_args.kwargs)) < 0.1
+    assert len(labels) == 56 and labels == sorted(topic_labels(weights).collect())
+
+
 def test_the_counts_that_each_iteration_moves_take_under_three_bytes_each(spark):
     counts = spark.range(600_000).selectExpr(
         "int(id div 50) AS doc", "string(id % 50) AS word", "1 + pmod(xxhash64(id), 4) AS n"
